@@ -29,6 +29,13 @@ def parse_timestamp(text: Column) -> Column:
     return F.when(text.rlike(r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"), text.try_cast("timestamp_ntz"))
 
 
+def in_iso_form(text: Column, pattern: str) -> Column:
+    """Text in one of Spark's datetime patterns as `yyyy-MM-dd HH:mm:ss`. Other text stays as it is."""
+    in_utc = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X"))
+    moment = F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=F.unix_seconds(in_utc))
+    return F.coalesce(moment.cast("string"), text)
+
+
 def weekday_number(moment: Column) -> Column:
     """1 for Monday to 7 for Sunday."""
     return F.weekday(moment.cast("date")) + 1

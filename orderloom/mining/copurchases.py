@@ -1,10 +1,14 @@
 """What is bought together, from the item rows. Orders of every size count, and repeated units count once."""
 
+import math
+from fractions import Fraction
+
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.baskets import Baskets
+from orderloom.operators.baskets import basket_members, page_rank, partner_counts, repeated_pairs
+from orderloom.operators.dedup import POSITION
 from orderloom.operators.frames import constant_frame, overall
 from orderloom.operators.joins import Lookup, enrich, membership
 from orderloom.plans.orders import first_products
@@ -14,27 +18,29 @@ from orderloom.storage.scratch import materialize
 
 def product_pairs(items: DataFrame) -> DataFrame:
     """The pairs of products that share at least two orders, and their lift over chance."""
-    baskets = Baskets.of(items, "order_id", "product_id")
-    pairs = baskets.repeated_pairs().toDF("product_a", "product_b", "pair_orders", "orders_a", "orders_b")
-    all_orders = overall(baskets.members, F.count_distinct("basket"))
+    members = basket_members(items, "order_id", "product_id")
+    pairs = repeated_pairs(members).toDF("product_a", "product_b", "pair_orders", "orders_a", "orders_b")
+    all_orders = overall(members, F.count_distinct("basket"))
     return pairs.withColumn("lift", F.col("pair_orders") / F.col("orders_a") * all_orders / F.col("orders_b"))
 
 
 def product_centrality(items: DataFrame, iterations: int = 10) -> DataFrame:
     """For each product that shares an order: its number of neighbours and its weighted PageRank among them."""
-    baskets = Baskets.of(items, "order_id", "product_id")
-    ranked = baskets.partner_counts().join(baskets.page_rank(iterations), "item")
+    members = basket_members(items, "order_id", "product_id")
+    ranked = partner_counts(members).join(page_rank(members, iterations), "item")
     return ranked.toDF("product_id", "neighbour_count", "centrality")
 
 
 def category_sets(items: DataFrame, products: DataFrame, min_orders: int = 5, one_in: int = 1000) -> DataFrame:
     """Every set of categories that is in at least `min_orders` orders and one in `one_in` of all, by FP-growth."""
-    categories = Lookup(first_products(products).withColumnRenamed("product_category_name", "category"), "product_id")
-    sold = materialize(enrich(items, categories, spread_by="file_pos").select("order_id", "category").dropna().distinct())
+    categories = Lookup(first_products(products).toDF("product_id", "category"), "product_id")
+    categorised = enrich(items, categories, spread_by=POSITION)
+    sold = materialize(categorised.select("order_id", "category").dropna().distinct())
     orders = sold.select("order_id").distinct().count()
-    needed = max(min_orders, -(-orders // one_in))
+    needed = max(min_orders, math.ceil(Fraction(orders, one_in)))
     if orders < needed:
-        return constant_frame(items.sparkSession, [], "categories array<string>, set_size int, order_count long, support double")
+        schema = "categories array<string>, set_size int, order_count long, support double"
+        return constant_frame(items.sparkSession, [], schema)
 
     # A rare category can't be in a frequent set. Without those, even a huge order is a short list.
     frequent = sold.groupBy("category").count().where(F.col("count") >= needed).select("category")

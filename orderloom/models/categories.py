@@ -13,25 +13,41 @@ from orderloom.operators.joins import Lookup, enrich
 from orderloom.plans.orders import first_products
 from orderloom.storage.scratch import materialize
 
-# The width of a band of prices or freight, in natural logarithms.
-PRICE_BAND = 0.5
-FREIGHT_BAND = 0.2
+# The width of a band of prices or freight, in natural logarithms. Bands overlap, so near values share most.
+BAND_WIDTHS = {"price": 1.0, "freight_value": 0.4}
+OVERLAPPING_BANDS = 4
 # A clue counts as if this many more products had it, spread like the whole catalogue.
-PRIOR_PRODUCTS = 10
+PRIOR_PRODUCTS = 1
+# Decimals add up to the same total in any order, which keeps close calls repeatable.
+WEIGHT = "decimal(18,9)"
 
 
 def product_clues(products: DataFrame, items: DataFrame) -> DataFrame:
-    """For each sold product, with its `known_category`: a `clue` per seller, and its price and freight bands."""
+    """For each sold product, with its `known_category`: its sellers and its bands of price and freight.
 
-    def band(amount: str, width: float) -> Column:
-        typical = F.avg(F.log(F.when(F.col(amount) > 0, F.col(amount))))
-        return F.concat_ws(":", F.lit(amount), F.floor(typical / width))
+    The `strength` of a seller's `clue` is its share of the product's units.
+    """
+
+    def bands(amount: str) -> list[Column]:
+        typical = F.avg(F.log(F.when(F.col(amount) > 0, F.col(amount))).cast(WEIGHT)) / BAND_WIDTHS[amount]
+        return [
+            F.concat_ws(":", F.lit(f"{amount}:{shift}"), F.floor(typical + shift / OVERLAPPING_BANDS))
+            for shift in range(OVERLAPPING_BANDS)
+        ]
 
-    bands = F.array(band("price", PRICE_BAND), band("freight_value", FREIGHT_BAND)).alias("bands")
-    sellers = items.select("product_id", F.concat(F.lit("seller:"), "seller_id").alias("clue")).dropna().distinct()
-    clues = sellers.union(items.groupBy("product_id").agg(bands).select("product_id", F.explode("bands")))
-    listed = first_products(products).toDF("product_id", "known_category").withColumn("is_listed", F.lit(True))
-    return materialize(enrich(clues, Lookup(listed, "product_id"), spread_by="clue").where("is_listed").drop("is_listed"))
+    totals = items.groupBy("product_id").agg(
+        F.count("seller_id").alias("units"), F.array(*bands("price"), *bands("freight_value")).alias("bands")
+    )
+    sold = materialize(first_products(products).toDF("product_id", "known_category").join(totals, "product_id"))
+    sellers = items.dropna(subset="seller_id").groupBy("product_id", "seller_id").count()
+    seller_clues = (
+        enrich(sellers, Lookup(sold.drop("bands"), "product_id"), spread_by="seller_id")
+        .dropna(subset="units")
+        .withColumns({"clue": F.concat(F.lit("seller:"), "seller_id"), "strength": F.col("count") / F.col("units")})
+    )
+    band_clues = sold.withColumns({"clue": F.explode("bands"), "strength": F.lit(1 / OVERLAPPING_BANDS)})
+    columns = ("product_id", "known_category", "clue", F.col("strength").cast(WEIGHT))
+    return materialize(seller_clues.select(*columns).union(band_clues.select(*columns)))
 
 
 def predict(training: DataFrame, unknown: DataFrame) -> DataFrame:
@@ -40,22 +56,13 @@ def predict(training: DataFrame, unknown: DataFrame) -> DataFrame:
     A product none of whose clues was seen in training gets the commonest category.
     """
     sizes = materialize(_category_sizes(training))
-    shares = sizes.select("known_category", (F.col("products") / overall(sizes, F.sum("products"))).alias("share"))
-    counts = training.groupBy("clue", "known_category").count()
-    # The weight is log(P(category | clue) / P(category)), less a term that is the same for every category.
-    # As a decimal it adds up to the same total in any order.
-    weight = F.log1p(F.col("count") / (PRIOR_PRODUCTS * F.col("share"))).cast("decimal(18,9)")
-    votes = (
-        enrich(counts, Lookup(shares, "known_category"), spread_by="clue")
-        .groupBy("clue")
-        .agg(F.collect_list(F.struct(F.col("known_category").alias("category"), "share", weight.alias("weight"))).alias("votes"))
-    )
-    likeliest = F.max_by("category", F.when(F.col("category").isNotNull(), F.struct("odds", "category")))
+    evidence = F.sum((F.col("strength") * F.col("weight")).cast(WEIGHT))
+    likeliest = F.max(F.struct("log_odds", "category"))["category"]
     return (
-        enrich(unknown, Lookup(materialize(votes), "clue"), spread_by="product_id")
-        .select("product_id", "known_category", F.inline_outer("votes"))
+        enrich(unknown, Lookup(materialize(_votes(training, sizes)), "clue"), spread_by="product_id")
+        .select("product_id", "known_category", "strength", F.inline_outer("votes"))
         .groupBy("product_id", "known_category", "category")
-        .agg((F.sum("weight") + F.log(F.max("share"))).alias("odds"))
+        .agg((evidence + F.log(F.max("share"))).alias("log_odds"))
         .groupBy("product_id", "known_category")
         .agg(likeliest.alias("predicted_category"))
         .withColumn("predicted_category", F.coalesce("predicted_category", _commonest(sizes)))
@@ -76,6 +83,22 @@ def quality(predictions: DataFrame, training: DataFrame) -> DataFrame:
     )
 
 
+def _votes(training: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Per clue, the categories seen with it, each with its `share` of all products and the clue's `weight`.
+
+    The weight is log(P(category | clue) / P(category)), less a term that is the same for every category.
+    """
+    shares = sizes.select("known_category", (F.col("products") / overall(sizes, F.sum("products"))).alias("share"))
+    seen = training.groupBy("clue", "known_category").agg(F.sum("strength").alias("products"))
+    weight = F.log1p(F.col("products") / (PRIOR_PRODUCTS * F.col("share")))
+    vote = F.struct(F.col("known_category").alias("category"), "share", weight.alias("weight"))
+    return (
+        enrich(seen, Lookup(shares, "known_category"), spread_by="clue")
+        .groupBy("clue")
+        .agg(F.collect_list(vote).alias("votes"))
+    )
+
+
 def _category_sizes(clues: DataFrame) -> DataFrame:
     return clues.groupBy("known_category").agg(F.count_distinct("product_id").alias("products"))
 

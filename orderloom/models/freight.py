@@ -35,8 +35,8 @@ class FreightModel:
     def train(cls, orders: DataFrame) -> FreightModel:
         """Learn from fact rows with their `ATTRIBUTES`. Free shipping says nothing of the cost, and is left out."""
         inputs = [*ATTRIBUTES, "log_price", "no_price"]
-        charged = _with_price(orders.where("freight_value > 0"))
-        examples = materialize(charged.select("order_product_id", *inputs, log_size(F.col("freight_value")).alias("label")))
+        charged = _with_price(orders.where("freight_value > 0")).withColumn("label", log_size(F.col("freight_value")))
+        examples = materialize(charged.select("order_product_id", *inputs, "label"))
         if not (example_count := examples.count()):
             return cls(None, None)
         hasher = FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=FEATURE_SLOTS)
@@ -65,7 +65,9 @@ def quality(estimates: DataFrame, training: DataFrame) -> DataFrame:
         F.abs(freight - overall(training, F.percentile_approx(freight, 0.5))).alias("baseline"),
     )
     return errors.agg(
-        F.count("*").alias("held_out_orders"), F.avg("model").alias("model_mae"), F.avg("baseline").alias("baseline_mae")
+        F.count("*").alias("held_out_orders"),
+        F.avg("model").alias("model_mae"),
+        F.avg("baseline").alias("baseline_mae"),
     )
 
 

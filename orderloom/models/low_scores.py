@@ -41,7 +41,8 @@ def train(orders: DataFrame) -> PipelineModel:
 def predict(model: PipelineModel, orders: DataFrame) -> DataFrame:
     """Each order's `low_probability`, beside `is_low` where it has been rated."""
     scored = model.transform(orders.withColumns(_amount_features()))
-    return scored.select("order_id", is_low().alias("is_low"), vector_to_array("probability")[1].alias("low_probability"))
+    probability = vector_to_array("probability")[1]
+    return scored.select("order_id", is_low().alias("is_low"), probability.alias("low_probability"))
 
 
 def quality(predictions: DataFrame) -> DataFrame:

@@ -1,67 +1,89 @@
-"""Products to recommend to each buyer, from rules of the form "who bought this also bought that"."""
+"""Products to recommend to each buyer, from rules of the form "who bought this also bought that".
 
-from pyspark.sql import Column, DataFrame, Window
+A rule links products that a buyer first bought at most two purchases apart. Links therefore grow with
+the purchases, not with their pairs, even for a reseller who buys the whole catalogue.
+"""
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.operators.baskets import Baskets
 from orderloom.operators.dedup import POSITION
 from orderloom.operators.frames import as_rows, overall
 from orderloom.operators.joins import Lookup, enrich
-from orderloom.operators.windows import over_ranges, rank
-from orderloom.plans.orders import first_customers, first_orders
+from orderloom.operators.windows import following, over_ranges, rank, value_changes
+from orderloom.plans.orders import account_buyers, first_orders
 from orderloom.sources.extract import Extract
 from orderloom.storage.scratch import materialize
 
-# A rule's confidence is taken as if its product had this many more buyers, which discounts rare coincidences.
+# A rule's confidence is taken as if its product had this many more buyers, which discounts coincidences.
 PRIOR_BUYERS = 20
 
 
 def purchases(extract: Extract) -> DataFrame:
-    """The `buyer_id` and `product_id` of every item whose order has a known buyer."""
-    buyers = first_customers(extract.customers).select("customer_id", F.col("customer_unique_id").alias("buyer_id"))
-    orders = enrich(first_orders(extract.orders), Lookup(buyers, "customer_id"), spread_by=POSITION)
+    """Each distinct `buyer_id` and `product_id`, with the `file_pos` of its first item row."""
+    buyers = Lookup(account_buyers(extract.customers), "customer_id")
+    orders = enrich(first_orders(extract.orders), buyers, spread_by=POSITION)
     owners = Lookup(materialize(orders.select("order_id", "buyer_id")), "order_id")
-    return enrich(extract.items, owners, spread_by=POSITION).select("buyer_id", "product_id").dropna()
+    return (
+        enrich(extract.items, owners, spread_by=POSITION)
+        .dropna(subset=["buyer_id", "product_id"])
+        .groupBy("buyer_id", "product_id")
+        .agg(F.min(POSITION).alias(POSITION))
+    )
 
 
 def recommend(bought: DataFrame, count: int = 10) -> DataFrame:
-    """The `count` best products that each buyer hasn't bought, with their `score` and the product it is `because_of`.
+    """The `count` best products that each buyer hasn't bought, with a `score` and the product it is `because_of`.
 
     A product's score is the highest confidence of a rule that leads to it from one of the buyer's own, or
-    its share of all buyers if that is higher; `because_of` is then null. A buyer of m products can rule
-    out only m suggestions, so the best `count` + m rules per product give exactly the overall best.
+    its share of all buyers if that is higher; `because_of` is then null.
     """
-    baskets = Baskets.of(bought, "buyer_id", "product_id")
-    ranked = over_ranges(_rules(baskets), [F.desc("score"), "item"], ["because_of"], rule_no=rank())
-    rules = materialize(ranked)
-    rule_counts = Lookup(rules.groupBy("because_of").agg(F.count("*").alias("rules")), "because_of", match_nulls=True)
-
-    owned = baskets.members.withColumnRenamed("item", "because_of")
-    premises = owned.unionByName(owned.select("basket", "size").distinct(), allowMissingColumns=True)
-    wanted = enrich(premises, rule_counts, spread_by="basket").dropna(subset="rules")
-    wanted = wanted.withColumn("rule_no", F.explode(F.sequence(F.lit(1), F.least("rules", F.col("size") + count))))
-    best_first = Window.partitionBy("basket").orderBy(F.desc("score"), "item")
+    bought = materialize(bought)
+    rules = materialize(over_ranges(_rules(bought), [F.desc("score"), "product_id"], ["because_of"], rule_no=rank()))
+    best_first = Window.partitionBy("buyer_id").orderBy(F.desc("score"), "product_id")
+    numbered_rules = Lookup(rules, "because_of", "rule_no", match_nulls=True)
     return (
-        enrich(wanted, Lookup(rules, "because_of", "rule_no", match_nulls=True), spread_by="basket")
-        .groupBy("basket", "item")
+        enrich(_rules_to_try(bought, rules, count), numbered_rules, spread_by="buyer_id")
+        .groupBy("buyer_id", "product_id")
         .agg(F.max(F.struct("score", "because_of")).alias("best"))
-        .select("basket", "item", "best.*")
-        .join(baskets.members, ["basket", "item"], "left_anti")
-        .withColumn("rank_no", F.row_number().over(best_first))
+        .join(bought, ["buyer_id", "product_id"], "left_anti")
+        .select("buyer_id", "product_id", "best.*")
+        .select("buyer_id", F.row_number().over(best_first).alias("rank_no"), "product_id", "score", "because_of")
         .where(F.col("rank_no") <= count)
-        .select(F.col("basket").alias("buyer_id"), "rank_no", F.col("item").alias("product_id"), "score", "because_of")
     )
 
 
-def _rules(baskets: Baskets) -> DataFrame:
-    def rule(premise: str, conclusion: str) -> dict[str, Column]:
-        return {
-            "because_of": F.col(f"item_{premise}"),
-            "item": F.col(f"item_{conclusion}"),
-            "score": F.col("shared") / (F.col(f"baskets_{premise}") + PRIOR_BUYERS),
-        }
+def _rules(bought: DataFrame) -> DataFrame:
+    """From `because_of` to `product_id`, with a `score`. Popularity is a rule from no product at all."""
+    sequences = value_changes(bought, "buyer_id", "product_id", next_value=following("product_id"))
+    before, this, after = F.col("previous_value"), F.col("product_id"), F.col("next_value")
+    links = ((before, this), (this, before), (before, after), (after, before))
+    linked = sequences.select(as_rows(*({"because_of": start, "product_id": end} for start, end in links))).dropna()
+    buyers = bought.groupBy("product_id").agg(F.count("*").alias("buyers"))
+    confidence = enrich(
+        materialize(linked.groupBy("because_of", "product_id").count()),
+        Lookup(buyers.withColumnRenamed("product_id", "because_of"), "because_of"),
+        spread_by="product_id",
+    ).select("because_of", "product_id", (F.col("count") / (F.col("buyers") + PRIOR_BUYERS)).alias("score"))
+    share = F.col("buyers") / overall(bought, F.count_distinct("buyer_id"))
+    return confidence.unionByName(buyers.select("product_id", share.alias("score")), allowMissingColumns=True)
 
-    all_buyers = overall(baskets.members, F.count_distinct("basket"))
-    popularity = baskets.members.groupBy("item").count().select("item", (F.col("count") / all_buyers).alias("score"))
-    pairs = baskets.repeated_pairs().select(as_rows(rule("a", "b"), rule("b", "a")))
-    return pairs.unionByName(popularity, allowMissingColumns=True)
+
+def _rules_to_try(bought: DataFrame, rules: DataFrame, count: int) -> DataFrame:
+    """The rules that can matter to each buyer.
+
+    A buyer of m products rules out only m suggestions, so the best `count` + m rules of each product
+    contain the overall best, exactly.
+    """
+    owned = bought.groupBy("buyer_id").agg(F.count("*").alias("owned"))
+    premises = bought.select("buyer_id", F.col("product_id").alias("because_of")).unionByName(
+        owned.select("buyer_id"), allowMissingColumns=True
+    )
+    sized = enrich(
+        premises.withColumn("premise", F.xxhash64("buyer_id", "because_of")),
+        Lookup(owned, "buyer_id"),
+        Lookup(rules.groupBy("because_of").agg(F.count("*").alias("rules")), "because_of", match_nulls=True),
+        spread_by="premise",
+    ).dropna(subset="rules")
+    rule_numbers = F.sequence(F.lit(1), F.least("rules", F.col("owned") + count))
+    return materialize(sized.select("buyer_id", "because_of", F.explode(rule_numbers).alias("rule_no")))

@@ -38,7 +38,7 @@ def segmented(customers: DataFrame, segments: int = 5, attempts: int = 3) -> Dat
     """
     as_vector = VectorAssembler(inputCols=list(TRAITS), outputCol="features")
     points = materialize(customers.groupBy(*TRAITS).count())
-    if points.isEmpty():
+    if points.count() < 2:
         return customers.withColumn("segment_no", F.lit(0))
 
     def attempt(seed: int) -> KMeansModel:

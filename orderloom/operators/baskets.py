@@ -1,19 +1,16 @@
 """Exact statistics on items that share baskets, without listing every pair of a large basket.
 
-One basket may hold nearly all items, and its pairs would then outnumber all other data together.
+One basket may hold nearly all items, and its pairs would then outnumber all other data together. Every
+function here takes the result of `basket_members`.
 """
 
-from __future__ import annotations
-
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.operators.joins import SALT, Lookup, copy_to_parts, deal, enrich
 from orderloom.storage.scratch import materialize
 
-# A basket is paired in blocks of this many items, each in a task of its own.
+# Where a basket's members must be listed, that is done in blocks of this many, each in a task of its own.
 BLOCK_ITEMS = 256
 # How many of an item's largest baskets `partner_counts` handles as one set. The rest are listed.
 ANCHORS = 8
@@ -21,137 +18,128 @@ ANCHORS = 8
 PART_ROWS = 20_000
 
 
-@dataclass(frozen=True)
-class Baskets:
-    """The distinct `basket` and `item` pairs, with each basket's `size`."""
-
-    members: DataFrame
-
-    @classmethod
-    def of(cls, rows: DataFrame, basket: str, item: str) -> Baskets:
-        members = rows.select(basket, item).toDF("basket", "item").dropna().distinct()
-        sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
-        return cls(materialize(enrich(members, Lookup(sizes, "basket"), spread_by="item")))
-
-    @property
-    def mixed(self) -> DataFrame:
-        """The members of baskets that hold more than one item."""
-        return self.members.where("size > 1")
-
-    def repeated_pairs(self) -> DataFrame:
-        """The pairs `item_a` < `item_b` that share at least two baskets: `shared`, `baskets_a`, `baskets_b`.
-
-        This is prefix filtering (Chaudhuri, Ganti and Kaushik, ICDE 2006). Of two shared baskets the
-        smaller is the largest of neither item, so pairs are found without any item's largest basket.
-        That misses at most one basket per pair, the smaller of the two largest, which is looked up.
-        """
-        place = F.struct("size", "basket")
-        items = self.members.groupBy("item").agg(F.max(place).alias("largest"), F.count("*").alias("baskets"))
-        prefix = materialize(enrich(self.mixed, Lookup(items, "item"), spread_by="basket").where(place != F.col("largest")))
-
-        def side(name: str) -> DataFrame:
-            return prefix.withColumnsRenamed({column: f"{column}_{name}" for column in items.columns})
-
-        a_ends_first = F.col("largest_a") <= F.col("largest_b")
-        candidates = (
-            _within_baskets(side("a"), side("b"), "item_b")
-            .where("item_a < item_b")
-            .groupBy(
-                "item_a",
-                "item_b",
-                "baskets_a",
-                "baskets_b",
-                F.least("largest_a", "largest_b")["basket"].alias("basket"),
-                a_ends_first.alias("a_ends_first"),
-            )
-            .count()
-            .withColumns({"item": F.expr("IF(a_ends_first, item_b, item_a)"), "pair": F.xxhash64("item_a", "item_b")})
-        )
-        left_out = Lookup(self.mixed.select("basket", "item", F.lit(1).alias("left_out")), "basket", "item")
-        return (
-            enrich(candidates, left_out, spread_by="pair")
-            .withColumn("shared", F.col("count") + F.coalesce("left_out", F.lit(0)))
-            .where("shared > 1")
-            .select("item_a", "item_b", "shared", "baskets_a", "baskets_b")
-        )
-
-    def partner_counts(self) -> DataFrame:
-        """For each `item` that shares a basket, the exact number of other items, its `partners`, that it shares any with.
-
-        Items in the same very large baskets, their anchors, reach the same partners through them, so those
-        are counted once per set of anchors. Only the partners from an item's other baskets are listed.
-        """
-        largest_first = Window.partitionBy("item").orderBy(F.desc("size"), "basket")
-        anchored = materialize(
-            self.members.where(F.col("size") > BLOCK_ITEMS)
-            .withColumn("place", F.row_number().over(largest_first))
-            .where(F.col("place") <= ANCHORS)
-            .groupBy("item")
-            .agg(F.sort_array(F.collect_list(F.struct("basket", "size"))).alias("anchors"))
-        )
-        partners = self.mixed.withColumnRenamed("item", "partner")
-        anchor_sets = anchored.select("anchors").distinct().select("anchors", F.inline("anchors"))
-        reached = materialize(_within_baskets(anchor_sets, partners, "partner").select("anchors", "partner").distinct())
-        reach = reached.groupBy("anchors").agg((F.count("*") - 1).alias("partners"))
-        through_anchors = enrich(anchored, Lookup(reach, "anchors"), spread_by="item")
-
-        elsewhere = enrich(self.mixed, Lookup(anchored, "item"), spread_by="basket").where(
-            F.col("anchors").isNull() | ~F.array_contains("anchors.basket", F.col("basket"))
-        )
-        listed = _within_baskets(elsewhere, partners, "partner").where("item != partner")
-        beyond_anchors = (
-            enrich(listed, Lookup(reached.withColumn("is_reached", F.lit(True)), "anchors", "partner"), spread_by="item")
-            .where("is_reached IS NULL")
-            .groupBy("item")
-            .agg(F.count_distinct("partner").alias("partners"))
-        )
-        counts = through_anchors.drop("anchors").unionByName(beyond_anchors)
-        return counts.groupBy("item").agg(F.sum("partners").alias("partners"))
-
-    def page_rank(self, iterations: int, damping: float = 0.85, cut_every: int = 5) -> DataFrame:
-        """The `rank` of each `item` in the graph whose links weigh as many baskets as two items share.
-
-        The links are never built. An item's weight is spread evenly over its baskets' other members, so
-        what it receives is the sum over its baskets less its own contributions. Those are subtracted
-        through one more basket per item, which holds it alone and counts negatively.
-        """
-        items = materialize(
-            self.mixed.groupBy("item").agg(F.count("*").alias("baskets"), F.sum(F.col("size") - 1).alias("strength"))
-        )
-        item_count = max(1, items.count())
-        shared = enrich(self.mixed, Lookup(items, "item"), spread_by="basket").withColumns(
-            {"is_own": F.lit(False), "weight": F.lit(1)}
+def basket_members(rows: DataFrame, basket: str, item: str) -> DataFrame:
+    """The distinct non-null `basket` and `item` pairs, with each basket's `size`."""
+    members = rows.select(basket, item).toDF("basket", "item").dropna().distinct()
+    sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
+    return materialize(enrich(members, Lookup(sizes, "basket"), spread_by="item"))
+
+
+def repeated_pairs(members: DataFrame) -> DataFrame:
+    """The pairs `item_a` < `item_b` that share at least two baskets: `shared`, `baskets_a` and `baskets_b`.
+
+    This is prefix filtering (Chaudhuri, Ganti and Kaushik, ICDE 2006). Of two shared baskets the smaller
+    is the largest of neither item, so all such pairs are found without any item's largest basket. That
+    leaves out at most one shared basket per pair, the smaller of the two largest, which is looked up.
+    """
+    mixed = members.where("size > 1")
+    by_size = F.struct("size", "basket")
+    items = members.groupBy("item").agg(F.max(by_size).alias("largest"), F.count("*").alias("baskets"))
+    prefix = materialize(enrich(mixed, Lookup(items, "item"), spread_by="basket").where(by_size != F.col("largest")))
+    side_a, side_b = (prefix.withColumnsRenamed({name: f"{name}_{side}" for name in items.columns}) for side in "ab")
+
+    left_out = F.least("largest_a", "largest_b")["basket"].alias("basket")
+    holds_a = (F.col("largest_a") <= F.col("largest_b")).alias("holds_a")
+    candidates = materialize(
+        _with_members(side_a, side_b, "item_b")
+        .where("item_a < item_b")
+        .groupBy("item_a", "item_b", "baskets_a", "baskets_b", left_out, holds_a)
+        .count()
+    ).withColumns({"item": F.expr("IF(holds_a, item_b, item_a)"), "pair": F.xxhash64("item_a", "item_b")})
+    holds_other = Lookup(mixed.select("basket", "item", F.lit(1).alias("one_more")), "basket", "item")
+    return (
+        enrich(candidates, holds_other, spread_by="pair")
+        .withColumn("shared", F.col("count") + F.coalesce("one_more", F.lit(0)))
+        .where("shared > 1")
+        .select("item_a", "item_b", "shared", "baskets_a", "baskets_b")
+    )
+
+
+def partner_counts(members: DataFrame) -> DataFrame:
+    """For each `item` that isn't always alone, the exact number of `partners` that it shares a basket with.
+
+    Items in the same very large baskets, their anchors, reach the same partners through them, so those
+    are counted once per set of anchors. Only the partners from an item's other baskets are listed.
+    """
+    mixed = members.where("size > 1")
+    partners = mixed.withColumnRenamed("item", "partner")
+    anchored = materialize(_anchors(members))
+    anchor_sets = anchored.select("anchors").distinct().select("anchors", F.inline("anchors"))
+    reached = materialize(_with_members(anchor_sets, partners, "partner").select("anchors", "partner").distinct())
+    reach = reached.groupBy("anchors").agg((F.count("*") - 1).alias("partners"))
+    through_anchors = enrich(anchored, Lookup(reach, "anchors"), spread_by="item").drop("anchors")
+
+    is_anchor = F.coalesce(F.array_contains("anchors.basket", F.col("basket")), F.lit(False))
+    elsewhere = enrich(mixed, Lookup(anchored, "item"), spread_by="basket").where(~is_anchor)
+    listed = _with_members(elsewhere, partners, "partner").where("item != partner")
+    already_reached = Lookup(reached.withColumn("is_reached", F.lit(True)), "anchors", "partner")
+    beyond_anchors = (
+        enrich(listed, already_reached, spread_by="item")
+        .where("is_reached IS NULL")
+        .groupBy("item")
+        .agg(F.count_distinct("partner").alias("partners"))
+    )
+    return through_anchors.unionByName(beyond_anchors).groupBy("item").agg(F.sum("partners").alias("partners"))
+
+
+def page_rank(members: DataFrame, iterations: int, damping: float = 0.85, save_every: int = 5) -> DataFrame:
+    """The `rank` of each `item` in the graph whose links weigh as many baskets as two items share.
+
+    The links are never built. Each item puts an equal part of its rank into a pool for each of its
+    baskets, and then receives all those pools less its own contributions.
+    """
+    mixed = members.where("size > 1")
+    totals = mixed.groupBy("item").agg(F.count("*").alias("baskets"), F.sum(F.col("size") - 1).alias("link_weight"))
+    items = materialize(totals.withColumn("item_parts", _parts("baskets", PART_ROWS)))
+    start = 1 / max(1, items.count())
+    shares = materialize(_pool_shares(mixed, items))
+    by_item = deal(shares, F.col("item_parts"), "basket").select("item", SALT, "basket", "is_own", "basket_parts")
+    by_basket = deal(shares, F.col("basket_parts"), "item").drop("basket_parts")
+
+    ranks = items.select("item", "item_parts", "link_weight", F.lit(start).alias("rank"))
+    for iteration in range(1, iterations + 1):
+        pools = (
+            by_item.join(copy_to_parts(ranks, F.col("item_parts")), ["item", SALT])
+            .groupBy("basket", "is_own", "basket_parts")
+            .agg(F.sum(F.col("rank") / F.col("link_weight")).alias("pool"))
         )
-        own = items.withColumns({"basket": F.col("item"), "size": F.lit(1), "is_own": F.lit(True), "weight": -F.col("baskets")})
-        links = materialize(
-            shared.unionByName(own).withColumns({"item_parts": _parts("baskets"), "basket_parts": _parts("size")})
+        ranks = (
+            by_basket.join(copy_to_parts(pools, F.col("basket_parts")), ["basket", "is_own", SALT])
+            .groupBy("item", "item_parts", "link_weight")
+            .agg(((1 - damping) * start + damping * F.sum(F.col("times") * F.col("pool"))).alias("rank"))
         )
-        by_item = deal(links, F.col("item_parts"), "basket").select("item", SALT, "basket", "is_own", "basket_parts")
-        by_basket = deal(links, F.col("basket_parts"), "item").drop("basket_parts")
-
-        ranks = items.select("item", _parts("baskets").alias("item_parts"), "strength", F.lit(1 / item_count).alias("rank"))
-        for iteration in range(1, iterations + 1):
-            pooled = (
-                by_item.join(copy_to_parts(ranks, F.col("item_parts")), ["item", SALT])
-                .groupBy("basket", "is_own", "basket_parts")
-                .agg(F.sum(F.col("rank") / F.col("strength")).alias("pool"))
-            )
-            received = F.sum(F.col("weight") * F.col("pool"))
-            ranks = (
-                by_basket.join(copy_to_parts(pooled, F.col("basket_parts")), ["basket", "is_own", SALT])
-                .groupBy("item", "item_parts", "strength")
-                .agg(((1 - damping) / item_count + damping * received).alias("rank"))
-            )
-            if iteration % cut_every == 0:
-                ranks = materialize(ranks)
-        return ranks.select("item", "rank")
-
-
-def _within_baskets(rows: DataFrame, members: DataFrame, member: str) -> DataFrame:
+        if iteration % save_every == 0:
+            ranks = materialize(ranks)
+    return ranks.select("item", "rank")
+
+
+def _anchors(members: DataFrame) -> DataFrame:
+    largest_first = Window.partitionBy("item").orderBy(F.desc("size"), "basket")
+    return (
+        members.where(F.col("size") > BLOCK_ITEMS)
+        .withColumn("place", F.row_number().over(largest_first))
+        .where(F.col("place") <= ANCHORS)
+        .groupBy("item")
+        .agg(F.sort_array(F.collect_list(F.struct("basket", "size"))).alias("anchors"))
+    )
+
+
+def _pool_shares(mixed: DataFrame, items: DataFrame) -> DataFrame:
+    """How many `times` each item receives each pool. One that only it feeds takes its own contributions off."""
+    shared = enrich(mixed, Lookup(items, "item"), spread_by="basket").withColumns(
+        {"is_own": F.lit(False), "times": F.lit(1)}
+    )
+    own = items.withColumns(
+        {"basket": F.col("item"), "size": F.lit(1), "is_own": F.lit(True), "times": -F.col("baskets")}
+    )
+    return shared.unionByName(own).withColumn("basket_parts", _parts("size", PART_ROWS))
+
+
+def _with_members(rows: DataFrame, members: DataFrame, member: str) -> DataFrame:
     """Join rows to the members of their basket, block by block."""
     blocks = _parts("size", BLOCK_ITEMS)
     return copy_to_parts(rows, blocks).join(deal(members, blocks, member), ["basket", "size", SALT]).drop(SALT)
 
 
-def _parts(rows: str, rows_per_part: int = PART_ROWS) -> Column:
+def _parts(rows: str, rows_per_part: int) -> Column:
     return F.ceil(F.col(rows) / rows_per_part).cast("int")

@@ -7,9 +7,11 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.sizing import is_small, parts_per_key
+from orderloom.operators.sizing import hot_key_parts, is_small
 
 SALT = "_salt"
+# Column metadata by which a table says that it is stored in buckets of that column.
+BUCKETED = "bucketed"
 
 
 class Lookup:
@@ -30,35 +32,46 @@ def enrich(rows: DataFrame, *lookups: Lookup, spread_by: str) -> DataFrame:
     """Left-join every lookup to the rows, which are neither dropped nor multiplied.
 
     - A small table is broadcast.
-    - A large table is cut down to the keys of the rows if those are small, so it is never shuffled.
-    - Otherwise both are shuffled. The rows of each hot key are dealt into parts by `spread_by`, a
-      column that varies within a key, and the table's one row for that key is copied to every part.
+    - A large table is `narrowed` to the keys of the rows where possible, so that it isn't shuffled.
+    - If the rows are large too, those of each hot key are dealt into parts by `spread_by`, a column
+      that varies within a key, and the table's one row for that key is copied to every part.
     """
     large = [lookup for lookup in lookups if not is_small(lookup.table)]
+    keys = list(dict.fromkeys(lookup.key for lookup in large))
+    hot = hot_key_parts(rows, keys) if large and not is_small(rows) else {}
     enriched = rows
-    if large and is_small(rows):
-        for lookup in large:
-            table = narrowed(lookup.table, rows, *lookup.key, match_nulls=lookup.match_nulls)
-            enriched = _join(enriched, table, lookup.key, "left", lookup.match_nulls)
-    elif large:
-        for key, parts in parts_per_key(rows, list(dict.fromkeys(lookup.key for lookup in large))).items():
-            same_key = [lookup for lookup in large if lookup.key == key]
-            enriched = _salted_joins(enriched, same_key, parts, spread_by)
-    for lookup in lookups:
-        if lookup not in large:
-            enriched = _join(enriched, F.broadcast(lookup.table), lookup.key, "left", lookup.match_nulls)
+    for key in keys:
+        # Lookups on the same key share its salt, so the rows are shuffled once for all of them.
+        enriched = deal(enriched, hot[key], spread_by) if key in hot else enriched
+        for lookup in (lookup for lookup in large if lookup.key == key):
+            table = narrowed(lookup.table, rows, *key, match_nulls=lookup.match_nulls)
+            if key in hot:
+                _require_same_types(table, rows, key)
+                enriched = _join(enriched, copy_to_parts(table, hot[key]), [*key, SALT], "left", lookup.match_nulls)
+            else:
+                enriched = _join(enriched, table, key, "left", lookup.match_nulls)
+        enriched = enriched.drop(SALT)
+    for lookup in (lookup for lookup in lookups if lookup not in large):
+        enriched = _join(enriched, F.broadcast(lookup.table), lookup.key, "left", lookup.match_nulls)
     return enriched
 
 
 def narrowed(table: DataFrame, rows: DataFrame, *key: str, match_nulls: bool = False) -> DataFrame:
-    """`table`, or just its part that `rows` can match if that can be found without a shuffle.
+    """`table`, or just its part that `rows` can match if that can be found without shuffling it.
 
-    This is what lets a small batch be joined to a huge table for the price of one scan.
+    It can if the rows' keys are few enough to broadcast, or if the table is bucketed by the key. This is
+    what lets a batch be joined to a far larger table for the price of one scan.
     """
-    wanted = rows.select(*key)
-    if is_small(table) or not is_small(wanted):
+    if is_small(table):
         return table
-    return _join(table, F.broadcast(wanted), key, "left_semi", match_nulls)
+    wanted = rows.select(*key).distinct()
+    if is_small(wanted):
+        return _join(table, F.broadcast(wanted), key, "left_semi", match_nulls)
+    if len(key) == 1 and BUCKETED in table.schema[key[0]].metadata:
+        # A null-safe comparison would hide the buckets from Spark, so null keys are fetched on their own.
+        matched = table.join(wanted, key[0], "left_semi")
+        return matched.unionByName(table.where(F.col(key[0]).isNull())) if match_nulls else matched
+    return table
 
 
 def absent_from(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
@@ -77,14 +90,10 @@ def copy_to_parts(table: DataFrame, parts: Column) -> DataFrame:
     return table.withColumn(SALT, F.explode(F.sequence(F.lit(0), parts - 1)))
 
 
-def _salted_joins(rows: DataFrame, lookups: Sequence[Lookup], parts: Column, spread_by: str) -> DataFrame:
-    """Join lookups that share a key; the rows are shuffled once for all of them."""
-    salted = deal(rows, parts, spread_by)
-    for lookup in lookups:
-        if lookup.table.select(*lookup.key).dtypes != rows.select(*lookup.key).dtypes:
-            raise TypeError(f"The key {lookup.key} must have the same types on both sides")
-        salted = _join(salted, copy_to_parts(lookup.table, parts), [*lookup.key, SALT], "left", lookup.match_nulls)
-    return salted.drop(SALT)
+def _require_same_types(table: DataFrame, rows: DataFrame, key: Sequence[str]) -> None:
+    """Hot keys are recognised by their hash, which differs between types."""
+    if table.select(*key).dtypes != rows.select(*key).dtypes:
+        raise TypeError(f"The key {key} must have the same types on both sides")
 
 
 def _join(left: DataFrame, right: DataFrame, key: Sequence[str], how: str, match_nulls: bool) -> DataFrame:

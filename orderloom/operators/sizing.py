@@ -4,6 +4,7 @@ Both only steer how work is spread. No result depends on them.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -22,8 +23,8 @@ def is_small(rows: DataFrame) -> bool:
     return _size_in_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def parts_per_key(rows: DataFrame, keys: Sequence[tuple[str, ...]]) -> dict[tuple[str, ...], Column]:
-    """For each of the given keys, an expression for the number of parts to split a key's rows into.
+def hot_key_parts(rows: DataFrame, keys: Sequence[tuple[str, ...]]) -> dict[tuple[str, ...], Column]:
+    """For those of the keys that have hot values, an expression for how many parts to split a value's rows into.
 
     It is 1 for ordinary values, and for hot ones enough that a part fills only a fraction of a shuffle
     partition. Null is a value like any other. All keys are measured in one pass. What is collected is
@@ -38,16 +39,13 @@ def parts_per_key(rows: DataFrame, keys: Sequence[tuple[str, ...]]) -> dict[tupl
         .count()
     )
     parts = F.col("count") * all_parts * len(keys) / overall(counts, F.sum("count"))
-    hot = counts.withColumn("parts", parts).where("parts > 1").collect()
-    return {
-        key: _parts_expression(key, {row.value: math.ceil(row.parts) for row in hot if row.key_no == key_no})
-        for key_no, key in enumerate(keys)
-    }
+    hot = defaultdict(dict)
+    for row in counts.withColumn("parts", parts).where("parts > 1").collect():
+        hot[keys[row.key_no]][row.value] = math.ceil(row.parts)
+    return {key: _parts_expression(key, parts_by_value) for key, parts_by_value in hot.items()}
 
 
 def _parts_expression(key: tuple[str, ...], parts: dict[int, int]) -> Column:
-    if not parts:
-        return F.lit(1)
     value = F.xxhash64(*key)
     hottest_first = sorted(parts, key=parts.get, reverse=True)
     table = F.map_from_arrays(F.lit(hottest_first), F.lit([parts[hot] for hot in hottest_first]))

@@ -6,14 +6,15 @@ tells every slice what the others contribute, and the slices are then finished i
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from orderloom.operators.dedup import POSITION
-from orderloom.operators.sizing import parts_per_key
+from orderloom.operators.sizing import hot_key_parts
+from orderloom.session import shuffle_partitions
 from orderloom.storage.scratch import checkpoint
 
 GROUP = "_group"
@@ -90,38 +91,24 @@ def over_ranges(
     rows: DataFrame, order_by: Sequence[Column | str], partition_by: Sequence[str] = (), **functions: Sliced
 ) -> DataFrame:
     """Add window columns over any ordering, with slices of about equal size."""
-    ranged = rows.repartitionByRange(*partition_by, *order_by)
+    ranged = rows.repartitionByRange(*partition_by, *order_by).withColumn(SLICE, F.spark_partition_id())
     # Range bounds differ from one evaluation to the next, so the slices are fixed before they are read twice.
-    sliced = checkpoint(ranged.withColumn(SLICE, F.spark_partition_id()))
-    return over_slices(sliced, order_by, partition_by, **functions).drop(GROUP, SLICE)
+    sliced = checkpoint(_grouped(ranged, partition_by))
+    # Hashing as many slices as there are tasks would give some tasks several and leave others idle.
+    tasks = shuffle_partitions(rows.sparkSession)
+    carried = _carried(sliced, functions).repartitionById(tasks, SLICE)
+    return _finished(sliced.repartitionById(tasks, SLICE), carried, order_by, functions).drop(GROUP, SLICE)
 
 
-def over_slices(
-    sliced: DataFrame,
-    order_by: Sequence[Column | str],
-    partition_by: Sequence[str] = (),
-    is_split: Column | None = None,
-    **functions: Sliced,
-) -> DataFrame:
-    """Add window columns to rows whose `SLICE` column never decreases along `order_by`.
+def over_slices(sliced: DataFrame, key: str, is_split: Column | None = None, **functions: Sliced) -> DataFrame:
+    """Add window columns by position within a key, to rows whose `SLICE` never decreases with their position.
 
-    `is_split` may single out the groups that have several slices; only those are then summarised.
-    The result keeps its `GROUP` and `SLICE` columns, so further windows over them need no new shuffle.
+    `is_split` may single out the keys that have several slices; only those are then summarised. The
+    result keeps `GROUP` and `SLICE` columns, so that further windows over them need no new shuffle.
     """
-    # Structs are equal where their fields are null, so a null group joins like any other.
-    group = [GROUP] if partition_by else []
-    if partition_by and GROUP not in sliced.columns:
-        sliced = sliced.withColumn(GROUP, F.struct(*partition_by))
-    slices = Window.partitionBy(*group).orderBy(SLICE)
-    carried = (
-        (sliced if is_split is None else sliced.where(is_split))
-        .groupBy(*group, SLICE)
-        .agg(*(function.summary.alias(name) for name, function in functions.items()))
-        .withColumns({name: function.carry(F.col(name), slices) for name, function in functions.items()})
-    )
-    rows = Window.partitionBy(*group, SLICE).orderBy(*order_by)
-    finished = {name: function.finish(F.col(name), rows) for name, function in functions.items()}
-    return sliced.join(carried, [*group, SLICE], "left").withColumns(finished)
+    sliced = sliced if GROUP in sliced.columns else _grouped(sliced, [key])
+    carried = _carried(sliced if is_split is None else sliced.where(is_split), functions)
+    return _finished(sliced, carried, [POSITION], functions)
 
 
 def value_changes(rows: DataFrame, key: str, value: str, **functions: Sliced) -> DataFrame:
@@ -131,14 +118,14 @@ def value_changes(rows: DataFrame, key: str, value: str, **functions: Sliced) ->
     A hot key is cut into slices as wide as the square root of the range of positions. Positions are
     unique, so that root bounds both the rows in a slice and the number of slices.
     """
-    is_hot = parts_per_key(rows, [(key,)])[(key,)] > 1
+    is_hot = hot_key_parts(rows, [(key,)]).get((key,), F.lit(1)) > 1
     span = rows.agg(F.max(POSITION) - F.min(POSITION)).first()[0] or 0
     slice_bits = math.isqrt(span).bit_length()
     sliced = rows.withColumn(SLICE, F.when(is_hot, F.shiftright(POSITION, slice_bits)).otherwise(0))
-    compared = over_slices(sliced, [POSITION], [key], is_hot, previous_value=previous(value))
+    compared = over_slices(sliced, key, is_hot, previous_value=previous(value))
     changes = compared.where(~F.col(value).eqNullSafe(F.col("previous_value")))
     if functions:
-        changes = over_slices(changes, [POSITION], [key], is_hot, **functions)
+        changes = over_slices(changes, key, is_hot, **functions)
     return changes.drop(GROUP, SLICE)
 
 
@@ -158,5 +145,27 @@ def values_at_ranks(rows: DataFrame, group: str, value: str, **ranks: Callable[[
     )
 
 
+def _grouped(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Structs are equal where their fields are null, so as a struct a null group joins like any other."""
+    return rows.withColumn(GROUP, F.struct(*partition_by) if partition_by else F.lit(0))
+
+
+def _carried(sliced: DataFrame, functions: Mapping[str, Sliced]) -> DataFrame:
+    slices = Window.partitionBy(GROUP).orderBy(SLICE)
+    return (
+        sliced.groupBy(GROUP, SLICE)
+        .agg(*(function.summary.alias(name) for name, function in functions.items()))
+        .withColumns({name: function.carry(F.col(name), slices) for name, function in functions.items()})
+    )
+
+
+def _finished(
+    sliced: DataFrame, carried: DataFrame, order_by: Sequence[Column | str], functions: Mapping[str, Sliced]
+) -> DataFrame:
+    rows = Window.partitionBy(GROUP, SLICE).orderBy(*order_by)
+    results = {name: function.finish(F.col(name), rows) for name, function in functions.items()}
+    return sliced.join(carried, [GROUP, SLICE], "left").withColumns(results)
+
+
 def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)

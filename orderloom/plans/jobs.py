@@ -5,6 +5,7 @@ copy of the snapshot, and returns what it reads back. That makes them rehearsals
 """
 
 from functools import partial, reduce
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,27 +19,29 @@ from orderloom.plans.backfill import backfill_by_year
 from orderloom.plans.dimensions import SOURCE_KEY, Offers, Preview
 from orderloom.plans.fact import keyed_orders, new_orders, stored_surrogates, with_unidentified
 from orderloom.plans.flat import flat_orders
+from orderloom.plans.history import location_history, status_transitions
 from orderloom.plans.load import Load, extract_offers, load_extract
 from orderloom.plans.retry import retry_quarantine
 from orderloom.plans.strict import load_strictly
 from orderloom.plans.upsert import compared, upsert_catalogue, upsert_extract
-from orderloom.plans.history import location_history, status_transitions
 from orderloom.schema import (
     DIM_CUSTOMER,
     DIM_ORDER_STATUS,
     DIM_PAYMENT_METHOD,
     DIM_PRODUCT,
     DIM_TIME,
+    DIMENSIONS,
     FACT_ORDER,
     TABLES,
     Star,
     Table,
 )
+from orderloom.session import shuffle_partitions, side_by_side
 from orderloom.sources.extract import Extract
 from orderloom.sources.snapshot import Snapshot
+from orderloom.storage.catalog import CatalogWarehouse
 from orderloom.storage.database import DatabaseWarehouse, embedded_database
 from orderloom.storage.scratch import materialize, new_folder
-from orderloom.storage.tables import BATCH
 from orderloom.storage.warehouse import ParquetWarehouse
 
 
@@ -119,6 +122,27 @@ def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return flat_orders(warehouse, warehouse.read_marking_new(FACT_ORDER))
 
 
+def load_warehouse_bucketed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact after a load into bucketed catalog tables, which finds stored keys without shuffling them."""
+    snapshot = Snapshot(spark, data_dir)
+    warehouse = CatalogWarehouse(new_folder(spark, "warehouse"), f"trial_{uuid4().hex}", shuffle_partitions(spark))
+    warehouse.create_tables()
+    side_by_side(spark, lambda table: warehouse.insert(table, snapshot.read(table)), TABLES)
+    load_extract(Extract.from_parquet(spark, data_dir), warehouse)
+    return warehouse.read(FACT_ORDER)
+
+
+def quarantined_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every dimension member that a load would reject, with its reasons: the causes behind rejected orders."""
+    extract, snapshot = Extract.from_parquet(spark, data_dir), Snapshot(spark, data_dir)
+    offers = extract_offers(materialize(keyed_orders(orders.detailed_orders(extract))), extract)
+    members = (
+        new_members(snapshot.read(table)).select(F.lit(table.name).alias("table_name"), POSITION, SOURCE_KEY, REASONS)
+        for table, new_members in offers.items()
+    )
+    return rejected(reduce(DataFrame.union, members))
+
+
 def quarantined_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order that a load would reject, with all its reasons. Only the quarantine is written."""
     extract = Extract.from_parquet(spark, data_dir)
@@ -134,10 +158,10 @@ def load_warehouse_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Snapshot(spark, data_dir).working_copy()
     report = load_strictly(Extract.from_parquet(spark, data_dir), warehouse)
     counts = warehouse.row_counts()
-    fact_rows = counts.pop(FACT_ORDER)
+    afterwards = (report.committed, counts[FACT_ORDER], sum(counts[table] for table in DIMENSIONS))
     return constant_frame(
         spark,
-        [(check, found, report.committed, fact_rows, sum(counts.values())) for check, found in report.violations.items()],
+        [(check, violations, *afterwards) for check, violations in report.violations.items()],
         "check_name string, violations long, committed boolean, fact_rows long, dimension_rows long",
     )
 

@@ -51,6 +51,11 @@ def first_products(products: DataFrame) -> DataFrame:
     return keep_first(products.dropna(subset="product_id"), "product_id").drop(POSITION)
 
 
+def account_buyers(customers: DataFrame) -> DataFrame:
+    """The `buyer_id` behind each `customer_id` that has one. A buyer may order through several accounts."""
+    return first_customers(customers).select("customer_id", F.col("customer_unique_id").alias("buyer_id")).dropna()
+
+
 def distinct_items(items: DataFrame) -> DataFrame:
     """The items of identified orders, counting a re-sent item number once."""
     return keep_first(items.dropna(subset="order_id"), "order_id", "order_item_id")

@@ -94,8 +94,8 @@ def reconcile_load_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     extract = Extract.from_parquet(spark, data_dir)
     warehouse = Snapshot(spark, data_dir).working_copy()
     load_extract(extract, warehouse)
-    fact = warehouse.inserts(FACT_ORDER)
-    return reconcile.load_control_totals(keyed_orders(detailed_orders(extract)), fact.read(before=1), fact.read(after=0))
+    orders, fact = keyed_orders(detailed_orders(extract)), warehouse.inserts(FACT_ORDER)
+    return reconcile.load_control_totals(orders, stored=fact.read(before=1), inserted=fact.read(after=0))
 
 
 def reconcile_order_value(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,18 +43,14 @@ def load_control_totals(orders: DataFrame, stored: DataFrame, inserted: DataFram
 def order_value_gaps(extract: Extract) -> DataFrame:
     """Per order, the warehouse's first-item value beside the true item total and the amount paid."""
     orders = extract.orders.select("order_id").dropna().distinct()
-    item_totals = (
-        distinct_items(extract.items).groupBy("order_id").agg(sum_or_zero(_item_cost(), EXACT_AMOUNT).alias("item_total"))
-    )
-    paid_totals = (
-        distinct_payments(extract.payments)
-        .groupBy("order_id")
-        .agg(sum_or_zero("paid_amount", EXACT_AMOUNT).alias("paid_total"))
-    )
+
+    def totals(rows: DataFrame, amount: Column, name: str) -> DataFrame:
+        return rows.groupBy("order_id").agg(sum_or_zero(amount, EXACT_AMOUNT).alias(name))
+
     return (
         with_items(orders, item_summary(extract.items))
-        .join(item_totals, "order_id", "left")
-        .join(paid_totals, "order_id", "left")
+        .join(totals(distinct_items(extract.items), _item_cost(), "item_total"), "order_id", "left")
+        .join(totals(distinct_payments(extract.payments), F.col("paid_amount"), "paid_total"), "order_id", "left")
         .select(
             "order_id",
             F.col("payment_value").alias("formula_value"),
@@ -94,13 +90,11 @@ def category_gaps(extract: Extract) -> DataFrame:
 def ignored_changes(orders: DataFrame, star: Star) -> DataFrame:
     """The fields in which re-sent keyed orders differ from their stored rows, which a load leaves alone."""
     fields = (*MEASURES, "order_status", "payment_method")
+    money = [field.name for field in FACT_ORDER.fields if field.data_type == MONEY]
 
     def as_text(rows: DataFrame, name: str) -> DataFrame:
-        values = (
-            F.col(field).cast("decimal(38,2)") if field in MEASURES and FACT_ORDER[field].data_type == MONEY else F.col(field)
-            for field in fields
-        )
-        return rows.select("order_id", F.array(*(value.cast("string") for value in values)).alias(name))
+        in_cents = rows.withColumns({amount: F.col(amount).cast("decimal(38,2)") for amount in money})
+        return in_cents.select("order_id", F.array(*(F.col(field).cast("string") for field in fields)).alias(name))
 
     source = keep_first(orders.select(POSITION, "order_id", *fields).dropna(subset="order_id"), "order_id")
     stored = orders_with(star, *fields, fact=narrowed(star.read(FACT_ORDER), source, "order_id"))

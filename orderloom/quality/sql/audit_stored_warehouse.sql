@@ -29,7 +29,8 @@ rules (rule_name, table_name, column_name, other_table, other_column) AS (
     UNION ALL
     SELECT r, t, c, t, c
     FROM (VALUES ('primary_key', 'fact_order', 'order_id'), ('unique', 'dim_order_status', 'order_status'),
-                 ('unique', 'dim_payment_method', 'payment_method'), ('unique', 'dim_time', 'order_datetime')) v (r, t, c)
+                 ('unique', 'dim_payment_method', 'payment_method'), ('unique', 'dim_time', 'order_datetime')
+         ) v (r, t, c)
 ),
 counts AS (SELECT table_name AS other_table, column_name AS other_column, cell, count(*) AS n FROM cells GROUP BY ALL)
 SELECT rule_name, table_name, column_name, count(is_row) AS rows_checked,

@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.numbers import EXACT_AMOUNT, sum_or_zero
 from orderloom.functions.times import month_start
-from orderloom.operators.dedup import POSITION
 from orderloom.operators.frames import as_rows, overall
 from orderloom.operators.windows import group_sum, over_ranges, sum_before
-from orderloom.plans.orders import distinct_payments, first_customers, first_orders
+from orderloom.plans.orders import account_buyers, distinct_payments, first_orders
 from orderloom.sources.extract import Extract
 from orderloom.storage.scratch import materialize
 
@@ -25,7 +24,7 @@ def rfm_scores(extract: Extract) -> DataFrame:
         .agg(F.max("order_date").alias("last_date"), F.count("*").alias("orders"), F.sum("paid").alias("paid"))
     )
     buyers = materialize(
-        accounts.join(_buyer_of_account(extract), "customer_id")
+        accounts.join(account_buyers(extract.customers), "customer_id")
         .groupBy("buyer_id")
         .agg(
             F.unix_date(F.max("last_date")).alias("last_day"),
@@ -44,10 +43,11 @@ def rfm_scores(extract: Extract) -> DataFrame:
 
 def cohorts(extract: Extract) -> DataFrame:
     """For the buyers who first ordered in each month, how many of them order in that and each later month."""
+    month = month_start(F.col("order_date")).alias("month")
     # An account has at most a row per calendar month from here on, however many orders it places.
-    account_months = _dated_orders(extract).groupBy("customer_id", month_start(F.col("order_date")).alias("month")).count()
+    account_months = _dated_orders(extract).groupBy("customer_id", month).count()
     buyer_months = (
-        account_months.join(_buyer_of_account(extract), "customer_id")
+        account_months.join(account_buyers(extract.customers), "customer_id")
         .groupBy("buyer_id", "month")
         .agg(F.sum("count").alias("orders"))
         .withColumn("cohort_month", F.min("month").over(Window.partitionBy("buyer_id")))
@@ -62,12 +62,8 @@ def cohorts(extract: Extract) -> DataFrame:
 
 
 def _dated_orders(extract: Extract) -> DataFrame:
-    orders = first_orders(extract.orders)
-    return orders.select(POSITION, "order_id", "customer_id", F.col("order_datetime").cast("date").alias("order_date")).dropna()
-
-
-def _buyer_of_account(extract: Extract) -> DataFrame:
-    return first_customers(extract.customers).select("customer_id", F.col("customer_unique_id").alias("buyer_id")).dropna()
+    order_date = F.col("order_datetime").cast("date").alias("order_date")
+    return first_orders(extract.orders).select("order_id", "customer_id", order_date).dropna()
 
 
 def _month_number(date: str) -> Column:

@@ -19,7 +19,7 @@ def monthly_trend(star: Star) -> DataFrame:
     """
     month = F.col("month_start")
     dated = orders_with(star, "order_date").dropna(subset="order_date")
-    months = dated.groupBy(month_start(F.col("order_date")).alias("month_start")).agg(*sales())
+    months = checkpoint(dated.groupBy(month_start(F.col("order_date")).alias("month_start")).agg(*sales()))
     year_to_date = F.sum("revenue").over(Window.partitionBy(F.year(month)).orderBy(month))
     trend = months.withColumn("ytd_revenue", year_to_date.cast(REVENUE))
     for growth, months_back in (("month_growth", 1), ("year_growth", 12)):

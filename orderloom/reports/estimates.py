@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.ids import canonical_id
 from orderloom.functions.times import month_start
-from orderloom.operators.frames import as_rows, constant_frame
+from orderloom.operators.frames import as_rows, constant_frame, overall
 from orderloom.plans.flat import orders_with
 from orderloom.schema import DIM_CUSTOMER, DIM_PRODUCT, FACT_ORDER, Star
 from orderloom.sources.extract import Extract
+from orderloom.storage.scratch import checkpoint
 
 # A sketch with 2^n entries has a relative standard error of about 2^(-n/2): 0.6% and 0.3% here.
 CUSTOMER_SKETCH_BITS = 15
@@ -58,25 +59,23 @@ def order_value_quantiles(star: Star) -> DataFrame:
 
 
 def heavy_products(items: DataFrame, one_in: int = 1000) -> DataFrame:
-    """The products with at least one in `one_in` of the item rows, from a frequent-items sketch.
+    """Every product with at least one in `one_in` of the item rows, and none with less than half of that.
 
-    The sketch never counts too few, so no such product is missed. With ten times `one_in` counters it
-    overcounts by less than half the threshold, which also bounds how light a reported product can be.
+    The frequent-items sketches have enough counters to be off by under a quarter of the threshold, in
+    any row order. So products are reported from three quarters of it.
     """
-    counters = 10 * one_in
-    sketches = (
+    counters = 24 * one_in
+    summaries = checkpoint(
         items.dropna(subset="product_id")
         .groupBy(_merge_group())
-        .agg(F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(product_id, {counters})").alias("sketch"))
-    )
-    merged = sketches.agg(
-        F.sum("rows").alias("total_rows"), F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch")
+        .agg(F.count("*").alias("rows"), F.expr(f"approx_top_k(product_id, {counters}, {counters})").alias("frequent"))
     )
     return (
-        merged.where("total_rows > 0")
-        .select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {2 * one_in})")), "total_rows")
-        .where(F.col("count") * one_in >= F.col("total_rows"))
-        .toDF("product_id", "unit_estimate", "total_rows")
+        summaries.select(F.inline("frequent"))
+        .groupBy(F.col("item").alias("product_id"))
+        .agg(F.sum("count").alias("unit_estimate"))
+        .withColumn("total_rows", overall(summaries, F.sum("rows")))
+        .where(F.col("unit_estimate") * one_in >= 0.75 * F.col("total_rows"))
     )
 
 

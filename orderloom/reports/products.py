@@ -55,9 +55,13 @@ def scorecard(star: Star) -> DataFrame:
             ratio(F.sum("points"), F.sum("rated")).alias("mean_score"),
         )
     )
-    values = enrich(fact, Lookup(products, "order_product_id"), spread_by="order_id").select("category", "payment_value")
+    orders = enrich(fact, Lookup(products, "order_product_id"), spread_by="order_id")
     middles = values_at_ranks(
-        values.dropna(), "category", "payment_value", low=lambda n: _ceil_div(n, 2), high=lambda n: _ceil_div(n + 1, 2)
+        orders.select("category", "payment_value").dropna(),
+        "category",
+        "payment_value",
+        low=lambda n: _ceil_div(n, 2),
+        high=lambda n: _ceil_div(n + 1, 2),
     )
     return totals.join(middles, "category", "left").select(
         f"category.{CATEGORY}",

@@ -6,11 +6,13 @@ from collections.abc import Callable, Mapping
 from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from orderloom.functions.times import in_iso_form
 from orderloom.operators.frames import markers_to_null
 from orderloom.session import side_by_side
 from orderloom.sources.files import read_csv, read_json_lines
-from orderloom.sources.layout import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, PRODUCTS, REVIEWS, Source
+from orderloom.sources.layout import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, PRODUCTS, REVIEWS, SOURCES, Source
 from orderloom.sources.reviews import parse_reviews
 from orderloom.storage.folder import Folder
 from orderloom.storage.scratch import materialize
@@ -28,7 +30,7 @@ class Extract:
     @classmethod
     def from_parquet(cls, spark: SparkSession, folder: str) -> Extract:
         """An extract that has been landed as `<folder>/<source name>.parquet`."""
-        return cls(lambda source: (Folder(spark, folder) / f"{source.name}.parquet").read(source.schema))
+        return cls(lambda source: _landed(spark, folder, source).read(source.schema))
 
     @classmethod
     def from_frames(cls, frames: Mapping[Source, DataFrame]) -> Extract:
@@ -36,14 +38,27 @@ class Extract:
         return cls(frames.__getitem__)
 
     @classmethod
-    def from_files(cls, spark: SparkSession, paths: Mapping[Source, str]) -> Extract:
-        """An extract of CSV files and JSON-lines reviews. They are parsed once, which also fixes `file_pos`."""
+    def from_files(
+        cls, spark: SparkSession, paths: Mapping[Source, str], timestamp_format: str | None = None
+    ) -> Extract:
+        """An extract of CSV files and JSON-lines reviews. They are parsed once, which also fixes `file_pos`.
 
-        def land(source: Source) -> DataFrame:
+        Give a `timestamp_format`, such as `dd/MM/yyyy HH:mm`, if purchase times aren't in ISO form.
+        """
+
+        def parse(source: Source) -> DataFrame:
             path = paths[source]
-            return materialize(read_json_lines(spark, path) if source is REVIEWS else read_csv(spark, path, source))
+            rows = read_json_lines(spark, path) if source is REVIEWS else read_csv(spark, path, source)
+            if source is ORDERS and timestamp_format:
+                purchased = in_iso_form(F.col("order_purchase_timestamp"), timestamp_format)
+                rows = rows.withColumn("order_purchase_timestamp", purchased)
+            return materialize(rows)
+
+        return cls.from_frames(side_by_side(spark, parse, paths))
 
-        return cls.from_frames(side_by_side(spark, land, paths))
+    def to_parquet(self, spark: SparkSession, folder: str) -> None:
+        """Land the sources, as delivered, in a folder that has no extract yet."""
+        side_by_side(spark, lambda source: _landed(spark, folder, source).save(self.raw(source)), SOURCES)
 
     @cached_property
     def orders(self) -> DataFrame:
@@ -69,3 +84,7 @@ class Extract:
     def reviews(self) -> DataFrame:
         """The typed reviews, without corrupt documents."""
         return parse_reviews(self.raw(REVIEWS)).where("NOT is_corrupt").drop("is_corrupt", "doc")
+
+
+def _landed(spark: SparkSession, folder: str, source: Source) -> Folder:
+    return Folder(spark, folder) / f"{source.name}.parquet"

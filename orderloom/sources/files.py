@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.text import marker_to_null
-from orderloom.operators.frames import constant_frame, with_costly_columns
 from orderloom.operators.dedup import POSITION
+from orderloom.operators.frames import constant_frame, with_costly_columns
 from orderloom.operators.joins import Lookup, enrich
 from orderloom.operators.windows import GROUP, SLICE, max_before, over_ranges, over_slices, rank, sum_before
 from orderloom.sources.layout import AMOUNT, Source
@@ -27,7 +27,8 @@ ROW_BITS = 33
 MAX_SPLITS = 1 << 29
 
 # RFC 4180: a quote inside a quoted field is doubled, and a backslash is an ordinary character.
-CSV_OPTIONS = {"escape": '"'}
+# When Spark's parser skips an unused field, doubled quotes in it can make it misread the next one.
+CSV_OPTIONS = {"escape": '"', "columnPruning": "false"}
 # A line that ends inside a quoted field, and a carriage return that doesn't end its line.
 UNFINISHED_LINE = r'\A(?:(?:"(?:[^"]++|"")*+"|[^",][^,]*+)?+,)*+"(?:[^"]++|"")*+\z'
 INNER_RETURN = r"\r(?!\z)"
@@ -141,7 +142,7 @@ def _join_lines(lines: DataFrame) -> DataFrame:
     lines = materialize(lines).withColumns(
         {SLICE: F.shiftright(POSITION, ROW_BITS), "quotes": F.regexp_count(line, F.lit('"'))}
     )
-    lines = over_slices(lines, [POSITION], ["file"], line_no=rank(), quotes_before=sum_before("quotes"))
+    lines = over_slices(lines, "file", line_no=rank(), quotes_before=sum_before("quotes"))
     starts_record = F.col("quotes_before") % 2 == 0
     is_whole_record = starts_record & (F.col("quotes") % 2 == 0)
     records_so_far = F.count_if(starts_record).over(Window.partitionBy(GROUP, SLICE).orderBy(POSITION))
@@ -149,7 +150,7 @@ def _join_lines(lines: DataFrame) -> DataFrame:
         "start", F.when(starts_record, F.shiftleft(SLICE, ROW_BITS) + records_so_far)
     )
 
-    pieces = over_slices(lines.where(~is_whole_record), [POSITION], ["file"], last_start=max_before("start"))
+    pieces = over_slices(lines.where(~is_whole_record), "file", last_start=max_before("start"))
     is_well_quoted = (F.sum("quotes") % 2 == 0) & F.min_by(line, POSITION).rlike(UNFINISHED_LINE)
     text = F.array_join(F.sort_array(F.collect_list(F.struct(POSITION, "value")))["value"], "\n")
     joined = pieces.groupBy(F.coalesce("start", "last_start")).agg(

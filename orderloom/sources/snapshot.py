@@ -1,10 +1,11 @@
-"""A read-only export of the star schema."""
+"""An export of the star schema at one moment, for reports and trial loads."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.schema import TABLES, Table
+from orderloom.schema import TABLES, Star, Table
+from orderloom.session import side_by_side
 from orderloom.storage.folder import Folder
 from orderloom.storage.scratch import new_folder
 from orderloom.storage.warehouse import ParquetWarehouse
@@ -17,8 +18,15 @@ class Snapshot:
         self._folder = Folder(spark, folder)
 
     def read(self, table: Table) -> DataFrame:
-        return (self._folder / f"stored_{table.name}.parquet").read(table.schema)
+        return self._table_folder(table).read(table.schema)
+
+    def take(self, star: Star) -> None:
+        """Write a star's current tables to a folder that has no snapshot yet."""
+        side_by_side(self._folder.spark, lambda table: self._table_folder(table).save(star.read(table)), TABLES)
 
     def working_copy(self, tables: Sequence[Table] = TABLES) -> ParquetWarehouse:
         """A new, writable warehouse with these tables, in the session's shared folder."""
         return ParquetWarehouse.copy_of(self, new_folder(self._folder.spark, "warehouse"), tables)
+
+    def _table_folder(self, table: Table) -> Folder:
+        return self._folder / f"stored_{table.name}.parquet"

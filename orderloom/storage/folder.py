@@ -25,6 +25,12 @@ class Folder:
     def path(self) -> str:
         return fspath(self.location).rstrip("/")
 
+    @property
+    def uri(self) -> str:
+        """The absolute location, with its file system."""
+        file_system, path = self._hadoop()
+        return file_system.makeQualified(path).toString()
+
     def read(self, schema: StructType | str | None = None) -> DataFrame:
         """The folder's Parquet files. Giving the schema spares a job that reads it from them."""
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
@@ -49,9 +55,10 @@ class Folder:
         markers = file_system.globStatus(pattern) or []
         return sorted(found.getPath().getParent().getName().partition("=")[2] for found in markers)
 
-    def create(self) -> None:
+    def create(self) -> Folder:
         file_system, path = self._hadoop()
         file_system.mkdirs(path)
+        return self
 
     def mark(self, marker: str) -> None:
         file_system, path = (self / marker)._hadoop()

@@ -8,7 +8,6 @@ takes one writer at a time.
 import math
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from orderloom.operators.dedup import keep_last

@@ -44,6 +44,11 @@ class Warehouse(ABC):
         for tables in (DIMENSIONS, [FACT_ORDER]):
             side_by_side(self.spark, self.create, [table for table in tables if not self.exists(table)])
 
+    def create_views(self) -> None:
+        """Make the tables, as they are now, available to `spark.sql` under their plain names."""
+        for table in TABLES:
+            self.read(table).createOrReplaceTempView(table.name)
+
     def row_counts(self) -> dict[Table, int]:
         return side_by_side(self.spark, lambda table: self.read(table).count(), TABLES)
 
@@ -116,8 +121,3 @@ class ParquetWarehouse(Warehouse):
             "table_name string, column_name string, ordinal int, data_type string, "
             "max_length int, is_primary_key boolean, table_rows long",
         )
-
-    def create_views(self) -> None:
-        """Make the tables, as they are now, available to `spark.sql` under their names."""
-        for table in TABLES:
-            self.read(table).createOrReplaceTempView(table.name)

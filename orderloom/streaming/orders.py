@@ -37,7 +37,7 @@ class DailyOrders(StreamJob):
         self.table = KeyedTable(folder / "daily_orders", schema, *self.KEY)
 
     def changes(self, orders: DataFrame) -> DataFrame:
-        timed = with_order_datetime(markers_to_null(orders)).select(POSITION, "order_id", "customer_id", "order_datetime")
+        timed = with_order_datetime(markers_to_null(orders)).drop("order_status", "order_purchase_timestamp")
         return first_arrivals(timed, "order_id").dropna(subset="order_datetime")
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
@@ -96,8 +96,11 @@ class PaymentLabels(StreamJob):
     def __init__(self, folder: Folder):
         super().__init__(folder)
         self._ledger = BatchTable(folder / "payments", PAYMENTS.schema)
-        schema = f"order_id string, payment_method string, installments int, payment_count long, paid_total {EXACT_AMOUNT}"
-        self.table = KeyedTable(folder / "order_payments", schema, "order_id")
+        self.table = KeyedTable(
+            folder / "order_payments",
+            f"order_id string, payment_method string, installments int, payment_count long, paid_total {EXACT_AMOUNT}",
+            "order_id",
+        )
 
     def changes(self, payments: DataFrame) -> DataFrame:
         return markers_to_null(payments)

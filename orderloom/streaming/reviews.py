@@ -56,8 +56,8 @@ class LateScores(StreamJob):
         self.applied = BatchTable(self.folder / "applied", schema)
 
     def changes(self, documents: DataFrame) -> DataFrame:
-        scored = parse_reviews(documents).where(F.col("score") != NO_NUMBER)
-        return scored.select(canonical_id(F.col("order_id")).alias("order_id"), "score", F.col(POSITION).alias("review_pos"))
+        scored = parse_reviews(documents).where(F.col("score") != NO_NUMBER).withColumnRenamed(POSITION, "review_pos")
+        return scored.select(canonical_id(F.col("order_id")).alias("order_id"), "score", "review_pos")
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         reviews = keep_first(rows.dropna(), "order_id", by="review_pos")
@@ -91,8 +91,9 @@ class ReviewedOrders(StreamJob):
     def changes(self, orders: DataFrame, documents: DataFrame) -> DataFrame:
         timed = with_order_datetime(markers_to_null(orders)).select(POSITION, "order_id", "order_datetime")
         purchases = first_arrivals(timed, "order_id").drop(POSITION).dropna()
-        reviews = parse_reviews(documents).select("order_id", F.col(POSITION).alias("review_pos"), "score", "created_at")
-        return purchases.unionByName(reviews.fillna({"score": NO_NUMBER}).dropna(), allowMissingColumns=True)
+        parsed = parse_reviews(documents).withColumnRenamed(POSITION, "review_pos").fillna({"score": NO_NUMBER})
+        reviews = parsed.select("order_id", "review_pos", "score", "created_at").dropna()
+        return purchases.unionByName(reviews, allowMissingColumns=True)
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         new = self._arrivals.write(rows, batch)
