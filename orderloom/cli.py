@@ -32,11 +32,11 @@ SOURCE_OPTIONS = {
     "products": PRODUCTS,
     "reviews": REVIEWS,
 }
-REFUSED = 1
+REFUSED = 3
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if a strict load refused its extract."""
+    """Run one command. The exit status is 3 if a strict load refused its extract."""
     args = _parser().parse_args(argv)
     if args.command == "jobs":
         for name, job in all_jobs().items():
@@ -101,7 +101,8 @@ def _parser() -> argparse.ArgumentParser:
     kind = warehouse.add_mutually_exclusive_group()
     kind.add_argument("--database", help="keep the tables bucketed, in this database of Spark's catalog")
     kind.add_argument("--jdbc-url", help="keep the tables in this relational database")
-    warehouse.add_argument("--buckets", type=int, default=1024, help="per table, with --database (default: 1024)")
+    warehouse.add_argument("--buckets", type=int, default=1024, help="per table of a new --database (1024)")
+    warehouse.add_argument("--jdbc-connections", type=int, default=4, help="how many to use at a time (4)")
     warehouse.add_argument("--jdbc-properties", type=Path, help="a JSON file with the user, password and the like")
 
     files = argparse.ArgumentParser(add_help=False)
@@ -142,7 +143,7 @@ def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     folder = Folder(spark, args.warehouse)
     if args.jdbc_url:
         properties = json.loads(args.jdbc_properties.read_text()) if args.jdbc_properties else {}
-        return DatabaseWarehouse(folder, args.jdbc_url, properties)
+        return DatabaseWarehouse(folder, args.jdbc_url, properties, args.jdbc_connections)
     if args.database:
         warehouse = CatalogWarehouse(folder, args.database, args.buckets)
         # Without a metastore, every session has to declare the tables over their files anew.

@@ -28,7 +28,7 @@ MISSING_MARKERS = (
 
 
 def is_marker(text: Column) -> Column:
-    return text.isin(*MISSING_MARKERS)
+    return F.array_contains(F.split(F.lit(",".join(MISSING_MARKERS)), ","), text)
 
 
 def marker_to_null(text: Column) -> Column:

@@ -7,6 +7,7 @@ the purchases, not with their pairs, even for a reseller who buys the whole cata
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderloom.functions.ids import canonical_id
 from orderloom.operators.dedup import POSITION
 from orderloom.operators.frames import as_rows, overall
 from orderloom.operators.joins import Lookup, enrich
@@ -20,14 +21,17 @@ PRIOR_BUYERS = 20
 
 
 def purchases(extract: Extract) -> DataFrame:
-    """Each distinct `buyer_id` and `product_id`, with the `file_pos` of its first item row."""
+    """Each distinct `buyer_id` and `product_id`, with the `file_pos` of its first item row.
+
+    A product goes by the commonest spelling of its id, so that nobody is offered what they own under another.
+    """
     buyers = Lookup(account_buyers(extract.customers), "customer_id")
     orders = enrich(first_orders(extract.orders), buyers, spread_by=POSITION)
     owners = Lookup(materialize(orders.select("order_id", "buyer_id")), "order_id")
     return (
-        enrich(extract.items, owners, spread_by=POSITION)
-        .dropna(subset=["buyer_id", "product_id"])
-        .groupBy("buyer_id", "product_id")
+        enrich(extract.items, owners, Lookup(_usual_spellings(extract.items), "product_id"), spread_by=POSITION)
+        .dropna(subset=["buyer_id", "usual_id"])
+        .groupBy("buyer_id", F.col("usual_id").alias("product_id"))
         .agg(F.min(POSITION).alias(POSITION))
     )
 
@@ -53,6 +57,12 @@ def recommend(bought: DataFrame, count: int = 10) -> DataFrame:
     )
 
 
+def _usual_spellings(items: DataFrame) -> DataFrame:
+    product = F.coalesce(canonical_id(F.col("product_id")), "product_id")
+    usual_id = F.first("product_id").over(Window.partitionBy(product).orderBy(F.desc("count"), "product_id"))
+    return items.groupBy("product_id").count().select("product_id", usual_id.alias("usual_id"))
+
+
 def _rules(bought: DataFrame) -> DataFrame:
     """From `because_of` to `product_id`, with a `score`. Popularity is a rule from no product at all."""
     sequences = value_changes(bought, "buyer_id", "product_id", next_value=following("product_id"))

@@ -7,6 +7,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.operators.dedup import POSITION
 from orderloom.operators.sizing import hot_key_parts, is_small
 
 SALT = "_salt"
@@ -75,9 +76,23 @@ def narrowed(table: DataFrame, rows: DataFrame, *key: str, match_nulls: bool = F
 
 
 def absent_from(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """Of rows with distinct keys, those whose key the table lacks. A null key matches a null."""
-    stored = narrowed(table.select(key), rows, key, match_nulls=True)
-    return _join(rows, stored, [key], "left_anti", match_nulls=True)
+    """The rows whose key the table lacks, for a key that is hot on neither side."""
+    return rows.join(narrowed(table.select(key), rows, key), key, "left_anti")
+
+
+def unseen_values(rows: DataFrame, table: DataFrame, column: str) -> DataFrame:
+    """A column's distinct values that the table lacks, each with its first `file_pos`. Null matches null.
+
+    This is an aggregation and not a join, so a value may repeat on both sides as often as it likes.
+    """
+    stored = narrowed(table.select(column), rows, column, match_nulls=True)
+    return (
+        rows.select(column, POSITION)
+        .unionByName(stored, allowMissingColumns=True)
+        .groupBy(column)
+        .agg(F.when(F.count(POSITION) == F.count("*"), F.min(POSITION)).alias(POSITION))
+        .dropna(subset=POSITION)
+    )
 
 
 def deal(rows: DataFrame, parts: Column, spread_by: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from orderloom.operators.frames import overall
 from orderloom.session import shuffle_partitions
 
+MIN_PARTITION_BYTES = 512 << 10
 PROBE_BYTES = 4 << 20
 MIN_PROBE_SHARE = 0.001
 PARTS_PER_PARTITION = 4
@@ -23,6 +24,11 @@ def is_small(rows: DataFrame) -> bool:
     return _size_in_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def partitions_for(rows: DataFrame) -> int:
+    """The session's shuffle partitions, or fewer for a small frame, for where Spark can't adapt the number itself."""
+    return min(shuffle_partitions(rows.sparkSession), _size_in_bytes(rows) // MIN_PARTITION_BYTES + 1)
+
+
 def hot_key_parts(rows: DataFrame, keys: Sequence[tuple[str, ...]]) -> dict[tuple[str, ...], Column]:
     """For those of the keys that have hot values, an expression for how many parts to split a value's rows into.
 

@@ -17,7 +17,7 @@ from orderloom.functions.times import calendar_attributes
 from orderloom.operators.constraints import accepted, as_stored, conform, overflows, with_reasons
 from orderloom.operators.dedup import POSITION, keep_first
 from orderloom.operators.frames import with_costly_columns
-from orderloom.operators.joins import absent_from, narrowed
+from orderloom.operators.joins import absent_from, narrowed, unseen_values
 from orderloom.plans.orders import LOCATION, has_malformed_timestamp
 from orderloom.schema import (
     DIM_CUSTOMER,
@@ -63,8 +63,7 @@ def new_payment_methods(orders: DataFrame, stored: DataFrame) -> DataFrame:
 def new_times(orders: DataFrame, stored: DataFrame) -> DataFrame:
     """A member per purchase timestamp, which is not a dense calendar. Orders without one share a null member."""
     moment = F.col("order_datetime")
-    moments = _distinct_values(orders.where(~has_malformed_timestamp()), "order_datetime")
-    members = absent_from(moments, stored, "order_datetime").withColumns(
+    members = unseen_values(orders.where(~has_malformed_timestamp()), stored, "order_datetime").withColumns(
         {"order_time_id": surrogate_id(DIM_TIME.name, moment), **calendar_attributes(moment)}
     )
     malformed = _distinct_values(orders.where(has_malformed_timestamp()), "order_purchase_timestamp")
@@ -131,8 +130,7 @@ class Preview:
 
 def _new_labels(table: Table, orders: DataFrame, stored: DataFrame) -> DataFrame:
     label = table[table.natural_key]
-    labels = _distinct_values(orders.withColumn(label.name, as_stored(label)), label.name)
-    members = absent_from(labels, stored, label.name).withColumns(
+    members = unseen_values(orders.withColumn(label.name, as_stored(label)), stored, label.name).withColumns(
         {table.primary_key: surrogate_id(table.name, F.col(label.name)), SOURCE_KEY: F.col(label.name)}
     )
     return with_reasons(members, **{f"{label.name}_too_long": overflows(label)})

@@ -14,6 +14,7 @@ from orderloom.functions.numbers import REVENUE
 from orderloom.operators.constraints import REASONS, rejected
 from orderloom.operators.dedup import POSITION
 from orderloom.operators.frames import constant_frame
+from orderloom.operators.sizing import partitions_for
 from orderloom.plans import dimensions, orders
 from orderloom.plans.backfill import backfill_by_year
 from orderloom.plans.dimensions import SOURCE_KEY, Offers, Preview
@@ -36,7 +37,7 @@ from orderloom.schema import (
     Star,
     Table,
 )
-from orderloom.session import shuffle_partitions, side_by_side
+from orderloom.session import side_by_side
 from orderloom.sources.extract import Extract
 from orderloom.sources.snapshot import Snapshot
 from orderloom.storage.catalog import CatalogWarehouse
@@ -125,7 +126,8 @@ def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_warehouse_bucketed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact after a load into bucketed catalog tables, which finds stored keys without shuffling them."""
     snapshot = Snapshot(spark, data_dir)
-    warehouse = CatalogWarehouse(new_folder(spark, "warehouse"), f"trial_{uuid4().hex}", shuffle_partitions(spark))
+    buckets = partitions_for(snapshot.read(FACT_ORDER))
+    warehouse = CatalogWarehouse(new_folder(spark, "warehouse"), f"trial_{uuid4().hex}", buckets)
     warehouse.create_tables()
     side_by_side(spark, lambda table: warehouse.insert(table, snapshot.read(table)), TABLES)
     load_extract(Extract.from_parquet(spark, data_dir), warehouse)

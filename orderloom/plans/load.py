@@ -7,6 +7,7 @@ one that stopped halfway is finished by running it again.
 from __future__ import annotations
 
 import logging
+import re
 from collections import Counter
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
@@ -55,6 +56,8 @@ class Load:
     """
 
     def __init__(self, warehouse: Warehouse, load_id: str | None = None):
+        if load_id is not None and not re.fullmatch(r"[\w.-]+", load_id):
+            raise ValueError(f"A load id names a folder, so it may hold only letters, digits and ._-: {load_id!r}")
         self.warehouse = warehouse
         self.report = LoadReport(load_id or f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:8]}")
         self.stages = Stages(warehouse.folder)

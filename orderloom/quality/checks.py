@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from orderloom.operators.constraints import overflows
 from orderloom.operators.dedup import POSITION, keep_first
 from orderloom.operators.frames import as_rows
-from orderloom.operators.joins import Lookup, absent_from, enrich, membership
+from orderloom.operators.joins import Lookup, absent_from, enrich
 from orderloom.plans.dimensions import SOURCE_KEY, listed_products
 from orderloom.plans.fact import has_reason
 from orderloom.plans.orders import LOCATION, first_customers, has_malformed_timestamp
@@ -109,15 +109,9 @@ def _misfits(*fields: Field) -> dict[str, Column]:
 
 def _violations(star: Star, entity: str, table: Table, rows: DataFrame, problems: dict[str, Column]) -> DataFrame:
     key = table.primary_key
-    problems = {key: F.when(F.col(SOURCE_KEY).isNull(), "missing").when(F.col(key).isNull(), "malformed"), **problems}
-    faulty = rows.where(F.coalesce(*problems.values()).isNotNull())
-    new = enrich(faulty, membership(star.read(table).select(key), key, "is_stored"), spread_by=SOURCE_KEY)
-    return (
-        new.where(F.col("is_stored").isNull())
-        .select(
-            F.lit(entity).alias("entity"),
-            F.col(SOURCE_KEY).alias("key_value"),
-            as_rows(*({"column_name": F.lit(name), "problem": problem} for name, problem in problems.items())),
-        )
-        .dropna(subset="problem")
-    )
+    key_problem = F.when(F.col(SOURCE_KEY).isNull(), "missing").when(F.col(key).isNull(), "malformed")
+    checked = ({"column_name": F.lit(name), "problem": found} for name, found in {key: key_problem, **problems}.items())
+    # A malformed id stands in for its null key. It can't be stored either, and doesn't pile up with the others.
+    violations = rows.select(F.coalesce(key, SOURCE_KEY).alias(key), SOURCE_KEY, as_rows(*checked))
+    new = absent_from(violations.dropna(subset="problem"), star.read(table), key)
+    return new.select(F.lit(entity).alias("entity"), F.col(SOURCE_KEY).alias("key_value"), "column_name", "problem")

@@ -28,7 +28,7 @@ def publish_order_mart(star: Star, mart: Folder, months: Sequence[str] | None =
         orders = orders.where(F.col("month_key").isin(*months))
     # Rebalancing gives a quiet month one file, and splits a busy one over as many tasks as it needs.
     writer = orders.hint("rebalance", "month_key").write.partitionBy("month_key")
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(mart.path)
+    writer.mode("overwrite").option("partitionOverwriteMode", "DYNAMIC").parquet(mart.path)
     return mart.read(orders.schema)
 
 

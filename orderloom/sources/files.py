@@ -12,8 +12,9 @@ from collections.abc import Sequence
 from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from orderloom.functions.text import marker_to_null
 from orderloom.operators.dedup import POSITION
@@ -45,34 +46,33 @@ def read_csv(spark: SparkSession, path: str, source: Source) -> DataFrame:
     missing markers included. Text in a numeric column is an error unless it is such a marker.
     """
     files = _inspect(spark, path)
-    order = _FileOrder(spark, {file.uri: file.size for file in files})
+    if not files:
+        raise MissingColumnsError(f"{path} holds no file with a header")
     layouts = defaultdict(list)
     for file in files:
-        header = tuple(next(csv.reader([file.header])))
+        header = _column_names(file.header)
         if absent := [name for name in source.required if name not in header]:
             raise MissingColumnsError(f"{unquote(file.uri)} has no column {', '.join(absent)}")
         layouts[header, file.has_line_breaks].append(_literal_path(file.uri))
 
-    parts = []
+    order, parts = _FileOrder(spark, {file.uri: file.size for file in files}), []
     for (header, has_line_breaks), paths in layouts.items():
-        schema = ", ".join(f"_c{index} string" for index in range(len(header)))
+        schema = StructType([StructField(name, StringType()) for name in header])
         if has_line_breaks:
-            records = _join_lines(order.place(spark.read.text(paths, lineSep="\n")))
-            parsed = with_costly_columns(records, record=F.from_csv("value", schema, CSV_OPTIONS))
-            fields = parsed.select(POSITION, "record.*")
+            lines = _join_lines(order.place(spark.read.text(paths, lineSep="\n"), F.col("value")))
+            records = with_costly_columns(lines, record=F.from_csv("value", schema.toDDL(), CSV_OPTIONS))
         else:
-            fields = order.place(spark.read.options(**CSV_OPTIONS).csv(paths, schema, header=True))
-        parts.append(fields.select(POSITION, *(_typed(header, name, kind) for name, kind in source.columns.items())))
-    if not parts:
-        raise MissingColumnsError(f"{path} holds no file with a header")
-    return reduce(DataFrame.unionByName, parts)
+            scan = spark.read.options(**CSV_OPTIONS).csv(paths, schema, header=True)
+            records = order.place(scan, F.struct("*").alias("record"))
+        parts.append(records.select(POSITION, *(_typed(header, name, kind) for name, kind in source.columns.items())))
+    return reduce(DataFrame.union, parts)
 
 
 def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
     """One `doc` per line of the files at `path`, unparsed."""
     lines = spark.read.text(path, lineSep="\n")
     files = spark.read.format("binaryFile").load(path).select("_metadata.file_path", "length").collect()
-    return _FileOrder(spark, dict(files)).place(lines).select(POSITION, F.col("value").alias("doc"))
+    return _FileOrder(spark, dict(files)).place(lines, F.col("value").alias("doc")).select(POSITION, "doc")
 
 
 def number_records(records: DataFrame) -> DataFrame:
@@ -92,7 +92,10 @@ def number_records(records: DataFrame) -> DataFrame:
 
 
 class _FileOrder:
-    """Numbers the splits of a set of files by file name and offset, wherever Spark cuts them."""
+    """Numbers the splits of a set of files by file name and offset, wherever Spark cuts them.
+
+    Each file gets a number for every so many bytes, which are fewer than any split could have.
+    """
 
     def __init__(self, spark: SparkSession, sizes: dict[str, int]):
         self._bytes_per_split = sum(sizes.values()) // MAX_SPLITS + 1
@@ -102,20 +105,20 @@ class _FileOrder:
             taken += sizes[uri] // self._bytes_per_split + 1
         self._files = constant_frame(spark, first_splits, "file string, first_split long")
 
-    def place(self, scan: DataFrame) -> DataFrame:
-        """Add `file` and `file_pos` to an untouched scan of some of the files."""
+    def place(self, scan: DataFrame, content: Column) -> DataFrame:
+        """One column of an untouched scan of some of the files, with each row's `file` and `file_pos`."""
         located = scan.select(
-            "*",
+            content,
             F.col("_metadata.file_path").alias("file"),
             F.expr(f"_metadata.file_block_start div {self._bytes_per_split}").alias("split"),
             F.monotonically_increasing_id().bitwiseAND((1 << ROW_BITS) - 1).alias("row"),
         )
         position = F.shiftleft(F.col("first_split") + F.col("split"), ROW_BITS) + F.col("row")
         placed = enrich(located, Lookup(self._files, "file"), spread_by="split")
-        return placed.select("file", position.alias(POSITION), *scan.columns)
+        return placed.withColumn(POSITION, position).drop("first_split", "split", "row")
 
 
-def _inspect(spark: SparkSession, path: str) -> list:
+def _inspect(spark: SparkSession, path: str) -> list[Row]:
     """One row per non-empty file: its size, its header and whether any of its values holds a line break."""
     line = F.col("value")
     lines = spark.read.text(path, lineSep="\n").select(
@@ -160,8 +163,14 @@ def _join_lines(lines: DataFrame) -> DataFrame:
     return records.withColumn("value", F.regexp_replace(line, r"\r\z", ""))
 
 
+def _column_names(header_line: str) -> tuple[str, ...]:
+    """A header's names. Those that are blank or repeated are replaced by their number."""
+    names = next(csv.reader([header_line]))
+    return tuple(name if name and name not in names[:index] else f"_c{index}" for index, name in enumerate(names))
+
+
 def _typed(header: Sequence[str], name: str, kind: str) -> Column:
-    text = F.col(f"_c{header.index(name)}") if name in header else F.lit(None).cast("string")
+    text = F.col("record")[name] if name in header else F.lit(None).cast("string")
     # Exports write the whole numbers of a column with gaps as `3.0`, which only a decimal cast accepts.
     return (text if kind == "string" else marker_to_null(text).cast(AMOUNT).cast(kind)).alias(name)
 

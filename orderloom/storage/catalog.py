@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from orderloom.operators.joins import BUCKETED
 from orderloom.schema import Field, Table
-from orderloom.storage.folder import Folder
+from orderloom.storage.folder import SUCCESS_MARKER, Folder
 from orderloom.storage.warehouse import Warehouse
 
 
@@ -12,19 +12,22 @@ class CatalogWarehouse(Warehouse):
     """A warehouse that `spark.sql` can query as `<database>.<table>`, with its files in `folder`.
 
     Each table is bucketed by its merge key. A load then finds what is stored by sending the extract's
-    keys to the buckets, and never shuffles the warehouse. `buckets` must stay the same for a folder's
-    lifetime. Widths are VARCHAR types, which Spark enforces, and keys are recorded as table properties.
+    keys to the buckets, and never shuffles the warehouse. `buckets` applies to a new folder, which
+    then keeps that number. Widths are VARCHAR types, which Spark enforces, and keys are table properties.
     """
 
     def __init__(self, folder: Folder, database: str, buckets: int):
         super().__init__(folder)
         self._database = database
-        self._buckets = buckets
+        self._layout = folder / "layout"
+        recorded = self._layout.partitions("buckets")
+        self._buckets = int(recorded[0]) if recorded else buckets
 
     def exists(self, table: Table) -> bool:
         return self.spark.catalog.tableExists(self._name(table))
 
     def create_tables(self) -> None:
+        (self._layout / f"buckets={self._buckets}").mark(SUCCESS_MARKER)
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self._database}` LOCATION {{path}}", path=self.folder.uri)
         super().create_tables()
 

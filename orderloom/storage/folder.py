@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 SUCCESS_MARKER = "_SUCCESS"
+# Spark's defaults, which a cluster may have changed: mark finished writes, and replace a folder whole.
+WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", "partitionOverwriteMode": "STATIC"}
 
 
 @dataclass(frozen=True)
@@ -38,7 +40,8 @@ class Folder:
 
     def save(self, rows: DataFrame, *partition_by: str, replace: bool = False) -> DataFrame:
         """Write the rows as Parquet and return them as read from there, without their lineage."""
-        rows.write.mode("overwrite" if replace else "errorifexists").partitionBy(*partition_by).parquet(self.path)
+        writer = rows.write.options(**WRITE_OPTIONS).partitionBy(*partition_by)
+        writer.parquet(self.path, mode="overwrite" if replace else "errorifexists")
         return self.read(rows.schema)
 
     def exists(self) -> bool:

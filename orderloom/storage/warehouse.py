@@ -78,9 +78,11 @@ class ParquetWarehouse(Warehouse):
         return bool(self.inserts(table).batches())
 
     def create(self, table: Table) -> None:
-        self.inserts(table).write(self.read(table), 0)
+        self.inserts(table).write(constant_frame(self.spark, [], table.schema), 0)
 
     def read(self, table: Table) -> DataFrame:
+        if not self.exists(table):
+            raise FileNotFoundError(f"{self.folder.path} has no table {table.name}")
         inserted, updates = self.inserts(table).read(), self.updates(table)
         if not updates.batches():
             return inserted.drop(BATCH)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.operators.dedup import keep_first
-from orderloom.session import settings_unless_set
+from orderloom.session import SHUFFLE_PARTITIONS, overriding, shuffle_partitions
 from orderloom.storage.folder import Folder, Stages
 
 # State grows with the number of keys, so it belongs on disk, and a batch should upload only its changes.
@@ -33,15 +33,21 @@ class StreamJob(ABC):
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         """Store one batch. After a crash Spark offers the same batch again, which must then add nothing."""
 
-    def start(self, *streams: DataFrame, **trigger) -> StreamingQuery:
-        """Start or resume the job. `trigger` takes Spark's arguments, such as `availableNow=True`."""
+    def start(self, *streams: DataFrame, state_partitions: int | None = None, **trigger) -> StreamingQuery:
+        """Start or resume the job. `trigger` takes Spark's arguments, such as `availableNow=True`.
+
+        The first start fixes the number of `state_partitions`, by default at the session's shuffle partitions.
+        """
+        spark = self.folder.spark
+        settings = {name: spark.conf.get(name, default) for name, default in STATE_SETTINGS.items()}
+        settings[SHUFFLE_PARTITIONS] = str(state_partitions or shuffle_partitions(spark))
         writer = (
             self.changes(*streams)
             .writeStream.outputMode("update")
             .foreachBatch(self._stage_and_write)
             .option("checkpointLocation", (self.folder / "progress").path)
         )
-        with settings_unless_set(self.folder.spark, STATE_SETTINGS):
+        with overriding(spark, settings):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def _stage_and_write(self, rows: DataFrame, batch: int) -> None:

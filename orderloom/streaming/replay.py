@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.dedup import POSITION
+from orderloom.operators.sizing import partitions_for
 from orderloom.storage.folder import Folder
 from orderloom.streaming.job import StreamJob
 
@@ -16,10 +17,12 @@ def replay(job: StreamJob, *sources: DataFrame, arrival_order: Sequence[int] = (
     The job takes each range as a batch and then stops, so that the next one restarts it from storage.
     """
     feeds = [_Feed(rows, job.folder / f"replay_{no}", len(arrival_order)) for no, rows in enumerate(sources)]
+    partitions = max(map(partitions_for, sources))
     for part in arrival_order:
         for feed in feeds:
             feed.deliver(part)
-        job.start(*(feed.stream() for feed in feeds), availableNow=True).awaitTermination()
+        streams = [feed.stream() for feed in feeds]
+        job.start(*streams, state_partitions=partitions, availableNow=True).awaitTermination()
 
 
 class _Feed:

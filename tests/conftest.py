@@ -3,10 +3,10 @@ from pathlib import Path
 
 import pytest
 
-from orderloom.session import build_session
+from orderloom.session import build_session, overriding
 from orderloom.storage.folder import Folder
 from tests.messy_data import MessyData
-from tests.support import AS_IF_HUGE, settings, write_data_folder
+from tests.support import AS_IF_HUGE, write_data_folder
 
 
 @pytest.fixture(scope="session")
@@ -47,5 +47,5 @@ def folder(spark, tmp_path) -> Folder:
 
 @pytest.fixture
 def as_if_huge(spark):
-    with settings(spark, AS_IF_HUGE):
+    with overriding(spark, AS_IF_HUGE):
         yield

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from orderloom.cli import SOURCE_OPTIONS, main
+from orderloom.cli import REFUSED, SOURCE_OPTIONS, main
 from orderloom.plans.flat import flat_orders
 from orderloom.sources.layout import PRODUCTS
 from orderloom.storage.warehouse import ParquetWarehouse
@@ -36,7 +36,7 @@ def test_load_query_and_report(tmp_path, folder, capsys):
 
 def test_refused_extract_is_loaded_in_part_and_completed_by_a_retry(tmp_path, folder, capsys):
     files = file_options(tmp_path / "files", small_shop.sources() | {PRODUCTS: []})
-    assert main(["load", folder.path, *files, "--mode", "strict"]) == 1
+    assert main(["load", folder.path, *files, "--mode", "strict"]) == REFUSED
     assert "'check_foreign_keys': 4" in capsys.readouterr().out
 
     main(["load", folder.path, *files, "--load-id", "monday"])
@@ -45,6 +45,19 @@ def test_refused_extract_is_loaded_in_part_and_completed_by_a_retry(tmp_path, fo
     assert re.findall(r"fact_order: (\d) inserted", capsys.readouterr().out) == ["1", "4"]
 
 
+def test_bucketed_warehouse_keeps_its_rows_and_buckets_in_a_new_catalog(spark, tmp_path, folder, capsys):
+    files = file_options(tmp_path / "files", small_shop.sources())
+    main(["load", folder.path, *files, "--database", "shop_today", "--buckets", "3"])
+    main(["load", folder.path, *files, "--database", "shop_tomorrow", "--buckets", "5"])
+    assert re.findall(r"fact_order: (\d) inserted", capsys.readouterr().out) == ["5", "0"]
+    assert "INTO 3 BUCKETS" in spark.sql("SHOW CREATE TABLE shop_tomorrow.fact_order").first()[0]
+
+
+def test_querying_a_warehouse_that_does_not_exist_is_an_error(folder):
+    with pytest.raises(FileNotFoundError):
+        main(["sql", folder.path, "SELECT count(*) FROM fact_order"])
+
+
 def test_every_job_is_listed_with_its_purpose(capsys):
     main(["jobs"])
     assert all(re.fullmatch(r"\w+ +[A-Z].+\.", line) for line in capsys.readouterr().out.splitlines())

@@ -8,11 +8,12 @@ from random import Random
 import pytest
 
 from orderloom.functions.text import MISSING_MARKERS
+from orderloom.session import overriding
 from orderloom.sources.extract import Extract
 from orderloom.sources.files import MissingColumnsError, read_json_lines
 from orderloom.sources.ingest import ingest_items, read_records
 from orderloom.sources.layout import CUSTOMERS, ORDERS, PRODUCTS
-from tests.support import CLOCK_CHANGE_ZONE, in_order, settings, tuples
+from tests.support import CLOCK_CHANGE_ZONE, in_order, tuples
 
 TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"}
 ONE_LINE_PIECES = ("a", "ã", " ", ",", '"', '""', "\\", "#", "NA", "\t", "\U0001f3d9", "customer_id")
@@ -32,7 +33,7 @@ def test_text_and_order_survive_any_cut_and_column_order(spark, tmp_path, pieces
             writer.writeheader()
             writer.writerows(part)
 
-    with settings(spark, TINY_SPLITS):
+    with overriding(spark, TINY_SPLITS):
         read = in_order(read_records(spark, str(tmp_path), CUSTOMERS))
 
     assert read == [
@@ -44,7 +45,7 @@ def test_text_and_order_survive_any_cut_and_column_order(spark, tmp_path, pieces
 def test_value_may_span_whole_splits(spark, tmp_path):
     category = "line\n" * 1000
     (tmp_path / "products.csv").write_text(f'{PRODUCT_HEADER}a,"{category}"\n\nb,toys')
-    with settings(spark, TINY_SPLITS):
+    with overriding(spark, TINY_SPLITS):
         assert in_order(read_records(spark, str(tmp_path), PRODUCTS)) == [(1, "a", category), (2, "b", "toys")]
 
 
@@ -85,7 +86,7 @@ def test_json_lines_keep_their_order(spark, tmp_path):
     documents = [f'{{"n": {number}}}' for number in range(500)]
     (tmp_path / "1.json").write_text("\n".join(documents[:300]))
     (tmp_path / "2.json").write_text("\n".join(documents[300:]))
-    with settings(spark, TINY_SPLITS):
+    with overriding(spark, TINY_SPLITS):
         assert [document for _, document in in_order(read_json_lines(spark, str(tmp_path)))] == documents
 
 
@@ -96,6 +97,6 @@ def test_empty_review_export_has_no_documents(spark, tmp_path):
 
 def test_purchase_times_may_have_another_format(spark, tmp_path):
     (tmp_path / "orders.csv").write_text(f"{','.join(ORDERS.columns)}\na,,,15/10/2017 00:30\nb,,,soon\n")
-    with settings(spark, CLOCK_CHANGE_ZONE):
+    with overriding(spark, CLOCK_CHANGE_ZONE):
         orders = Extract.from_files(spark, {ORDERS: str(tmp_path)}, "dd/MM/yyyy HH:mm").orders
     assert sorted(tuples(orders.select("order_purchase_timestamp"))) == [("2017-10-15 00:30:00",), ("soon",)]

@@ -5,8 +5,11 @@ import re
 import pytest
 
 from orderloom.plain_sql import plain_sql
+from orderloom.plans.orders import detailed_orders
 from orderloom.registry import all_jobs
-from tests.support import CLOCK_CHANGE_ZONE, assert_matches_sql, plan_of, settings
+from orderloom.session import overriding
+from orderloom.sources.extract import Extract
+from tests.support import CLOCK_CHANGE_ZONE, assert_matches_sql, plan_of
 
 JOBS = all_jobs()
 STATED_IN_SQL = [name for name, job in JOBS.items() if plain_sql(job)]
@@ -19,12 +22,26 @@ def test_ordinary_data(spark, data_dir, name):
 
 @pytest.mark.parametrize("name", STATED_IN_SQL)
 def test_messy_data_without_broadcasts_in_another_time_zone(spark, messy_dir, as_if_huge, name):
-    with settings(spark, CLOCK_CHANGE_ZONE):
+    with overriding(spark, CLOCK_CHANGE_ZONE):
         result = JOBS[name](spark, messy_dir)
         assert not re.search("Cartesian|NestedLoop|BroadcastHashJoin|Python", plan_of(result))
         assert_matches_sql(result, messy_dir, plain_sql(JOBS[name]))
 
 
+@pytest.mark.parametrize("name", ["sample_orders_by_state", "recommend_products"])
+def test_top_rows_per_group_are_cut_before_the_shuffle(spark, data_dir, as_if_huge, name):
+    assert re.search(r"WindowGroupLimit .* Partial", plan_of(JOBS[name](spark, data_dir)))
+
+
+def test_reports_read_only_the_tables_and_columns_they_need(spark, data_dir):
+    scans = re.findall(r"FileScan parquet \[(.*?)\]", plan_of(JOBS["review_scores_by_status"](spark, data_dir)))
+    assert [re.sub(r"#\d+", "", columns) for columns in scans] == ["score,order_status_id", "status_id,order_status"]
+
+
+def test_each_source_of_an_order_is_shuffled_once(spark, data_dir, as_if_huge):
+    assert plan_of(detailed_orders(Extract.from_parquet(spark, data_dir))).count("Exchange") == 4
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_empty_tables(spark, empty_dir, name):
     result = JOBS[name](spark, empty_dir)

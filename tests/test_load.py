@@ -22,19 +22,20 @@ from orderloom.schema import (
     FACT_ORDER,
     TABLES,
 )
+from orderloom.session import overriding
 from orderloom.sources.extract import Extract
 from orderloom.sources.layout import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, PRODUCTS, REVIEWS, SOURCES
 from orderloom.storage.folder import Folder
 from orderloom.storage.warehouse import ParquetWarehouse
 from tests import small_shop
 from tests.small_shop import as_extract, item, order, payment, review
-from tests.support import CLOCK_CHANGE_ZONE, assert_same_rows, contents, raw_id, settings, stored_id, tuples
+from tests.support import CLOCK_CHANGE_ZONE, assert_same_rows, contents, raw_id, stored_id, tuples
 
 
 @pytest.fixture(scope="module")
 def loaded(spark, tmp_path_factory) -> ParquetWarehouse:
     warehouse = ParquetWarehouse(Folder(spark, tmp_path_factory.mktemp("loaded")))
-    with settings(spark, CLOCK_CHANGE_ZONE):
+    with overriding(spark, CLOCK_CHANGE_ZONE):
         load_extract(as_extract(spark, small_shop.sources()), warehouse)
     return warehouse
 

@@ -12,10 +12,11 @@ from orderloom.operators import baskets
 from orderloom.operators.components import connected_components
 from orderloom.operators.dedup import keep_first
 from orderloom.operators.frames import constant_frame
-from orderloom.operators.joins import Lookup, absent_from, enrich
+from orderloom.operators.joins import Lookup, enrich, unseen_values
 from orderloom.operators.windows import following, group_sum, max_before, over_ranges, rank, sum_before, value_changes
+from orderloom.session import overriding
 from orderloom.storage.scratch import materialize
-from tests.support import assert_same_rows, in_order, plan_of, settings, tuples
+from tests.support import assert_same_rows, in_order, plan_of, tuples
 
 pytestmark = pytest.mark.usefixtures("as_if_huge")
 
@@ -45,7 +46,7 @@ def test_enrich_spreads_hot_keys_and_equals_a_left_join(spark, skewed, match_nul
     enriched = enrich(skewed, Lookup(table, "key", match_nulls=match_nulls), spread_by="file_pos")
     expected = [(pos, labels.get(key) if key or match_nulls else None) for pos, key, _ in tuples(skewed)]
     assert_same_rows(enriched.select("file_pos", "label"), expected)
-    with settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+    with overriding(spark, {"spark.sql.shuffle.partitions": "16"}):
         assert largest_share(enrich(skewed, Lookup(table, "key", match_nulls=match_nulls), spread_by="file_pos")) < 0.15
 
 
@@ -55,11 +56,11 @@ def test_enrich_refuses_to_salt_keys_of_different_types(spark, skewed):
 
 
 def test_small_batch_is_matched_by_scanning_a_large_table(spark, skewed):
-    batch = constant_frame(spark, [("hot",), ("new",), (None,)], "key string")
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "500"}):
-        absent = absent_from(batch, skewed, "key")
-        assert "LeftSemi, BuildRight" in plan_of(absent)
-        assert tuples(absent) == [("new",)]
+    batch = constant_frame(spark, [("hot", 1), ("new", 3), ("new", 2), (None, 4)], "key string, file_pos long")
+    with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": "500"}):
+        unseen = unseen_values(batch, skewed, "key")
+        assert "LeftSemi, BuildRight" in plan_of(unseen)
+        assert tuples(unseen) == [("new", 2)]
 
 
 @pytest.mark.parametrize("partition_by", [[], ["key"]], ids=["whole", "grouped"])
