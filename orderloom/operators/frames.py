@@ -20,9 +20,11 @@ def with_costly_columns(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add columns that must be computed only once per row.
 
     Spark copies an ordinary column's expression into every filter on it, including the null checks
-    that it infers from joins. It doesn't do so for a generator's output.
+    that it infers from joins. It doesn't do so for a generator's output, so the values pass through one.
+    They are computed before it, because Spark's size estimates ignore the width that a generator adds.
     """
-    return rows.select("*", as_rows(columns))
+    computed = rows.withColumns({f"_{name}": column for name, column in columns.items()})
+    return computed.select(*rows.columns, as_rows({name: F.col(f"_{name}") for name in columns}))
 
 
 def as_rows(*records: Mapping[str, Column]) -> Column:

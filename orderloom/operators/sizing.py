@@ -13,9 +13,14 @@ from pyspark.sql import functions as F
 from orderloom.operators.frames import overall
 from orderloom.session import shuffle_partitions
 
+# Less compressed input than this isn't worth a partition of its own.
 MIN_PARTITION_BYTES = 512 << 10
+# Hot keys are looked for in a probe of this many bytes, or this share of the rows if that is more.
 PROBE_BYTES = 4 << 20
 MIN_PROBE_SHARE = 0.001
+# A value that the probe meets fewer times than this may be there by chance.
+MIN_SIGHTINGS = 3
+# Parts are smaller than partitions, so that a few of them landing together does no harm.
 PARTS_PER_PARTITION = 4
 
 
@@ -45,17 +50,21 @@ def hot_key_parts(rows: DataFrame, keys: Sequence[tuple[str, ...]]) -> dict[tupl
         .count()
     )
     parts = F.col("count") * all_parts * len(keys) / overall(counts, F.sum("count"))
-    hot = defaultdict(dict)
-    for row in counts.withColumn("parts", parts).where("parts > 1").collect():
-        hot[keys[row.key_no]][row.value] = math.ceil(row.parts)
-    return {key: _parts_expression(key, parts_by_value) for key, parts_by_value in hot.items()}
-
-
-def _parts_expression(key: tuple[str, ...], parts: dict[int, int]) -> Column:
-    value = F.xxhash64(*key)
-    hottest_first = sorted(parts, key=parts.get, reverse=True)
-    table = F.map_from_arrays(F.lit(hottest_first), F.lit([parts[hot] for hot in hottest_first]))
-    return F.when(value.isin(hottest_first), table[value]).otherwise(1)
+    hot = counts.where(F.col("count") >= MIN_SIGHTINGS).withColumn("parts", parts).where("parts > 1")
+    tiers = defaultdict(lambda: defaultdict(list))
+    for row in hot.collect():
+        tiers[keys[row.key_no]][2 ** math.ceil(math.log2(row.parts))].append(row.value)
+    return {key: _parts_expression(key, values_by_parts) for key, values_by_parts in tiers.items()}
+
+
+def _parts_expression(key: tuple[str, ...], values_by_parts: dict[int, list[int]]) -> Column:
+    """Parts come in powers of two, so this is a few set lookups however many values are hot."""
+    value = f"xxhash64({', '.join(f'`{name}`' for name in key)})"
+    cases = (
+        f"WHEN {value} IN ({', '.join(f'{hot}L' for hot in values)}) THEN {parts}"
+        for parts, values in sorted(values_by_parts.items(), reverse=True)
+    )
+    return F.expr(f"CASE {' '.join(cases)} ELSE 1 END")
 
 
 def _size_in_bytes(rows: DataFrame) -> int:

@@ -1,11 +1,13 @@
 """Every job against its plain SQL, on ordinary, messy and empty data."""
 
 import re
+from pathlib import Path
 
 import pytest
 
+from orderloom.operators.sizing import is_small
 from orderloom.plain_sql import plain_sql
-from orderloom.plans.orders import detailed_orders
+from orderloom.plans.orders import detailed_orders, first_scores
 from orderloom.registry import all_jobs
 from orderloom.session import overriding
 from orderloom.sources.extract import Extract
@@ -42,6 +44,12 @@ def test_each_source_of_an_order_is_shuffled_once(spark, data_dir, as_if_huge):
     assert plan_of(detailed_orders(Extract.from_parquet(spark, data_dir))).count("Exchange") == 4
 
 
+def test_parsing_does_not_make_reviews_look_small_enough_to_broadcast(spark, data_dir):
+    quarter_of_the_file = (Path(data_dir) / "raw_reviews.parquet").stat().st_size // 4
+    with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": str(quarter_of_the_file)}):
+        assert not is_small(first_scores(Extract.from_parquet(spark, data_dir).reviews))
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_empty_tables(spark, empty_dir, name):
     result = JOBS[name](spark, empty_dir)
