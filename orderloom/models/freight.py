@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.numbers import log_size
+from orderloom.models.training import training_set
 from orderloom.operators.frames import overall
 from orderloom.operators.joins import Lookup, enrich
 from orderloom.storage.scratch import materialize
@@ -36,11 +37,11 @@ class FreightModel:
         """Learn from fact rows with their `ATTRIBUTES`. Free shipping says nothing of the cost, and is left out."""
         inputs = [*ATTRIBUTES, "log_price", "no_price"]
         charged = _with_price(orders.where("freight_value > 0")).withColumn("label", log_size(F.col("freight_value")))
-        examples = materialize(charged.select("order_product_id", *inputs, "label"))
-        if not (example_count := examples.count()):
+        examples, count = training_set(charged.select("order_id", "order_product_id", *inputs, "label"), "order_id")
+        if not count:
             return cls(None, None)
         hasher = FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=FEATURE_SLOTS)
-        ridge = LinearRegression(regParam=PRIOR_ORDERS / example_count, standardization=False, maxIter=30)
+        ridge = LinearRegression(regParam=PRIOR_ORDERS / count, standardization=False, maxIter=30)
         regression = Pipeline(stages=[hasher, ridge]).fit(examples)
         effect = F.sum(F.col("label") - F.col("prediction")) / (F.count("*") + PRIOR_ORDERS)
         effects = regression.transform(examples).groupBy("order_product_id").agg(effect.alias("product_effect"))

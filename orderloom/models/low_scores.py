@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.numbers import log_size, ratio
+from orderloom.models.training import training_set
 from orderloom.operators.frames import constant_frame
 from orderloom.operators.windows import over_ranges, sum_before
 from orderloom.reports.measures import rating
-from orderloom.storage.scratch import materialize
 
 ATTRIBUTES = ("order_status", "customer_state", "product_category", "payment_method")
 AMOUNTS = ("number_of_items", "product_price", "freight_value", "installments")
@@ -29,11 +29,12 @@ def is_low() -> Column:
 def train(orders: DataFrame) -> PipelineModel:
     """Fit a logistic regression to the rated ones of some fact rows with their `ATTRIBUTES`."""
     inputs = [*ATTRIBUTES, *_amount_features()]
-    rated = orders.withColumns(_amount_features()).select(*inputs, is_low().cast("double").alias("label"))
+    labelled = orders.withColumns({**_amount_features(), "label": is_low().cast("double")})
+    rated = labelled.select("order_id", *inputs, "label").dropna(subset="label")
     # One blank example of each class keeps the odds finite when a class is absent.
     prior = constant_frame(orders.sparkSession, [(0.0,), (1.0,)], "label double")
-    examples = materialize(rated.dropna(subset="label").unionByName(prior, allowMissingColumns=True))
-    regression = LogisticRegression(regParam=PRIOR_ORDERS / examples.count(), standardization=False, maxIter=40)
+    examples, count = training_set(rated.unionByName(prior, allowMissingColumns=True), "order_id", "label")
+    regression = LogisticRegression(regParam=PRIOR_ORDERS / count, standardization=False, maxIter=40)
     hasher = FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=FEATURE_SLOTS)
     return Pipeline(stages=[hasher, regression]).fit(examples)
 

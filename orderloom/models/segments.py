@@ -1,11 +1,13 @@
 """Customer segments by how often, how much and how many items they buy."""
 
+import numpy as np
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.numbers import log_size
+from orderloom.models.training import training_set
 from orderloom.session import side_by_side
 from orderloom.storage.scratch import materialize
 
@@ -34,20 +36,22 @@ def customer_traits(fact: DataFrame) -> DataFrame:
 def segmented(customers: DataFrame, segments: int = 5, attempts: int = 3) -> DataFrame:
     """Add each customer's `segment_no` from k-means, keeping the tightest of several attempts.
 
-    Customers with equal traits are clustered as one weighted point.
+    Customers with equal traits are clustered as one weighted point. Segments are numbered by rising value.
     """
     as_vector = VectorAssembler(inputCols=list(TRAITS), outputCol="features")
-    points = materialize(customers.groupBy(*TRAITS).count())
-    if points.count() < 2:
+    points, count = training_set(customers.groupBy(*TRAITS).count(), *TRAITS)
+    if count < 2:
         return customers.withColumn("segment_no", F.lit(0))
 
     def attempt(seed: int) -> KMeansModel:
-        search = KMeans(k=segments, seed=seed, weightCol="count", predictionCol="segment_no", maxIter=30, tol=0.01)
+        search = KMeans(k=segments, seed=seed, weightCol="count", maxIter=30, tol=0.01)
         return search.fit(as_vector.transform(points))
 
     models = side_by_side(customers.sparkSession, attempt, range(attempts)).values()
     best = min(models, key=lambda model: model.summary.trainingCost)
-    return best.transform(as_vector.transform(customers)).drop("features")
+    by_value = np.argsort([centre[TRAITS.index("z_value")] for centre in best.clusterCenters()])
+    segment_no = F.get(F.lit(by_value.argsort().tolist()), F.col("prediction"))
+    return best.transform(as_vector.transform(customers)).select(*customers.columns, segment_no.alias("segment_no"))
 
 
 def centres(customers: DataFrame) -> DataFrame:

@@ -12,8 +12,10 @@ from orderloom.storage.scratch import materialize
 
 # Where a basket's members must be listed, that is done in blocks of this many, each in a task of its own.
 BLOCK_ITEMS = 256
-# How many of an item's largest baskets `partner_counts` handles as one set. The rest are listed.
+# `partner_counts` handles this many of an item's largest baskets as one set, and lists the rest. Every
+# distinct set costs as much as its largest basket, so it takes in none that is this many times smaller.
 ANCHORS = 8
+ANCHOR_SIZE_RATIO = 16
 # In PageRank's joins, one part of a hot item or basket has about this many rows.
 PART_ROWS = 20_000
 
@@ -119,6 +121,8 @@ def _anchors(members: DataFrame) -> DataFrame:
         members.where(F.col("size") > BLOCK_ITEMS)
         .withColumn("place", F.row_number().over(largest_first))
         .where(F.col("place") <= ANCHORS)
+        .withColumn("largest", F.first("size").over(largest_first))
+        .where(F.col("size") * ANCHOR_SIZE_RATIO > F.col("largest"))
         .groupBy("item")
         .agg(F.sort_array(F.collect_list(F.struct("basket", "size"))).alias("anchors"))
     )

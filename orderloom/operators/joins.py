@@ -8,11 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.dedup import POSITION
-from orderloom.operators.sizing import hot_key_parts, is_small
+from orderloom.operators.sizing import hot_key_parts, is_small, size_in_bytes
 
 SALT = "_salt"
 # Column metadata by which a table says that it is stored in buckets of that column.
 BUCKETED = "bucketed"
+# Cutting a table down to some keys pays only if it is this many times their size.
+WORTH_NARROWING = 4
 
 
 class Lookup:
@@ -66,7 +68,7 @@ def narrowed(table: DataFrame, rows: DataFrame, *key: str, match_nulls: bool = F
     if is_small(table):
         return table
     wanted = rows.select(*key).distinct()
-    if is_small(wanted):
+    if is_small(wanted) and size_in_bytes(table) > WORTH_NARROWING * size_in_bytes(wanted):
         return _join(table, F.broadcast(wanted), key, "left_semi", match_nulls)
     if len(key) == 1 and BUCKETED in table.schema[key[0]].metadata:
         # A null-safe comparison would hide the buckets from Spark, so null keys are fetched on their own.

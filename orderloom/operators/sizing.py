@@ -24,14 +24,22 @@ MIN_SIGHTINGS = 3
 PARTS_PER_PARTITION = 4
 
 
+def size_in_bytes(rows: DataFrame) -> int:
+    """Spark's own measure of a frame: the size of the files that it reads, scaled to the columns that it keeps.
+
+    Filters and aggregations don't lower it, and a join multiplies its sides, so it errs on the large side.
+    """
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def is_small(rows: DataFrame) -> bool:
-    """Whether the frame is within `spark.sql.autoBroadcastJoinThreshold`, going by the files it reads."""
-    return _size_in_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    """Whether the frame is within `spark.sql.autoBroadcastJoinThreshold`."""
+    return size_in_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def partitions_for(rows: DataFrame) -> int:
     """The session's shuffle partitions, or fewer for a small frame, for where Spark can't adapt the number itself."""
-    return min(shuffle_partitions(rows.sparkSession), _size_in_bytes(rows) // MIN_PARTITION_BYTES + 1)
+    return min(shuffle_partitions(rows.sparkSession), size_in_bytes(rows) // MIN_PARTITION_BYTES + 1)
 
 
 def hot_key_parts(rows: DataFrame, keys: Sequence[tuple[str, ...]]) -> dict[tuple[str, ...], Column]:
@@ -42,7 +50,7 @@ def hot_key_parts(rows: DataFrame, keys: Sequence[tuple[str, ...]]) -> dict[tupl
     bounded, since fewer than n values can each hold more than 1/n of the rows.
     """
     all_parts = PARTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    probe_share = min(1.0, max(MIN_PROBE_SHARE, PROBE_BYTES / max(1, _size_in_bytes(rows))))
+    probe_share = min(1.0, max(MIN_PROBE_SHARE, PROBE_BYTES / max(1, size_in_bytes(rows))))
     counts = (
         rows.sample(probe_share, seed=0)
         .select(F.posexplode(F.array(*(F.xxhash64(*key) for key in keys))).alias("key_no", "value"))
@@ -65,7 +73,3 @@ def _parts_expression(key: tuple[str, ...], values_by_parts: dict[int, list[int]
         for parts, values in sorted(values_by_parts.items(), reverse=True)
     )
     return F.expr(f"CASE {' '.join(cases)} ELSE 1 END")
-
-
-def _size_in_bytes(rows: DataFrame) -> int:
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

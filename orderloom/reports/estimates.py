@@ -13,8 +13,8 @@ from orderloom.schema import DIM_CUSTOMER, DIM_PRODUCT, FACT_ORDER, Star
 from orderloom.sources.extract import Extract
 from orderloom.storage.scratch import checkpoint
 
-# A sketch with 2^n entries has a relative standard error of about 2^(-n/2): 0.6% and 0.3% here.
-CUSTOMER_SKETCH_BITS = 15
+# A sketch with 2^n entries has a relative standard error of about 2^(-n/2): 0.8% and 0.3% here.
+CUSTOMER_SKETCH_BITS = 14
 KEY_SKETCH_BITS = 17
 # A quantile's rank is off by at most the group's size divided by this.
 QUANTILE_ACCURACY = 10_000

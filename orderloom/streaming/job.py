@@ -1,6 +1,7 @@
 """What all streaming jobs share: progress on storage, batches that are safe to repeat, and keep-first state."""
 
 from abc import ABC, abstractmethod
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_starting = Lock()
+
 
 class StreamJob(ABC):
     """A job whose progress and tables are in one folder, so that any process can stop and restart it."""
@@ -39,16 +42,18 @@ class StreamJob(ABC):
         The first start fixes the number of `state_partitions`, by default at the session's shuffle partitions.
         """
         spark = self.folder.spark
-        settings = {name: spark.conf.get(name, default) for name, default in STATE_SETTINGS.items()}
-        settings[SHUFFLE_PARTITIONS] = str(state_partitions or shuffle_partitions(spark))
         writer = (
             self.changes(*streams)
             .writeStream.outputMode("update")
             .foreachBatch(self._stage_and_write)
             .option("checkpointLocation", (self.folder / "progress").path)
         )
-        with overriding(spark, settings):
-            return (writer.trigger(**trigger) if trigger else writer).start()
+        # A query copies the session's settings as it starts, so queries start one at a time.
+        with _starting:
+            settings = {name: spark.conf.get(name, default) for name, default in STATE_SETTINGS.items()}
+            settings[SHUFFLE_PARTITIONS] = str(state_partitions or shuffle_partitions(spark))
+            with overriding(spark, settings):
+                return (writer.trigger(**trigger) if trigger else writer).start()
 
     def _stage_and_write(self, rows: DataFrame, batch: int) -> None:
         # Staging runs the stateful plan exactly once, and gives the joins that follow a size to go by.

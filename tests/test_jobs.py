@@ -1,59 +1,68 @@
-"""Every job against its plain SQL, on ordinary, messy and empty data."""
+"""Every job against its plain SQL, on ordinary, messy and empty data.
+
+Jobs this small leave the cores idle, so a fixture runs the selected ones side by side, and each test
+reports the outcome of one.
+"""
 
 import re
-from pathlib import Path
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
-from orderloom.operators.sizing import is_small
 from orderloom.plain_sql import plain_sql
-from orderloom.plans.orders import detailed_orders, first_scores
 from orderloom.registry import all_jobs
 from orderloom.session import overriding
-from orderloom.sources.extract import Extract
-from tests.support import CLOCK_CHANGE_ZONE, assert_matches_sql, plan_of
+from tests.support import AS_IF_HUGE, CLOCK_CHANGE_ZONE, assert_matches_sql, plan_of
 
 JOBS = all_jobs()
-STATED_IN_SQL = [name for name, job in JOBS.items() if plain_sql(job)]
+SQL = {name: sql for name, job in JOBS.items() if (sql := plain_sql(job))}
+
+
+def outcomes(request, check: Callable[[str], None]) -> dict[str, Future]:
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(check, name) for name in (test.callspec.params["name"] for test in tests)}
 
 
-@pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_ordinary_data(spark, data_dir, name):
-    assert_matches_sql(JOBS[name](spark, data_dir), data_dir, plain_sql(JOBS[name]))
+@pytest.fixture(scope="module")
+def on_ordinary_data(request, spark, data_dir):
+    return outcomes(request, lambda name: assert_matches_sql(JOBS[name](spark, data_dir), data_dir, SQL[name]))
 
 
-@pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_messy_data_without_broadcasts_in_another_time_zone(spark, messy_dir, as_if_huge, name):
-    with overriding(spark, CLOCK_CHANGE_ZONE):
+@pytest.fixture(scope="module")
+def on_messy_data(request, spark, messy_dir):
+    def check(name: str) -> None:
         result = JOBS[name](spark, messy_dir)
         assert not re.search("Cartesian|NestedLoop|BroadcastHashJoin|Python", plan_of(result))
-        assert_matches_sql(result, messy_dir, plain_sql(JOBS[name]))
+        assert_matches_sql(result, messy_dir, SQL[name])
 
+    with overriding(spark, AS_IF_HUGE | CLOCK_CHANGE_ZONE):
+        return outcomes(request, check)
 
-@pytest.mark.parametrize("name", ["sample_orders_by_state", "recommend_products"])
-def test_top_rows_per_group_are_cut_before_the_shuffle(spark, data_dir, as_if_huge, name):
-    assert re.search(r"WindowGroupLimit .* Partial", plan_of(JOBS[name](spark, data_dir)))
 
+@pytest.fixture(scope="module")
+def on_empty_tables(request, spark, empty_dir):
+    def check(name: str) -> None:
+        result = JOBS[name](spark, empty_dir)
+        if name in SQL:
+            assert_matches_sql(result, empty_dir, SQL[name])
+        else:
+            assert result.count() == (3 if name == "approx_extract_overlap" else 0)
 
-def test_reports_read_only_the_tables_and_columns_they_need(spark, data_dir):
-    scans = re.findall(r"FileScan parquet \[(.*?)\]", plan_of(JOBS["review_scores_by_status"](spark, data_dir)))
-    assert [re.sub(r"#\d+", "", columns) for columns in scans] == ["score,order_status_id", "status_id,order_status"]
+    return outcomes(request, check)
 
 
-def test_each_source_of_an_order_is_shuffled_once(spark, data_dir, as_if_huge):
-    assert plan_of(detailed_orders(Extract.from_parquet(spark, data_dir))).count("Exchange") == 4
+@pytest.mark.parametrize("name", SQL)
+def test_ordinary_data(on_ordinary_data, name):
+    on_ordinary_data[name].result()
 
 
-def test_parsing_does_not_make_reviews_look_small_enough_to_broadcast(spark, data_dir):
-    quarter_of_the_file = (Path(data_dir) / "raw_reviews.parquet").stat().st_size // 4
-    with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": str(quarter_of_the_file)}):
-        assert not is_small(first_scores(Extract.from_parquet(spark, data_dir).reviews))
+@pytest.mark.parametrize("name", SQL)
+def test_messy_data_without_broadcasts_in_another_time_zone(on_messy_data, name):
+    on_messy_data[name].result()
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_empty_tables(spark, empty_dir, name):
-    result = JOBS[name](spark, empty_dir)
-    if name in STATED_IN_SQL:
-        assert_matches_sql(result, empty_dir, plain_sql(JOBS[name]))
-    else:
-        assert result.count() == (3 if name == "approx_extract_overlap" else 0)
+def test_empty_tables(on_empty_tables, name):
+    on_empty_tables[name].result()

@@ -147,3 +147,9 @@ class TestBaskets:
         members = baskets.basket_members(everything.union(spark.range(100).selectExpr("id div 2", "id")), "b", "i")
         assert baskets.repeated_pairs(members).count() == 50
         assert tuples(baskets.partner_counts(members).groupBy("partners").count()) == [(199_999, 200_000)]
+
+    def test_huge_basket_is_not_listed_again_for_each_mix_of_large_ones(self, spark):
+        everything = spark.range(200_000).selectExpr("-1L AS b", "id AS i")
+        overlapping = spark.range(12_000).selectExpr("id div 300", "pmod(xxhash64(id), 3000)")
+        members = baskets.basket_members(everything.union(overlapping), "b", "i")
+        assert tuples(baskets.partner_counts(members).groupBy("partners").count()) == [(199_999, 200_000)]
