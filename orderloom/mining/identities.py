@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.components import connected_components
+from orderloom.operators.dedup import POSITION
 from orderloom.operators.joins import Lookup, enrich
 from orderloom.storage.scratch import materialize
 
@@ -15,9 +16,10 @@ def resolve_identities(customers: DataFrame) -> DataFrame:
     accounts and buyer ids. A buyer id links each of its accounts to its smallest one, its holder, so
     links grow with the rows and not with the pairs.
     """
-    listings = customers.select("customer_id", "customer_unique_id").dropna(subset="customer_id").distinct()
+    listings = customers.select(POSITION, "customer_id", "customer_unique_id").dropna(subset="customer_id")
     holders = listings.dropna().groupBy("customer_unique_id").agg(F.min("customer_id").alias("holder"))
-    links = materialize(enrich(listings, Lookup(holders, "customer_unique_id"), spread_by="customer_id"))
+    held = enrich(listings, Lookup(holders, "customer_unique_id"), spread_by=POSITION)
+    links = materialize(held.drop(POSITION).distinct())
     components = connected_components(links.where("customer_id != holder").select("customer_id", "holder"))
     accounts = materialize(
         links.groupBy("customer_id")

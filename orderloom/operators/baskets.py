@@ -7,6 +7,7 @@ function here takes the result of `basket_members`.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderloom.operators.dedup import POSITION
 from orderloom.operators.joins import SALT, Lookup, copy_to_parts, deal, enrich
 from orderloom.storage.scratch import materialize
 
@@ -21,10 +22,14 @@ PART_ROWS = 20_000
 
 
 def basket_members(rows: DataFrame, basket: str, item: str) -> DataFrame:
-    """The distinct non-null `basket` and `item` pairs, with each basket's `size`."""
-    members = rows.select(basket, item).toDF("basket", "item").dropna().distinct()
-    sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
-    return materialize(enrich(members, Lookup(sizes, "basket"), spread_by="item"))
+    """The distinct non-null `basket` and `item` pairs, with their first `file_pos` and the basket's `size`.
+
+    A basket is named by its own first position, which is unique and far cheaper to shuffle than an id.
+    """
+    named = rows.select(basket, item, POSITION).toDF("name", "item", POSITION).dropna()
+    members = materialize(named.groupBy("name", "item").agg(F.min(POSITION).alias(POSITION)))
+    baskets = members.groupBy("name").agg(F.min(POSITION).alias("basket"), F.count("*").alias("size"))
+    return materialize(enrich(members, Lookup(baskets, "name"), spread_by=POSITION).drop("name"))
 
 
 def repeated_pairs(members: DataFrame) -> DataFrame:
@@ -34,7 +39,7 @@ def repeated_pairs(members: DataFrame) -> DataFrame:
     is the largest of neither item, so all such pairs are found without any item's largest basket. That
     leaves out at most one shared basket per pair, the smaller of the two largest, which is looked up.
     """
-    mixed = members.where("size > 1")
+    mixed = members.where("size > 1").drop(POSITION)
     by_size = F.struct("size", "basket")
     items = members.groupBy("item").agg(F.max(by_size).alias("largest"), F.count("*").alias("baskets"))
     prefix = materialize(enrich(mixed, Lookup(items, "item"), spread_by="basket").where(by_size != F.col("largest")))
@@ -63,7 +68,7 @@ def partner_counts(members: DataFrame) -> DataFrame:
     Items in the same very large baskets, their anchors, reach the same partners through them, so those
     are counted once per set of anchors. Only the partners from an item's other baskets are listed.
     """
-    mixed = members.where("size > 1")
+    mixed = members.where("size > 1").drop(POSITION)
     partners = mixed.withColumnRenamed("item", "partner")
     anchored = materialize(_anchors(members))
     anchor_sets = anchored.select("anchors").distinct().select("anchors", F.inline("anchors"))
@@ -91,28 +96,33 @@ def page_rank(members: DataFrame, iterations: int, damping: float = 0.85, save_e
     baskets, and then receives all those pools less its own contributions.
     """
     mixed = members.where("size > 1")
-    totals = mixed.groupBy("item").agg(F.count("*").alias("baskets"), F.sum(F.col("size") - 1).alias("link_weight"))
-    items = materialize(totals.withColumn("item_parts", _parts("baskets", PART_ROWS)))
+    items = materialize(
+        mixed.groupBy("item")
+        .agg(F.min(POSITION).alias("node"), F.count("*").alias("baskets"), F.sum(F.col("size") - 1).alias("weight"))
+        .withColumn("node_parts", _parts("baskets", PART_ROWS))
+    )
     start = 1 / max(1, items.count())
+    # No share is null. Saying so gives every iteration the same scan, whose shuffle Spark then reuses.
     shares = materialize(_pool_shares(mixed, items))
-    by_item = deal(shares, F.col("item_parts"), "basket").select("item", SALT, "basket", "is_own", "basket_parts")
-    by_basket = deal(shares, F.col("basket_parts"), "item").drop("basket_parts")
+    shares = shares.where(" AND ".join(f"{column} IS NOT NULL" for column in shares.columns))
+    by_node = deal(shares, F.col("node_parts"), "basket").select("node", SALT, "basket", "is_own", "basket_parts")
+    by_basket = deal(shares, F.col("basket_parts"), "node").drop("basket_parts")
 
-    ranks = items.select("item", "item_parts", "link_weight", F.lit(start).alias("rank"))
+    ranks = items.select("node", "node_parts", "weight", F.lit(start).alias("rank"))
     for iteration in range(1, iterations + 1):
         pools = (
-            by_item.join(copy_to_parts(ranks, F.col("item_parts")), ["item", SALT])
+            by_node.join(copy_to_parts(ranks, F.col("node_parts")), ["node", SALT])
             .groupBy("basket", "is_own", "basket_parts")
-            .agg(F.sum(F.col("rank") / F.col("link_weight")).alias("pool"))
+            .agg(F.sum(F.col("rank") / F.col("weight")).alias("pool"))
         )
         ranks = (
             by_basket.join(copy_to_parts(pools, F.col("basket_parts")), ["basket", "is_own", SALT])
-            .groupBy("item", "item_parts", "link_weight")
+            .groupBy("node", "node_parts", "weight")
             .agg(((1 - damping) * start + damping * F.sum(F.col("times") * F.col("pool"))).alias("rank"))
         )
         if iteration % save_every == 0:
             ranks = materialize(ranks)
-    return ranks.select("item", "rank")
+    return items.join(ranks, "node").select("item", "rank")
 
 
 def _anchors(members: DataFrame) -> DataFrame:
@@ -134,9 +144,11 @@ def _pool_shares(mixed: DataFrame, items: DataFrame) -> DataFrame:
         {"is_own": F.lit(False), "times": F.lit(1)}
     )
     own = items.withColumns(
-        {"basket": F.col("item"), "size": F.lit(1), "is_own": F.lit(True), "times": -F.col("baskets")}
+        {"basket": F.col("node"), "size": F.lit(1), "is_own": F.lit(True), "times": -F.col("baskets")}
+    )
+    return shared.unionByName(own, allowMissingColumns=True).select(
+        "node", "node_parts", "weight", "basket", "is_own", _parts("size", PART_ROWS).alias("basket_parts"), "times"
     )
-    return shared.unionByName(own).withColumn("basket_parts", _parts("size", PART_ROWS))
 
 
 def _with_members(rows: DataFrame, members: DataFrame, member: str) -> DataFrame:

@@ -11,7 +11,8 @@ POSITION = "file_pos"
 def keep_first(rows: DataFrame, *keys: str, by: str = POSITION, **aggregates: Column) -> DataFrame:
     """Per key, the row with the lowest `by`, plus any aggregates over all the key's rows.
 
-    Null keys equal each other. As an aggregation, this reduces a hot key before the shuffle.
+    `by` must be unique within a key, and null keys equal each other. As an aggregation, this reduces a
+    hot key before the shuffle.
     """
     return _keep(F.min_by, rows, keys, by, aggregates)
 
@@ -22,15 +23,9 @@ def keep_last(rows: DataFrame, *keys: str, by: str = POSITION, **aggregates: Col
 
 
 def _keep(
-    pick: Callable[[Column, str], Column],
-    rows: DataFrame,
-    keys: tuple[str, ...],
-    by: str,
-    aggregates: dict[str, Column],
+    pick: Callable[[str, str], Column], rows: DataFrame, keys: tuple[str, ...], by: str, aggregates: dict[str, Column]
 ) -> DataFrame:
-    values = [name for name in rows.columns if name not in keys]
-    kept = rows.groupBy(*keys).agg(
-        pick(F.struct(*values), by).alias("_kept"),
-        *(aggregate.alias(name) for name, aggregate in aggregates.items()),
-    )
-    return kept.select(*(name if name in keys else f"_kept.{name}" for name in rows.columns), *aggregates)
+    # Picked one by one and not as a struct, the columns that nothing uses later are never even read.
+    picked = {name: pick(name, by) for name in rows.columns if name not in keys}
+    kept = rows.groupBy(*keys).agg(*(value.alias(name) for name, value in (picked | aggregates).items()))
+    return kept.select(*rows.columns, *aggregates)

@@ -66,12 +66,11 @@ def distinct_payments(payments: DataFrame) -> DataFrame:
     return keep_first(payments.dropna(subset="order_id"), *PAYMENT_KEY)
 
 
-def item_summary(items: DataFrame) -> DataFrame:
-    """Per order: `number_of_items`, and the first item's `product_id`, `product_price` and `freight_value`."""
-    rows = items.dropna(subset="order_id").select(
-        POSITION, "order_id", "order_item_id", "product_id", F.col("price").alias("product_price"), "freight_value"
-    )
-    return keep_first(rows, "order_id", number_of_items=F.max("order_item_id")).drop(POSITION, "order_item_id")
+def item_summary(items: DataFrame, **more: Column) -> DataFrame:
+    """Per order: `number_of_items`, its first item's product, price and freight, and any `more` aggregates."""
+    rows = items.select(POSITION, "order_id", "order_item_id", "product_id", "price", "freight_value")
+    summary = keep_first(rows.dropna(subset="order_id"), "order_id", number_of_items=F.max("order_item_id"), **more)
+    return summary.drop(POSITION, "order_item_id").withColumnRenamed("price", "product_price")
 
 
 def payment_summary(payments: DataFrame, **more: Column) -> DataFrame:

@@ -9,9 +9,17 @@ from orderloom.operators.dedup import POSITION, keep_first
 from orderloom.operators.frames import as_rows
 from orderloom.operators.joins import enrich, membership, narrowed
 from orderloom.plans.flat import orders_with
-from orderloom.plans.orders import distinct_items, distinct_payments, first_products, item_summary, with_items
+from orderloom.plans.orders import (
+    distinct_items,
+    distinct_payments,
+    first_products,
+    item_summary,
+    payment_summary,
+    with_items,
+)
 from orderloom.schema import FACT_ORDER, MEASURES, MONEY, NOT_INFORMED, Star
 from orderloom.sources.extract import Extract
+from orderloom.sources.layout import ITEMS
 from orderloom.storage.scratch import materialize
 
 
@@ -43,14 +51,12 @@ def load_control_totals(orders: DataFrame, stored: DataFrame, inserted: DataFram
 def order_value_gaps(extract: Extract) -> DataFrame:
     """Per order, the warehouse's first-item value beside the true item total and the amount paid."""
     orders = extract.orders.select("order_id").dropna().distinct()
-
-    def totals(rows: DataFrame, amount: Column, name: str) -> DataFrame:
-        return rows.groupBy("order_id").agg(sum_or_zero(amount, EXACT_AMOUNT).alias(name))
-
+    # The first item and the highest number both survive deduplication, so one pass over the items gives all.
+    items = item_summary(distinct_items(extract.items), item_total=sum_or_zero(_item_cost(), EXACT_AMOUNT))
+    payments = payment_summary(distinct_payments(extract.payments), paid_total=sum_or_zero("paid_amount", EXACT_AMOUNT))
     return (
-        with_items(orders, item_summary(extract.items))
-        .join(totals(distinct_items(extract.items), _item_cost(), "item_total"), "order_id", "left")
-        .join(totals(distinct_payments(extract.payments), F.col("paid_amount"), "paid_total"), "order_id", "left")
+        with_items(orders, items)
+        .join(payments, "order_id", "left")
         .select(
             "order_id",
             F.col("payment_value").alias("formula_value"),
@@ -68,11 +74,12 @@ def category_gaps(extract: Extract) -> DataFrame:
     Both are summed per product first, so a best-seller is one row by the time categories are joined.
     """
     orders = extract.orders.select("order_id").dropna().distinct()
-    credited = with_items(orders, item_summary(extract.items)).select("product_id", "payment_value")
-    actual = distinct_items(extract.items).select("order_id", POSITION, "product_id", _item_cost().alias("cost"))
-    ordered = enrich(actual, membership(orders, "order_id", "is_ordered"), spread_by=POSITION).where("is_ordered")
+    items = extract.items.dropna(subset="order_id").drop(*ITEMS.optional)
+    ordered = enrich(items, membership(orders, "order_id", "is_ordered"), spread_by=POSITION).where("is_ordered")
+    actual = distinct_items(ordered).select("product_id", _item_cost().alias("cost"))
+    credited = with_items(orders, item_summary(items)).select("product_id", "payment_value")
     per_product = (
-        ordered.unionByName(credited.dropna(subset="payment_value"), allowMissingColumns=True)
+        actual.unionByName(credited.dropna(subset="payment_value"), allowMissingColumns=True)
         .groupBy("product_id")
         .agg(F.sum("payment_value").alias("credited"), F.sum("cost").alias("actual"))
     )

@@ -107,6 +107,10 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     assert sorted(map(sorted, components.values())) == sorted(map(sorted, (chain, star, triangle, loop)))
 
 
+def members_of(rows):
+    return baskets.basket_members(materialize(rows.withColumn("file_pos", F.monotonically_increasing_id())), "b", "i")
+
+
 class TestBaskets:
     @pytest.fixture
     def contents(self) -> list[set[int]]:
@@ -120,7 +124,7 @@ class TestBaskets:
         for name, limit in {"BLOCK_ITEMS": 8, "ANCHORS": 2, "PART_ROWS": 20}.items():
             monkeypatch.setattr(baskets, name, limit)
         rows = [(number, item) for number, items in enumerate(contents) for item in (*items, *items, None)]
-        return baskets.basket_members(constant_frame(spark, [*rows, (None, 1)], "b int, i int"), "b", "i")
+        return members_of(constant_frame(spark, [*rows, (None, 1)], "b int, i int"))
 
     def test_repeated_pairs(self, contents, members):
         alone = Counter(item for items in contents for item in items)
@@ -144,12 +148,12 @@ class TestBaskets:
 
     def test_huge_basket_is_never_paired_up(self, spark):
         everything = spark.range(200_000).selectExpr("-1L AS b", "id AS i")
-        members = baskets.basket_members(everything.union(spark.range(100).selectExpr("id div 2", "id")), "b", "i")
+        members = members_of(everything.union(spark.range(100).selectExpr("id div 2", "id")))
         assert baskets.repeated_pairs(members).count() == 50
         assert tuples(baskets.partner_counts(members).groupBy("partners").count()) == [(199_999, 200_000)]
 
     def test_huge_basket_is_not_listed_again_for_each_mix_of_large_ones(self, spark):
         everything = spark.range(200_000).selectExpr("-1L AS b", "id AS i")
         overlapping = spark.range(12_000).selectExpr("id div 300", "pmod(xxhash64(id), 3000)")
-        members = baskets.basket_members(everything.union(overlapping), "b", "i")
+        members = members_of(everything.union(overlapping))
         assert tuples(baskets.partner_counts(members).groupBy("partners").count()) == [(199_999, 200_000)]

@@ -7,21 +7,30 @@ import pytest
 
 from orderloom.models.jobs import recommend_products
 from orderloom.operators.sizing import is_small
-from orderloom.plans.orders import detailed_orders, first_scores
+from orderloom.plans.orders import detailed_orders, first_orders, first_scores
 from orderloom.reports.jobs import review_scores_by_status, sample_orders_by_state
 from orderloom.session import overriding
 from orderloom.sources.extract import Extract
 from tests.support import plan_of
 
 
+def scans(rows) -> list[str]:
+    """The columns of each file scan."""
+    return [re.sub(r"#\w+", "", columns) for columns in re.findall(r"FileScan parquet \[(.*?)\]", plan_of(rows))]
+
+
 @pytest.mark.parametrize("job", [sample_orders_by_state, recommend_products])
 def test_top_rows_per_group_are_cut_before_the_shuffle(spark, data_dir, as_if_huge, job):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(job(spark, data_dir)))
 
 
-def test_reports_read_only_the_tables_and_columns_they_need(spark, data_dir):
-    scans = re.findall(r"FileScan parquet \[(.*?)\]", plan_of(review_scores_by_status(spark, data_dir)))
-    assert [re.sub(r"#\d+", "", columns) for columns in scans] == ["score,order_status_id", "status_id,order_status"]
+def test_reports_read_only_the_dimensions_and_columns_they_need(spark, data_dir):
+    assert scans(review_scores_by_status(spark, data_dir)) == ["score,order_status_id", "status_id,order_status"]
+
+
+def test_keeping_whole_first_rows_reads_only_the_columns_used_later(spark, data_dir):
+    statuses = first_orders(Extract.from_parquet(spark, data_dir).orders).select("order_status")
+    assert scans(statuses) == ["file_pos,order_id,order_status"]
 
 
 def test_each_source_of_an_order_is_shuffled_once(spark, data_dir, as_if_huge):
