@@ -6,7 +6,7 @@ null unless the member must be rejected. Every order offers its members, even on
 already or can't be loaded.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.ids import canonical_id, surrogate_id
 from orderloom.functions.times import calendar_attributes
-from orderloom.operators.constraints import accepted, as_stored, conform, overflows, with_reasons
+from orderloom.operators.constraints import as_stored, overflows, with_reasons
 from orderloom.operators.dedup import POSITION, keep_first
 from orderloom.operators.frames import with_costly_columns
 from orderloom.operators.joins import absent_from, narrowed, unseen_values
@@ -26,7 +26,6 @@ from orderloom.schema import (
     DIM_PRODUCT,
     DIM_TIME,
     NOT_INFORMED,
-    Star,
     Table,
 )
 
@@ -112,22 +111,6 @@ def with_member_reasons(members: DataFrame, table: Table) -> DataFrame:
     )
 
 
-class Preview:
-    """A star as it would be with the accepted ones of some offered rows, without writing them."""
-
-    def __init__(self, star: Star, offered: Mapping[Table, DataFrame]):
-        self._star = star
-        self._offered = offered
-
-    @classmethod
-    def after(cls, star: Star, offers: Offers) -> "Preview":
-        return cls(star, {table: new_members(star.read(table)) for table, new_members in offers.items()})
-
-    def read(self, table: Table) -> DataFrame:
-        stored = self._star.read(table)
-        return stored.union(conform(accepted(self._offered[table]), table)) if table in self._offered else stored
-
-
 def _new_labels(table: Table, orders: DataFrame, stored: DataFrame) -> DataFrame:
     label = table[table.natural_key]
     members = unseen_values(orders.withColumn(label.name, as_stored(label)), stored, label.name).withColumns(

@@ -55,10 +55,11 @@ def stored_surrogates(orders: DataFrame, star: Star, tables: Sequence[Table] = S
     return resolved.select("order_id", *(table.primary_key for table in tables))
 
 
-def checked_orders(orders: DataFrame, star: Star) -> DataFrame:
+def checked_orders(orders: DataFrame, star: Star, time_ids: bool = True) -> DataFrame:
     """Keyed orders with their five references, whether each `is_stored`, and any `reasons` to reject it.
 
-    `star` must hold the dimensions as they are after this extract's members were merged.
+    `star` must hold the dimensions as they are after this extract's members were merged. Without `time_ids`
+    the result lacks `order_time_id`.
     """
     contested = (
         orders.dropna(subset="order_id")
@@ -76,7 +77,7 @@ def checked_orders(orders: DataFrame, star: Star) -> DataFrame:
         membership(star.read(FACT_ORDER).select("order_id"), "order_id", "is_stored"),
         membership(star.read(DIM_CUSTOMER).select("customer_id"), "order_customer_id", "has_customer"),
         membership(star.read(DIM_PRODUCT).select("product_id"), "order_product_id", "has_product"),
-        surrogate_lookup(star, DIM_TIME, "order_datetime", "order_time_id"),
+        *([surrogate_lookup(star, DIM_TIME, "order_datetime", "order_time_id")] if time_ids else []),
         surrogate_lookup(star, DIM_PAYMENT_METHOD, "method_key", "order_payment_method_id"),
         surrogate_lookup(star, DIM_ORDER_STATUS, "status_key", "order_status_id"),
         spread_by=POSITION,
@@ -98,12 +99,12 @@ def checked_orders(orders: DataFrame, star: Star) -> DataFrame:
         no_payment_method=F.col("order_payment_method_id").isNull(),
         out_of_range=F.greatest(*(overflows(FACT_ORDER[measure]) for measure in MEASURES)),
     )
-    return checked.select(*orders.columns, *CHECK_COLUMNS)
+    return checked.select(*orders.columns, *(name for name in CHECK_COLUMNS if name in checked.columns))
 
 
-def new_orders(orders: DataFrame, star: Star) -> DataFrame:
+def new_orders(orders: DataFrame, star: Star, time_ids: bool = True) -> DataFrame:
     """The checked orders that the fact lacks. A stored order is skipped, whatever is wrong with it now."""
-    return checked_orders(orders, star).where("NOT is_stored")
+    return checked_orders(orders, star, time_ids).where("NOT is_stored")
 
 
 def with_unidentified(checked: DataFrame, source_orders: DataFrame) -> DataFrame:

@@ -17,11 +17,12 @@ from orderloom.operators.frames import constant_frame
 from orderloom.operators.sizing import partitions_for
 from orderloom.plans import dimensions, orders
 from orderloom.plans.backfill import backfill_by_year
-from orderloom.plans.dimensions import SOURCE_KEY, Offers, Preview
+from orderloom.plans.dimensions import SOURCE_KEY, Offers
 from orderloom.plans.fact import keyed_orders, new_orders, stored_surrogates, with_unidentified
 from orderloom.plans.flat import flat_orders
 from orderloom.plans.history import location_history, status_transitions
 from orderloom.plans.load import Load, extract_offers, load_extract
+from orderloom.plans.preview import dry_run
 from orderloom.plans.retry import retry_quarantine
 from orderloom.plans.strict import load_strictly
 from orderloom.plans.upsert import compared, upsert_catalogue, upsert_extract
@@ -147,10 +148,7 @@ def quarantined_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantined_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order that a load would reject, with all its reasons. Only the quarantine is written."""
-    extract = Extract.from_parquet(spark, data_dir)
-    keyed = materialize(keyed_orders(orders.detailed_orders(extract)))
-    merged = Preview.after(Snapshot(spark, data_dir), extract_offers(keyed, extract))
-    checked = with_unidentified(new_orders(keyed, merged), extract.orders)
+    checked = dry_run(Extract.from_parquet(spark, data_dir), Snapshot(spark, data_dir))
     quarantine = new_folder(spark, "quarantine").save(rejected(checked))
     return quarantine.select(POSITION, F.col(SOURCE_KEY).alias("order_id"), REASONS)
 

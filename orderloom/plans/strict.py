@@ -4,9 +4,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import functions as F
 
-from orderloom.plans.dimensions import Preview
 from orderloom.plans.fact import new_orders
 from orderloom.plans.load import Load, LoadReport, extract_offers
+from orderloom.plans.preview import Preview
 from orderloom.quality.checks import dangling_references, domain_violations, repeated_keys
 from orderloom.schema import FACT_ORDER
 from orderloom.session import side_by_side

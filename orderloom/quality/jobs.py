@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.operators.dedup import POSITION, keep_first
-from orderloom.plans.dimensions import Preview
-from orderloom.plans.fact import keyed_orders, new_orders
-from orderloom.plans.load import extract_offers, load_extract
+from orderloom.plans.fact import keyed_orders
+from orderloom.plans.load import load_extract
 from orderloom.plans.orders import PAYMENT_KEY, detailed_orders, first_orders
+from orderloom.plans.preview import dry_run
 from orderloom.quality import checks, profiles, reconcile
 from orderloom.quality.audit import audit_star
 from orderloom.schema import FACT_ORDER
@@ -25,10 +25,7 @@ def check_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """New orders whose customer, product, status or payment method would have no member."""
-    extract = Extract.from_parquet(spark, data_dir)
-    orders = materialize(keyed_orders(detailed_orders(extract)))
-    merged = Preview.after(Snapshot(spark, data_dir), extract_offers(orders, extract))
-    return checks.dangling_references(new_orders(orders, merged))
+    return checks.dangling_references(dry_run(Extract.from_parquet(spark, data_dir), Snapshot(spark, data_dir)))
 
 
 def check_domains(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,10 +9,11 @@ from orderloom.operators.constraints import REASONS, accepted, as_stored, confor
 from orderloom.operators.dedup import POSITION
 from orderloom.operators.frames import constant_frame
 from orderloom.plans import dimensions
-from orderloom.plans.dimensions import SOURCE_KEY, Preview, catalogue_offers
-from orderloom.plans.fact import keyed_orders, new_orders
-from orderloom.plans.load import Load, extract_offers
+from orderloom.plans.dimensions import SOURCE_KEY, catalogue_offers
+from orderloom.plans.fact import keyed_orders
+from orderloom.plans.load import Load
 from orderloom.plans.orders import detailed_orders, first_customers, first_orders, paid_orders
+from orderloom.plans.preview import dry_run
 from orderloom.schema import (
     DIM_CUSTOMER,
     DIM_ORDER_STATUS,
@@ -25,7 +26,7 @@ from orderloom.schema import (
 )
 from orderloom.sources.extract import Extract
 from orderloom.sources.snapshot import Snapshot
-from orderloom.storage.scratch import materialize, new_folder
+from orderloom.storage.scratch import new_folder
 from orderloom.storage.tables import BATCH
 from orderloom.storage.warehouse import ParquetWarehouse
 
@@ -71,10 +72,8 @@ def dim_payment_method(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact after a first load."""
-    extract = Extract.from_parquet(spark, data_dir)
-    orders = materialize(keyed_orders(detailed_orders(extract)))
-    merged = Preview.after(EmptyStar(spark), extract_offers(orders, extract))
-    return conform(accepted(new_orders(orders, merged)), FACT_ORDER)
+    checked = dry_run(Extract.from_parquet(spark, data_dir), EmptyStar(spark), time_ids=True)
+    return conform(accepted(checked), FACT_ORDER)
 
 
 def conform_types(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from orderloom.operators.dedup import POSITION
 from orderloom.operators.frames import markers_to_null
-from orderloom.operators.joins import Lookup, enrich, narrowed
-from orderloom.plans.dimensions import catalogue_offers, new_customers, order_offers
+from orderloom.operators.joins import enrich, membership, narrowed
+from orderloom.plans.dimensions import Offers, catalogue_offers, new_customers, order_offers
 from orderloom.plans.fact import keyed_orders, new_orders, with_unidentified
 from orderloom.plans.load import Load
 from orderloom.plans.orders import OrderDetails, first_customers, with_details, with_order_datetime
@@ -40,33 +40,36 @@ class WarehouseStream(StreamJob):
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         self._warehouse.create_tables()
-        *details, customers = self._static_sources
-        arrived = with_order_datetime(rows.dropna(subset="order_id"))
-        detailed = with_details(arrived, OrderDetails(*(narrowed(part, arrived, "order_id") for part in details)))
-        repeats = self._rejected_before(batch, FACT_ORDER).withColumn("is_repeat", F.lit(True))
-        marked = keyed_orders(detailed).drop("is_repeat")
-
         with Load(self._warehouse, self._load_id(batch)) as load:
-            orders = load.stages.write(
-                "orders", enrich(marked, Lookup(repeats, "order_id"), spread_by=POSITION).fillna({"is_repeat": False})
-            )
-            offers = order_offers(orders, customers) | (catalogue_offers(self._extract.products) if batch == 0 else {})
-            refused = self._rejected_before(batch, DIM_CUSTOMER)
-            offers[DIM_CUSTOMER] = lambda stored: new_customers(
-                orders, customers, stored.select("customer_id").union(refused)
-            )
-            load.merge_dimensions(offers)
+            orders = load.stages.write("orders", self._keyed_orders(rows, batch))
+            load.merge_dimensions(self._offers(orders, batch))
             load.merge(FACT_ORDER, with_unidentified(new_orders(orders, self._warehouse), rows))
 
+    def _keyed_orders(self, rows: DataFrame, batch: int) -> DataFrame:
+        arrived = with_order_datetime(rows.dropna(subset="order_id"))
+        details = OrderDetails(*(narrowed(self._static[name], arrived, "order_id") for name in OrderDetails._fields))
+        orders = keyed_orders(with_details(arrived, details)).drop("is_repeat")
+        repeats = membership(self._rejected_before(batch, FACT_ORDER), "order_id", "is_repeat")
+        return enrich(orders, repeats, spread_by=POSITION).fillna({"is_repeat": False})
+
+    def _offers(self, orders: DataFrame, batch: int) -> Offers:
+        customers, refused = self._static["customers"], self._rejected_before(batch, DIM_CUSTOMER)
+
+        def never_offered(stored: DataFrame) -> DataFrame:
+            return new_customers(orders, customers, stored.select("customer_id").union(refused))
+
+        catalogue = catalogue_offers(self._extract.products) if batch == 0 else {}
+        return order_offers(orders, customers) | {DIM_CUSTOMER: never_offered} | catalogue
+
     @cached_property
-    def _static_sources(self) -> list[DataFrame]:
+    def _static(self) -> dict[str, DataFrame]:
         """The order details and the customers, reduced once for all batches and restarts."""
         frames = {**OrderDetails.of(self._extract)._asdict(), "customers": first_customers(self._extract.customers)}
 
         def stored(name: str) -> DataFrame:
             return BatchTable(self.folder / name, frames[name].schema).write(frames[name], 0)
 
-        return list(side_by_side(self.folder.spark, stored, frames).values())
+        return side_by_side(self.folder.spark, stored, frames)
 
     def _load_id(self, batch: int) -> str:
         return f"stream-{self._name}-{batch:012d}"
