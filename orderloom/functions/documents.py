@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 
 def parse_object(text: Column) -> Column:
-    """The text as a variant if it is exactly one valid JSON object, else null.
+    """The text as a variant if it is exactly one valid JSON object that repeats no field name, else null.
 
     Spark's parser stops after the first value and ignores what follows it. Parsing `[text, checksum]`
     makes it read to the end: only if the checksum comes second was there nothing else in the text.

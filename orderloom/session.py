@@ -7,12 +7,15 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Results don't depend on any of these; they suit large inputs and long-running streams.
+# Results don't depend on any of these.
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Most bytes are hex ids, which zstd nearly halves and the default codecs don't shrink at all.
+    "spark.io.compression.codec": "zstd",
     "spark.sql.parquet.compression.codec": "zstd",
+    # One load generates more classes than the default cache holds, so each stream batch would compile them anew.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -1,11 +1,13 @@
 """The command line, from delivered files to a report."""
 
 import re
+from pathlib import Path
 
 import pytest
 
 from orderloom.cli import REFUSED, SOURCE_OPTIONS, main
 from orderloom.plans.flat import flat_orders
+from orderloom.registry import all_jobs
 from orderloom.sources.layout import PRODUCTS
 from orderloom.storage.warehouse import ParquetWarehouse
 from tests import small_shop
@@ -61,3 +63,8 @@ def test_querying_a_warehouse_that_does_not_exist_is_an_error(folder):
 def test_every_job_is_listed_with_its_purpose(capsys):
     main(["jobs"])
     assert all(re.fullmatch(r"\w+ +[A-Z].+\.", line) for line in capsys.readouterr().out.splitlines())
+
+
+def test_readme_names_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in all_jobs() if f"`{name}`" not in readme] == []
