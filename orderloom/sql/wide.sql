@@ -1,4 +1,4 @@
--- One row per order, the long way round: join everything, then keep the first combination.
+-- One row per order, the long way: join everything, then keep the first combination.
 wide AS (
     SELECT DISTINCT ON (o.order_id)
            o.*, n.number_of_items, i.product_id, i.price AS product_price, i.freight_value,
