@@ -1,6 +1,6 @@
 """Model jobs over a data folder: an extract's `raw_` tables beside a snapshot's `stored_` tables.
 
-Each writes its results, and a `quality` table that it also logs, to a new folder in the shared folder.
+Jobs that hold rows out log their `quality`, and write it with their results to a new folder in the shared folder.
 """
 
 import logging
@@ -79,6 +79,11 @@ def recommend_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommendations.recommend(recommendations.purchases(Extract.from_parquet(spark, data_dir)))
 
 
+def recommendation_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often ten recommendations find a buyer's hidden last purchase, against offering best-sellers."""
+    return recommendations.hit_rates(recommendations.purchases(Extract.from_parquet(spark, data_dir)))
+
+
 def _split_by_age(star: Star, *attributes: str) -> DataFrame:
     """The orders with `is_recent`, which is null for those without a date."""
     orders = orders_with(star, "order_date", *attributes)

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.ids import canonical_id
-from orderloom.operators.dedup import POSITION
+from orderloom.functions.numbers import ratio
+from orderloom.operators.dedup import POSITION, keep_last
 from orderloom.operators.frames import as_rows, overall
 from orderloom.operators.joins import Lookup, enrich
 from orderloom.operators.windows import following, over_ranges, rank, value_changes
@@ -43,7 +44,31 @@ def recommend(bought: DataFrame, count: int = 10) -> DataFrame:
     its share of all buyers if that is higher; `because_of` is then null.
     """
     bought = materialize(bought)
-    rules = materialize(over_ranges(_rules(bought), [F.desc("score"), "product_id"], ["because_of"], rule_no=rank()))
+    return _best_by_rules(bought, _rules(bought), count)
+
+
+def hit_rates(bought: DataFrame, count: int = 10) -> DataFrame:
+    """How often a buyer's last product, when hidden, is among the `count` recommended: by rules and by popularity.
+
+    Only buyers of several products can be tested.
+    """
+    bought = materialize(bought)
+    last = keep_last(bought, "buyer_id", products=F.count("*"))
+    hidden = materialize(last.where("products > 1").select("buyer_id", "product_id"))
+    known = materialize(bought.join(hidden, hidden.columns, "left_anti"))
+
+    def tested(model: str, rules: DataFrame) -> DataFrame:
+        return hidden.join(_best_by_rules(known, rules, count), hidden.columns, "left").agg(
+            F.lit(model).alias("model"),
+            F.count("*").alias("tested_buyers"),
+            ratio(F.count("rank_no"), F.count("*")).alias("hit_rate"),
+        )
+
+    return tested("rules", _rules(known)).union(tested("popularity", _popularity(known)))
+
+
+def _best_by_rules(bought: DataFrame, rules: DataFrame, count: int) -> DataFrame:
+    rules = materialize(over_ranges(rules, [F.desc("score"), "product_id"], ["because_of"], rule_no=rank()))
     best_first = Window.partitionBy("buyer_id").orderBy(F.desc("score"), "product_id")
     numbered_rules = Lookup(rules, "because_of", "rule_no", match_nulls=True)
     return (
@@ -64,19 +89,25 @@ def _usual_spellings(items: DataFrame) -> DataFrame:
 
 
 def _rules(bought: DataFrame) -> DataFrame:
-    """From `because_of` to `product_id`, with a `score`. Popularity is a rule from no product at all."""
+    """From `because_of` to `product_id`, with a `score`."""
     sequences = value_changes(bought, "buyer_id", "product_id", next_value=following("product_id"))
     before, this, after = F.col("previous_value"), F.col("product_id"), F.col("next_value")
     links = ((before, this), (this, before), (before, after), (after, before))
     linked = sequences.select(as_rows(*({"because_of": start, "product_id": end} for start, end in links))).dropna()
-    buyers = bought.groupBy("product_id").agg(F.count("*").alias("buyers"))
+    buyers = bought.groupBy(F.col("product_id").alias("because_of")).agg(F.count("*").alias("buyers"))
     confidence = enrich(
         materialize(linked.groupBy("because_of", "product_id").count()),
-        Lookup(buyers.withColumnRenamed("product_id", "because_of"), "because_of"),
+        Lookup(buyers, "because_of"),
         spread_by="product_id",
     ).select("because_of", "product_id", (F.col("count") / (F.col("buyers") + PRIOR_BUYERS)).alias("score"))
-    share = F.col("buyers") / overall(bought, F.count_distinct("buyer_id"))
-    return confidence.unionByName(buyers.select("product_id", share.alias("score")), allowMissingColumns=True)
+    return confidence.union(_popularity(bought))
+
+
+def _popularity(bought: DataFrame) -> DataFrame:
+    """Each product's share of all buyers, as a rule from no product at all."""
+    share = F.col("count") / overall(bought, F.count_distinct("buyer_id"))
+    nothing = F.lit(None).cast("string").alias("because_of")
+    return bought.groupBy("product_id").count().select(nothing, "product_id", share.alias("score"))
 
 
 def _rules_to_try(bought: DataFrame, rules: DataFrame, count: int) -> DataFrame:

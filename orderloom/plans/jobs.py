@@ -4,6 +4,8 @@ The folder is only read. Each job writes to a new warehouse in the session's sha
 copy of the snapshot, and returns what it reads back. That makes them rehearsals of the real loads.
 """
 
+from collections.abc import Mapping
+from contextlib import nullcontext
 from functools import partial, reduce
 from uuid import uuid4
 
@@ -218,11 +220,13 @@ def retry_quarantined_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def load_warehouse_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load an empty embedded database twice, and give its tables' totals. Needs a local session."""
+def load_warehouse_to_database(
+    spark: SparkSession, data_dir: str, url: str | None = None, properties: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Table totals after two loads into the database at `url`, or in a local session into an embedded one."""
     extract = Extract.from_parquet(spark, data_dir)
-    with embedded_database(spark) as url:
-        warehouse = DatabaseWarehouse(new_folder(spark, "warehouse"), url)
+    with nullcontext(url) if url else embedded_database(spark) as database:
+        warehouse = DatabaseWarehouse(new_folder(spark, "warehouse"), database, properties)
         load_extract(extract, warehouse)
         rerun = [(table.name, rows) for table, rows in load_extract(extract, warehouse).inserted.items()]
         totals = materialize(_table_totals(warehouse))

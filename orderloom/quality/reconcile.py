@@ -99,20 +99,19 @@ def ignored_changes(orders: DataFrame, star: Star) -> DataFrame:
     fields = (*MEASURES, "order_status", "payment_method")
     money = [field.name for field in FACT_ORDER.fields if field.data_type == MONEY]
 
-    def as_text(rows: DataFrame, name: str) -> DataFrame:
-        in_cents = rows.withColumns({amount: F.col(amount).cast("decimal(38,2)") for amount in money})
-        return in_cents.select("order_id", F.array(*(F.col(field).cast("string") for field in fields)).alias(name))
-
-    source = keep_first(orders.select(POSITION, "order_id", *fields).dropna(subset="order_id"), "order_id")
-    stored = orders_with(star, *fields, fact=narrowed(star.read(FACT_ORDER), source, "order_id"))
-    pairs = (
-        {"field_name": F.lit(field), "stored_value": F.col("stored")[index], "source_value": F.col("source")[index]}
-        for index, field in enumerate(fields)
-    )
+    def as_text(value: Column, field: str) -> Column:
+        return (value.cast("decimal(38,2)") if field in money else value).cast("string")
+
+    def comparison(field: str) -> dict[str, Column]:
+        stored, source = as_text(F.col(field), field), as_text(F.col("source")[field], field)
+        return {"field_name": F.lit(field), "stored_value": stored, "source_value": source}
+
+    offered = orders.select(POSITION, "order_id", F.struct(*fields).alias("source")).dropna(subset="order_id")
+    first = keep_first(offered, "order_id")
+    resent = narrowed(star.read(FACT_ORDER), first, "order_id").join(first, "order_id")
     return (
-        as_text(source, "source")
-        .join(as_text(stored, "stored"), "order_id")
-        .select("order_id", as_rows(*pairs))
+        orders_with(star, *fields, fact=resent)
+        .select("order_id", as_rows(*map(comparison, fields)))
         .where(~F.col("stored_value").eqNullSafe(F.col("source_value")))
     )
 

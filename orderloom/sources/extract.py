@@ -41,8 +41,10 @@ class Extract:
     def from_files(
         cls, spark: SparkSession, paths: Mapping[Source, str], timestamp_format: str | None = None
     ) -> Extract:
-        """An extract of CSV files and JSON-lines reviews. They are parsed once, which also fixes `file_pos`.
+        """An extract of CSV files and JSON-lines reviews, to be loaded or to be landed with `to_parquet`.
 
+        A load reads orders and products more than once, so those are parsed into tables first, which
+        also fixes the `file_pos` that its quarantine quotes. The other sources flow straight through.
         Give a `timestamp_format`, such as `dd/MM/yyyy HH:mm`, if purchase times aren't in ISO form.
         """
 
@@ -52,7 +54,7 @@ class Extract:
             if source is ORDERS and timestamp_format:
                 purchased = in_iso_form(F.col("order_purchase_timestamp"), timestamp_format)
                 rows = rows.withColumn("order_purchase_timestamp", purchased)
-            return materialize(rows)
+            return materialize(rows) if source in (ORDERS, PRODUCTS) else rows
 
         return cls.from_frames(side_by_side(spark, parse, paths))
 

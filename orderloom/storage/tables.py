@@ -66,9 +66,6 @@ class KeyedTable:
         self._key = key
         self._snapshot_every = snapshot_every
 
-    def last_batch(self) -> int:
-        return self._changes.last_batch()
-
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Insert or replace rows with distinct keys, unless the batch has been written already."""
         self._changes.write(rows, batch)

@@ -48,7 +48,7 @@ def on_empty_tables(request, spark, empty_dir):
         if name in SQL:
             assert_matches_sql(result, empty_dir, SQL[name])
         else:
-            assert result.count() == (3 if name == "approx_extract_overlap" else 0)
+            assert result.count() == {"approx_extract_overlap": 3, "recommendation_hit_rate": 2}.get(name, 0)
 
     return outcomes(request, check)
 

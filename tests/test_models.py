@@ -133,6 +133,14 @@ def test_recommendations_find_hidden_purchases_more_often_than_best_sellers(spar
     assert len(recommended & hidden) > 1.3 * sum(product in unowned[buyer][:10] for buyer, product in hidden)
 
 
+def test_hit_rates_count_hidden_last_purchases(spark):
+    histories = {"b1": "abz", "b2": "aby", "b3": "ab", "b4": "c", "b5": "c", "b6": "c"}
+    histories |= {f"single{number}": [f"rare{number}"] for number in range(60)}
+    rows = [(buyer, product) for buyer, bought in histories.items() for product in bought]
+    purchases = constant_frame(spark, [(*row, position) for position, row in enumerate(rows)], PURCHASES)
+    assert_same_rows(recommendations.hit_rates(purchases, count=1), [("popularity", 3, 0.0), ("rules", 3, 1 / 3)])
+
+
 def test_recommendations_equal_scoring_every_product(spark, as_if_huge):
     random, products = Random(0), [f"p{number}" for number in range(30)]
     sizes = [30, 28, *random.choices(range(1, 6), k=40)]
