@@ -18,6 +18,9 @@ BAND_WIDTHS = {"price": 1.0, "freight_value": 0.4}
 OVERLAPPING_BANDS = 4
 # A clue counts as if this many more products had it, spread like the whole catalogue.
 PRIOR_PRODUCTS = 1
+# A clue is evidence for a category only if this share of its products have it; less is taken for noise.
+# So a clue has at most 200 votes, even where categories are free text.
+MIN_CONFIDENCE = 0.005
 # Decimals add up to the same total in any order, which keeps close calls repeatable.
 WEIGHT = "decimal(18,9)"
 
@@ -84,16 +87,20 @@ def quality(predictions: DataFrame, training: DataFrame) -> DataFrame:
 
 
 def _votes(training: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Per clue, the categories seen with it, each with its `share` of all products and the clue's `weight`.
+    """Per clue, the categories that it speaks for, each with its `share` of all products and the clue's `weight`.
 
     The weight is log(P(category | clue) / P(category)), less a term that is the same for every category.
     """
     shares = sizes.select("known_category", (F.col("products") / overall(sizes, F.sum("products"))).alias("share"))
-    seen = training.groupBy("clue", "known_category").agg(F.sum("strength").alias("products"))
+    seen = training.groupBy("clue", "known_category").agg(
+        F.sum("strength").alias("products"), F.xxhash64("clue", "known_category").alias("pair")
+    )
+    totals = training.groupBy("clue").agg(F.sum("strength").alias("clue_products"))
     weight = F.log1p(F.col("products") / (PRIOR_PRODUCTS * F.col("share")))
     vote = F.struct(F.col("known_category").alias("category"), "share", weight.alias("weight"))
     return (
-        enrich(seen, Lookup(shares, "known_category"), spread_by="clue")
+        enrich(seen, Lookup(shares, "known_category"), Lookup(totals, "clue"), spread_by="pair")
+        .where(F.col("products") >= MIN_CONFIDENCE * F.col("clue_products"))
         .groupBy("clue")
         .agg(F.collect_list(vote).alias("votes"))
     )

@@ -12,7 +12,7 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Most bytes are hex ids, which zstd nearly halves and the default codecs don't shrink at all.
+    # Most bytes are hex ids, which zstd nearly halves and the default codecs hardly shrink.
     "spark.io.compression.codec": "zstd",
     "spark.sql.parquet.compression.codec": "zstd",
     # One load generates more classes than the default cache holds, so each stream batch would compile them anew.
