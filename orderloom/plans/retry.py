@@ -14,15 +14,16 @@ def retry_quarantine(warehouse: Warehouse, load_id: str, products: DataFrame | N
     """Offer the orders that a load rejected again, after merging a late product catalogue if one is given.
 
     Only the quarantine is read, not the extract. Orders that pass are inserted. The rest move, with
-    their current reasons, to the quarantine of the returned load, and that of `load_id` is closed.
+    their current reasons, to the quarantine of the returned load, and that of `load_id` is closed. A retry
+    only inserts, so the corrections that an upsert rejected keep waiting.
     """
     with Load(warehouse) as load:
         if products is not None:
             load.merge_dimensions(catalogue_offers(products))
         if load_id in warehouse.quarantine.open_loads(FACT_ORDER):
             waiting = warehouse.quarantine.read(FACT_ORDER, [load_id])
-            has_id = F.col(SOURCE_KEY).isNotNull()
-            offered = new_orders(waiting.where(has_id).drop(*CHECK_COLUMNS), warehouse)
-            load.merge(FACT_ORDER, offered.unionByName(waiting.where(~has_id)))
+            is_new_order = F.col(SOURCE_KEY).isNotNull() & ~F.col("is_stored")
+            offered = new_orders(waiting.where(is_new_order).drop(*CHECK_COLUMNS), warehouse)
+            load.merge(FACT_ORDER, offered.unionByName(waiting.where(~is_new_order)))
             warehouse.quarantine.close(FACT_ORDER, load_id)
     return load.report

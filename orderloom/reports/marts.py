@@ -36,7 +36,8 @@ class SalesSummary:
     """Orders and revenue by month and state, refreshed from only the orders that loads have inserted since.
 
     Each version of the summary carries the number of the last fact batch that it covers, and is written
-    in one step, so no load is ever counted twice. Updates to stored orders need a new summary.
+    in one step, so no load is ever counted twice. Start a new summary after updating stored orders or
+    moving the warehouse to another folder.
     """
 
     def __init__(self, folder: Folder):

@@ -177,6 +177,13 @@ def test_upsert_corrects_accepted_orders_once_and_keeps_rejected_ones(spark, loa
     assert contents(ParquetWarehouse.copy_of(warehouse, folder / "compacted")) == contents(warehouse)
 
 
+def test_retry_keeps_a_rejected_correction_in_quarantine(spark, loaded, folder, sources):
+    sources[ITEMS][0] = item("o1", 1, "unknown", "1", "1")
+    warehouse = ParquetWarehouse.copy_of(loaded, folder)
+    retry_quarantine(warehouse, upsert_extract(as_extract(spark, sources), warehouse).load_id)
+    assert reasons(warehouse, FACT_ORDER) == {raw_id("o1"): "no_product"}
+
+
 def test_catalogue_upsert_takes_the_last_named_category_once(spark, loaded, folder, sources):
     sources[PRODUCTS].append((raw_id("p1"), None))
     warehouse, products = ParquetWarehouse.copy_of(loaded, folder), as_extract(spark, sources).products

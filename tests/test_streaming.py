@@ -10,6 +10,7 @@ from orderloom.registry import all_jobs
 from orderloom.sources.layout import CUSTOMERS, ORDERS, REVIEWS
 from orderloom.storage.warehouse import ParquetWarehouse
 from orderloom.streaming.job import StreamJob
+from orderloom.streaming.orders import DailyOrders
 from orderloom.streaming.replay import replay
 from orderloom.streaming.reviews import ReviewedOrders, ReviewIngest
 from orderloom.streaming.warehouse import WarehouseStream
@@ -28,7 +29,7 @@ class Inbox:
 
     def send(self, rows: list[tuple]) -> None:
         new = numbered(self._sent + rows)[len(self._sent) :]
-        constant_frame(self._folder.spark, new, self._schema).write.parquet(self._folder.path, "append")
+        constant_frame(self._folder.spark, new, self._schema).coalesce(1).write.parquet(self._folder.path, "append")
         self._sent += rows
 
     def stream(self):
@@ -102,6 +103,24 @@ def test_running_join_matches_whichever_side_comes_first(folder):
         query.stop()
 
 
+def test_order_that_is_sent_again_to_a_running_query_counts_once(spark, folder):
+    inbox, job = Inbox(folder, ORDERS), DailyOrders(folder / "job", as_extract(spark, small_shop.sources()).customers)
+    query = job.start(inbox.stream())
+    try:
+        for aliases in (["o1", "o1"], ["o1", "o2"], ["o2"]):
+            inbox.send([order(alias, "c1", "shipped", "2018-01-01 00:00:00") for alias in aliases])
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert tuples(job.table.read().select("customer_state", "order_count")) == [("SP", 2)]
+
+
+def test_starting_a_stream_leaves_the_session_as_it_was(spark, folder):
+    before = spark.conf.getAll
+    replay(ReviewIngest(folder), as_extract(spark, small_shop.sources()).raw(REVIEWS))
+    assert spark.conf.getAll == before and not spark.streams.active
+
+
 def test_unusable_documents_are_quarantined_with_their_text(spark, folder):
     # The truncated document is made up for the test.
     documents = [review("o1", _id="a"), ('{"_id": "b", "ord',), ("{}",), review("o2", _id="a")]
