@@ -1,15 +1,21 @@
 """What the classifiers share: the held-out fold, the bounded training sample, and a logistic fit."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.llm.anchors import anchor_runs
+from orderloom.llm.arrays import flat_bytes, text_slices
 from orderloom.storage.scratch import materialize
 
 MAX_TRAINING_ROWS = 100_000
 NEWTON_STEPS = 50
+# Examples are compared by this many pairs of their lowest anchors, taken over windows of this many bytes.
+SKETCH_PAIRS, SKETCH_WINDOW = 8, 48
 
 
 def is_held_out(doc_id: str = "doc_id") -> Column:
@@ -18,7 +24,7 @@ def is_held_out(doc_id: str = "doc_id") -> Column:
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, max_rows: int, doc_id: str, text: str) -> DataFrame:
-    """The `text` and `label` of the documents under at most `max_rows` labelled ids, chosen by hash.
+    """The `doc_id`, `text` and `label` of the documents under at most `max_rows` labelled ids, chosen by hash.
 
     `labels` has two columns, an id and a 0 or 1. Other values and null ids are ignored, a repeated label counts
     once, and an id with both labels is left out.
@@ -27,7 +33,29 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, max_rows: int, doc_id: st
     agreed = labels.groupBy("doc_id").agg(F.avg(F.col("label").cast("double")).alias("label")).where("label IN (0, 1)")
     sample = materialize(sample_by_hash(agreed, "doc_id", max_rows).withColumn("label", F.col("label").cast("int")))
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    return texts.join(F.broadcast(sample), "doc_id").select("text", "label")
+    return texts.join(F.broadcast(sample), "doc_id")
+
+
+def independent_examples(sample: DataFrame) -> DataFrame:
+    """`labelled_texts` with about one example of each family of similar texts and label. No text may be null.
+
+    A thousand copies of one document are one piece of evidence, and would otherwise drown out the rest.
+    """
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            # A slot that no anchor falls into matches only the very same text.
+            lowest = np.repeat(batch["whole"].to_numpy() & 2**62 - 1 | 2**62, 2 * SKETCH_PAIRS)
+            for row, _, _, anchor, _ in anchor_runs(*flat_bytes(batch["text"]), SKETCH_WINDOW):
+                np.minimum.at(lowest, row * 2 * SKETCH_PAIRS + (anchor >> 32) % (2 * SKETCH_PAIRS), anchor >> 1)
+            rows = batch.select(["doc_id", "label"]).take(np.repeat(np.arange(len(batch)), SKETCH_PAIRS))
+            hashes = 31 * lowest[::2] + lowest[1::2] + np.arange(len(rows)) % SKETCH_PAIRS
+            yield rows.append_column("pair", pa.array(hashes))
+
+    schema = sample.drop("text").schema.add("pair", "long")
+    pairs = sample.withColumn("whole", F.xxhash64("text")).mapInArrow(sketch, schema)
+    firsts = pairs.groupBy("label", "pair").agg(F.min("doc_id").alias("doc_id")).groupBy("doc_id").count()
+    return sample.join(F.broadcast(materialize(firsts.where(F.col("count") >= SKETCH_PAIRS))), "doc_id", "left_semi")
 
 
 def sample_by_hash(rows: DataFrame, key: str, max_rows: int) -> DataFrame:

@@ -39,7 +39,10 @@ def maximal_segments(scores: Iterable[float]) -> list[tuple[int, int, float]]:
 
 @dataclass(frozen=True)
 class GumbelTail:
-    """By chance, n tokens hold `n * exp(log_rate - decay * s)` segments scoring s or more (Karlin and Altschul, 1990)."""
+    """The extreme values of segment scores (Karlin and Altschul, 1990).
+
+    By chance, n tokens hold `n * exp(log_rate - decay * s)` segments that score s or more.
+    """
 
     decay: float
     log_rate: float

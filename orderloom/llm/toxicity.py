@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from orderloom.llm.arrays import binary_array, flat_bytes, offsets_of, run_starts, text_slices
 from orderloom.llm.columns import valid_text
-from orderloom.llm.labels import MAX_TRAINING_ROWS, Logistic, labelled_texts, logit, sigmoid
+from orderloom.llm.labels import MAX_TRAINING_ROWS, Logistic, independent_examples, labelled_texts, logit, sigmoid
 from orderloom.llm.segments import GumbelTail, maximal_segments
 from orderloom.llm.shipping import broadcast
 from orderloom.storage.scratch import materialize
@@ -27,8 +27,10 @@ from orderloom.storage.scratch import materialize
 STEM_LETTERS = 4
 # The total of the Dirichlet prior's pseudo-counts, at each level.
 PRIOR_COUNT = 10.0
-# The log-likelihood ratio from which a word or stem counts as leaning toxic.
-MIN_EVIDENCE = 6.0
+# A word or stem leans toxic if its odds are higher than the corpus's by more than this factor, which a difference
+# in language or topic doesn't reach, and the log-likelihood ratio for that is at least `MIN_EVIDENCE`.
+MIN_ODDS_RATIO = 4.0
+MIN_EVIDENCE = 4.0
 MAX_LEXICON_ENTRIES = 500_000
 MAX_P_VALUE = 0.01
 
@@ -118,7 +120,8 @@ class Lexicon:
         return places, np.where(stem_leans | word_leans, logit(share) - logit(self.toxic_share), self.neutral_score)
 
     def _leans_toxic(self, counts: np.ndarray) -> np.ndarray:
-        expected = counts.sum(axis=1, keepdims=True).clip(1) * [self.toxic_share, 1 - self.toxic_share]
+        share = _share_to_beat(self.toxic_share)
+        expected = counts.sum(axis=1, keepdims=True).clip(1) * [share, 1 - share]
         evidence = (counts * np.log(counts.clip(1) / expected)).sum(axis=1)
         return (counts[:, 0] > expected[:, 0]) & (evidence >= MIN_EVIDENCE)
 
@@ -137,7 +140,9 @@ class ToxicityModel:
         owner, (start, stop, log_odds) = pc.list_parent_indices(segments).to_numpy(), segments.values.flatten()
         surprise = self.tail.surprise(log_odds.to_numpy(), tokens[owner])
         p_values = np.exp(-surprise)
-        passages = pa.StructArray.from_arrays([start, stop, log_odds, p_values], ["start", "stop", "log_odds", "p_value"])
+        passages = pa.StructArray.from_arrays(
+            [start, stop, log_odds, p_values], ["start", "stop", "log_odds", "p_value"]
+        )
         offsets = offsets_of(np.bincount(owner[p_values <= max_p_value], minlength=len(texts)))
         significant = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), passages.filter(p_values <= max_p_value))
         return sigmoid(self.calibration.log_odds(_pooled(surprise, owner, len(texts)))), significant
@@ -153,10 +158,11 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from at most `max_training_rows` labels, given as an id and 1 for toxic or 0 for clean.
 
-    The lexicon lists the `max_entries` words, and as many stems, with the most evidence. Without both kinds
-    of label it is empty, and every document gets the same score.
+    Copies of a text count once. The lexicon lists the `max_entries` words, and as many stems, with the most
+    evidence. Without both kinds of label it is empty, and every document gets the same score.
     """
     sample = labelled_texts(docs, labels, max_training_rows, doc_id, text).withColumn("text", valid_text("text"))
+    sample = independent_examples(sample)
     lexicon = _learn_lexicon(sample, max_entries)
     shared = broadcast(docs.sparkSession, lexicon)
 
@@ -198,7 +204,8 @@ def score_toxicity(
 
 def _learn_lexicon(sample: DataFrame, max_entries: int) -> Lexicon:
     totals = F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")
-    words = materialize(sample.mapInArrow(_count_words, "entry string, toxic long, clean long").groupBy("entry").agg(*totals))
+    counted = sample.mapInArrow(_count_words, "entry string, toxic long, clean long")
+    words = materialize(counted.groupBy("entry").agg(*totals))
     toxic, clean = (total or 0 for total in words.agg(*totals).first())
     share = (toxic + 1) / (toxic + clean + 2)
 
@@ -211,7 +218,8 @@ def _learn_lexicon(sample: DataFrame, max_entries: int) -> Lexicon:
     by_stem = words.join(F.broadcast(stems.select(F.col("entry").alias("stem"))), stem == F.col("stem"), "left")
     listed = strongest(by_stem.where(leans | F.col("stem").isNotNull())).toArrow()
 
-    toxic_rest, clean_rest = (1 - listed[kind].to_numpy().sum() / (n + 1) for kind, n in (("toxic", toxic), ("clean", clean)))
+    toxic_rest = 1 - listed["toxic"].to_numpy().sum() / (toxic + 1)
+    clean_rest = 1 - listed["clean"].to_numpy().sum() / (clean + 1)
     return Lexicon(listed, stems.toArrow(), share, min(-1e-3, float(np.log(toxic_rest / clean_rest))))
 
 
@@ -226,12 +234,16 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _evidence(toxic_share: float) -> Column:
     """An entry's log-likelihood ratio for leaning toxic, as high as leaving out one clean document can make it."""
-    toxic, clean = F.col("toxic"), F.greatest(F.col("clean") - 1, F.lit(0))
+    toxic, clean, to_beat = F.col("toxic"), F.greatest(F.col("clean") - 1, F.lit(0)), _share_to_beat(toxic_share)
 
     def term(count: Column, share: float) -> Column:
         return count * F.log(F.greatest(count, F.lit(1)) / (share * (toxic + clean)))
 
-    return F.when(toxic > toxic_share * (toxic + clean), term(toxic, toxic_share) + term(clean, 1 - toxic_share))
+    return F.when(toxic > to_beat * (toxic + clean), term(toxic, to_beat) + term(clean, 1 - to_beat))
+
+
+def _share_to_beat(toxic_share: float) -> float:
+    return float(sigmoid(logit(toxic_share) + np.log(MIN_ODDS_RATIO)))
 
 
 def _counts_of(entries: pa.Array, table: pa.Table) -> np.ndarray:
@@ -241,5 +253,10 @@ def _counts_of(entries: pa.Array, table: pa.Table) -> np.ndarray:
 
 
 def _pooled(surprise: np.ndarray, owner: np.ndarray, texts: int) -> np.ndarray:
-    """Each text's total surprise on a log scale, as a one-column matrix. Insignificant segments add next to nothing."""
-    return np.log1p(np.bincount(owner, surprise, minlength=texts))[:, None]
+    """Two columns: each text's total surprise on a log scale, and whether that total is significant.
+
+    Insignificant segments add next to nothing. The second column keeps toxic texts in which nothing was found
+    from flattening the curve for the others.
+    """
+    total = np.bincount(owner, surprise, minlength=texts) / -np.log(MAX_P_VALUE)
+    return np.column_stack([np.log(total.clip(1)), total >= 1])
