@@ -45,7 +45,8 @@ def anchor_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> Iterator[
         # Periodic text picks the same anchor again and again.
         runs = run_starts(text, anchors)
         sizes, text = np.diff(runs, append=len(starts)), text[runs]
-        yield text, starts[runs] - offsets[text], stops[runs + sizes - 1] - offsets[text], anchors[runs].view(np.int64), sizes
+        starts, stops = starts[runs] - offsets[text], stops[runs + sizes - 1] - offsets[text]
+        yield text, starts, stops, anchors[runs].view(np.int64), sizes
 
 
 def _words(data: np.ndarray, size: int) -> np.ndarray:

@@ -149,7 +149,8 @@ def _place(state: DataFrame, counts: _Counts) -> DataFrame:
     bottom = F.least(top, F.greatest(height, _by_size(counts.lowest_heights())) + 1)
     levels = swept.select("id", "size", "is_gap", F.posexplode(F.sequence(top, bottom)).alias("slot", "level"))
     # The stack passes each level at most twice per size, once up and once down.
-    slot_below = F.lag(F.when(is_gap, F.col("id"))).over(Window.partitionBy("level").orderBy(size.desc(), is_gap.desc()))
+    level = Window.partitionBy("level").orderBy(size.desc(), is_gap.desc())
+    slot_below = F.lag(F.when(is_gap, F.col("id"))).over(level)
     matched = levels.withColumn("sequence_id", F.when(is_gap, F.col("id")).otherwise(slot_below)).where("slot = 0")
 
     # Within a sequence the gap comes last, and so sees all that it took. Waiting pieces stay on their own.

@@ -30,6 +30,7 @@ PROBE_COST = 50
 MAX_BUCKET_ROWS = 4096
 PAIRS_AT_ONCE = 1 << 20
 BUCKET = ["mask", "signature"]
+BUCKET_ROW = "mask long, signature long, fingerprint long, indexed boolean, probes boolean"
 
 
 def hamming_links(fingerprints: DataFrame, distance: int, max_bucket_rows: int = MAX_BUCKET_ROWS) -> DataFrame:
@@ -41,7 +42,7 @@ def hamming_links(fingerprints: DataFrame, distance: int, max_bucket_rows: int =
         raise ValueError(f"The distance must be from 0 to {BITS // 4 - 1}")
     fingerprints = fingerprints.select("fingerprint")
     plan = ProbePlan.fit(fingerprints, distance)
-    rows = fingerprints.mapInArrow(plan.rows, "mask long, signature long, fingerprint long, indexed boolean, probes boolean")
+    rows = fingerprints.mapInArrow(plan.rows, BUCKET_ROW)
     buckets = _uncrowded(rows, distance, max_bucket_rows).groupBy(*BUCKET).agg(
         *(F.collect_list(F.when(F.col(role), F.col("fingerprint"))).alias(role) for role in ("indexed", "probes"))
     )
@@ -71,7 +72,9 @@ def allocate_thresholds(costs: np.ndarray) -> np.ndarray:
     parts, units, queries = costs.shape
     cheapest, choices = costs[0], []
     for part in range(1, parts):
-        options = [np.stack([cheapest[total - own] + costs[part, own] for own in range(total + 1)]) for total in range(units)]
+        options = [
+            np.stack([cheapest[total - own] + costs[part, own] for own in range(total + 1)]) for total in range(units)
+        ]
         cheapest = np.stack([option.min(axis=0) for option in options])
         choices.append(np.stack([option.argmin(axis=0) for option in options]))
 
@@ -88,7 +91,7 @@ class ProbePlan:
     count: int
     parts: list[list[int]]
     shares: list[list[tuple[list[int], np.ndarray]]]
-    """Per part, for each of its histograms: the bits, and the share of fingerprints at each distance from each value."""
+    """Per part and histogram: its bits, and the share of fingerprints at each distance from each of its values."""
 
     @classmethod
     def fit(cls, fingerprints: DataFrame, distance: int) -> "ProbePlan":
@@ -114,7 +117,8 @@ class ProbePlan:
 
         bounds = offsets_of([1 << len(span) for span in all_spans])
         measured = iter(np.split(_summed(fingerprints, histograms, bounds[-1]) / max(1, count), bounds[1:-1]))
-        return cls(distance, count, parts, [[(s, _by_distance(next(measured), distance)) for s in part] for part in spans])
+        shares = [[(span, _by_distance(next(measured), distance)) for span in part] for part in spans]
+        return cls(distance, count, parts, shares)
 
     def thresholds(self, fingerprints: np.ndarray) -> np.ndarray:
         """For each part and fingerprint, how many bits its probes may flip. With -1 it doesn't probe that part."""
@@ -174,7 +178,9 @@ def _uncrowded(rows: DataFrame, distance: int, max_rows: int) -> DataFrame:
         settled.append(marked.where(F.col("count").isNull()).drop("count"))
 
         free_bits = {mask: [bit for bit in range(BITS) if not mask >> bit & 1] for mask in masks}
-        splits = [(mask, _mask(free[n :: distance + 1])) for mask, free in free_bits.items() for n in range(distance + 1)]
+        splits = [
+            (mask, _mask(free[n :: distance + 1])) for mask, free in free_bits.items() for n in range(distance + 1)
+        ]
         extra = F.col("extra")
         rows = (
             marked.where(F.col("count").isNotNull())

@@ -127,7 +127,9 @@ def drop_low_quality(
     return _with_posterior(weighed, classifier.base_rate).where(F.col("score") >= min_score).select("row.*")
 
 
-def _evidence_columns(classifier: QualityClassifier, host: Column, path: Column, doc_id: str, text: str) -> list[Column]:
+def _evidence_columns(
+    classifier: QualityClassifier, host: Column, path: Column, doc_id: str, text: str
+) -> list[Column]:
     site = [F.coalesce(level.cast("string"), F.lit("")) for level in (host, path)]
     columns = F.col(doc_id), *site, classifier.evidence(text)
     return [column.alias(name) for column, name in zip(columns, ("doc_id", "host", "path", "evidence"))]

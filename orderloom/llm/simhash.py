@@ -56,7 +56,8 @@ def near_duplicates(
     """
     printed = materialize(docs.select(F.col(doc_id).alias("doc_id"), _fingerprint(text, shingle_words)))
     components = smallest_linked(printed, F.col("doc_id"), max_distance).toDF("fingerprint", "component_id")
-    return enrich(printed, Lookup(components, "fingerprint"), spread_by="doc_id").select(*printed.columns, "component_id")
+    linked = enrich(printed, Lookup(components, "fingerprint"), spread_by="doc_id")
+    return linked.select(*printed.columns, "component_id")
 
 
 def drop_near_duplicates(

@@ -153,9 +153,9 @@ def _routes(texts: DataFrame, length: int, sharding: Sharding, stages: Stages) -
 
     anchors = stages.write("anchors", texts.mapInArrow(find_anchors, f"{RANGE_FIELDS}, anchor long, count long"))
     place = F.hash("document", F.shiftright("start", HOME_BITS))
-    repeated = anchors.groupBy("anchor").agg(F.sum("count").alias("count"), F.min(place).alias("home")).where("count > 1")
+    counted = anchors.groupBy("anchor").agg(F.sum("count").alias("count"), F.min(place).alias("home"))
     home = F.when(F.col("count") > sharding.common_anchor, F.hash("anchor")).otherwise(F.col("home"))
-    homes = stages.write("homes", repeated.select("anchor", home.alias("home")))
+    homes = stages.write("homes", counted.where("count > 1").select("anchor", home.alias("home")))
 
     runs = enrich(anchors, Lookup(homes, "anchor"), spread_by="document").dropna(subset="home")
     merged = _joined_up(runs.select(*DOCUMENT_KEY, "start", "stop", "home").distinct(), "home")

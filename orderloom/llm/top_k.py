@@ -32,9 +32,10 @@ def quantized_terms(vectors: DataFrame, scale: int, vec_id: str = "vec_id", vect
     components = F.col(vector).cast("array<double>")
     is_finite = F.forall(components, lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
     weighted = F.transform(components, lambda x, i: F.struct(i.alias("term"), F.floor(x * scale).alias("weight")))
+    entries = F.filter(weighted, lambda entry: entry.weight != 0)
     return (
         vectors.where(F.col(vec_id).isNotNull() & is_finite)
-        .select(F.col(vec_id).cast("long").alias("vec_id"), F.filter(weighted, lambda e: e.weight != 0).alias("entries"))
+        .select(F.col(vec_id).cast("long").alias("vec_id"), entries.alias("entries"))
         .select("vec_id", F.col("entries.term").alias("terms"), F.col("entries.weight").alias("weights"))
     )
 
@@ -69,7 +70,7 @@ def top_matches(
     columns = "vec_id", "terms", "weights"
     asked = queries.select(*columns, one_of(blocks).alias("block"), each_of(shards).alias("shard"))
     offered = candidates.select(*columns, each_of(blocks).alias("block"), one_of(shards).alias("shard"))
-    cells = asked.toDF(*asked.columns).groupBy("block", "shard").cogroup(offered.groupBy("block", "shard"))
+    cells = asked.groupBy("block", "shard").cogroup(offered.groupBy("block", "shard"))
     ranking = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
         cells.applyInArrow(search, "query_id long, vec_id long, score long")

@@ -80,9 +80,10 @@ def read_records(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES,
 
     def list_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for file, _, split in _opened(batches, split_bytes):
-            offsets, successors = np.array([(f.offset, f.successor) for f in split.candidates()], np.int64).reshape(-1, 2).T
-            files = pa.repeat(file, len(offsets))
-            yield pa.record_batch({"file": files, "offset": offsets, "target": _chain_ends(offsets, successors)})
+            links = [(frame.offset, frame.successor) for frame in split.candidates()]
+            offsets, successors = np.array(links, np.int64).reshape(-1, 2).T
+            targets = _chain_ends(offsets, successors)
+            yield pa.record_batch({"file": pa.repeat(file, len(offsets)), "offset": offsets, "target": targets})
 
     schema = to_arrow_schema(StructType.fromDDL(RECORD_FIELDS))
 
@@ -91,8 +92,9 @@ def read_records(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES,
             records = [(file, frame.offset, frame.fields, split.payload(frame)) for frame in split.chain(entry)]
             yield pa.record_batch(list(zip(*records)), schema)
 
-    splits = files.select("file", F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes))).alias("offset"))
-    candidates = materialize(splits.repartition(tasks).mapInArrow(list_candidates, "file string, offset long, target long"))
+    starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes))
+    splits = files.select("file", F.explode(starts).alias("offset")).repartition(tasks)
+    candidates = materialize(splits.mapInArrow(list_candidates, "file string, offset long, target long"))
     entries = _reachable(candidates, most)
     if strict:
         _require_whole(files, entries)
@@ -137,7 +139,9 @@ def _record(captured_at: datetime) -> Column:
         return F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
 
     is_revisit = F.col("copies").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("first_id"))
-    http = header("HTTP/1.1 200 OK", {"Content-Type": "text/html; charset=utf-8", "Content-Length": F.length("payload")})
+    http = header(
+        "HTTP/1.1 200 OK", {"Content-Type": "text/html; charset=utf-8", "Content-Length": F.length("payload")}
+    )
     body = F.when(is_revisit, F.lit(b"")).otherwise(F.col("payload"))
     fields = {
         "WARC-Type": F.when(is_revisit, "revisit").otherwise("response"),
@@ -174,17 +178,19 @@ def _chain_ends(offsets: np.ndarray, successors: np.ndarray) -> np.ndarray:
 
 def _reachable(candidates: DataFrame, longest_chain: int) -> DataFrame:
     """The candidates at which the chain from the start of a file enters a split. Each pass doubles every jump."""
-    targets = candidates.select("file", F.col("target").alias("offset"))
-    starts = candidates.where("offset = 0").withColumn("reached", F.lit(True))
-    nodes = starts.unionByName(candidates.join(targets.distinct(), NODE, "left_semi").withColumn("reached", F.lit(False)))
+
+    def targets(nodes: DataFrame) -> DataFrame:
+        return nodes.select("file", F.col("target").alias("offset")).distinct()
+
+    entered = candidates.where("offset = 0").union(candidates.join(targets(candidates), NODE, "left_semi"))
+    nodes = entered.withColumn("reached", F.col("offset") == 0)
     for _ in range(max(0, longest_chain - 1).bit_length()):
         nodes = materialize(nodes)
-        hits = nodes.where("reached").select("file", F.col("target").alias("offset"), F.lit(True).alias("hit")).distinct()
         jumps = nodes.select("file", F.col("offset").alias("target"), F.col("target").alias("beyond"))
         nodes = (
-            nodes.join(hits, NODE, "left")
+            nodes.join(targets(nodes.where("reached")).withColumn("hit", F.lit(True)), NODE, "left")
             .join(jumps, ["file", "target"], "left")
-            .select(*NODE, F.coalesce("beyond", "target").alias("target"), F.coalesce("hit", "reached").alias("reached"))
+            .selectExpr(*NODE, "coalesce(beyond, target) AS target", "coalesce(hit, reached) AS reached")
         )
     return materialize(nodes.where("reached"))
 

@@ -46,7 +46,8 @@ class Split:
 
     def frame_at(self, offset: int) -> Frame | None:
         header = self._header_at(offset)
-        fields = {name.lower(): value.replace("\r\n", "") for name, value in FIELD.findall(header.decode(errors="replace"))}
+        lines = FIELD.findall(header.decode(errors="replace"))
+        fields = {name.lower(): value.replace("\r\n", "") for name, value in lines}
         length = fields.get("content-length", "").strip()
         if not re.fullmatch("[0-9]{1,18}", length):
             return None
