@@ -171,7 +171,7 @@ def _prior_strength(groups: DataFrame, level: str, parent_size: Column, parent_g
     Under a Beta prior of strength s, groups spread around their parent by chance and by a further 1 / (s + 1) of
     the variance for every document that they have.
     """
-    size, share = F.col(f"{level}_size"), parent_good / parent_size
+    size, share = F.col(f"{level}_size"), F.try_divide(parent_good, parent_size)
     variance = share * (1 - share) * (1 - size / parent_size)
     spread = size * F.pow(F.col(f"{level}_good") / size - share, 2)
     excess, room = groups.agg(F.sum(spread - variance), F.sum(variance * (size - 1))).first()
