@@ -110,6 +110,23 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+JOBS = {
+    job.__name__: job
+    for job in (
+        url_verdicts,
+        document_quality,
+        document_toxicity,
+        exact_duplicate_groups,
+        near_duplicate_groups,
+        repeated_passages,
+        token_digests,
+        packed_documents,
+        archived_pages,
+        nearest_vectors,
+    )
+}
+
+
 def packing_plan(docs: DataFrame) -> DataFrame:
     """The packed pieces of any documents, each with a checksum in place of its ids."""
     return pack(token_pieces(docs, load_tokenizer()).withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
