@@ -79,10 +79,9 @@ def partner_counts(members: DataFrame) -> DataFrame:
     is_anchor = F.coalesce(F.array_contains("anchors.basket", F.col("basket")), F.lit(False))
     elsewhere = enrich(mixed, Lookup(anchored, "item"), spread_by="basket").where(~is_anchor)
     listed = _with_members(elsewhere, partners, "partner").where("item != partner")
-    already_reached = Lookup(reached.withColumn("is_reached", F.lit(True)), "anchors", "partner")
+    # Probing for hot keys would list the pairs twice, so splitting them is left to adaptive execution.
     beyond_anchors = (
-        enrich(listed, already_reached, spread_by="item")
-        .where("is_reached IS NULL")
+        listed.join(reached, ["anchors", "partner"], "left_anti")
         .groupBy("item")
         .agg(F.count_distinct("partner").alias("partners"))
     )

@@ -31,17 +31,19 @@ def membership(keys: DataFrame, key: str, flag: str) -> Lookup:
     return Lookup(keys.toDF(key).withColumn(flag, F.lit(True)), key)
 
 
-def enrich(rows: DataFrame, *lookups: Lookup, spread_by: str) -> DataFrame:
+def enrich(rows: DataFrame, *lookups: Lookup, spread_by: str, keys_like: DataFrame | None = None) -> DataFrame:
     """Left-join every lookup to the rows, which are neither dropped nor multiplied.
 
     - A small table is broadcast.
     - A large table is `narrowed` to the keys of the rows where possible, so that it isn't shuffled.
     - If the rows are large too, those of each hot key are dealt into parts by `spread_by`, a column
       that varies within a key, and the table's one row for that key is copied to every part.
+
+    Finding the hot keys runs the rows' plan. If that is costly, give as `keys_like` the table that they come from.
     """
     large = [lookup for lookup in lookups if not is_small(lookup.table)]
     keys = list(dict.fromkeys(lookup.key for lookup in large))
-    hot = hot_key_parts(rows, keys) if large and not is_small(rows) else {}
+    hot = hot_key_parts(rows if keys_like is None else keys_like, keys) if large and not is_small(rows) else {}
     enriched = rows
     for key in keys:
         # Lookups on the same key share its salt, so the rows are shuffled once for all of them.
@@ -59,6 +61,15 @@ def enrich(rows: DataFrame, *lookups: Lookup, spread_by: str) -> DataFrame:
     return enriched
 
 
+def matches(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """Each row with every row of the table that has its key. Hot keys are dealt into parts as by `enrich`."""
+    parts = None if is_small(table) else hot_key_parts(rows, [(key,)]).get((key,))
+    if parts is None:
+        return rows.join(table, key)
+    _require_same_types(table, rows, [key])
+    return deal(rows, parts, spread_by).join(copy_to_parts(table, parts), [key, SALT]).drop(SALT)
+
+
 def narrowed(table: DataFrame, rows: DataFrame, *key: str, match_nulls: bool = False) -> DataFrame:
     """`table`, or just its part that `rows` can match if that can be found without shuffling it.
 

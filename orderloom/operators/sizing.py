@@ -6,6 +6,8 @@ Both only steer how work is spread. No result depends on them.
 import math
 from collections import defaultdict
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +24,7 @@ MIN_PROBE_SHARE = 0.001
 MIN_SIGHTINGS = 3
 # Parts are smaller than partitions, so that a few of them landing together does no harm.
 PARTS_PER_PARTITION = 4
+REMEMBERED_MEASURES = 256
 
 
 def size_in_bytes(rows: DataFrame) -> int:
@@ -37,19 +40,42 @@ def is_small(rows: DataFrame) -> bool:
     return size_in_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def partitions_for(rows: DataFrame) -> int:
-    """The session's shuffle partitions, or fewer for a small frame, for where Spark can't adapt the number itself."""
-    return min(shuffle_partitions(rows.sparkSession), size_in_bytes(rows) // MIN_PARTITION_BYTES + 1)
+def partitions_for(*frames: DataFrame) -> int:
+    """The session's shuffle partitions, or fewer for little data, for where Spark can't adapt the number itself."""
+    return min(shuffle_partitions(frames[0].sparkSession), sum(map(size_in_bytes, frames)) // MIN_PARTITION_BYTES + 1)
 
 
 def hot_key_parts(rows: DataFrame, keys: Sequence[tuple[str, ...]]) -> dict[tuple[str, ...], Column]:
     """For those of the keys that have hot values, an expression for how many parts to split a value's rows into.
 
     It is 1 for ordinary values, and for hot ones enough that a part fills only a fraction of a shuffle
-    partition. Null is a value like any other. All keys are measured in one pass. What is collected is
-    bounded, since fewer than n values can each hold more than 1/n of the rows.
+    partition. Null is a value like any other. All keys are measured in one pass, and a key of the same plan
+    over the same amount of data isn't measured again.
     """
     all_parts = PARTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    columns = {key: rows.select(*key) for key in keys}
+    measures = {key: _measure(only.semanticHash(), size_in_bytes(only), all_parts) for key, only in columns.items()}
+    if unmeasured := [key for key in keys if measures[key].hot_values is None]:
+        for key, hot_values in zip(unmeasured, _hot_values(rows, unmeasured, all_parts)):
+            measures[key].hot_values = hot_values
+    return {key: _parts_expression(key, found.hot_values) for key, found in measures.items() if found.hot_values}
+
+
+@dataclass
+class _Measure:
+    hot_values: dict[int, list[int]] | None = None
+
+
+@lru_cache(maxsize=REMEMBERED_MEASURES)
+def _measure(*identity: int) -> _Measure:
+    return _Measure()
+
+
+def _hot_values(rows: DataFrame, keys: Sequence[tuple[str, ...]], all_parts: int) -> list[dict[int, list[int]]]:
+    """For each key, the hashes of its hot values by their number of parts.
+
+    What is collected is bounded, since fewer than n values can each hold more than 1/n of the rows.
+    """
     probe_share = min(1.0, max(MIN_PROBE_SHARE, PROBE_BYTES / max(1, size_in_bytes(rows))))
     counts = (
         rows.sample(probe_share, seed=0)
@@ -59,10 +85,10 @@ def hot_key_parts(rows: DataFrame, keys: Sequence[tuple[str, ...]]) -> dict[tupl
     )
     parts = F.col("count") * all_parts * len(keys) / overall(counts, F.sum("count"))
     hot = counts.where(F.col("count") >= MIN_SIGHTINGS).withColumn("parts", parts).where("parts > 1")
-    tiers = defaultdict(lambda: defaultdict(list))
+    tiers = [defaultdict(list) for _ in keys]
     for row in hot.collect():
-        tiers[keys[row.key_no]][2 ** math.ceil(math.log2(row.parts))].append(row.value)
-    return {key: _parts_expression(key, values_by_parts) for key, values_by_parts in tiers.items()}
+        tiers[row.key_no][2 ** math.ceil(math.log2(row.parts))].append(row.value)
+    return tiers
 
 
 def _parts_expression(key: tuple[str, ...], values_by_parts: dict[int, list[int]]) -> Column:

@@ -7,7 +7,7 @@ tells every slice what the others contribute, and the slices are then finished i
 
 import math
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -42,6 +42,11 @@ def rank() -> Sliced:
     )
 
 
+def row_number() -> Sliced:
+    """Like `rank`, but tied rows get consecutive numbers."""
+    return replace(rank(), finish=lambda carried, rows: F.coalesce(carried, F.lit(0)) + F.row_number().over(rows))
+
+
 def sum_before(value: str) -> Sliced:
     """The sum over the earlier rows, 0 for the first."""
     return Sliced(

@@ -73,17 +73,18 @@ def item_summary(items: DataFrame, **more: Column) -> DataFrame:
     return summary.drop(POSITION, "order_item_id").withColumnRenamed("price", "product_price")
 
 
-def payment_summary(payments: DataFrame, **more: Column) -> DataFrame:
-    """Per order: its `payment_method`, the first payment's `installments`, and any `more` aggregates.
+def payment_label(types: Column) -> Column:
+    """A label such as `credit_card, voucher` for an array of distinct payment types. It is null without any."""
+    return F.when(F.size(types) > 0, F.array_join(F.sort_array(types), ", "))
+
 
-    The method is a label such as `credit_card, voucher`: the distinct types, sorted. It is null without any.
-    """
-    types = F.sort_array(F.collect_set("payment_type"))
+def payment_summary(payments: DataFrame, **more: Column) -> DataFrame:
+    """Per order: its `payment_method`, the first payment's `installments`, and any `more` aggregates."""
     return (
         payments.dropna(subset="order_id")
         .groupBy("order_id")
         .agg(
-            F.when(F.size(types) > 0, F.array_join(types, ", ")).alias("payment_method"),
+            payment_label(F.collect_set("payment_type")).alias("payment_method"),
             F.min_by("payment_installments", POSITION).alias("installments"),
             *(aggregate.alias(name) for name, aggregate in more.items()),
         )
@@ -121,10 +122,11 @@ def with_scores(orders: DataFrame, scores: DataFrame) -> DataFrame:
     return orders.join(scores, "order_id", "left").fillna({"score": NO_NUMBER})
 
 
-def with_locations(orders: DataFrame, customers: DataFrame) -> DataFrame:
+def with_locations(orders: DataFrame, customers: DataFrame, keys_like: DataFrame | None = None) -> DataFrame:
     """Add city and state from `first_customers`. One reseller may place a large share of all orders."""
     locations = Lookup(customers.select("customer_id", *LOCATION), "customer_id")
-    return enrich(orders, locations, spread_by=POSITION).fillna(NOT_INFORMED, subset=list(LOCATION))
+    located = enrich(orders, locations, spread_by=POSITION, keys_like=keys_like)
+    return located.fillna(NOT_INFORMED, subset=list(LOCATION))
 
 
 def with_details(orders: DataFrame, details: OrderDetails) -> DataFrame:
@@ -143,4 +145,4 @@ def detailed_orders(extract: Extract) -> DataFrame:
 
 def wide_orders(extract: Extract) -> DataFrame:
     """One cleaned row per order, with its customer's location."""
-    return with_locations(detailed_orders(extract), first_customers(extract.customers))
+    return with_locations(detailed_orders(extract), first_customers(extract.customers), keys_like=extract.orders)
