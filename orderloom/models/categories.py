@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.numbers import ratio
 from orderloom.operators.frames import overall
-from orderloom.operators.joins import Lookup, enrich
+from orderloom.operators.joins import Lookup, enrich, matches
 from orderloom.plans.orders import first_products
 from orderloom.storage.scratch import materialize
 
@@ -18,17 +18,15 @@ BAND_WIDTHS = {"price": 1.0, "freight_value": 0.4}
 OVERLAPPING_BANDS = 4
 # A clue counts as if this many more products had it, spread like the whole catalogue.
 PRIOR_PRODUCTS = 1
-# A clue is evidence for a category only if this share of its products have it; less is taken for noise.
-# So a clue has at most 200 votes, even where categories are free text.
-MIN_CONFIDENCE = 0.005
 # Decimals add up to the same total in any order, which keeps close calls repeatable.
 WEIGHT = "decimal(18,9)"
 
 
 def product_clues(products: DataFrame, items: DataFrame) -> DataFrame:
-    """For each sold product, with its `known_category`: its sellers and its bands of price and freight.
+    """Each sold product with its `known_category` and its `bands` of price and freight, once for each seller.
 
-    The `strength` of a seller's `clue` is its share of the product's units.
+    The seller is the row's `clue`, and its share of the product's units the `strength`. A product without
+    any seller has one row, in which they are null.
     """
 
     def bands(amount: str) -> list[Column]:
@@ -42,33 +40,46 @@ def product_clues(products: DataFrame, items: DataFrame) -> DataFrame:
         F.count("seller_id").alias("units"), F.array(*bands("price"), *bands("freight_value")).alias("bands")
     )
     sold = materialize(first_products(products).toDF("product_id", "known_category").join(totals, "product_id"))
-    sellers = items.dropna(subset="seller_id").groupBy("product_id", "seller_id").count()
-    seller_clues = (
-        enrich(sellers, Lookup(sold.drop("bands"), "product_id"), spread_by="seller_id")
-        .dropna(subset="units")
-        .withColumns({"clue": F.concat(F.lit("seller:"), "seller_id"), "strength": F.col("count") / F.col("units")})
+    sellers = items.groupBy("product_id", "seller_id").count()
+    clue, strength = F.concat(F.lit("seller:"), "seller_id"), F.try_divide("count", "units").cast(WEIGHT)
+    return materialize(
+        enrich(sellers, Lookup(sold, "product_id"), spread_by="seller_id")
+        .where(F.col("seller_id").isNotNull() == (F.col("units") > 0))
+        .select("product_id", "known_category", "bands", clue.alias("clue"), strength.alias("strength"))
     )
-    band_clues = sold.withColumns({"clue": F.explode("bands"), "strength": F.lit(1 / OVERLAPPING_BANDS)})
-    columns = ("product_id", "known_category", "clue", F.col("strength").cast(WEIGHT))
-    return materialize(seller_clues.select(*columns).union(band_clues.select(*columns)))
 
 
 def predict(training: DataFrame, unknown: DataFrame) -> DataFrame:
     """The `predicted_category` of each product in `unknown`, learned from the clues in `training`.
 
-    A product none of whose clues was seen in training gets the commonest category.
+    A band speaks for many categories, so bands are scored once per distinct set of them. Sellers only add to a
+    score, so a product's best category is its bands' best or one that a seller of it has sold. A product none
+    of whose clues was seen in training gets the commonest category.
     """
     sizes = materialize(_category_sizes(training))
-    evidence = F.sum((F.col("strength") * F.col("weight")).cast(WEIGHT))
-    likeliest = F.max(F.struct("log_odds", "category"))["category"]
+    votes = materialize(_votes(training, sizes))
+    products = unknown.select("product_id", "known_category", "bands").distinct()
+
+    def evidence(clues: DataFrame, *key: str) -> DataFrame:
+        total = F.sum((F.col("strength") * F.col("weight")).cast(WEIGHT)).alias("evidence")
+        return matches(clues, votes, "clue", spread_by=key[0]).groupBy(*key, "category", "share").agg(total)
+
+    def likeliest(total: Column) -> Column:
+        return F.max(F.struct((total + F.log("share")).alias("log_odds"), "category"))
+
+    by_bands = materialize(evidence(_band_clues(products.select("bands").distinct()), "bands"))
+    best_by_bands = by_bands.groupBy("bands").agg(likeliest(F.col("evidence")).alias("by_bands"))
+    from_bands = Lookup(by_bands.select("bands", "category", F.col("evidence").alias("more")), "bands", "category")
+    best_by_sellers = (
+        enrich(materialize(evidence(unknown, "product_id", "bands")), from_bands, spread_by="product_id")
+        .groupBy("product_id")
+        .agg(likeliest(F.col("evidence") + F.coalesce("more", F.lit(0))).alias("by_sellers"))
+    )
+    best = F.coalesce(F.greatest("by_bands", "by_sellers")["category"], _commonest(sizes))
     return (
-        enrich(unknown, Lookup(materialize(_votes(training, sizes)), "clue"), spread_by="product_id")
-        .select("product_id", "known_category", "strength", F.inline_outer("votes"))
-        .groupBy("product_id", "known_category", "category")
-        .agg((evidence + F.log(F.max("share"))).alias("log_odds"))
-        .groupBy("product_id", "known_category")
-        .agg(likeliest.alias("predicted_category"))
-        .withColumn("predicted_category", F.coalesce("predicted_category", _commonest(sizes)))
+        enrich(products, Lookup(best_by_bands, "bands"), spread_by="product_id")
+        .join(best_by_sellers, "product_id", "left")
+        .select("product_id", "known_category", best.alias("predicted_category"))
     )
 
 
@@ -87,25 +98,24 @@ def quality(predictions: DataFrame, training: DataFrame) -> DataFrame:
 
 
 def _votes(training: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Per clue, the categories that it speaks for, each with its `share` of all products and the clue's `weight`.
+    """Each `clue` with every `category` that it was seen with, that one's `share` of all products, and a `weight`.
 
     The weight is log(P(category | clue) / P(category)), less a term that is the same for every category.
     """
     shares = sizes.select("known_category", (F.col("products") / overall(sizes, F.sum("products"))).alias("share"))
-    seen = training.groupBy("clue", "known_category").agg(
-        F.sum("strength").alias("products"), F.xxhash64("clue", "known_category").alias("pair")
-    )
-    totals = training.groupBy("clue").agg(F.sum("strength").alias("clue_products"))
+    bands = _band_clues(training.select("product_id", "known_category", "bands").distinct())
+    seen = training.dropna(subset="clue").unionByName(bands).groupBy("clue", "known_category")
     weight = F.log1p(F.col("products") / (PRIOR_PRODUCTS * F.col("share")))
-    vote = F.struct(F.col("known_category").alias("category"), "share", weight.alias("weight"))
-    return (
-        enrich(seen, Lookup(shares, "known_category"), Lookup(totals, "clue"), spread_by="pair")
-        .where(F.col("products") >= MIN_CONFIDENCE * F.col("clue_products"))
-        .groupBy("clue")
-        .agg(F.collect_list(vote).alias("votes"))
+    counted = materialize(seen.agg(F.sum("strength").alias("products")))
+    return enrich(counted, Lookup(shares, "known_category"), spread_by="clue").select(
+        "clue", F.col("known_category").alias("category"), "share", weight.alias("weight")
     )
 
 
+def _band_clues(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({"clue": F.explode("bands"), "strength": F.lit(1 / OVERLAPPING_BANDS).cast(WEIGHT)})
+
+
 def _category_sizes(clues: DataFrame) -> DataFrame:
     return clues.groupBy("known_category").agg(F.count_distinct("product_id").alias("products"))
 

@@ -14,10 +14,10 @@ from orderloom.plans.flat import orders_with
 from orderloom.schema import Star
 from orderloom.storage.scratch import checkpoint
 
-HISTORY_DAYS = 364
-# With less history than this, a fitted slope is mostly noise.
-MIN_TREND_DAYS = 56
-SHARE_HALF_LIFE_DAYS = 180
+# Every earlier day counts, and half as much for each of these that it lies back.
+HALF_LIFE_DAYS = 180
+# The slope is shrunk toward 0 as if by this many more days without a trend, so a short history makes little of one.
+PRIOR_FLAT_DAYS = 56
 # Each weekday counts as if it had this many more orders, which evens out the rhythm of a small shop.
 PRIOR_ORDERS = 20
 
@@ -32,18 +32,24 @@ def forecast(daily: DataFrame, start: date | None, days: int) -> DataFrame:
     """`forecast_orders` for `days` days from `start`, for each state with earlier orders and from those alone."""
     history = daily.withColumn("day", _days_after(start)).where("day < 0")
     totals = checkpoint(_usual_totals(history))
-    slope = F.when(F.count("*") >= MIN_TREND_DAYS, F.regr_slope("orders", "day")).otherwise(0.0)
+
+    def total(value: Column) -> Column:
+        return F.sum(_weight() * value)
+
+    def mean(value: Column) -> Column:
+        return F.try_divide(total(value), total(value.isNotNull().cast("int")))
+
+    day, orders, weeks = F.col("day"), F.col("orders"), total(F.lit(1 / 7))
+    spread = total(F.pow(day, 2)) - total(day) * mean(day)
+    slope = (total(day * orders) - total(day) * mean(orders)) / (spread + PRIOR_FLAT_DAYS**3 / 12)
     rhythm = (
-        (F.avg(F.when(F.pmod("day", F.lit(7)) == weekday, F.col("orders"))) * F.count("*") / 7 + PRIOR_ORDERS)
-        / (F.sum("orders") / 7 + PRIOR_ORDERS)
+        (mean(F.when(F.pmod(day, 7) == weekday, orders)) * weeks + PRIOR_ORDERS) / (mean(orders) * weeks + PRIOR_ORDERS)
         for weekday in range(7)
     )
     fitted = F.struct(
-        (F.avg("orders") - slope * F.avg("day")).alias("level"), slope.alias("slope"), F.array(*rhythm).alias("rhythm")
-    )
-    states = history.groupBy("customer_state").agg(
-        F.sum(F.col("orders") * F.pow(2.0, F.col("day") / SHARE_HALF_LIFE_DAYS)).alias("weight")
+        (mean(orders) - slope * mean(day)).alias("level"), slope.alias("slope"), F.array(*rhythm).alias("rhythm")
     )
+    states = history.groupBy("customer_state").agg(total(orders).alias("weight"))
     ahead = states.withColumns(
         {"share": F.try_divide("weight", overall(states, F.sum("weight"))), "shop": overall(totals, fitted)}
     ).withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
@@ -82,17 +88,20 @@ def quality(tested: DataFrame) -> DataFrame:
 
 
 def _usual_totals(history: DataFrame) -> DataFrame:
-    """The shop's orders on each of the last `HISTORY_DAYS` days, with promotions and outages toned down."""
-    first_day = F.greatest(F.min("day"), F.lit(-HISTORY_DAYS))
-    calendar = history.agg(F.sequence(first_day, F.lit(-1)).alias("days")).select(F.explode("days"), F.lit(0))
-    recent = history.where(F.col("day") >= -HISTORY_DAYS).select("day", "orders")
-    totals = recent.union(calendar).groupBy("day").agg(F.sum("orders").alias("orders"))
+    """The shop's orders on each day since its first, with promotions and outages toned down."""
+    calendar = history.agg(F.sequence(F.min("day"), F.lit(-1)).alias("days")).select(F.explode("days"), F.lit(0))
+    totals = history.select("day", "orders").union(calendar).groupBy("day").agg(F.sum("orders").alias("orders"))
+    quartiles = F.percentile("orders", [0.25, 0.75], F.ceil(1e9 * _weight()))
     q1, q3 = F.col("quartiles")[0], F.col("quartiles")[1]
     margin = 1.5 * (q3 - q1 + 2)
-    return totals.withColumn("quartiles", overall(totals, F.percentile("orders", [0.25, 0.75]))).select(
+    return totals.withColumn("quartiles", overall(totals, quartiles)).select(
         "day", F.greatest(q1 - margin, F.least(F.col("orders"), q3 + margin)).alias("orders")
     )
 
 
+def _weight() -> Column:
+    return F.pow(2.0, F.col("day") / HALF_LIFE_DAYS)
+
+
 def _days_after(start: date | None) -> Column:
     return F.datediff("order_date", F.lit(start))

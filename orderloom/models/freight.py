@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.numbers import log_size
@@ -20,42 +20,63 @@ ATTRIBUTES = ("customer_state", "product_category")
 FEATURE_SLOTS = 1 << 13
 # An attribute value or a product counts as if it had this many more orders, with ordinary freight.
 PRIOR_ORDERS = 1.0
+# The same for whether a product ships free, which one free order says little about.
+PRIOR_CHARGES = 5.0
 
 
 @dataclass(frozen=True)
-class FreightModel:
-    """Freight as a product of factors: a regression on destination, category and price, and one per product.
+class _Additive:
+    """A regression on destination, category and price, plus an effect per product.
 
-    Products are too many for a model's coefficients, so their factors are a table.
+    Products are too many for a model's coefficients, so their effects are a table.
     """
 
-    regression: PipelineModel | None
-    product_effects: DataFrame | None
+    regression: PipelineModel
+    product_effects: DataFrame
 
     @classmethod
-    def train(cls, orders: DataFrame) -> FreightModel:
-        """Learn from fact rows with their `ATTRIBUTES`. Free shipping says nothing of the cost, and is left out."""
+    def train(cls, orders: DataFrame, label: Column, product_prior: float) -> _Additive | None:
         inputs = [*ATTRIBUTES, "log_price", "no_price"]
-        charged = _with_price(orders.where("freight_value > 0")).withColumn("label", log_size(F.col("freight_value")))
-        examples, count = training_set(charged.select("order_id", "order_product_id", *inputs, "label"), "order_id")
+        labelled = _with_price(orders).select("order_id", "order_product_id", *inputs, label.alias("label"))
+        examples, count = training_set(labelled, "order_id")
         if not count:
-            return cls(None, None)
+            return None
         hasher = FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=FEATURE_SLOTS)
         ridge = LinearRegression(regParam=PRIOR_ORDERS / count, standardization=False, maxIter=30)
         regression = Pipeline(stages=[hasher, ridge]).fit(examples)
-        effect = F.sum(F.col("label") - F.col("prediction")) / (F.count("*") + PRIOR_ORDERS)
+        effect = F.sum(F.col("label") - F.col("prediction")) / (F.count("*") + product_prior)
         effects = regression.transform(examples).groupBy("order_product_id").agg(effect.alias("product_effect"))
         return cls(regression, materialize(effects))
 
+    def with_estimate(self, orders: DataFrame, name: str) -> DataFrame:
+        known = enrich(orders, Lookup(self.product_effects, "order_product_id"), spread_by="order_id")
+        estimate = F.greatest(F.col("prediction") + F.coalesce("product_effect", F.lit(0.0)), F.lit(0.0))
+        return self.regression.transform(_with_price(known)).select(*orders.columns, estimate.alias(name))
+
+
+@dataclass(frozen=True)
+class FreightModel:
+    """Freight as the chance that any is charged, times the amount if it is."""
+
+    chance: _Additive | None
+    log_amount: _Additive | None
+
+    @classmethod
+    def train(cls, orders: DataFrame) -> FreightModel:
+        """Learn from all fact rows that have freight, with their `ATTRIBUTES`. Negative freight is no charge."""
+        freight = F.col("freight_value")
+        return cls(
+            _Additive.train(orders.where(freight.isNotNull()), (freight > 0).cast("double"), PRIOR_CHARGES),
+            _Additive.train(orders.where(freight > 0), log_size(freight), PRIOR_ORDERS),
+        )
+
     def predict(self, orders: DataFrame) -> DataFrame:
         """Each order's `freight_estimate`, beside its `freight_value`. It is 0 if freight was never charged."""
-        if self.regression is None:
+        if self.log_amount is None:
             return orders.select("order_id", "freight_value", F.lit(0.0).alias("freight_estimate"))
-        known = enrich(orders, Lookup(self.product_effects, "order_product_id"), spread_by="order_id")
-        log_freight = F.greatest(F.col("prediction") + F.coalesce("product_effect", F.lit(0.0)), F.lit(0.0))
-        return self.regression.transform(_with_price(known)).select(
-            "order_id", "freight_value", F.expm1(log_freight).alias("freight_estimate")
-        )
+        both = self.log_amount.with_estimate(self.chance.with_estimate(orders, "chance"), "log_amount")
+        estimate = F.least("chance", F.lit(1.0)) * F.expm1("log_amount")
+        return both.select("order_id", "freight_value", estimate.alias("freight_estimate"))
 
 
 def quality(estimates: DataFrame, training: DataFrame) -> DataFrame:

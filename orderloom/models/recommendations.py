@@ -1,26 +1,49 @@
-"""Products to recommend to each buyer, from rules of the form "who bought this also bought that".
+"""Products to recommend to each buyer, from their tastes and from what tends to be bought next.
 
-A rule links products that a buyer first bought at most two purchases apart. Links therefore grow with
-the purchases, not with their pairs, even for a reseller who buys the whole catalogue.
+Implicit-feedback factorisation (Hu, Koren and Volinsky, 2008) learns tastes from every purchase, whatever its place.
+A Markov term, as in Rendle, Freudenthaler and Schmidt-Thieme (2010), adds what a few tastes can't hold: that two
+particular products follow one another. A buyer's candidates are the favourites of those who share their strongest
+taste, and the likeliest successors of their own products. All of this grows with the purchases and not with their
+pairs, even for a reseller who buys the whole catalogue.
 """
 
-from pyspark.sql import DataFrame, Window
+from typing import NamedTuple
+
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.ids import canonical_id
 from orderloom.functions.numbers import ratio
+from orderloom.models.training import training_set
 from orderloom.operators.dedup import POSITION, keep_last
-from orderloom.operators.frames import as_rows, overall
-from orderloom.operators.joins import Lookup, enrich
-from orderloom.operators.windows import following, over_ranges, rank, value_changes
+from orderloom.operators.frames import as_rows
+from orderloom.operators.joins import Lookup, enrich, matches
+from orderloom.operators.windows import over_ranges, rank, value_changes
 from orderloom.plans.orders import account_buyers, first_orders
+from orderloom.session import side_by_side
 from orderloom.sources.extract import Extract
 from orderloom.storage.scratch import materialize
 
-# A rule's confidence is taken as if its product had this many more buyers, which discounts coincidences.
+TASTES = 32
+MIN_BLOCKS = 4
+# A buyer gets this many favourites as candidates for each product that they own or are to be offered.
+FAVOURITES_PER_PRODUCT = 2
+# A score is the fit of tastes plus these multiples of the product's share of buyers and of its chances as a successor.
+POPULARITY_WEIGHT, SUCCESSION_WEIGHT = 2.0, 6.0
+# A successor's chance is taken as if the first product had this many more buyers, which discounts coincidences.
 PRIOR_BUYERS = 20
 
 
+class _Model(NamedTuple):
+    buyers: DataFrame
+    """Each `buyer_id` with its number of `purchases` and its `tastes`."""
+    products: DataFrame
+    """Each `product_id` with its `popularity` and its `appeal` to every taste."""
+    successors: DataFrame
+    """The `chance` of a `successor` beside a `product_id`."""
+
+
 def purchases(extract: Extract) -> DataFrame:
     """Each distinct `buyer_id` and `product_id`, with the `file_pos` of its first item row.
 
@@ -38,13 +61,9 @@ def purchases(extract: Extract) -> DataFrame:
 
 
 def recommend(bought: DataFrame, count: int = 10) -> DataFrame:
-    """The `count` best products that each buyer hasn't bought, with a `score` and the product it is `because_of`.
-
-    A product's score is the highest confidence of a rule that leads to it from one of the buyer's own, or
-    its share of all buyers if that is higher; `because_of` is then null.
-    """
+    """The `count` best candidates that each buyer hasn't bought, with their `rank_no` and `score`."""
     bought = materialize(bought)
-    return _best_by_rules(bought, _rules(bought), count)
+    return _best(bought, _train(bought), count)
 
 
 def hit_rates(bought: DataFrame, count: int = 10) -> DataFrame:
@@ -56,75 +75,104 @@ def hit_rates(bought: DataFrame, count: int = 10) -> DataFrame:
     last = keep_last(bought, "buyer_id", products=F.count("*"))
     hidden = materialize(last.where("products > 1").select("buyer_id", "product_id"))
     known = materialize(bought.join(hidden, hidden.columns, "left_anti"))
+    model = _train(known)
+    indifferent = model.buyers.withColumn("tastes", F.array_repeat(F.lit(0.0), TASTES))
 
-    def tested(model: str, rules: DataFrame) -> DataFrame:
-        return hidden.join(_best_by_rules(known, rules, count), hidden.columns, "left").agg(
-            F.lit(model).alias("model"),
+    def tested(name: str, model: _Model) -> DataFrame:
+        return hidden.join(_best(known, model, count), hidden.columns, "left").agg(
+            F.lit(name).alias("model"),
             F.count("*").alias("tested_buyers"),
             ratio(F.count("rank_no"), F.count("*")).alias("hit_rate"),
         )
 
-    return tested("rules", _rules(known)).union(tested("popularity", _popularity(known)))
+    popularity = model._replace(buyers=indifferent, successors=model.successors.limit(0))
+    return tested("personal", model).union(tested("popularity", popularity))
 
 
-def _best_by_rules(bought: DataFrame, rules: DataFrame, count: int) -> DataFrame:
-    rules = materialize(over_ranges(rules, [F.desc("score"), "product_id"], ["because_of"], rule_no=rank()))
-    best_first = Window.partitionBy("buyer_id").orderBy(F.desc("score"), "product_id")
-    numbered_rules = Lookup(rules, "because_of", "rule_no", match_nulls=True)
-    return (
-        enrich(_rules_to_try(bought, rules, count), numbered_rules, spread_by="buyer_id")
+def _train(bought: DataFrame) -> _Model:
+    def numbered(key: str) -> DataFrame:
+        counted = bought.groupBy(key).agg(F.count("*").alias("purchases"))
+        return materialize(over_ranges(counted, [key], id=rank()).withColumn("id", F.col("id").cast("int")))
+
+    buyers, products = side_by_side(bought.sparkSession, numbered, ["buyer_id", "product_id"]).values()
+    users = Lookup(buyers.select("buyer_id", F.col("id").alias("user")), "buyer_id")
+    items = Lookup(products.select("product_id", F.col("id").alias("item")), "product_id")
+    tastes, appeal = _factors(enrich(bought, users, items, spread_by=POSITION).select("user", "item"))
+    popularity = (F.col("purchases") / max(1, buyers.count())).alias("popularity")
+    return _Model(
+        materialize(buyers.join(tastes.toDF("id", "tastes"), "id").drop("id")),
+        materialize(products.join(appeal.toDF("id", "appeal"), "id").select("product_id", popularity, "appeal")),
+        _successors(bought, products),
+    )
+
+
+def _factors(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ids and factors of the users and of the items."""
+    pairs, count = training_set(pairs.withColumn("rating", F.lit(1.0)), "user", "item")
+    if not count:
+        nothing = pairs.select("user", F.array().cast("array<float>"))
+        return nothing, nothing
+    learner = ALS(rank=TASTES, maxIter=5, regParam=1.0, alpha=10.0, implicitPrefs=True, seed=0)
+    model = learner.setNumBlocks(max(pairs.rdd.getNumPartitions(), MIN_BLOCKS)).fit(pairs)
+    return model.userFactors, model.itemFactors
+
+
+def _successors(bought: DataFrame, products: DataFrame) -> DataFrame:
+    """Two purchases in a row count in both directions."""
+    before, this = F.col("previous_value"), F.col("product_id")
+    steps = as_rows({"product_id": before, "successor": this}, {"product_id": this, "successor": before})
+    linked = value_changes(bought, "buyer_id", "product_id").select(steps).dropna()
+    counted = materialize(linked.groupBy("product_id", "successor").count())
+    chance = (F.col("count") / (F.col("purchases") + PRIOR_BUYERS)).alias("chance")
+    sized = enrich(counted, Lookup(products, "product_id"), spread_by="successor")
+    return sized.select("product_id", "successor", chance)
+
+
+def _best(bought: DataFrame, model: _Model, count: int) -> DataFrame:
+    likeliest = F.row_number().over(Window.partitionBy("product_id").orderBy(F.desc("chance"), "successor"))
+    successors = materialize(model.successors.withColumn("place", likeliest).where(F.col("place") <= count))
+    following = matches(bought, successors, "product_id", spread_by=POSITION)
+    candidates = materialize(
+        following.select("buyer_id", F.col("successor").alias("product_id"), "chance")
+        .union(_favourites(model, count).select("buyer_id", "product_id", F.lit(0.0)))
         .groupBy("buyer_id", "product_id")
-        .agg(F.max(F.struct("score", "because_of")).alias("best"))
+        .agg(F.sum("chance").alias("chance"))
         .join(bought, ["buyer_id", "product_id"], "left_anti")
-        .select("buyer_id", "product_id", "best.*")
-        .select("buyer_id", F.row_number().over(best_first).alias("rank_no"), "product_id", "score", "because_of")
+    ).withColumn("pair", F.xxhash64("buyer_id", "product_id"))
+    best_first = Window.partitionBy("buyer_id").orderBy(F.desc("score"), "product_id")
+    return (
+        enrich(candidates, Lookup(model.buyers, "buyer_id"), Lookup(model.products, "product_id"), spread_by="pair")
+        .withColumn("score", _liking() + SUCCESSION_WEIGHT * F.col("chance"))
+        .select("buyer_id", F.row_number().over(best_first).alias("rank_no"), "product_id", "score")
         .where(F.col("rank_no") <= count)
     )
 
 
-def _usual_spellings(items: DataFrame) -> DataFrame:
-    product = F.coalesce(canonical_id(F.col("product_id")), "product_id")
-    usual_id = F.first("product_id").over(Window.partitionBy(product).orderBy(F.desc("count"), "product_id"))
-    return items.groupBy("product_id").count().select("product_id", usual_id.alias("usual_id"))
-
+def _favourites(model: _Model, count: int) -> DataFrame:
+    """Each buyer with the products that are best liked in their `bucket`: their strongest taste, with its sign."""
+    strengths = F.transform("tastes", lambda weight: F.abs(weight))
+    strongest = F.array_position(strengths, F.array_max(strengths)).cast("int")
+    bucket = F.when(F.element_at("tastes", strongest) < 0, -strongest).otherwise(strongest)
+    depth = FAVOURITES_PER_PRODUCT * (F.col("purchases") + count)
+    buyers = materialize(model.buyers.withColumns({"bucket": bucket, "depth": depth}))
 
-def _rules(bought: DataFrame) -> DataFrame:
-    """From `because_of` to `product_id`, with a `score`."""
-    sequences = value_changes(bought, "buyer_id", "product_id", next_value=following("product_id"))
-    before, this, after = F.col("previous_value"), F.col("product_id"), F.col("next_value")
-    links = ((before, this), (this, before), (before, after), (after, before))
-    linked = sequences.select(as_rows(*({"because_of": start, "product_id": end} for start, end in links))).dropna()
-    buyers = bought.groupBy(F.col("product_id").alias("because_of")).agg(F.count("*").alias("buyers"))
-    confidence = enrich(
-        materialize(linked.groupBy("because_of", "product_id").count()),
-        Lookup(buyers, "because_of"),
-        spread_by="product_id",
-    ).select("because_of", "product_id", (F.col("count") / (F.col("buyers") + PRIOR_BUYERS)).alias("score"))
-    return confidence.union(_popularity(bought))
+    average = F.expr(f"array({', '.join(f'avg(tastes[{taste}])' for taste in range(TASTES))})")
+    buckets = F.broadcast(buyers.groupBy("bucket").agg(average.alias("tastes"), F.max("depth").alias("depth")))
+    offered = model.products.withColumn("bucket", F.explode(F.sequence(F.lit(-TASTES), F.lit(TASTES))))
+    liked = offered.join(buckets, "bucket").select("bucket", "depth", "product_id", _liking().alias("liking"))
+    placed = over_ranges(materialize(liked), [F.desc("liking"), "product_id"], ["bucket"], place=rank())
+    listed = materialize(placed.where("place <= depth").select("bucket", "place", "product_id"))
 
+    wanted = buyers.select("buyer_id", "bucket", F.explode(F.sequence(F.lit(1), "depth")).alias("place"))
+    return enrich(wanted, Lookup(listed, "bucket", "place"), spread_by="buyer_id").dropna(subset="product_id")
 
-def _popularity(bought: DataFrame) -> DataFrame:
-    """Each product's share of all buyers, as a rule from no product at all."""
-    share = F.col("count") / overall(bought, F.count_distinct("buyer_id"))
-    nothing = F.lit(None).cast("string").alias("because_of")
-    return bought.groupBy("product_id").count().select(nothing, "product_id", share.alias("score"))
 
+def _liking() -> Column:
+    fit = F.expr(" + ".join(f"tastes[{taste}] * appeal[{taste}]" for taste in range(TASTES)))
+    return fit + POPULARITY_WEIGHT * F.col("popularity")
 
-def _rules_to_try(bought: DataFrame, rules: DataFrame, count: int) -> DataFrame:
-    """The rules that can matter to each buyer.
 
-    A buyer of m products rules out only m suggestions, so the best `count` + m rules of each product
-    contain the overall best, exactly.
-    """
-    owned = bought.groupBy("buyer_id").agg(F.count("*").alias("owned"))
-    premises = bought.select("buyer_id", F.col("product_id").alias("because_of")).unionByName(
-        owned.select("buyer_id"), allowMissingColumns=True
-    )
-    sized = enrich(
-        premises.withColumn("premise", F.xxhash64("buyer_id", "because_of")),
-        Lookup(owned, "buyer_id"),
-        Lookup(rules.groupBy("because_of").agg(F.count("*").alias("rules")), "because_of", match_nulls=True),
-        spread_by="premise",
-    ).dropna(subset="rules")
-    rule_numbers = F.sequence(F.lit(1), F.least("rules", F.col("owned") + count))
-    return materialize(sized.select("buyer_id", "because_of", F.explode(rule_numbers).alias("rule_no")))
+def _usual_spellings(items: DataFrame) -> DataFrame:
+    product = F.coalesce(canonical_id(F.col("product_id")), "product_id")
+    usual_id = F.first("product_id").over(Window.partitionBy(product).orderBy(F.desc("count"), "product_id"))
+    return items.groupBy("product_id").count().select("product_id", usual_id.alias("usual_id"))

@@ -1,17 +1,21 @@
 """The models on held-out data, which must never leak into them."""
 
 from collections import Counter, defaultdict
-from datetime import timedelta
+from collections.abc import Sequence
+from datetime import date, timedelta
 from decimal import Decimal
 from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from orderloom.models import jobs, low_scores, recommendations
+from orderloom.models import categories, forecast, freight, jobs, low_scores, recommendations
 from orderloom.operators.frames import constant_frame
 from orderloom.schema import FACT_ORDER
 from orderloom.sources.extract import Extract
+from orderloom.sources.layout import ITEMS, PRODUCTS
+from tests.small_shop import as_extract
 from tests.support import assert_same_rows, in_order, read_data_folder, tuples, write_data_folder
 
 PURCHASES = "buyer_id string, product_id string, file_pos long"
@@ -42,9 +46,9 @@ def test_low_scores_are_ranked_well_without_seeing_them(spark, data_dir, tables,
 
 def test_freight_beats_the_median_without_seeing_it(spark, data_dir, tables, tmp_path):
     estimates = in_order(jobs.estimate_freight(spark, data_dir))
-    held_out = {order_id: (float(freight), guess) for order_id, freight, guess in estimates if freight is not None}
+    held_out = {order_id: (float(value), guess) for order_id, value, guess in estimates if value is not None}
     known = [(row[0], row[4]) for row in tables["stored_fact_order"] if row[4] is not None]
-    median = np.median([float(freight) for order_id, freight in known if order_id not in held_out])
+    median = np.median([float(value) for order_id, value in known if order_id not in held_out])
     actual, guessed = np.array(list(held_out.values())).T
     assert np.abs(actual - guessed).mean() <= 0.9 * np.abs(actual - median).mean()
     assert len(estimates) - len(held_out) == len(tables["stored_fact_order"]) - len(known)
@@ -133,29 +137,56 @@ def test_recommendations_find_hidden_purchases_more_often_than_best_sellers(spar
     assert len(recommended & hidden) > 1.3 * sum(product in unowned[buyer][:10] for buyer, product in hidden)
 
 
-def test_hit_rates_count_hidden_last_purchases(spark):
-    histories = {"b1": "abz", "b2": "aby", "b3": "ab", "b4": "c", "b5": "c", "b6": "c"}
-    histories |= {f"single{number}": [f"rare{number}"] for number in range(60)}
+def as_purchases(spark, histories: dict[str, Sequence[str]]):
     rows = [(buyer, product) for buyer, bought in histories.items() for product in bought]
-    purchases = constant_frame(spark, [(*row, position) for position, row in enumerate(rows)], PURCHASES)
-    assert_same_rows(recommendations.hit_rates(purchases, count=1), [("popularity", 3, 0.0), ("rules", 3, 1 / 3)])
+    return constant_frame(spark, [(*row, position) for position, row in enumerate(rows)], PURCHASES)
 
 
-def test_recommendations_equal_scoring_every_product(spark, as_if_huge):
-    random, products = Random(0), [f"p{number}" for number in range(30)]
-    sizes = [30, 28, *random.choices(range(1, 6), k=40)]
-    histories = {f"b{number}": random.sample(products, size) for number, size in enumerate(sizes)}
-    rows = [(buyer, product) for buyer, bought in histories.items() for product in bought]
-    buyers = Counter(product for _, product in rows)
-    links = Counter(frozenset(pair) for own in histories.values() for gap in (1, 2) for pair in zip(own, own[gap:]))
-
-    def score(bought: list[str], product: str) -> float:
-        rules = (links[frozenset((own, product))] / (buyers[own] + recommendations.PRIOR_BUYERS) for own in bought)
-        return max(buyers[product] / len(histories), *rules)
-
-    expected = []
-    for buyer, bought in histories.items():
-        best = sorted((-score(bought, product), product) for product in products if product not in bought)[:3]
-        expected += [(buyer, place, product, -negated) for place, (negated, product) in enumerate(best, start=1)]
-    purchases = constant_frame(spark, [(*row, position) for position, row in enumerate(rows)], PURCHASES)
-    assert_same_rows(recommendations.recommend(purchases, count=3).drop("because_of"), expected)
+def test_hit_rates_count_hidden_last_purchases(spark):
+    histories = {f"regular{number}": ["a", "b", f"last{number}"] for number in range(9)} | {"tested": "ab"}
+    histories |= {f"single{number}": ["c" if number < 12 else f"rare{number}"] for number in range(200)}
+    hit_rates = recommendations.hit_rates(as_purchases(spark, histories), count=1)
+    assert_same_rows(hit_rates, [("popularity", 10, 0.0), ("personal", 10, 0.1)])
+
+
+def test_products_bought_far_apart_are_linked_and_a_reseller_gets_what_is_left(spark, as_if_huge):
+    histories = {f"b{number}": ["a", *(f"filler{number}.{n}" for n in range(4)), "b"] for number in range(40)}
+    histories |= {f"single{number}": ["best-seller"] for number in range(50)} | {"newcomer": "a"}
+    catalogue = sorted({product for bought in histories.values() for product in bought})
+    recommended = recommendations.recommend(as_purchases(spark, histories | {"reseller": catalogue[:-1]}), count=2)
+    best = dict(tuples(recommended.where("rank_no = 1").select("buyer_id", "product_id")))
+    assert (best["newcomer"], best["reseller"]) == ("b", catalogue[-1])
+
+
+def test_product_that_ships_free_is_estimated_near_zero(spark):
+    schema = "order_id string, order_product_id string, freight_value double, product_price double"
+    rows = [(f"o{no}", *(("free", 0.0) if no % 2 else (f"p{no % 20}", 20.0 + no % 3)), 50.0) for no in range(1200)]
+    orders = constant_frame(spark, rows, schema).withColumns(dict.fromkeys(freight.ATTRIBUTES, F.lit("any")))
+    estimates = {key: guess for key, _, guess in tuples(freight.FreightModel.train(orders).predict(orders))}
+    assert estimates["o1"] < 0.2 and 19 < estimates["o0"] < 22
+
+
+def test_seller_who_is_spread_over_many_categories_still_counts(spark, as_if_huge):
+    listings = [*((f"c{no}", "wide") for no in range(500)), ("c7", "wide"), *[("toys", "other")] * 3, (None, "wide")]
+    products = [(f"p{no}", category) for no, (category, _) in enumerate(listings)]
+    amounts = [(Decimal(1), None) if category else (None, Decimal(1)) for category, _ in listings]
+    items = [("o", 1, f"p{no}", seller, None, *amounts[no]) for no, (_, seller) in enumerate(listings)]
+    extract = as_extract(spark, {PRODUCTS: products, ITEMS: items})
+    clues = categories.product_clues(extract.products, extract.items)
+    predicted = categories.predict(clues.dropna(subset="known_category"), clues.where("known_category IS NULL"))
+    assert tuples(predicted.select("predicted_category")) == [("c7",)]
+
+
+def test_forecast_learns_from_old_days_and_eases_into_a_trend(spark):
+    start = date(2020, 1, 1)
+
+    def last_week(orders_by_age: dict[int, int]) -> float:
+        rows = [("SP", start - timedelta(age), orders) for age, orders in orders_by_age.items()]
+        daily = constant_frame(spark, rows, "customer_state string, order_date date, orders long")
+        return np.mean([row[2] for row in in_order(forecast.forecast(daily, start, 28))[-7:]])
+
+    this_year = dict.fromkeys(range(1, 365), 100)
+    assert last_week(this_year) == pytest.approx(100)
+    assert last_week(this_year | dict.fromkeys(range(365, 730), 98)) > 100.1
+    shorter, longer = (last_week({age: 1000 - age for age in range(1, days + 1)}) for days in (55, 56))
+    assert shorter > 985 and abs(longer - shorter) < 1
