@@ -166,6 +166,8 @@ def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
 
 def _print_report(report: LoadReport) -> None:
     print(f"Load {report.load_id}")
+    if report.unreadable_records:
+        print(f"  {report.unreadable_records} unreadable records were quarantined")
     for table in TABLES:
         inserted, updated, rejected = report.inserted[table], report.updated[table], report.rejected[table]
         print(f"  {table.name}: {inserted} inserted, {updated} updated, {rejected} rejected")

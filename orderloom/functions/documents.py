@@ -1,19 +1,23 @@
 """Strict JSON parsing, and typed access to the fields of a parsed document."""
 
+import json
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# How the name of a field begins that was renamed so as not to repeat another.
+SET_ASIDE = "\x00repeated "
+# A string with the colon after it if it is a name, a brace, or whatever lies between those.
+TOKEN = r'(?s)"(?:[^"\\]++|\\.)*+"(?:\s*+:)?|[{}]|".*+|[^"{}]++'
+
 
 def parse_object(text: Column) -> Column:
-    """The text as a variant if it is exactly one valid JSON object that repeats no field name, else null.
+    """The text as a variant if it is exactly one valid JSON object, else null.
 
-    Spark's parser stops after the first value and ignores what follows it. Parsing `[text, checksum]`
-    makes it read to the end: only if the checksum comes second was there nothing else in the text.
+    Of top-level fields with the same name, the last counts. Spark's parser refuses repeated names at any depth,
+    so a text that it refuses is tried again with all other names `SET_ASIDE`.
     """
-    checksum = F.xxhash64(text)
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), checksum.cast("string"), F.lit("]")))
-    whole = F.filter(F.array(pair), lambda parsed: F.try_variant_get(parsed, "$[1]", "long") == checksum)
-    return F.when(text.rlike(r"\A\s*\{"), F.try_variant_get(F.get(whole, 0), "$[0]", "variant"))
+    return F.when(text.rlike(r"\A\s*\{"), F.coalesce(_only_value(text), _only_value(_with_unique_names(text))))
 
 
 def text_field(document: Column, name: str) -> Column:
@@ -40,3 +44,41 @@ def json_type(value: Column) -> Column:
         .when(spark_type == "OBJECT", "object")
         .otherwise("number")
     )
+
+
+def _only_value(text: Column) -> Column:
+    """The text as a variant if it is one JSON value and nothing more.
+
+    Spark's parser stops after the first value and ignores what follows it. Parsing `[text, checksum]`
+    makes it read to the end: only if the checksum comes second was there nothing else in the text.
+    """
+
+    def parse(given: Column) -> Column:
+        checksum = F.xxhash64(given)
+        pair = F.try_parse_json(F.concat(F.lit("["), given, F.lit(","), checksum.cast("string"), F.lit("]")))
+        whole = F.filter(F.array(pair), lambda parsed: F.try_variant_get(parsed, "$[1]", "long") == checksum)
+        return F.try_variant_get(F.get(whole, 0), "$[0]", "variant")
+
+    return F.transform(F.array(text), parse)[0]
+
+
+def _with_unique_names(text: Column) -> Column:
+    """The text with a different prefix on every name but the last top-level one of each spelling."""
+    prefix = json.dumps(SET_ASIDE)[:-1]
+
+    def state(depth: Column, names: Column, rest: Column) -> Column:
+        return F.struct(depth.alias("depth"), names.alias("names"), rest.alias("rest"))
+
+    def prepend(after: Column, token: Column) -> Column:
+        is_name = token.startswith('"') & token.endswith(":")
+        stays = is_name & (after.depth == 1) & ~F.array_contains(after.names, token)
+        renamed = F.format_string("%s%d:%s", F.lit(prefix), F.octet_length(after.rest), F.substr(token, F.lit(2)))
+        return state(
+            after.depth + F.when(token == "}", 1).when(token == "{", -1).otherwise(0),
+            F.when(stays, F.array_append(after.names, token)).otherwise(after.names),
+            F.concat(F.when(is_name & ~stays, renamed).otherwise(token), after.rest),
+        )
+
+    tokens = F.transform(F.regexp_extract_all(text, F.lit(TOKEN), 0), lambda t: F.regexp_replace(t, r'"\s++:\z', '":'))
+    start = state(F.lit(0), F.array().cast("array<string>"), F.lit(""))
+    return F.aggregate(F.reverse(tokens), start, prepend).rest

@@ -20,8 +20,8 @@ def backfill_by_year(extract: Extract, warehouse: Warehouse) -> Iterator[tuple[i
     """Run one load per purchase year, oldest first, and yield each year's report when it is stored.
 
     Orders without a readable purchase time come first, as year 0, and rows without an order id are
-    ignored. The sources are reduced only once, into a stage with a folder per year. The catalogue
-    doesn't depend on the year, and enters with the first load.
+    ignored. The sources are reduced only once, into a stage with a folder per year. The catalogue and
+    any unreadable records don't depend on the year, and go with the first load.
     """
     warehouse.create_tables()
     with Stages(warehouse.folder) as stages:
@@ -32,6 +32,8 @@ def backfill_by_year(extract: Extract, warehouse: Warehouse) -> Iterator[tuple[i
         for batch_year in sorted(row.year for row in history.select("year").distinct().collect()):
             orders = history.where(F.col("year") == batch_year).drop("year")
             with Load(warehouse) as load:
+                if catalogue:
+                    load.quarantine_unreadable(extract)
                 load.merge_dimensions(order_offers(orders, customers) | catalogue)
                 load.merge(FACT_ORDER, new_orders(orders, warehouse))
             catalogue = {}

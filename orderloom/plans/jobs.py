@@ -27,7 +27,7 @@ from orderloom.plans.load import Load, extract_offers, load_extract
 from orderloom.plans.preview import dry_run
 from orderloom.plans.retry import retry_quarantine
 from orderloom.plans.strict import load_strictly
-from orderloom.plans.upsert import compared, upsert_catalogue, upsert_extract
+from orderloom.plans.upsert import compared, upsert_catalogue, upsert_extract, with_outcomes
 from orderloom.schema import (
     DIM_CUSTOMER,
     DIM_ORDER_STATUS,
@@ -42,6 +42,7 @@ from orderloom.schema import (
 )
 from orderloom.session import side_by_side
 from orderloom.sources.extract import Extract
+from orderloom.sources.layout import CSV_SOURCES
 from orderloom.sources.snapshot import Snapshot
 from orderloom.storage.catalog import CatalogWarehouse
 from orderloom.storage.database import DatabaseWarehouse, embedded_database
@@ -126,14 +127,14 @@ def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return flat_orders(warehouse, warehouse.read_marking_new(FACT_ORDER))
 
 
-def load_warehouse_bucketed(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_warehouse_bucketed(spark: SparkSession, data_dir: str, buckets: int | None = None) -> DataFrame:
     """The fact after a load into bucketed catalog tables, which finds stored keys without shuffling them."""
-    snapshot = Snapshot(spark, data_dir)
-    buckets = partitions_for(snapshot.read(FACT_ORDER))
+    extract, snapshot = Extract.from_parquet(spark, data_dir), Snapshot(spark, data_dir)
+    buckets = buckets or partitions_for(*map(snapshot.read, TABLES), *map(extract.raw, CSV_SOURCES))
     warehouse = CatalogWarehouse(new_folder(spark, "warehouse"), f"trial_{uuid4().hex}", buckets)
     warehouse.create_tables()
     side_by_side(spark, lambda table: warehouse.insert(table, snapshot.read(table)), TABLES)
-    load_extract(Extract.from_parquet(spark, data_dir), warehouse)
+    load_extract(extract, warehouse)
     return warehouse.read(FACT_ORDER)
 
 
@@ -238,9 +239,8 @@ def load_warehouse_to_database(
 def upsert_fact_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order after a load that lets re-sent orders correct their stored rows, with what happened to it."""
     warehouse = Snapshot(spark, data_dir).working_copy()
-    before = warehouse.read(FACT_ORDER)
     upsert_extract(Extract.from_parquet(spark, data_dir), warehouse)
-    return flat_orders(warehouse, compared(warehouse.read(FACT_ORDER), before, FACT_ORDER).drop("stored"))
+    return flat_orders(warehouse, with_outcomes(warehouse, FACT_ORDER))
 
 
 def upsert_dim_product(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,6 +37,7 @@ class LoadReport:
     inserted: Counter[Table] = field(default_factory=Counter)
     updated: Counter[Table] = field(default_factory=Counter)
     rejected: Counter[Table] = field(default_factory=Counter)
+    unreadable_records: int = 0
 
 
 @dataclass(frozen=True)
@@ -52,15 +53,17 @@ class Staged:
 class Load:
     """The steps of one load. Leaving its `with` block drops its stages.
 
-    Give a `load_id` that was used before only to retry that same load.
+    Give a `load_id` that was used before only to retry that same load. A rejected row that is still waiting
+    from an earlier load stays with that one, unless this load is to `requarantine` it.
     """
 
-    def __init__(self, warehouse: Warehouse, load_id: str | None = None):
+    def __init__(self, warehouse: Warehouse, load_id: str | None = None, requarantine: bool = False):
         if load_id is not None and not re.fullmatch(r"[\w.-]+", load_id):
             raise ValueError(f"A load id names a folder, so it may hold only letters, digits and ._-: {load_id!r}")
         self.warehouse = warehouse
         self.report = LoadReport(load_id or f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:8]}")
         self.stages = Stages(warehouse.folder)
+        self._requarantine = requarantine
 
     def __enter__(self) -> Load:
         return self
@@ -70,17 +73,25 @@ class Load:
 
     def stage_orders(self, extract: Extract) -> DataFrame:
         """Reduce the extract to keyed orders once, for the five tables that are fed from them."""
+        self.quarantine_unreadable(extract)
         return self.stages.write("orders", keyed_orders(detailed_orders(extract)))
 
+    def quarantine_unreadable(self, extract: Extract) -> None:
+        if extract.unreadable is not None:
+            kept = self.warehouse.quarantine.unreadable_records(self.report.load_id)
+            self.report.unreadable_records = kept.save(extract.unreadable, replace=True).count()
+
     def stage(self, table: Table, offered: DataFrame) -> Staged:
         """Fix a table's offered rows, which are computed from the very table that they will change."""
-        rows = self.stages.write(table.name, offered)
-        offered_count, rejected_count = rows.agg(F.count("*"), F.count(REASONS)).first()
-        return Staged(table, rows, offered_count - rejected_count, rejected_count)
+        passes = F.col(REASONS).isNull()
+        rows, counts = self.stages.write_counting(table.name, offered, accepted_count=passes, rejected_count=~passes)
+        return Staged(table, rows, **counts)
 
     def quarantine(self, staged: Staged) -> None:
         if staged.rejected_count:
-            self.warehouse.quarantine.write(staged.table, self.report.load_id, rejected(staged.rows))
+            quarantine, rows = self.warehouse.quarantine, rejected(staged.rows)
+            rows = rows if self._requarantine else quarantine.not_yet_open(staged.table, rows)
+            quarantine.write(staged.table, self.report.load_id, rows)
         self.report.rejected[staged.table] = staged.rejected_count
 
     def commit(self, staged: Staged) -> None:

@@ -2,9 +2,10 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.operators.constraints import accepted, conform
+from orderloom.operators.frames import constant_frame
 from orderloom.plans.fact import keyed_orders, new_orders, with_unidentified
 from orderloom.plans.load import extract_offers
 from orderloom.plans.orders import detailed_orders
@@ -14,6 +15,16 @@ from orderloom.sources.extract import Extract
 from orderloom.storage.scratch import materialize
 
 
+class EmptyStar:
+    """The star schema before any load."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+
+    def read(self, table: Table) -> DataFrame:
+        return constant_frame(self._spark, [], table.schema)
+
+
 class Preview:
     """A star as it would be with the accepted ones of some offered rows."""
 

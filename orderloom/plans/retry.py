@@ -17,7 +17,7 @@ def retry_quarantine(warehouse: Warehouse, load_id: str, products: DataFrame | N
     their current reasons, to the quarantine of the returned load, and that of `load_id` is closed. A retry
     only inserts, so the corrections that an upsert rejected keep waiting.
     """
-    with Load(warehouse) as load:
+    with Load(warehouse, requarantine=True) as load:
         if products is not None:
             load.merge_dimensions(catalogue_offers(products))
         if load_id in warehouse.quarantine.open_loads(FACT_ORDER):

@@ -45,11 +45,14 @@ def load_strictly(extract: Extract, warehouse: Warehouse) -> StrictReport:
             "check_domains": domain_violations(orders, extract, warehouse),
             "missing_order_id": extract.orders.where(F.col("order_id").isNull()),
         }
+        if extract.unreadable is not None:
+            checks["unreadable_records"] = extract.unreadable
         evidence = warehouse.folder / "violations" / load.report.load_id
         violations = side_by_side(spark, lambda name: (evidence / name).save(checks[name]).count(), checks)
 
         report = StrictReport(load.report, violations, evidence)
         if report.committed:
-            side_by_side(spark, lambda table: load.commit(dimensions[table]), dimensions)
-            load.commit(fact)
+            with warehouse.all_or_nothing(load.report.load_id):
+                side_by_side(spark, lambda table: load.commit(dimensions[table]), dimensions)
+                load.commit(fact)
     return report

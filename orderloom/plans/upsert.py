@@ -11,7 +11,8 @@ from orderloom.plans.fact import checked_orders, with_unidentified
 from orderloom.plans.load import Load, LoadReport, extract_offers
 from orderloom.schema import DIM_PRODUCT, FACT_ORDER, NOT_INFORMED, Table
 from orderloom.sources.extract import Extract
-from orderloom.storage.warehouse import ParquetWarehouse
+from orderloom.storage.tables import BATCH
+from orderloom.storage.warehouse import ParquetWarehouse, overlaid
 
 INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
 
@@ -61,12 +62,22 @@ def compared(rows: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
     return rows.join(before, key, "left").withColumn("outcome", outcome)
 
 
+def with_outcomes(warehouse: ParquetWarehouse, table: Table) -> DataFrame:
+    """A table's rows with their `outcome` since it was created, which its batches tell without any comparing."""
+    inserted = warehouse.inserts(table).read()
+    inserted = inserted.withColumn("outcome", F.when(F.col(BATCH) > 0, INSERTED).otherwise(UNCHANGED))
+    return overlaid(inserted, warehouse.updates(table).read().withColumn("outcome", F.lit(UPDATED)), table).drop(BATCH)
+
+
 def _apply(load: Load, table: Table, changes: DataFrame) -> None:
     def has(outcome: str) -> Column:
         return F.col("outcome") == outcome
 
-    staged = load.stages.write(f"{table.name}_changes", changes.where(~has(UNCHANGED)).drop("stored"))
-    updated, inserted = staged.agg(F.count_if(has(UPDATED)), F.count_if(has(INSERTED))).first()
+    changes = changes.where(~has(UNCHANGED)).drop("stored")
+    staged, counts = load.stages.write_counting(
+        f"{table.name}_changes", changes, updated=has(UPDATED), inserted=has(INSERTED)
+    )
+    updated, inserted = counts[UPDATED], counts[INSERTED]
     if updated:
         load.warehouse.update(table, staged.where(has(UPDATED)))
     if inserted:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from functools import cache, cached_property
+from functools import cache, cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,17 +15,18 @@ from orderloom.sources.files import read_csv, read_json_lines
 from orderloom.sources.layout import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, PRODUCTS, REVIEWS, SOURCES, Source
 from orderloom.sources.reviews import parse_reviews
 from orderloom.storage.folder import Folder
-from orderloom.storage.scratch import materialize
 
 
 class Extract:
     """The six sources, each opened when a job first asks for it.
 
     `raw` gives a source as delivered. The properties give it with missing markers turned into nulls.
+    If its files had `unreadable` records, that frame lists them with their `source`; otherwise it is None.
     """
 
-    def __init__(self, read: Callable[[Source], DataFrame]):
+    def __init__(self, read: Callable[[Source], DataFrame], unreadable: DataFrame | None = None):
         self.raw = cache(read)
+        self.unreadable = unreadable
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, folder: str) -> Extract:
@@ -43,24 +44,34 @@ class Extract:
     ) -> Extract:
         """An extract of CSV files and JSON-lines reviews, to be loaded or to be landed with `to_parquet`.
 
-        A load reads orders and products more than once, so those are parsed into tables first, which
-        also fixes the `file_pos` that its quarantine quotes. The other sources flow straight through.
+        The CSV files are parsed into tables at once, which fixes the `file_pos` that a quarantine quotes.
         Give a `timestamp_format`, such as `dd/MM/yyyy HH:mm`, if purchase times aren't in ISO form.
         """
+        flawed = []
 
         def parse(source: Source) -> DataFrame:
-            path = paths[source]
-            rows = read_json_lines(spark, path) if source is REVIEWS else read_csv(spark, path, source)
+            if source is REVIEWS:
+                return read_json_lines(spark, paths[source])
+            rows, unreadable = read_csv(spark, paths[source], source)
+            if not unreadable.isEmpty():
+                flawed.append(unreadable.select(F.lit(source.name).alias("source"), "*"))
             if source is ORDERS and timestamp_format:
                 purchased = in_iso_form(F.col("order_purchase_timestamp"), timestamp_format)
                 rows = rows.withColumn("order_purchase_timestamp", purchased)
-            return materialize(rows) if source in (ORDERS, PRODUCTS) else rows
+            return rows
 
-        return cls.from_frames(side_by_side(spark, parse, paths))
+        frames = side_by_side(spark, parse, paths)
+        return cls(frames.__getitem__, reduce(DataFrame.union, flawed) if flawed else None)
+
+    def with_reviews(self, documents: DataFrame) -> Extract:
+        """This extract with other review documents, such as those of `documents_from_rows`."""
+        return Extract(lambda source: documents if source is REVIEWS else self.raw(source), self.unreadable)
 
     def to_parquet(self, spark: SparkSession, folder: str) -> None:
-        """Land the sources, as delivered, in a folder that has no extract yet."""
-        side_by_side(spark, lambda source: _landed(spark, folder, source).save(self.raw(source)), SOURCES)
+        """Land the sources as delivered, and any `unreadable_records`, in a folder that has no extract yet."""
+        side_by_side(spark, lambda source: _landed(spark, folder, source).write(self.raw(source)), SOURCES)
+        if self.unreadable is not None:
+            (Folder(spark, folder) / "unreadable_records.parquet").write(self.unreadable)
 
     @cached_property
     def orders(self) -> DataFrame:

@@ -5,175 +5,180 @@ names and then the order within the file. Its upper bits number the file split t
 from, and its lower bits count rows within the task that read the split.
 """
 
-import csv
-import re
-from collections import defaultdict
-from collections.abc import Sequence
-from functools import reduce
-from urllib.parse import unquote
-
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from orderloom.functions.text import marker_to_null
+from orderloom.operators.constraints import REASONS, accepted, rejected, with_reasons
 from orderloom.operators.dedup import POSITION
-from orderloom.operators.frames import constant_frame, with_costly_columns
+from orderloom.operators.frames import with_costly_columns
 from orderloom.operators.joins import Lookup, enrich
-from orderloom.operators.windows import GROUP, SLICE, max_before, over_ranges, over_slices, rank, sum_before
+from orderloom.operators.sizing import size_in_bytes
+from orderloom.operators.windows import SLICE, max_before, over_ranges, over_slices, sum_before
+from orderloom.sources import quoting
 from orderloom.sources.layout import AMOUNT, Source
 from orderloom.storage.scratch import materialize
 
 ROW_BITS = 33
 MAX_SPLITS = 1 << 29
-
-# RFC 4180: a quote inside a quoted field is doubled, and a backslash is an ordinary character.
-# When Spark's parser skips an unused field, doubled quotes in it can make it misread the next one.
-CSV_OPTIONS = {"escape": '"', "columnPruning": "false"}
-# A line that ends inside a quoted field, and a carriage return that doesn't end its line.
-UNFINISHED_LINE = r'\A(?:(?:"(?:[^"]++|"")*+"|[^",][^,]*+)?+,)*+"(?:[^"]++|"")*+\z'
-INNER_RETURN = r"\r(?!\z)"
+# A quoted value that runs on for longer than this is taken for a stray quote.
+MAX_RECORD_BYTES = 64 << 20
 
 
 class MissingColumnsError(ValueError):
     """A CSV file's header lacks columns that the source requires."""
 
 
-def read_csv(spark: SparkSession, path: str, source: Source) -> DataFrame:
+class UnbalancedQuotesError(ValueError):
+    """A quoted value doesn't end, so there is no telling where the records after it begin."""
+
+
+class CsvRecords(NamedTuple):
+    rows: DataFrame
+    unreadable: DataFrame
+    """The records that aren't among the rows: `file_pos`, `file`, their `text` and the `reasons`."""
+
+
+def read_csv(spark: SparkSession, path: str, source: Source, max_record_bytes: int = MAX_RECORD_BYTES) -> CsvRecords:
     """The source's typed columns from the headered UTF-8 CSV files at `path`: a file, folder or pattern.
 
-    Each file's columns are bound by its own header, and others are ignored. Text stays as it is written,
-    missing markers included. Text in a numeric column is an error unless it is such a marker.
+    Each file's columns are bound by its own header, and others are ignored. Blank lines are skipped, and fields
+    that a record lacks are null. Text stays as it is written, missing markers included. A record is unreadable
+    if it has values beyond its header's, or a numeric field that is neither a fitting number nor such a marker.
     """
-    files = _inspect(spark, path)
-    if not files:
-        raise MissingColumnsError(f"{path} holds no file with a header")
-    layouts = defaultdict(list)
-    for file in files:
-        header = _column_names(file.header)
-        if absent := [name for name in source.required if name not in header]:
-            raise MissingColumnsError(f"{unquote(file.uri)} has no column {', '.join(absent)}")
-        layouts[header, file.has_line_breaks].append(_literal_path(file.uri))
-
-    order, parts = _FileOrder(spark, {file.uri: file.size for file in files}), []
-    for (header, has_line_breaks), paths in layouts.items():
-        schema = StructType([StructField(name, StringType()) for name in header])
-        if has_line_breaks:
-            lines = _join_lines(order.place(spark.read.text(paths, lineSep="\n"), F.col("value")))
-            records = with_costly_columns(lines, record=F.from_csv("value", schema.toDDL(), CSV_OPTIONS))
-        else:
-            scan = spark.read.options(**CSV_OPTIONS).csv(paths, schema, header=True)
-            records = order.place(scan, F.struct("*").alias("record"))
-        parts.append(records.select(POSITION, *(_typed(header, name, kind) for name, kind in source.columns.items())))
-    return reduce(DataFrame.union, parts)
+    scan = spark.read.text(path, lineSep="\n")
+    lines, line = _located(scan), F.col("value")
+    first_line = F.min(F.when(~_is_blank(line), F.struct("split", "row", "value"))).alias("header")
+    splits = materialize(lines.groupBy("file", "size", "split").agg(first_line, *quoting.split_summary(line)))
+    files = _with_layouts(splits.groupBy("file", "size").agg(F.min("header").alias("header")), source, scan, path)
+
+    continues = quoting.continues_record(splits, line)
+    lines = lines.withColumn("continues", F.lit(False) if continues is None else continues)
+    lines = _placed(lines, files, scan).where(
+        (F.col("continues") | ~_is_blank(line)) & F.expr("split != header.split OR row != header.row")
+    )
+    if continues is None:
+        records = materialize(_parsed(lines, source, F.lit(False)))
+    else:
+        is_piece = F.col("continues") | F.col("stays_open")
+        lines = with_costly_columns(lines, stays_open=quoting.ends_in_quotes(line, F.col("continues")))
+        staged = materialize(_parsed(lines, source, is_piece, "continues", "stays_open"))
+        joined = enrich(_joined(staged.where(is_piece), max_record_bytes), Lookup(files, "file"), spread_by=POSITION)
+        whole = staged.where(~is_piece).drop("continues", "stays_open")
+        records = whole.union(materialize(_parsed(joined, source, F.lit(False))))
+    return CsvRecords(
+        accepted(records).select(POSITION, *source.columns), rejected(records).select(POSITION, "file", "text", REASONS)
+    )
 
 
 def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
     """One `doc` per line of the files at `path`, unparsed."""
-    lines = spark.read.text(path, lineSep="\n")
-    files = spark.read.format("binaryFile").load(path).select("_metadata.file_path", "length").collect()
-    return _FileOrder(spark, dict(files)).place(lines, F.col("value").alias("doc")).select(POSITION, "doc")
+    scan = spark.read.text(path, lineSep="\n")
+    files = spark.read.format("binaryFile").load(path).select("_metadata.file_path", "length").toDF("file", "size")
+    return _placed(_located(scan), _in_name_order(files, scan), scan).select(POSITION, F.col("value").alias("doc"))
 
 
 def number_records(records: DataFrame) -> DataFrame:
-    """Replace the `file_pos` of records read from files with `record_no`, which counts from 1 without gaps.
+    """Replace the `file_pos` of rows from `read_csv` with `record_no`, which counts from 1 without gaps.
 
-    Positions have no gaps within a split, so only one row per split is sorted.
+    One row per split is sorted. The rows themselves are shuffled only where a split's positions have gaps.
     """
-    records = materialize(records).withColumn("split", F.shiftright(POSITION, ROW_BITS))
-    splits = records.groupBy("split").agg(F.min(POSITION).alias("first_pos"), F.count("*").alias("size"))
-    offsets = over_ranges(splits, ["split"], earlier=sum_before("size")).select(
-        "split", (F.col("earlier") - F.col("first_pos") + 1).alias("offset")
+    records = records.withColumn("split", F.shiftright(POSITION, ROW_BITS))
+    first, size = F.min(POSITION), F.count("*")
+    has_gaps = F.max(POSITION) - first >= size
+    splits = records.groupBy("split").agg(first.alias("first_pos"), size.alias("size"), has_gaps.alias("has_gaps"))
+    splits = materialize(over_ranges(splits, ["split"], earlier=sum_before("size")))
+    placed = enrich(records, Lookup(splits, "split"), spread_by=POSITION)
+
+    def numbered(rows: DataFrame, within_split: Column) -> DataFrame:
+        record_no = (F.col("earlier") + within_split).alias("record_no")
+        return rows.select(record_no, *records.drop(POSITION, "split").columns)
+
+    return numbered(placed.where("NOT has_gaps"), F.col(POSITION) - F.col("first_pos") + 1).union(
+        numbered(placed.where("has_gaps"), F.row_number().over(Window.partitionBy("split").orderBy(POSITION)))
     )
-    numbered = enrich(records, Lookup(materialize(offsets), "split"), spread_by=POSITION)
-    return numbered.select((F.col(POSITION) + F.col("offset")).alias("record_no"), "*").drop(
-        POSITION, "split", "offset"
-    )
-
 
-class _FileOrder:
-    """Numbers the splits of a set of files by file name and offset, wherever Spark cuts them.
 
-    Each file gets a number for every so many bytes, which are fewer than any split could have.
-    """
-
-    def __init__(self, spark: SparkSession, sizes: dict[str, int]):
-        self._bytes_per_split = sum(sizes.values()) // MAX_SPLITS + 1
-        first_splits, taken = [], 0
-        for uri in sorted(sizes, key=unquote):
-            first_splits.append((uri, taken))
-            taken += sizes[uri] // self._bytes_per_split + 1
-        self._files = constant_frame(spark, first_splits, "file string, first_split long")
-
-    def place(self, scan: DataFrame, content: Column) -> DataFrame:
-        """One column of an untouched scan of some of the files, with each row's `file` and `file_pos`."""
-        located = scan.select(
-            content,
-            F.col("_metadata.file_path").alias("file"),
-            F.expr(f"_metadata.file_block_start div {self._bytes_per_split}").alias("split"),
-            F.monotonically_increasing_id().bitwiseAND((1 << ROW_BITS) - 1).alias("row"),
-        )
-        position = F.shiftleft(F.col("first_split") + F.col("split"), ROW_BITS) + F.col("row")
-        placed = enrich(located, Lookup(self._files, "file"), spread_by="split")
-        return placed.withColumn(POSITION, position).drop("first_split", "split", "row")
-
-
-def _inspect(spark: SparkSession, path: str) -> list[Row]:
-    """One row per non-empty file: its size, its header and whether any of its values holds a line break."""
-    line = F.col("value")
-    lines = spark.read.text(path, lineSep="\n").select(
+def _located(scan: DataFrame) -> DataFrame:
+    """Each line with its `file`, that file's `size`, the offset of its `split`, and its `row` in the task."""
+    return scan.select(
         "value",
-        F.col("_metadata.file_path").alias("uri"),
+        F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_size").alias("size"),
-        F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id()).alias("line_no"),
-    )
-    is_broken = line.contains('"') & (line.rlike(UNFINISHED_LINE) | line.rlike(INNER_RETURN))
-    return (
-        lines.groupBy("uri", "size")
-        .agg(F.min_by(line, "line_no").alias("header"), F.bool_or(is_broken).alias("has_line_breaks"))
-        .collect()
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().bitwiseAND((1 << ROW_BITS) - 1).alias("row"),
     )
 
 
-def _join_lines(lines: DataFrame) -> DataFrame:
-    """Reassemble the records of files whose quoted values run over several lines, without headers.
+def _split_number(offset: str, scan: DataFrame) -> Column:
+    """A file gets a number for every so many bytes, which are fewer than any split could have."""
+    return F.expr(f"{offset} div {size_in_bytes(scan) // MAX_SPLITS + 1}")
 
-    Spark's `multiLine` option would read each file in one task, and alters line ends. Instead, a line
-    continues a record exactly when an odd number of quotes precedes it, which is a running sum.
-    """
-    line = F.col("value")
-    lines = materialize(lines).withColumns(
-        {SLICE: F.shiftright(POSITION, ROW_BITS), "quotes": F.regexp_count(line, F.lit('"'))}
-    )
-    lines = over_slices(lines, "file", line_no=rank(), quotes_before=sum_before("quotes"))
-    starts_record = F.col("quotes_before") % 2 == 0
-    is_whole_record = starts_record & (F.col("quotes") % 2 == 0)
-    records_so_far = F.count_if(starts_record).over(Window.partitionBy(GROUP, SLICE).orderBy(POSITION))
-    lines = lines.where((F.col("line_no") > 1) & ~(starts_record & line.rlike(r"\A\s*\z"))).withColumn(
-        "start", F.when(starts_record, F.shiftleft(SLICE, ROW_BITS) + records_so_far)
-    )
 
-    pieces = over_slices(lines.where(~is_whole_record), "file", last_start=max_before("start"))
-    is_well_quoted = (F.sum("quotes") % 2 == 0) & F.min_by(line, POSITION).rlike(UNFINISHED_LINE)
-    text = F.array_join(F.sort_array(F.collect_list(F.struct(POSITION, "value")))["value"], "\n")
-    joined = pieces.groupBy(F.coalesce("start", "last_start")).agg(
-        F.when(is_well_quoted, text).otherwise(F.raise_error(F.concat(F.lit("Unbalanced quotes in "), F.min("file"))))
-    )
-    records = lines.where(is_whole_record).select(F.col("start").alias(POSITION), "value").union(joined)
-    return records.withColumn("value", F.regexp_replace(line, r"\r\z", ""))
+def _in_name_order(files: DataFrame, scan: DataFrame) -> DataFrame:
+    """The files, each with the number of its `first_split` among those of all."""
+    counted = files.withColumn("splits", _split_number("size", scan) + 1)
+    return materialize(over_ranges(counted, [_name("file")], first_split=sum_before("splits")).drop("size", "splits"))
 
 
-def _column_names(header_line: str) -> tuple[str, ...]:
-    """A header's names. Those that are blank or repeated are replaced by their number."""
-    names = next(csv.reader([header_line]))
-    return tuple(name if name and name not in names[:index] else f"_c{index}" for index, name in enumerate(names))
+def _placed(lines: DataFrame, files: DataFrame, scan: DataFrame) -> DataFrame:
+    position = F.shiftleft(F.col("first_split") + _split_number("split", scan), ROW_BITS) + F.col("row")
+    return enrich(lines, Lookup(files, "file"), spread_by="split").withColumn(POSITION, position)
+
+
+def _with_layouts(files: DataFrame, source: Source, scan: DataFrame, path: str) -> DataFrame:
+    """The files in name order, with their header's `width` and the `places` of the source's columns in it."""
+    names = F.transform(quoting.raw_fields(F.col("header.value")), quoting.unquoted)
+    places = F.array(*(F.array_position(names, name).cast("int") - 1 for name in source.columns))
+    files = _in_name_order(files.dropna(subset="header").withColumns({"width": F.size(names), "places": places}), scan)
+    absent = F.array_except(F.lit(source.required), names).alias("absent")
+    worst = files.select(_name("file").alias("name"), absent).orderBy(F.size("absent").desc(), "name").first()
+    if worst is None:
+        raise MissingColumnsError(f"{path} holds no file with a header")
+    if worst.absent:
+        raise MissingColumnsError(f"{worst.name} has no column {', '.join(worst.absent)}")
+    return files
 
 
-def _typed(header: Sequence[str], name: str, kind: str) -> Column:
-    text = F.col("record")[name] if name in header else F.lit(None).cast("string")
+def _parsed(records: DataFrame, source: Source, keeps_text: Column, *more: str) -> DataFrame:
+    """The typed columns and `reasons` of each record. Its `file` and `text` are kept only where they are needed."""
+    records = with_costly_columns(records, fields=quoting.raw_fields(F.col("value")))
+    texts = {name: quoting.unquoted(F.get("fields", F.col("places")[no])) for no, name in enumerate(source.columns)}
+    numbers = {name: kind for name, kind in source.columns.items() if kind != "string"}
     # Exports write the whole numbers of a column with gaps as `3.0`, which only a decimal cast accepts.
-    return (text if kind == "string" else marker_to_null(text).cast(AMOUNT).cast(kind)).alias(name)
+    values = {name: F.col(name).try_cast(AMOUNT).try_cast(kind) for name, kind in numbers.items()}
+    surplus = F.slice("fields", F.col("width") + 1, F.size("fields"))
+    checked = with_reasons(
+        records.withColumns(texts),
+        surplus_fields=(F.size("fields") > F.col("width")) & (F.array_join(surplus, "") != ""),
+        **{f"bad_{name}": value.isNull() & marker_to_null(F.col(name)).isNotNull() for name, value in values.items()},
+    )
+    is_kept = keeps_text | F.col(REASONS).isNotNull()
+    origin = F.when(is_kept, F.col("file")).alias("file"), F.when(is_kept, F.col("value")).alias("text")
+    return checked.withColumns(values).select(POSITION, *source.columns, REASONS, *origin, *more)
+
+
+def _joined(pieces: DataFrame, max_record_bytes: int) -> DataFrame:
+    """The records that run over several lines. Each is measured before its lines are gathered."""
+    pieces = pieces.select(POSITION, "file", "text", "continues", "stays_open").withColumns(
+        {"start": F.when(~F.col("continues"), F.col(POSITION)), SLICE: F.shiftright(POSITION, ROW_BITS)}
+    )
+    pieces = materialize(over_slices(pieces, "file", last_start=max_before("start")))
+    records = pieces.groupBy("file", F.coalesce("start", "last_start").alias("record"))
+
+    size = F.sum(F.octet_length("text") + 1)
+    is_unbalanced = (F.bool_and("stays_open") | (size > max_record_bytes)).alias("is_unbalanced")
+    if unbalanced := records.agg(is_unbalanced).where("is_unbalanced").select(_name("file")).first():
+        raise UnbalancedQuotesError(f"Unbalanced quotes in {unbalanced[0]}")
+    text = F.array_join(F.sort_array(F.collect_list(F.struct(POSITION, "text")))["text"], "\n")
+    return records.agg(text).toDF("file", POSITION, "value")
+
+
+def _is_blank(line: Column) -> Column:
+    return F.btrim(line, F.lit(" \t\r")) == ""
 
 
-def _literal_path(uri: str) -> str:
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(uri))
+def _name(uri: str) -> Column:
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))

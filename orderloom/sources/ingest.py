@@ -1,18 +1,31 @@
 """Turning delivered CSV files into clean, numbered records."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.operators.frames import markers_to_null
 from orderloom.sources.files import number_records, read_csv
 from orderloom.sources.layout import ITEMS, Source
 from orderloom.storage.folder import Folder
+from orderloom.storage.scratch import new_folder
+
+log = logging.getLogger(__name__)
+
 
+def read_records(spark: SparkSession, path: str, source: Source, quarantine: Folder | None = None) -> DataFrame:
+    """A source's required columns from its CSV files, with nulls for missing values and a `record_no` from 1.
 
-def read_records(spark: SparkSession, path: str, source: Source) -> DataFrame:
-    """A source's required columns from its CSV files, with nulls for missing values and a `record_no` from 1."""
-    return number_records(markers_to_null(read_csv(spark, path, source).drop(*source.optional)))
+    Unreadable records are written to the new folder `quarantine`, by default one in the shared folder.
+    """
+    rows, unreadable = read_csv(spark, path, source)
+    if count := unreadable.count():
+        quarantine = quarantine or new_folder(spark, "unreadable-records")
+        quarantine.save(unreadable)
+        log.warning("%s: %d unreadable records are in %s", path, count, quarantine.path)
+    return number_records(markers_to_null(rows.drop(*source.optional)))
 
 
-def ingest_items(path: str, table: Folder) -> DataFrame:
+def ingest_items(path: str, table: Folder, quarantine: Folder | None = None) -> DataFrame:
     """Write the item files at `path` as a typed table under the warehouse's column names, and return it."""
-    return table.save(read_records(table.spark, path, ITEMS).withColumnRenamed("price", "product_price"))
+    return table.save(read_records(table.spark, path, ITEMS, quarantine).withColumnRenamed("price", "product_price"))

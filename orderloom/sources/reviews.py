@@ -3,19 +3,27 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.documents import integer_field, json_type, parse_object, text_field
+from orderloom.functions.documents import SET_ASIDE, integer_field, json_type, parse_object, text_field
 from orderloom.functions.numbers import ratio
 from orderloom.functions.times import parse_timestamp
 from orderloom.operators.dedup import POSITION
 from orderloom.operators.frames import overall, with_costly_columns
+from orderloom.operators.windows import over_ranges, row_number
 from orderloom.storage.folder import Folder
 from orderloom.storage.scratch import checkpoint
 
 
-def documents_from_rows(rows: DataFrame) -> DataFrame:
-    """Documents from a frame with `file_pos` and a column per field, as a database connector gives."""
+def documents_from_rows(rows: DataFrame, order_by: str = POSITION) -> DataFrame:
+    """Documents from a frame with a column per field, as a database connector gives.
+
+    `order_by` names the column that tells which review of an order is the first, such as `_id`. It may have any
+    type that sorts. Nulls come last, and ties are ordered by the documents' text.
+    """
     fields = [rows[f"`{name}`"] for name in rows.columns if name != POSITION]
-    return rows.select(POSITION, F.to_json(F.struct(*fields)).alias("doc"))
+    documents = rows.select(F.col(order_by).alias("place"), F.to_json(F.struct(*fields)).alias("doc"))
+    if order_by == POSITION:
+        return documents.toDF(POSITION, "doc")
+    return over_ranges(documents, [F.asc_nulls_last("place"), "doc"], file_pos=row_number()).select(POSITION, "doc")
 
 
 def parse_reviews(documents: DataFrame) -> DataFrame:
@@ -57,7 +65,7 @@ def field_inventory(documents: DataFrame) -> DataFrame:
             F.count_if(F.coalesce("pos", F.lit(0)) == 0).alias("leading"),
         )
     )
-    return counts.where(F.col("field_name").isNotNull()).select(
+    return counts.where(~F.col("field_name").startswith(SET_ASIDE)).select(
         "field_name",
         "json_type",
         "doc_count",

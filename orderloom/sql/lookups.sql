@@ -1,4 +1,4 @@
--- Each order's member ids in the stored dimensions, and the distinct members that the orders name.
+-- Each order's member ids in the stored dimensions.
 looked_up AS (
     SELECT order_id,
            (SELECT min(status_id) FROM stored_dim_order_status d
@@ -8,9 +8,4 @@ looked_up AS (
            (SELECT min(payment_method_id) FROM stored_dim_payment_method d
             WHERE d.payment_method = k.payment_method) AS payment_method_id
     FROM keyed k
-),
-members AS (
-    SELECT 'dim_order_status' AS table_name, order_status AS member FROM wide
-    UNION SELECT 'dim_time', order_datetime::VARCHAR FROM wide
-    UNION SELECT 'dim_payment_method', payment_method FROM wide
 )

@@ -5,37 +5,34 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.functions.ids import surrogate_id
-from orderloom.operators.frames import as_rows
+from orderloom.plans.dimensions import new_payment_methods, new_statuses, new_times
 from orderloom.plans.fact import stored_surrogates
 from orderloom.plans.orders import first_orders, paid_orders
-from orderloom.schema import DIM_ORDER_STATUS, DIM_PAYMENT_METHOD, DIM_TIME, SURROGATE_DIMENSIONS
+from orderloom.plans.preview import EmptyStar, Preview
+from orderloom.schema import DIM_ORDER_STATUS, DIM_PAYMENT_METHOD, DIM_TIME, SURROGATE_DIMENSIONS, Star
 from orderloom.sources.extract import Extract
 from orderloom.sources.snapshot import Snapshot
 
 
 def scan_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored `member_id` and natural key, as text, in the three dimensions that have surrogate ids."""
-    snapshot = Snapshot(spark, data_dir)
-    members = (
-        snapshot.read(table).select(F.lit(table.name), F.col(table.natural_key).cast("string"), table.primary_key)
-        for table in SURROGATE_DIMENSIONS
-    )
-    return reduce(DataFrame.union, members).toDF("table_name", "member", "member_id")
+    return _members(Snapshot(spark, data_dir))
 
 
 def distinct_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct statuses, purchase times and payment methods of the extract's orders, as text."""
-    members = (
-        {"table_name": F.lit(table.name), "member": F.col(table.natural_key).cast("string")}
-        for table in SURROGATE_DIMENSIONS
-    )
-    return paid_orders(Extract.from_parquet(spark, data_dir)).select(as_rows(*members)).distinct()
+    """The distinct statuses, purchase times and payment methods that a first load would store, as text."""
+    return surrogate_keys(spark, data_dir).drop("member_id")
 
 
 def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id that each of the `distinct_members` would get as a new member."""
-    return distinct_members(spark, data_dir).withColumn("member_id", surrogate_id(F.col("table_name"), F.col("member")))
+    extract, nothing = Extract.from_parquet(spark, data_dir), EmptyStar(spark)
+    offered = {
+        DIM_ORDER_STATUS: new_statuses(first_orders(extract.orders), nothing.read(DIM_ORDER_STATUS)),
+        DIM_TIME: new_times(first_orders(extract.orders), nothing.read(DIM_TIME)),
+        DIM_PAYMENT_METHOD: new_payment_methods(paid_orders(extract), nothing.read(DIM_PAYMENT_METHOD)),
+    }
+    return _members(Preview(nothing, offered))
 
 
 def lookup_status_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,3 +51,11 @@ def lookup_payment_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored id of each order's payment method."""
     orders = paid_orders(Extract.from_parquet(spark, data_dir))
     return stored_surrogates(orders, Snapshot(spark, data_dir), [DIM_PAYMENT_METHOD])
+
+
+def _members(star: Star) -> DataFrame:
+    members = (
+        star.read(table).select(F.lit(table.name), F.col(table.natural_key).cast("string"), table.primary_key)
+        for table in SURROGATE_DIMENSIONS
+    )
+    return reduce(DataFrame.union, members).toDF("table_name", "member", "member_id")

@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from orderloom.operators.constraints import REASONS, accepted, as_stored, conform, overflows
 from orderloom.operators.dedup import POSITION
-from orderloom.operators.frames import constant_frame
 from orderloom.plans import dimensions
 from orderloom.plans.dimensions import SOURCE_KEY, catalogue_offers
 from orderloom.plans.fact import keyed_orders
 from orderloom.plans.load import Load
 from orderloom.plans.orders import detailed_orders, first_customers, first_orders, paid_orders
-from orderloom.plans.preview import dry_run
+from orderloom.plans.preview import EmptyStar, dry_run
 from orderloom.schema import (
     DIM_CUSTOMER,
     DIM_ORDER_STATUS,
@@ -31,16 +30,6 @@ from orderloom.storage.tables import BATCH
 from orderloom.storage.warehouse import ParquetWarehouse
 
 
-class EmptyStar:
-    """The star schema before any load."""
-
-    def __init__(self, spark: SparkSession):
-        self._spark = spark
-
-    def read(self, table: Table) -> DataFrame:
-        return constant_frame(self._spark, [], table.schema)
-
-
 def dim_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status dimension after a first load."""
     orders = first_orders(Extract.from_parquet(spark, data_dir).orders)

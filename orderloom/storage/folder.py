@@ -5,7 +5,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 from os import PathLike, fspath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 SUCCESS_MARKER = "_SUCCESS"
@@ -38,10 +39,13 @@ class Folder:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(self.path)
 
-    def save(self, rows: DataFrame, *partition_by: str, replace: bool = False) -> DataFrame:
-        """Write the rows as Parquet and return them as read from there, without their lineage."""
+    def write(self, rows: DataFrame, *partition_by: str, replace: bool = False) -> None:
         writer = rows.write.options(**WRITE_OPTIONS).partitionBy(*partition_by)
         writer.parquet(self.path, mode="overwrite" if replace else "errorifexists")
+
+    def save(self, rows: DataFrame, *partition_by: str, replace: bool = False) -> DataFrame:
+        """Write the rows as Parquet and return them as read from there, without their lineage."""
+        self.write(rows, *partition_by, replace=replace)
         return self.read(rows.schema)
 
     def exists(self) -> bool:
@@ -54,9 +58,13 @@ class Folder:
 
     def partitions(self, column: str, marker: str = SUCCESS_MARKER) -> list[str]:
         """The values of the `column=value` subfolders that hold the marker file."""
-        file_system, pattern = (self / f"{column}=*" / marker)._hadoop()
-        markers = file_system.globStatus(pattern) or []
-        return sorted(found.getPath().getParent().getName().partition("=")[2] for found in markers)
+        return sorted(value for value, _ in self.markers(column, marker))
+
+    def markers(self, column: str, pattern: str) -> list[tuple[str, str]]:
+        """The value and the file's name, for each file in a `column=value` subfolder that fits the pattern."""
+        file_system, glob = (self / f"{column}=*" / pattern)._hadoop()
+        paths = (found.getPath().toString().split("/") for found in file_system.globStatus(glob) or [])
+        return [(subfolder.partition("=")[2], name) for *_, subfolder, name in paths]
 
     def create(self) -> Folder:
         file_system, path = self._hadoop()
@@ -98,6 +106,12 @@ class Stages:
         self._written.append(stage)
         return staged
 
+    def write_counting(self, name: str, rows: DataFrame, **conditions: Column) -> tuple[DataFrame, dict[str, int]]:
+        """Like `write`, and also how many rows meet each condition, counted as they are written."""
+        counts = Observation()
+        staged = self.write(name, rows.observe(counts, *(F.count_if(c).alias(n) for n, c in conditions.items())))
+        return staged, counts.get
+
     def drop(self) -> None:
         while self._written:
             file_system, path = self._written.pop()._hadoop()

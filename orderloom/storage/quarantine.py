@@ -3,7 +3,9 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from orderloom.operators.dedup import POSITION
 from orderloom.operators.frames import constant_frame
 from orderloom.schema import Table
 from orderloom.storage.folder import Folder
@@ -25,6 +27,18 @@ class Quarantine:
         if not partition.is_complete():
             partition.save(rows, replace=True)
 
+    def not_yet_open(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The rejected rows that aren't waiting already, with the same values and reasons at whatever position."""
+        if not self.open_loads(table):
+            return rows
+        content = F.struct(*rows.drop(POSITION).columns)
+        waiting = self.read(table, schema=rows.schema.toDDL()).select(content.alias("waiting")).distinct()
+        return rows.join(waiting, content == F.col("waiting"), "left_anti")
+
+    def unreadable_records(self, load_id: str) -> Folder:
+        """Where a load keeps the records of its files that it couldn't read, if there were any."""
+        return self._folder / "unreadable_records" / f"{LOAD_ID}={load_id}"
+
     def loads(self, table: Table) -> list[str]:
         """The loads that have ever rejected rows of the table."""
         return (self._folder / table.name).partitions(LOAD_ID)

@@ -1,32 +1,42 @@
 """Parquet tables that are written in numbered batches and never changed in place.
 
-Each batch is a `batch=<n>` folder, and counts only once Spark has marked it as complete. A job that
-stops halfway therefore loses no stored row, and writing a batch a second time adds nothing. A table
-takes one writer at a time.
+Each batch is a `batch=<n>` folder, and counts only once it is marked as complete. A job that stops halfway
+therefore loses no stored row, and writing a batch a second time adds nothing. A table takes one writer at a time.
 """
 
 import math
+from collections.abc import Iterable
+from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from orderloom.operators.dedup import keep_last
 from orderloom.operators.frames import constant_frame
-from orderloom.storage.folder import Folder
+from orderloom.storage.folder import SUCCESS_MARKER, Folder
 
 BATCH = "batch"
 NO_BATCH = -1
+# A batch with this marker, followed by a commit's name, is complete once a file of that name exists.
+AWAITS_MARKER = "_AWAITS_"
+
+
+class ConcurrentWriteError(RuntimeError):
+    """Another writer added a batch while this one was preparing its own."""
 
 
 class BatchTable:
-    """An append-only table."""
+    """An append-only table. Tables that share a folder of `commits` can publish their batches together."""
 
-    def __init__(self, folder: Folder, schema: StructType | str):
+    def __init__(self, folder: Folder, schema: StructType | str, commits: Folder | None = None):
         self.folder = folder
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._commits = commits
 
     def batches(self) -> list[int]:
-        return sorted(map(int, self.folder.partitions(BATCH)))
+        markers = self.folder.markers(BATCH, f"{{{SUCCESS_MARKER},{AWAITS_MARKER}*}}")
+        return sorted(int(batch) for batch, marker in markers if marker == SUCCESS_MARKER or self._is_committed(marker))
 
     def last_batch(self, before: float = math.inf) -> int:
         return max((batch for batch in self.batches() if batch < before), default=NO_BATCH)
@@ -38,13 +48,32 @@ class BatchTable:
             target.save(rows.to(self.schema), replace=True)
         return target.read(self.schema)
 
-    def append(self, rows: DataFrame) -> DataFrame:
-        return self.write(rows, self.last_batch() + 1)
+    def append(self, rows: DataFrame, commit: str | None = None) -> int:
+        """Add the next batch and return its number. With a `commit`, it stays hidden until that is made.
+
+        The rows are written aside and then moved into place. If another writer got there first, they stay
+        aside and ConcurrentWriteError is raised.
+        """
+        batch = self.last_batch() + 1
+        attempt, target = self.folder / f"_attempt-{uuid4().hex}", self._batch_folder(batch)
+        attempt.write(rows.to(self.schema))
+        if commit:
+            (attempt / SUCCESS_MARKER).move_to(attempt / f"{AWAITS_MARKER}{commit}")
+        if self.last_batch() >= batch:
+            raise ConcurrentWriteError(f"Another writer added batch {batch} to {self.folder.path}")
+        if target.exists():
+            target.move_to(self.folder / f"_unfinished-{uuid4().hex}")
+        attempt.move_to(target)
+        return batch
 
     def read(self, after: int = NO_BATCH, before: float = math.inf) -> DataFrame:
         """The rows of the batches strictly between the bounds, with their `batch` number."""
+        return self.read_batches(batch for batch in self.batches() if after < batch < before)
+
+    def read_batches(self, batches: Iterable[int]) -> DataFrame:
+        """The rows of some complete batches, with their `batch` number."""
         schema = StructType([*self.schema, StructField(BATCH, LongType())])
-        paths = [self._batch_folder(batch).path for batch in self.batches() if after < batch < before]
+        paths = [self._batch_folder(batch).path for batch in batches]
         if not paths:
             return constant_frame(self.folder.spark, [], schema)
         return self.folder.spark.read.schema(schema).option("basePath", self.folder.path).parquet(*paths)
@@ -52,6 +81,9 @@ class BatchTable:
     def _batch_folder(self, batch: int) -> Folder:
         return self.folder / f"{BATCH}={batch}"
 
+    def _is_committed(self, marker: str) -> bool:
+        return self._commits is not None and (self._commits / marker.removeprefix(AWAITS_MARKER)).exists()
+
 
 class KeyedTable:
     """A table with one current row per key. A batch writes only the rows that it changes.
@@ -67,7 +99,7 @@ class KeyedTable:
         self._snapshot_every = snapshot_every
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
-        """Insert or replace rows with distinct keys, unless the batch has been written already."""
+        """Insert or update rows with distinct keys, unless the batch has been written already."""
         self._changes.write(rows, batch)
         if batch - self._snapshots.last_batch() >= self._snapshot_every:
             self._snapshots.write(self.read(before=batch + 1), batch)
@@ -75,5 +107,23 @@ class KeyedTable:
     def read(self, before: float = math.inf) -> DataFrame:
         """The current rows, or those that were current before a given batch."""
         latest = self._snapshots.last_batch(before)
-        versions = self._snapshots.read(latest - 1, before).union(self._changes.read(latest, before))
-        return keep_last(versions, *self._key, by=BATCH).drop(BATCH)
+        return self._merged(self._snapshots.read(latest - 1, before), self._changes.read(latest, before))
+
+    def _merged(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
+        changed = changes.select(F.struct(*self._key).alias("changed_key"))
+        untouched = snapshot.join(changed, F.struct(*self._key) == F.col("changed_key"), "left_anti")
+        return untouched.union(keep_last(changes, *self._key, by=BATCH)).drop(BATCH)
+
+
+class TotalsTable(KeyedTable):
+    """A keyed table whose updates add to a key's row, so that a writer never has to read it.
+
+    `totals` names, for every other column, the aggregate that combines its values.
+    """
+
+    def __init__(self, folder: Folder, schema: StructType | str, *key: str, **totals: Column):
+        super().__init__(folder, schema, *key)
+        self._totals = [total.alias(name) for name, total in totals.items()]
+
+    def _merged(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
+        return snapshot.union(changes).groupBy(*self._key).agg(*self._totals)

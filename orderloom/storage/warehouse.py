@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,6 +40,14 @@ class Warehouse(ABC):
     def insert(self, table: Table, rows: DataFrame) -> None:
         """Add rows that have the table's schema, and whose keys it lacks."""
 
+    @contextmanager
+    def all_or_nothing(self, name: str) -> Iterator[None]:
+        """Make one insert per table take effect together as the block ends, if this kind of warehouse can.
+
+        Otherwise each takes effect at once, and a load that fails halfway is finished by running it again.
+        """
+        yield
+
     def create_tables(self) -> None:
         """Create the tables that are absent, dimensions before the fact, and leave the others alone."""
         for tables in (DIMENSIONS, [FACT_ORDER]):
@@ -61,6 +70,11 @@ class ParquetWarehouse(Warehouse):
     much as it changes, and either happens whole or not at all. `copy_of` folds the batches into one.
     """
 
+    def __init__(self, folder: Folder):
+        super().__init__(folder)
+        self._commits = folder / "commits"
+        self._open_commit: str | None = None
+
     @classmethod
     def copy_of(cls, star: Star, folder: Folder, tables: Sequence[Table] = TABLES) -> ParquetWarehouse:
         """A warehouse that starts with the rows of another. Tables that the folder holds already are kept."""
@@ -69,7 +83,7 @@ class ParquetWarehouse(Warehouse):
         return warehouse
 
     def inserts(self, table: Table) -> BatchTable:
-        return BatchTable(self.folder / table.name, table.schema)
+        return BatchTable(self.folder / table.name, table.schema, self._commits)
 
     def updates(self, table: Table) -> BatchTable:
         return BatchTable(self.folder / "updates" / table.name, table.schema)
@@ -84,22 +98,27 @@ class ParquetWarehouse(Warehouse):
         if not self.exists(table):
             raise FileNotFoundError(f"{self.folder.path} has no table {table.name}")
         inserted, updates = self.inserts(table).read(), self.updates(table)
-        if not updates.batches():
-            return inserted.drop(BATCH)
-        updated = keep_last(updates.read(), table.primary_key, by=BATCH)
-        untouched = inserted.join(updates.read().select(table.primary_key), table.primary_key, "left_anti")
-        return untouched.unionByName(updated).drop(BATCH)
+        return (overlaid(inserted, updates.read(), table) if updates.batches() else inserted).drop(BATCH)
 
     def read_marking_new(self, table: Table) -> DataFrame:
         """The rows as they were inserted. `is_new` marks those that the table wasn't created with."""
         return self.inserts(table).read().select(*table.columns, (F.col(BATCH) > 0).alias("is_new"))
 
     def insert(self, table: Table, rows: DataFrame) -> None:
-        self.inserts(table).append(rows)
+        self.inserts(table).append(rows, self._open_commit)
 
-    def update(self, table: Table, rows: DataFrame) -> None:
-        """Replace the stored rows that have the primary keys of these."""
-        self.updates(table).append(rows)
+    @contextmanager
+    def all_or_nothing(self, name: str) -> Iterator[None]:
+        self._open_commit = name
+        try:
+            yield
+            self._commits.mark(name)
+        finally:
+            self._open_commit = None
+
+    def update(self, table: Table, rows: DataFrame) -> int:
+        """Replace the stored rows that have the primary keys of these, and return the number of that batch."""
+        return self.updates(table).append(rows)
 
     def describe(self) -> DataFrame:
         """One row per column, with the type, width and key that the table's files record."""
@@ -123,3 +142,9 @@ class ParquetWarehouse(Warehouse):
             "table_name string, column_name string, ordinal int, data_type string, "
             "max_length int, is_primary_key boolean, table_rows long",
         )
+
+
+def overlaid(inserted: DataFrame, updates: DataFrame, table: Table) -> DataFrame:
+    """Batches of inserted rows, with the last of the batches of updates in place of each row that has any."""
+    untouched = inserted.join(updates.select(table.primary_key), table.primary_key, "left_anti")
+    return untouched.unionByName(keep_last(updates, table.primary_key, by=BATCH))

@@ -3,13 +3,14 @@
 from abc import ABC, abstractmethod
 from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.operators.dedup import keep_first
 from orderloom.session import SHUFFLE_PARTITIONS, overriding, shuffle_partitions
 from orderloom.storage.folder import Folder, Stages
+from orderloom.storage.tables import BatchTable
 
 # State grows with the number of keys, so it belongs on disk, and a batch should upload only its changes.
 STATE_SETTINGS = {
@@ -55,19 +56,45 @@ class StreamJob(ABC):
             with overriding(spark, settings):
                 return (writer.trigger(**trigger) if trigger else writer).start()
 
+    def stored_once(self, name: str, rows: DataFrame) -> DataFrame:
+        """A static side of the job, computed once for all batches and restarts."""
+        return BatchTable(self.folder / name, rows.schema).write(rows, 0)
+
     def _stage_and_write(self, rows: DataFrame, batch: int) -> None:
         # Staging runs the stateful plan exactly once, and gives the joins that follow a size to go by.
         with Stages(self.folder) as stages:
             self.write_batch(stages.write("batch", rows), batch)
 
 
+class Ledger:
+    """Rows filed under the `batch_time` at which they came.
+
+    The stream's state knows when each key was seen, so a batch can fetch a key's earlier rows without reading
+    those of other batches.
+    """
+
+    def __init__(self, folder: Folder, schema: str):
+        self._table = BatchTable(folder, schema)
+
+    def file(self, rows: DataFrame, time: int) -> None:
+        self._table.write(rows, time)
+
+    def filed_at(self, times: DataFrame) -> DataFrame:
+        """The rows of the batches whose times are in a one-column frame, with that time as `batch`."""
+        return self._table.read_batches(sorted(time for (time,) in times.distinct().collect()))
+
+
+def batch_time() -> Column:
+    """Identifies a stream's batch, for which the clock stands still, also when it is repeated."""
+    return F.unix_millis(F.current_timestamp())
+
+
 def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
     """Each key's first row, once, from a stream whose batches come in `file_pos` order.
 
     `dropDuplicates` would keep any of a batch's rows, and shuffle all copies of a hot key. This keeps an
-    aggregate instead. In a stream the clock stands still for a batch, also when it is repeated, so a key
-    is new exactly if it was first and last seen at the same time.
+    aggregate instead. A key is new exactly if it was first and last seen in the same batch.
     """
-    stamped = stream.dropna(subset=key).withColumn("now", F.current_timestamp())
+    stamped = stream.dropna(subset=key).withColumn("now", batch_time())
     seen = keep_first(stamped, key, first_seen=F.min("now"), last_seen=F.max("now"))
     return seen.where("first_seen = last_seen").select(*stream.columns)

@@ -15,7 +15,6 @@ from orderloom.plans.orders import OrderDetails, first_customers, with_details,
 from orderloom.schema import DIM_CUSTOMER, FACT_ORDER, Table
 from orderloom.session import side_by_side
 from orderloom.sources.extract import Extract
-from orderloom.storage.tables import BatchTable
 from orderloom.storage.warehouse import Warehouse
 from orderloom.streaming.job import StreamJob, first_arrivals
 
@@ -40,7 +39,7 @@ class WarehouseStream(StreamJob):
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         self._warehouse.create_tables()
-        with Load(self._warehouse, self._load_id(batch)) as load:
+        with Load(self._warehouse, self._load_id(batch), requarantine=True) as load:
             orders = load.stages.write("orders", self._keyed_orders(rows, batch))
             load.merge_dimensions(self._offers(orders, batch))
             load.merge(FACT_ORDER, with_unidentified(new_orders(orders, self._warehouse), rows))
@@ -65,11 +64,7 @@ class WarehouseStream(StreamJob):
     def _static(self) -> dict[str, DataFrame]:
         """The order details and the customers, reduced once for all batches and restarts."""
         frames = {**OrderDetails.of(self._extract)._asdict(), "customers": first_customers(self._extract.customers)}
-
-        def stored(name: str) -> DataFrame:
-            return BatchTable(self.folder / name, frames[name].schema).write(frames[name], 0)
-
-        return side_by_side(self.folder.spark, stored, frames)
+        return side_by_side(self.folder.spark, lambda name: self.stored_once(name, frames[name]), frames)
 
     def _load_id(self, batch: int) -> str:
         return f"stream-{self._name}-{batch:012d}"

@@ -10,9 +10,9 @@ import pytest
 from orderloom.functions.text import MISSING_MARKERS
 from orderloom.session import overriding
 from orderloom.sources.extract import Extract
-from orderloom.sources.files import MissingColumnsError, read_json_lines
+from orderloom.sources.files import MissingColumnsError, UnbalancedQuotesError, read_csv, read_json_lines
 from orderloom.sources.ingest import ingest_items, read_records
-from orderloom.sources.layout import CUSTOMERS, ORDERS, PRODUCTS
+from orderloom.sources.layout import CUSTOMERS, ORDERS, PAYMENTS, PRODUCTS
 from tests.support import CLOCK_CHANGE_ZONE, in_order, tuples
 
 TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"}
@@ -82,6 +82,36 @@ def test_unclosed_quote_is_an_error(spark, tmp_path):
         read_records(spark, str(tmp_path), PRODUCTS).collect()
 
 
+def test_stray_quote_is_found_before_its_lines_are_gathered(spark, tmp_path):
+    (tmp_path / "1.csv").write_text(PRODUCT_HEADER + 'a,"toys\n' + "b,books\n" * 1000 + 'c,5" disks\n')
+    with overriding(spark, TINY_SPLITS), pytest.raises(UnbalancedQuotesError, match="1.csv"):
+        read_csv(spark, str(tmp_path), PRODUCTS, max_record_bytes=5000)
+
+
+def test_quotes_mean_the_same_with_and_without_line_breaks_in_the_file(spark, tmp_path):
+    random, fields = Random(0), ("a", '5" disks', '"two\nlines"', '"x"y"', '""', '"""\n,\n"""', ' "b', '"\n"z', "")
+    body = "".join(f"{number},{random.choice(fields)}\n" for number in range(500))
+    (tmp_path / "1.csv").write_text("\n" * 1000 + f" \r\n{PRODUCT_HEADER}{body}")
+    with overriding(spark, TINY_SPLITS):
+        read = in_order(read_records(spark, str(tmp_path), PRODUCTS))
+    assert [row[1:] for row in read] == [(key, name or None) for key, name in csv.reader(body.splitlines(True))]
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_bad_numbers_and_surplus_fields_are_quarantined_with_their_text(spark, tmp_path, folder, ansi):
+    bad = {
+        "b,12x,voucher,1,1": "bad_payment_sequential",
+        'c,1,"a\nb",1000000000000,1e30': "bad_payment_installments,bad_paid_amount",
+        "d,1,voucher,1,1,,more": "surplus_fields",
+    }
+    file = tmp_path / "payments.csv"
+    file.write_text("\n".join([",".join(PAYMENTS.columns), "a,1,voucher,NA,2.5,,", *bad, "e,2"]))
+    with overriding(spark, {"spark.sql.ansi.enabled": ansi}):
+        read = in_order(read_records(spark, str(file), PAYMENTS, quarantine=folder))
+    assert read == [(1, "a", 1, "voucher", None), (2, "e", 2, None, None)]
+    assert dict(tuples(folder.read().select("text", "reasons"))) == bad
+
+
 def test_json_lines_keep_their_order(spark, tmp_path):
     documents = [f'{{"n": {number}}}' for number in range(500)]
     (tmp_path / "1.json").write_text("\n".join(documents[:300]))

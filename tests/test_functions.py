@@ -9,7 +9,7 @@ from orderloom.functions.ids import canonical_id, surrogate_id
 from orderloom.functions.text import cut_padding, folded_name
 from orderloom.functions.times import parse_timestamp
 from orderloom.operators.frames import constant_frame
-from orderloom.sources.reviews import documents_from_rows, parse_reviews
+from orderloom.sources.reviews import documents_from_rows, field_inventory, parse_reviews
 from tests.support import raw_id, stored_id, tuples
 
 
@@ -53,6 +53,19 @@ def test_only_a_single_object_is_a_document(spark):
     assert applied(spark, lambda text: parse_object(text).isNotNull(), expected) == expected
 
 
+def test_repeated_names_leave_a_document_valid_and_the_last_top_level_one_counts(spark):
+    expected = {
+        '{"n": 4, "origin": {"k": 1, "k": 2, "n": 1}}': 4,
+        '{"tags": [{"}": "\\":{", "}" : 0}], "n"\n: "5"}': 5,
+        '{"n": 1, "n": 2}': 2,
+        '{"n": 1, "n": 2': None,
+        '{"n": 1, "n": 2} {"n": 3}': None,
+    }
+    assert applied(spark, lambda text: integer_field(parse_object(text), "n"), expected) == expected
+    documents = constant_frame(spark, list(enumerate(expected)), "file_pos long, doc string")
+    assert {name for (name,) in tuples(field_inventory(documents).select("field_name"))} == {"n", "origin", "tags"}
+
+
 def test_integer_field(spark):
     usable = {"4": 4, "4.75": 4, "-0.9": 0, "4e1": 40, "2.1e9": 2_100_000_000, '"4.0"': 4, '"-07"': -7}
     unusable = ("2147483648", "1e400", "true", "null", "[4]", '"nan"', '" 4"', '"4e1"', '"+4"', '"4."')

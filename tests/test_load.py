@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 
+from orderloom.operators.frames import constant_frame
 from orderloom.plans.backfill import backfill_by_year
 from orderloom.plans.flat import flat_orders
 from orderloom.plans.load import load_extract
@@ -20,16 +21,19 @@ from orderloom.schema import (
     DIM_PRODUCT,
     DIM_TIME,
     FACT_ORDER,
+    SURROGATE_DIMENSIONS,
     TABLES,
 )
 from orderloom.session import overriding
 from orderloom.sources.extract import Extract
 from orderloom.sources.layout import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, PRODUCTS, REVIEWS, SOURCES
+from orderloom.sources.reviews import documents_from_rows
+from orderloom.steps.keys import surrogate_keys
 from orderloom.storage.folder import Folder
 from orderloom.storage.warehouse import ParquetWarehouse
 from tests import small_shop
 from tests.small_shop import as_extract, item, order, payment, review
-from tests.support import CLOCK_CHANGE_ZONE, assert_same_rows, contents, raw_id, stored_id, tuples
+from tests.support import CLOCK_CHANGE_ZONE, assert_same_rows, contents, in_order, raw_id, stored_id, tuples
 
 
 @pytest.fixture(scope="module")
@@ -155,6 +159,58 @@ def test_strict_load_commits_a_clean_extract(spark, loaded, folder, sources):
     assert contents(ParquetWarehouse(folder)) == contents(loaded)
 
 
+@pytest.mark.parametrize("failing", [DIM_TIME, FACT_ORDER], ids=lambda table: table.name)
+def test_strict_load_that_fails_at_one_table_changes_none(spark, loaded, folder, sources, failing):
+    class FailsAfterWriting(ParquetWarehouse):
+        def insert(self, table, rows):
+            super().insert(table, rows)
+            if table is failing:
+                raise OSError("storage is away")
+
+    with pytest.raises(OSError):
+        load_strictly(as_extract(spark, sources), FailsAfterWriting(folder))
+    assert not any(ParquetWarehouse(folder).row_counts().values())
+    load_extract(as_extract(spark, sources), ParquetWarehouse(folder))
+    assert contents(ParquetWarehouse(folder)) == contents(loaded)
+
+
+def test_rerun_leaves_each_rejected_row_open_once(spark, messy_dir, folder):
+    warehouse = ParquetWarehouse(folder)
+    first, second = (load_extract(Extract.from_parquet(spark, messy_dir), warehouse) for _ in range(2))
+    assert second.rejected[FACT_ORDER] > 0
+    assert {table: warehouse.quarantine.read(table).count() for table in TABLES} == dict(first.rejected)
+
+
+def test_unreadable_record_is_quarantined_by_a_load_and_stops_a_strict_one(spark, loaded, tmp_path, folder, sources):
+    sources[PAYMENTS].append((raw_id("o3"), "12x", "voucher", 1, None))
+    extract = Extract.from_files(spark, small_shop.as_files(tmp_path / "files", sources))
+    warehouse = ParquetWarehouse(folder)
+    assert load_strictly(extract, warehouse).violations["unreadable_records"] == 1
+    assert not any(warehouse.row_counts().values())
+
+    kept = warehouse.quarantine.unreadable_records(load_extract(extract, warehouse).load_id).read()
+    assert tuples(kept.select("source", "text")) == [("raw_payments", f"{raw_id('o3')},12x,voucher,1,\r")]
+    assert contents(warehouse) == contents(loaded)
+
+
+def test_reviews_from_a_connector_load_like_their_export(spark, loaded, folder, sources):
+    rows = [
+        ("b", raw_id("o1"), "1"), ("a", raw_id("o1"), "5"), (None, raw_id("o2"), "2"), *[("c", raw_id("o2"), "4")] * 2
+    ]
+    collection = constant_frame(spark, rows, "_id string, order_id string, review_score string")
+    load_extract(
+        as_extract(spark, sources).with_reviews(documents_from_rows(collection, "_id")), ParquetWarehouse(folder)
+    )
+    assert contents(ParquetWarehouse(folder)) == contents(loaded)
+
+
+def test_surrogate_keys_are_the_ids_that_a_first_load_stores(spark, messy_dir, folder):
+    warehouse = ParquetWarehouse(folder)
+    load_extract(Extract.from_parquet(spark, messy_dir), warehouse)
+    stored = [row for table in SURROGATE_DIMENSIONS for row in tuples(warehouse.read(table).select(table.primary_key))]
+    assert in_order(surrogate_keys(spark, messy_dir).select("member_id")) == in_order(stored)
+
+
 def test_strict_load_refuses_a_second_review_and_writes_nothing(spark, folder, sources):
     sources[REVIEWS].append(review("o1", review_score=1))
     warehouse = ParquetWarehouse(folder)
