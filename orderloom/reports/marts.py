@@ -1,31 +1,55 @@
 """Tables derived from the star schema and kept up to date for dashboards."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.numbers import REVENUE
 from orderloom.functions.times import month_start
+from orderloom.operators.joins import enrich, membership
 from orderloom.plans.flat import flat_orders, orders_with
-from orderloom.reports.measures import sales, summed_sales
-from orderloom.schema import FACT_ORDER, Star
+from orderloom.reports.measures import summed_sales
+from orderloom.schema import DIM_TIME, FACT_ORDER, Star, Table
 from orderloom.storage.folder import Folder
+from orderloom.storage.scratch import materialize
 from orderloom.storage.tables import BATCH, BatchTable
 from orderloom.storage.warehouse import ParquetWarehouse
 
 UNKNOWN_MONTH = "unknown"
 
 
+class Months:
+    """A star with only the time members and the orders of some months, given as `yyyy-MM`."""
+
+    def __init__(self, star: Star, months: Sequence[str]):
+        self._star = star
+        moment, firsts = F.col("order_datetime"), [F.lit(f"{month}-01").cast("timestamp_ntz") for month in months]
+        ranges = ((moment >= first) & (moment < first + F.expr("INTERVAL 1 MONTH")) for first in firsts)
+        self._times = star.read(DIM_TIME).where(reduce(or_, ranges, F.lit(False)))
+
+    def read(self, table: Table) -> DataFrame:
+        if table is not FACT_ORDER:
+            return self._times if table is DIM_TIME else self._star.read(table)
+        # Stored, the ids and the orders show their true sizes to the joins that follow.
+        wanted = membership(materialize(self._times.select("order_time_id")), "order_time_id", "is_wanted")
+        orders = enrich(self._star.read(FACT_ORDER), wanted, spread_by="order_id")
+        return materialize(orders.where("is_wanted").select(*FACT_ORDER.columns))
+
+
 def publish_order_mart(star: Star, mart: Folder, months: Sequence[str] | None = None) -> DataFrame:
     """Write the flat orders into one `month_key=yyyy-MM` folder per month, and return the whole mart.
 
     Only the folders of the months written are replaced: those of `months`, or all that have orders.
     """
     month_key = F.coalesce(F.substring(F.col("order_datetime").cast("string"), 1, 7), F.lit(UNKNOWN_MONTH))
-    orders = flat_orders(star).withColumn("month_key", month_key)
+    # Orders of unknown month are those that no time member accounts for, so finding them takes all members.
+    narrow = star if months is None or UNKNOWN_MONTH in months else Months(star, months)
+    orders = flat_orders(narrow).withColumn("month_key", month_key)
     if months is not None:
-        orders = orders.where(F.col("month_key").isin(*months))
+        orders = orders.where(F.col("month_key").isin(list(months)))
     # Rebalancing gives a quiet month one file, and splits a busy one over as many tasks as it needs.
     writer = orders.hint("rebalance", "month_key").write.partitionBy("month_key")
     writer.mode("overwrite").option("partitionOverwriteMode", "DYNAMIC").parquet(mart.path)
@@ -38,30 +62,48 @@ class SalesSummary:
     Each version of the summary carries the number of the last fact batch that it covers, and is written
     in one step, so no load is ever counted twice. Start a new summary after updating stored orders or
     moving the warehouse to another folder.
+
+    Totals whose month or state is unknown are kept apart by the reference that leads nowhere, and move to their
+    group once a load brings that member.
     """
 
     def __init__(self, folder: Folder):
         self._versions = BatchTable(
-            folder, f"month_start date, customer_state string, order_count long, revenue {REVENUE}, orders_added long"
+            folder,
+            "month_start date, customer_state string, order_time_id string, order_customer_id string, "
+            f"order_count long, revenue {REVENUE}, orders_added long",
         )
 
     def read(self) -> DataFrame:
         """The latest version. `orders_added` counts what loads had inserted since the one before."""
-        return self._versions.read(after=self._versions.last_batch() - 1).drop(BATCH)
+        return self._summed(self._latest())
 
     def refresh(self, warehouse: ParquetWarehouse) -> None:
         fact = warehouse.inserts(FACT_ORDER)
         covered, available = self._versions.last_batch(), fact.last_batch()
         if available <= covered:
             return
-        additions = (
-            orders_with(warehouse, "order_date", "customer_state", fact=fact.read(covered, available + 1))
-            .groupBy(month_start(F.col("order_date")).alias("month_start"), "customer_state")
-            .agg(*sales(), F.count_if(F.col(BATCH) > 0).alias("orders_added"))
+        inserted = fact.read(covered, available + 1).withColumns(
+            {"order_count": F.lit(1), "revenue": F.col("payment_value"), "orders_added": (F.col(BATCH) > 0).cast("int")}
         )
-        merged = (
-            additions.unionByName(self.read().withColumn("orders_added", F.lit(0)))
-            .groupBy("month_start", "customer_state")
-            .agg(*summed_sales(), F.sum("orders_added").alias("orders_added"))
+        totals = self._latest().withColumn("orders_added", F.lit(0)).unionByName(inserted, allowMissingColumns=True)
+        totals = totals.withColumnRenamed("customer_state", "known_state")
+        month = F.coalesce("month_start", month_start(F.col("order_date")))
+        state = F.coalesce("known_state", "customer_state")
+        resolved = orders_with(warehouse, "order_date", "customer_state", fact=totals).withColumns(
+            {
+                "month_start": month,
+                "customer_state": state,
+                "order_time_id": F.when(month.isNull(), F.col("order_time_id")),
+                "order_customer_id": F.when(state.isNull(), F.col("order_customer_id")),
+            }
         )
-        self._versions.write(merged, available)
+        self._versions.write(self._summed(resolved, "order_time_id", "order_customer_id"), available)
+
+    def _latest(self) -> DataFrame:
+        return self._versions.read(after=self._versions.last_batch() - 1).drop(BATCH)
+
+    @staticmethod
+    def _summed(totals: DataFrame, *references: str) -> DataFrame:
+        groups = totals.groupBy("month_start", "customer_state", *references)
+        return groups.agg(*summed_sales(), F.sum("orders_added").alias("orders_added"))

@@ -1,26 +1,30 @@
 """Tables, stages and the three kinds of warehouse."""
 
 import re
+from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
+from orderloom.operators import sizing
 from orderloom.operators.frames import constant_frame
 from orderloom.operators.joins import narrowed
+from orderloom.plans.jobs import load_warehouse_bucketed
 from orderloom.plans.load import load_extract
-from orderloom.reports.marts import SalesSummary, publish_order_mart
+from orderloom.reports.marts import Months, SalesSummary, publish_order_mart
 from orderloom.schema import DIM_PRODUCT, DIM_TIME, FACT_ORDER
+from orderloom.session import overriding
 from orderloom.sources.extract import Extract
 from orderloom.sources.snapshot import Snapshot
 from orderloom.storage.catalog import CatalogWarehouse
 from orderloom.storage.database import POSTGRESQL, DatabaseWarehouse, create_statement, embedded_database
-from orderloom.storage.folder import Stages
+from orderloom.storage.folder import Folder, Stages
 from orderloom.storage.scratch import materialize, shared_folder
-from orderloom.storage.tables import BatchTable, KeyedTable
+from orderloom.storage.tables import BatchTable, ConcurrentWriteError, KeyedTable
 from orderloom.storage.warehouse import ParquetWarehouse
 from tests import small_shop
-from tests.support import contents, in_order, plan_of, stored_id, tuples
+from tests.support import contents, in_order, plan_of, read_data_folder, stored_id, tuples, write_data_folder
 
 PAIRS = "key string, value int"
 
@@ -46,6 +50,20 @@ def test_unfinished_batch_is_invisible_and_replaced(spark, folder):
     assert tuples(table.read()) == [("whole", 2, 0)]
 
 
+def test_append_that_another_writer_overtakes_is_an_error(spark, folder, monkeypatch):
+    write = Folder.write
+
+    def write_slowly(*arguments):
+        monkeypatch.undo()
+        BatchTable(folder, PAIRS).append(pairs(spark, ("fast", 1)))
+        write(*arguments)
+
+    monkeypatch.setattr(Folder, "write", write_slowly)
+    with pytest.raises(ConcurrentWriteError):
+        BatchTable(folder, PAIRS).append(pairs(spark, ("slow", 2)))
+    assert tuples(BatchTable(folder, PAIRS).read()) == [("fast", 1, 0)]
+
+
 def test_keyed_table_keeps_the_latest_rows_across_snapshots(spark, folder):
     table = KeyedTable(folder, PAIRS, "key", snapshot_every=2)
     for batch, key in enumerate(["a", None, "a", None, "b"]):
@@ -113,6 +131,20 @@ def test_bucketed_tables_are_matched_without_a_shuffle(spark, data_dir, folder,
     assert matched.count() == spark.sql("SELECT * FROM bucketed_shop.dim_time").count() == times.count()
 
 
+def test_first_load_gets_buckets_for_its_extract(spark, data_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(sizing, "MIN_PARTITION_BYTES", 50_000)
+    extract = {name: rows for name, rows in read_data_folder(data_dir).items() if name.startswith("raw_")}
+    assert len(load_warehouse_bucketed(spark, write_data_folder(tmp_path, extract)).inputFiles()) == 8
+
+
+def test_months_of_a_star_filter_the_time_scan_and_shrink_the_fact(spark, data_dir):
+    with overriding(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        may = Months(Snapshot(spark, data_dir), ["2016-05"])
+        pushed = plan_of(may.read(DIM_TIME)).partition("PushedFilters")[2]
+    assert "GreaterThanOrEqual(order_datetime,2016-05-01T00:00), LessThan(order_datetime,2016-06-01T00:00)" in pushed
+    assert 0 < may.read(FACT_ORDER).count() < Snapshot(spark, data_dir).read(FACT_ORDER).count() / 10
+
+
 def test_republishing_a_month_leaves_the_other_months_files(spark, data_dir, folder):
     snapshot = Snapshot(spark, data_dir)
     before = set(publish_order_mart(snapshot, folder).inputFiles())
@@ -127,3 +159,16 @@ def test_summary_counts_a_load_once(spark, folder):
         load_extract(small_shop.as_extract(spark, small_shop.sources()), warehouse)
         summary.refresh(warehouse)
     assert tuples(summary.read().selectExpr("sum(order_count)", "sum(revenue)", "sum(orders_added)")) == [(5, 185, 5)]
+
+
+def test_summary_moves_a_stored_order_once_its_customer_arrives(spark, folder):
+    warehouse, summary = ParquetWarehouse(folder), SalesSummary(folder / "summary")
+    dangling = (stored_id("old"), None, Decimal(7), *[None] * 5, stored_id("c3"), None, None, None)
+    warehouse.inserts(FACT_ORDER).write(constant_frame(spark, [dangling], FACT_ORDER.schema), 0)
+    warehouse.create_tables()
+    summary.refresh(warehouse)
+    assert tuples(summary.read()) == [(None, None, 1, 7, 0)]
+
+    load_extract(small_shop.as_extract(spark, small_shop.sources()), warehouse)
+    summary.refresh(warehouse)
+    assert tuples(summary.read().where("month_start IS NULL")) == [(None, "PE", 1, 7, 0)]
