@@ -54,7 +54,7 @@ def stream_payment_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's payment method, installments and total paid."""
     job = PaymentLabels(new_folder(spark, "payment-labels"))
     replay(job, Extract.from_parquet(spark, data_dir).raw(PAYMENTS), arrival_order=OUT_OF_ORDER)
-    return job.table.read()
+    return job.read()
 
 
 def stream_latest_order_status(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,22 +4,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.ids import canonical_id
-from orderloom.functions.numbers import EXACT_AMOUNT, sum_or_zero
-from orderloom.operators.dedup import POSITION
+from orderloom.functions.numbers import EXACT_AMOUNT
+from orderloom.operators.dedup import POSITION, keep_first, keep_last
 from orderloom.operators.frames import markers_to_null, with_costly_columns
-from orderloom.operators.joins import enrich, membership
+from orderloom.operators.joins import Lookup, enrich, narrowed
 from orderloom.plans.orders import (
-    distinct_payments,
+    PAYMENT_KEY,
     fill_payment_defaults,
     first_customers,
-    payment_summary,
+    payment_label,
     with_locations,
     with_order_datetime,
 )
 from orderloom.sources.layout import PAYMENTS
 from orderloom.storage.folder import Folder
-from orderloom.storage.tables import BATCH, BatchTable, KeyedTable
-from orderloom.streaming.job import StreamJob, first_arrivals
+from orderloom.storage.tables import BATCH, KeyedTable, TotalsTable
+from orderloom.streaming.job import Ledger, StreamJob, batch_time, first_arrivals
 
 
 class DailyOrders(StreamJob):
@@ -34,30 +34,20 @@ class DailyOrders(StreamJob):
         super().__init__(folder)
         self._customers = first_customers(customers)
         schema = "order_date date, customer_state string, order_count long, last_purchase timestamp_ntz"
-        self.table = KeyedTable(folder / "daily_orders", schema, *self.KEY)
+        totals = {"order_count": F.sum("order_count"), "last_purchase": F.max("last_purchase")}
+        self.table = TotalsTable(folder / "daily_orders", schema, *self.KEY, **totals)
 
     def changes(self, orders: DataFrame) -> DataFrame:
         timed = with_order_datetime(markers_to_null(orders)).drop("order_status", "order_purchase_timestamp")
         return first_arrivals(timed, "order_id").dropna(subset="order_datetime")
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        added = with_locations(rows, self._customers).select(
-            F.col("order_datetime").cast("date").alias("order_date"),
-            "customer_state",
-            F.lit(1).alias("order_count"),
-            F.col("order_datetime").alias("last_purchase"),
-            F.lit(True).alias("is_changed"),
+        added = (
+            with_locations(rows, self.stored_once("customers", self._customers))
+            .groupBy(F.col("order_datetime").cast("date").alias("order_date"), "customer_state")
+            .agg(F.count("*").alias("order_count"), F.max("order_datetime").alias("last_purchase"))
         )
-        totals = (
-            added.unionByName(self.table.read(before=batch), allowMissingColumns=True)
-            .groupBy(*self.KEY)
-            .agg(
-                F.sum("order_count").alias("order_count"),
-                F.max("last_purchase").alias("last_purchase"),
-                F.bool_or("is_changed").alias("is_changed"),
-            )
-        )
-        self.table.upsert(totals.where("is_changed"), batch)
+        self.table.upsert(added, batch)
 
 
 class LatestStatus(StreamJob):
@@ -89,27 +79,58 @@ class LatestStatus(StreamJob):
 class PaymentLabels(StreamJob):
     """Each order's payment method, installments and total paid. Rows may arrive in any order.
 
-    An earlier copy of a payment that comes late displaces the one counted so far. So payments are
-    kept in a ledger, from which every batch recomputes just the orders that it touches.
+    The stream's state holds each payment's first row, and a batch adds to an order only what it changes. An
+    earlier copy that comes late displaces the one counted so far. If their amounts differ, the counted one is
+    fetched from the batch that had it.
     """
 
     def __init__(self, folder: Folder):
         super().__init__(folder)
-        self._ledger = BatchTable(folder / "payments", PAYMENTS.schema)
-        self.table = KeyedTable(
+        self._counted = Ledger(folder / "payments", PAYMENTS.schema)
+        self._totals = TotalsTable(
             folder / "order_payments",
-            f"order_id string, payment_method string, installments int, payment_count long, paid_total {EXACT_AMOUNT}",
+            "order_id string, types array<string>, first_row struct<position long, installments int>, "
+            f"payment_count long, paid_total {EXACT_AMOUNT}",
             "order_id",
+            types=F.array_distinct(F.flatten(F.collect_set("types"))),
+            first_row=F.min("first_row"),
+            payment_count=F.sum("payment_count"),
+            paid_total=F.sum("paid_total"),
         )
 
     def changes(self, payments: DataFrame) -> DataFrame:
-        return markers_to_null(payments)
+        """The payments whose first row `came` in this batch, with the earlier batches in which they were `seen`."""
+        amount = F.coalesce("paid_amount", F.lit(0))
+        identified = markers_to_null(payments).dropna(subset="order_id")
+        rows = identified.withColumns({"paid_amount": amount, "came": batch_time()})
+        firsts = keep_first(rows, *PAYMENT_KEY, seen=F.collect_set("came"), varies=F.min(amount) != F.max(amount))
+        return firsts.where("came = array_max(seen)").withColumn("seen", F.array_remove("seen", F.col("came")))
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        touched = self._ledger.write(distinct_payments(rows), batch).select("order_id").distinct()
-        ledger = self._ledger.read(before=batch + 1).drop(BATCH)
-        payments = enrich(ledger, membership(touched, "order_id", "is_touched"), spread_by=POSITION).where("is_touched")
-        orders = payment_summary(
-            distinct_payments(payments), payment_count=F.count("*"), paid_total=sum_or_zero("paid_amount", EXACT_AMOUNT)
+        if (any_row := rows.first()) is None:
+            return
+        self._counted.file(rows, any_row.came)
+        earlier = self._counted.filed_at(rows.where("varies").select(F.explode("seen")))
+        counted = keep_last(narrowed(earlier, rows.where("varies"), "order_id"), *PAYMENT_KEY, by=BATCH)
+        displaced = counted.select(*PAYMENT_KEY, F.col("paid_amount").alias("old"))
+
+        is_new = F.size("seen") == 0
+        paid_before = F.when(is_new, 0).when(F.col("varies"), F.col("old")).otherwise(F.col("paid_amount"))
+        first_row = F.struct(F.col(POSITION).alias("position"), F.col("payment_installments").alias("installments"))
+        added = (
+            enrich(rows, Lookup(displaced, *PAYMENT_KEY, match_nulls=True), spread_by=POSITION)
+            .groupBy("order_id")
+            .agg(
+                F.collect_set("payment_type").alias("types"),
+                F.min(first_row).alias("first_row"),
+                F.count_if(is_new).alias("payment_count"),
+                F.sum(F.col("paid_amount") - paid_before).alias("paid_total"),
+            )
         )
-        self.table.upsert(fill_payment_defaults(orders), batch)
+        self._totals.upsert(added, batch)
+
+    def read(self) -> DataFrame:
+        """One row per order that has a payment so far."""
+        label = payment_label(F.col("types")).alias("payment_method")
+        orders = self._totals.read().select("order_id", label, "first_row.installments", "payment_count", "paid_total")
+        return fill_payment_defaults(orders)

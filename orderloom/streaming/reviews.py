@@ -6,16 +6,16 @@ from pyspark.sql import functions as F
 from orderloom.functions.ids import canonical_id
 from orderloom.functions.times import seconds_between
 from orderloom.operators.constraints import REASONS, accepted, rejected, with_reasons
-from orderloom.operators.dedup import POSITION, keep_first
-from orderloom.operators.frames import markers_to_null
+from orderloom.operators.dedup import POSITION
+from orderloom.operators.frames import markers_to_null, with_costly_columns
 from orderloom.operators.joins import Lookup, enrich, narrowed
 from orderloom.plans.orders import with_order_datetime
 from orderloom.schema import FACT_ORDER, NO_NUMBER
 from orderloom.sources.reviews import parse_reviews
-from orderloom.storage.folder import Folder
+from orderloom.storage.folder import SUCCESS_MARKER, Folder, Stages
 from orderloom.storage.tables import BATCH, BatchTable
-from orderloom.storage.warehouse import ParquetWarehouse
-from orderloom.streaming.job import StreamJob, first_arrivals
+from orderloom.storage.warehouse import ParquetWarehouse, overlaid
+from orderloom.streaming.job import Ledger, StreamJob, batch_time, first_arrivals
 
 THIRTY_DAYS_SECONDS = 30 * 24 * 3600
 
@@ -45,6 +45,9 @@ class ReviewIngest(StreamJob):
 class LateScores(StreamJob):
     """Gives stored orders that have no score the first usable one that arrives for them.
 
+    The unscored orders of each of the fact's batches are copied once, and reviews are matched against the copies.
+    The stream's state offers only one review per order, so the job never has to read its own corrections.
+
     `applied` logs each corrected row with its `previous_score` and `review_pos`. It is written before
     the fact, so a repeated batch applies the same corrections and doesn't look for them anew.
     """
@@ -52,55 +55,90 @@ class LateScores(StreamJob):
     def __init__(self, warehouse: ParquetWarehouse):
         super().__init__(warehouse.folder / "streams" / "late_scores")
         self._warehouse = warehouse
+        self._copies = BatchTable(self.folder / "unscored", FACT_ORDER.schema)
+        self._own_updates = self.folder / "own_updates"
         schema = FACT_ORDER.schema.add("previous_score", "integer").add("review_pos", "long")
         self.applied = BatchTable(self.folder / "applied", schema)
 
     def changes(self, documents: DataFrame) -> DataFrame:
-        scored = parse_reviews(documents).where(F.col("score") != NO_NUMBER).withColumnRenamed(POSITION, "review_pos")
-        return scored.select(canonical_id(F.col("order_id")).alias("order_id"), "score", "review_pos")
+        scored = parse_reviews(documents).where(F.col("score") != NO_NUMBER).withColumnRenamed("order_id", "spelled")
+        keyed = with_costly_columns(scored, order_id=canonical_id(F.col("spelled")))
+        firsts = first_arrivals(keyed.select(POSITION, "order_id", "score"), "order_id")
+        return firsts.withColumnRenamed(POSITION, "review_pos")
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        reviews = keep_first(rows.dropna(), "order_id", by="review_pos")
-        unscored = self._warehouse.read(FACT_ORDER).where(F.col("score").isNull() | (F.col("score") == NO_NUMBER))
-        waiting = narrowed(unscored, reviews, "order_id").withColumnRenamed("score", "previous_score")
-        corrected = self.applied.write(waiting.join(reviews, "order_id"), batch)
+        waiting = narrowed(self._unscored(), rows, "order_id").withColumnRenamed("score", "previous_score")
+        corrected = self.applied.write(waiting.join(rows, "order_id"), batch)
         if not corrected.isEmpty():
-            self._warehouse.update(FACT_ORDER, corrected)
+            (self._own_updates / f"{BATCH}={self._warehouse.update(FACT_ORDER, corrected)}").mark(SUCCESS_MARKER)
+
+    def _unscored(self) -> DataFrame:
+        """The orders that have no score but for this job, as loads and other writers have left them."""
+        is_unscored = F.col("score").isNull() | (F.col("score") == NO_NUMBER)
+        inserts, updates = self._warehouse.inserts(FACT_ORDER), self._warehouse.updates(FACT_ORDER)
+        copied, stored = self._copies.last_batch(), inserts.last_batch()
+        if stored > copied:
+            self._copies.write(inserts.read(copied, stored + 1).where(is_unscored), stored)
+        foreign = sorted(set(updates.batches()) - set(map(int, self._own_updates.partitions(BATCH))))
+        current = overlaid(self._copies.read(), updates.read_batches(foreign), FACT_ORDER)
+        return current.where(is_unscored).drop(BATCH)
 
 
 class ReviewedOrders(StreamJob):
     """Joins each order to the reviews written within a time limit of its purchase, whichever arrives first.
 
-    Spark's own outer join of two streams needs a watermark, which drops late rows. Here both sides are
-    kept as tables, and each batch joins its new rows of either side to the other. An order without a
-    review is written at once, and `read` hides that row if a review turns up later.
+    Spark's own outer join of two streams needs a watermark, which drops late rows. Here the stream's state holds
+    each order's purchase time and hands it to the batches that bring its reviews. Reviews that come before their
+    order wait in a ledger. An order without a review is written at once, and `read` hides that row if a review
+    turns up later.
     """
 
     def __init__(self, folder: Folder, within_seconds: int = THIRTY_DAYS_SECONDS):
         super().__init__(folder)
         self._within_seconds = within_seconds
-        self._arrivals = BatchTable(
-            folder / "arrivals",
-            "order_id string, order_datetime timestamp_ntz, review_pos long, score int, created_at timestamp_ntz",
-        )
+        self._early = Ledger(folder / "early", "order_id string, review_pos long, score int, created_at timestamp_ntz")
         self._joined = BatchTable(
             folder / "joined",
             "order_id string, order_datetime timestamp_ntz, review_pos long, score int, seconds_to_review long",
         )
 
     def changes(self, orders: DataFrame, documents: DataFrame) -> DataFrame:
+        """The batch's reviews, and a row from the state for every order that either side names."""
         timed = with_order_datetime(markers_to_null(orders)).select(POSITION, "order_id", "order_datetime")
-        purchases = first_arrivals(timed, "order_id").drop(POSITION).dropna()
         parsed = parse_reviews(documents).withColumnRenamed(POSITION, "review_pos").fillna({"score": NO_NUMBER})
         reviews = parsed.select("order_id", "review_pos", "score", "created_at").dropna()
-        return purchases.unionByName(reviews, allowMissingColumns=True)
+        is_order = F.col(POSITION).isNotNull()
+        known = (
+            timed.dropna(subset="order_id")
+            .unionByName(reviews.select("order_id"), allowMissingColumns=True)
+            .withColumn("now", batch_time())
+            .groupBy("order_id")
+            .agg(
+                F.min_by("order_datetime", POSITION).alias("order_datetime"),
+                F.min(F.when(is_order, F.col("now"))).alias("ordered"),
+                F.collect_set(F.when(~is_order, F.col("now"))).alias("reviewed"),
+                F.max("now").alias("now"),
+            )
+        )
+        return known.unionByName(reviews, allowMissingColumns=True)
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        new = self._arrivals.write(rows, batch)
-        earlier, so_far = self._arrivals.read(before=batch), self._arrivals.read(before=batch + 1)
-        matches = self._matches(reviews=new, orders=earlier).union(self._matches(reviews=so_far, orders=new))
-        unreviewed = self._without_match(new.dropna(subset="order_datetime").drop("created_at"), matches)
-        self._joined.write(matches.unionByName(unreviewed, allowMissingColumns=True), batch)
+        known = rows.dropna(subset="now").drop("review_pos", "score", "created_at")
+        if (any_row := known.first()) is None:
+            return
+        new_reviews = rows.dropna(subset="review_pos").select("order_id", "review_pos", "score", "created_at")
+        new_reviews = enrich(new_reviews, Lookup(known, "order_id"), spread_by="review_pos")
+        self._early.file(new_reviews.where("ordered IS NULL"), any_row.now)
+
+        new_orders = known.where("ordered = now").dropna(subset="order_datetime")
+        early = self._early.filed_at(new_orders.select(F.explode(F.array_remove("reviewed", F.col("now")))))
+        early = enrich(early.drop(BATCH), Lookup(new_orders, "order_id"), spread_by="review_pos")
+        seconds = seconds_between(F.col("order_datetime"), F.col("created_at"))
+        timely = new_reviews.unionByName(early).where(seconds.between(0, self._within_seconds))
+        with Stages(self.folder) as stages:
+            matches = stages.write("matches", timely.withColumn("seconds_to_review", seconds).to(self._joined.schema))
+            unreviewed = self._without_match(new_orders, matches)
+            self._joined.write(matches.unionByName(unreviewed, allowMissingColumns=True), batch)
 
     def read(self) -> DataFrame:
         """One row per order and matching review, and one with nulls per order that has none so far."""
@@ -108,15 +146,6 @@ class ReviewedOrders(StreamJob):
         matches = rows.where("review_pos IS NOT NULL")
         return matches.union(self._without_match(rows.where("review_pos IS NULL"), matches))
 
-    def _matches(self, reviews: DataFrame, orders: DataFrame) -> DataFrame:
-        purchases = Lookup(orders.select("order_id", "order_datetime").dropna(), "order_id")
-        return (
-            enrich(reviews.dropna(subset="review_pos").drop("order_datetime"), purchases, spread_by="review_pos")
-            .withColumn("seconds_to_review", seconds_between(F.col("order_datetime"), F.col("created_at")))
-            .where(F.col("seconds_to_review").between(0, self._within_seconds))
-            .select(*self._joined.schema.names)
-        )
-
     @staticmethod
     def _without_match(orders: DataFrame, matches: DataFrame) -> DataFrame:
         return orders.join(matches.select("order_id").distinct(), "order_id", "left_anti")

@@ -7,16 +7,17 @@ from orderloom.operators.frames import constant_frame
 from orderloom.plain_sql import plain_sql
 from orderloom.plans.load import load_extract
 from orderloom.registry import all_jobs
-from orderloom.sources.layout import CUSTOMERS, ORDERS, REVIEWS
+from orderloom.schema import FACT_ORDER
+from orderloom.sources.layout import CUSTOMERS, ORDERS, PAYMENTS, REVIEWS
 from orderloom.storage.warehouse import ParquetWarehouse
 from orderloom.streaming.job import StreamJob
-from orderloom.streaming.orders import DailyOrders
+from orderloom.streaming.orders import DailyOrders, PaymentLabels
 from orderloom.streaming.replay import replay
-from orderloom.streaming.reviews import ReviewedOrders, ReviewIngest
+from orderloom.streaming.reviews import LateScores, ReviewedOrders, ReviewIngest
 from orderloom.streaming.warehouse import WarehouseStream
 from tests import small_shop
-from tests.small_shop import as_extract, order, review
-from tests.support import assert_matches_sql, contents, in_order, numbered, raw_id, tuples
+from tests.small_shop import as_extract, order, payment, review
+from tests.support import assert_matches_sql, contents, in_order, numbered, raw_id, stored_id, tuples
 
 STREAM_JOBS = {name: job for name, job in all_jobs().items() if name.startswith("stream_")}
 
@@ -131,3 +132,45 @@ def test_unusable_documents_are_quarantined_with_their_text(spark, folder):
         ("corrupt", '{"_id": "b", "ord'),
         ("missing_id", "{}"),
     ]
+
+
+def rows_read(spark) -> dict[int, int]:
+    """How many rows each of the latest stages read from files."""
+    context, java = spark.sparkContext, spark.sparkContext._jvm
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    no_quantiles = context._gateway.new_array(java.double, 0)
+    stages = context._jsc.sc().statusStore().stageList(None, False, False, no_quantiles, java.java.util.ArrayList())
+    return {stage.stageId(): stage.inputRecords() for stage in map(stages.apply, range(min(200, stages.size())))}
+
+
+@pytest.mark.parametrize("kind", [DailyOrders, PaymentLabels, ReviewedOrders, LateScores])
+def test_equal_batches_read_equally_many_rows(spark, folder, kind):
+    batches = [[f"o{batch}.{number}" for number in range(20)] for batch in range(6)]
+    warehouse, when = ParquetWarehouse(folder / "warehouse"), "2018-01-01 00:00:00"
+    fact = [(stored_id(alias), score, *[None] * 10) for own in batches for alias, score in zip(own, [None, 5] * 10)]
+    warehouse.inserts(FACT_ORDER).write(constant_frame(spark, fact, FACT_ORDER.schema), 0)
+    customers = (folder / "customers").save(
+        as_extract(spark, {CUSTOMERS: small_shop.sources()[CUSTOMERS] * 100}).customers
+    )
+    job, sources = {
+        DailyOrders: lambda: (DailyOrders(folder / "job", customers), [ORDERS]),
+        PaymentLabels: lambda: (PaymentLabels(folder / "job"), [PAYMENTS]),
+        ReviewedOrders: lambda: (ReviewedOrders(folder / "job"), [ORDERS, REVIEWS]),
+        LateScores: lambda: (LateScores(warehouse), [REVIEWS]),
+    }[kind]()
+    row_of = {
+        ORDERS: lambda alias: order(alias, "c1", None, when),
+        PAYMENTS: lambda alias: payment(alias, 1, "voucher", 1),
+        REVIEWS: lambda alias: review(alias, review_score=3, review_created_at=when),
+    }
+
+    inboxes, per_batch = {source: Inbox(folder, source) for source in sources}, []
+    for aliases in batches:
+        for source, inbox in inboxes.items():
+            inbox.send(list(map(row_of[source], aliases)))
+        before = max(rows_read(spark))
+        job.start(
+            *(inbox.stream() for inbox in inboxes.values()), state_partitions=1, availableNow=True
+        ).awaitTermination()
+        per_batch.append(sum(rows for stage, rows in rows_read(spark).items() if stage > before))
+    assert 20 <= per_batch[-1] <= per_batch[1] < 500
