@@ -170,8 +170,8 @@ def _replacing(rows: DataFrame, name: str, value: Column, fields: str) -> tuple[
     """The columns that pass through followed by `value`, and the schema with the new fields in its place."""
     added = StructType.fromDDL(fields)
     rest = rows.drop(name, *added.names).schema
-    source = rows.select(*(f"`{column.replace('`', '``')}`" for column in rest.names), value.alias(name))
-    return source, StructType(rest.fields + added.fields)
+    source = rows.select(*(f"`{column.replace('`', '``')}`" for column in rest.names), value)
+    return source.toDF(*(f"column_{no}" for no in range(len(rest) + 1))), StructType(rest.fields + added.fields)
 
 
 def _gathered(ids: np.ndarray, starts: np.ndarray, stops: np.ndarray, picks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
