@@ -79,7 +79,9 @@ class Load:
     def quarantine_unreadable(self, extract: Extract) -> None:
         if extract.unreadable is not None:
             kept = self.warehouse.quarantine.unreadable_records(self.report.load_id)
-            self.report.unreadable_records = kept.save(extract.unreadable, replace=True).count()
+            if not kept.is_complete():
+                kept.write(extract.unreadable, replace=True)
+            self.report.unreadable_records = kept.read().count()
 
     def stage(self, table: Table, offered: DataFrame) -> Staged:
         """Fix a table's offered rows, which are computed from the very table that they will change."""

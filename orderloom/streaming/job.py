@@ -81,7 +81,8 @@ class Ledger:
 
     def filed_at(self, times: DataFrame) -> DataFrame:
         """The rows of the batches whose times are in a one-column frame, with that time as `batch`."""
-        return self._table.read_batches(sorted(time for (time,) in times.distinct().collect()))
+        wanted = {time for (time,) in times.distinct().collect()}
+        return self._table.read_batches(sorted(wanted and wanted.intersection(self._table.batches())))
 
 
 def batch_time() -> Column:

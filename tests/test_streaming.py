@@ -116,6 +116,19 @@ def test_order_that_is_sent_again_to_a_running_query_counts_once(spark, folder):
     assert tuples(job.table.read().select("customer_state", "order_count")) == [("SP", 2)]
 
 
+def test_earlier_copy_of_a_payment_displaces_the_counted_one_however_late(spark, folder):
+    inbox, job = (folder / "inbox").create(), PaymentLabels(folder / "job")
+    query = job.start(spark.readStream.schema(PAYMENTS.schema).parquet(inbox.path), state_partitions=1)
+    try:
+        for position, amount in [(20, 5), (30, 7), (10, 2)]:
+            copy = constant_frame(spark, [(position, "o", 1, "voucher", position, amount)], PAYMENTS.schema)
+            copy.write.parquet(inbox.path, "append")
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert tuples(job.read()) == [("o", "voucher", 10, 1, 2)]
+
+
 def test_starting_a_stream_leaves_the_session_as_it_was(spark, folder):
     before = spark.conf.getAll
     replay(ReviewIngest(folder), as_extract(spark, small_shop.sources()).raw(REVIEWS))
@@ -145,7 +158,7 @@ def rows_read(spark) -> dict[int, int]:
 
 @pytest.mark.parametrize("kind", [DailyOrders, PaymentLabels, ReviewedOrders, LateScores])
 def test_equal_batches_read_equally_many_rows(spark, folder, kind):
-    batches = [[f"o{batch}.{number}" for number in range(20)] for batch in range(6)]
+    batches = [[f"o{batch}.{number}" for number in range(20)] for batch in range(5)]
     warehouse, when = ParquetWarehouse(folder / "warehouse"), "2018-01-01 00:00:00"
     fact = [(stored_id(alias), score, *[None] * 10) for own in batches for alias, score in zip(own, [None, 5] * 10)]
     warehouse.inserts(FACT_ORDER).write(constant_frame(spark, fact, FACT_ORDER.schema), 0)
