@@ -10,7 +10,7 @@ Pieces longer than half a sequence each open one. The others are placed in a few
    gap, so that a piece and its slot are neighbours among the few rows of one height.
 4. The gaps shrink by what they took, and pieces that found the stack empty wait for the next step.
 
-Only counts per length reach the driver, and a length that many pieces share is spread over many ranges.
+Only counts per length are collected, and a length that many pieces share is spread over many ranges.
 """
 
 from dataclasses import dataclass
