@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom.plans.backfill import backfill_by_year
 from orderloom.plans.load import LoadReport, load_extract
 from orderloom.plans.retry import retry_quarantine
+from orderloom.plans.rollback import roll_back
 from orderloom.plans.strict import load_strictly
 from orderloom.plans.upsert import upsert_extract
 from orderloom.registry import all_jobs
@@ -74,6 +75,12 @@ def retry(spark: SparkSession, args: argparse.Namespace) -> None:
     _print_report(retry_quarantine(_warehouse(spark, args), args.load_id, products))
 
 
+def undo(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take back the latest load of a warehouse of Parquet folders."""
+    for table, rows in roll_back(ParquetWarehouse(Folder(spark, args.warehouse)), args.load_id).items():
+        print(f"  {table.name}: {rows} removed")
+
+
 def sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a Spark SQL query over a warehouse's six tables."""
     _warehouse(spark, args).create_views()
@@ -129,6 +136,9 @@ def _parser() -> argparse.ArgumentParser:
     retry_command = command(retry, warehouse)
     retry_command.add_argument("load_id")
     retry_command.add_argument("--products", metavar="PATH", help="a late catalogue to merge first")
+    undo_command = command(undo)
+    undo_command.add_argument("warehouse")
+    undo_command.add_argument("load_id")
     command(sql, warehouse, result).add_argument("query")
     command(land, files).add_argument("data_dir")
     command(snapshot, warehouse).add_argument("data_dir")

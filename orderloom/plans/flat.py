@@ -1,10 +1,13 @@
 """The fact joined back to its dimensions, which is where every report starts."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.functions.numbers import REVENUE
 from orderloom.operators.joins import Lookup, enrich
-from orderloom.schema import FACT_ORDER, MEASURES, Star
+from orderloom.schema import FACT_ORDER, MEASURES, TABLES, Star, Table
 
 FLAT_COLUMNS = (
     "order_id",
@@ -40,3 +43,18 @@ def flat_orders(star: Star, fact: DataFrame | None = None) -> DataFrame:
     added = [] if fact is None else [name for name in fact.columns if name not in FACT_ORDER.columns]
     renamed = orders.withColumnsRenamed({"order_customer_id": "customer_id", "order_product_id": "product_id"})
     return renamed.select(*FLAT_COLUMNS, *added)
+
+
+def table_totals(star: Star) -> DataFrame:
+    """Each table's rows and distinct keys, and the fact's total value."""
+
+    def totals(table: Table) -> DataFrame:
+        value = F.sum("payment_value") if table is FACT_ORDER else F.lit(None)
+        return star.read(table).agg(
+            F.lit(table.name).alias("table_name"),
+            F.count("*").alias("row_count"),
+            F.count_distinct(table.primary_key).alias("distinct_keys"),
+            value.cast(REVENUE).alias("total_value"),
+        )
+
+    return reduce(DataFrame.union, map(totals, TABLES))

@@ -12,17 +12,18 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.functions.numbers import REVENUE
 from orderloom.operators.constraints import REASONS, rejected
 from orderloom.operators.dedup import POSITION
 from orderloom.operators.frames import constant_frame
+from orderloom.operators.joins import Lookup, enrich
 from orderloom.operators.sizing import partitions_for
 from orderloom.plans import dimensions, orders
 from orderloom.plans.backfill import backfill_by_year
 from orderloom.plans.dimensions import SOURCE_KEY, Offers
 from orderloom.plans.fact import keyed_orders, new_orders, stored_surrogates, with_unidentified
-from orderloom.plans.flat import flat_orders
+from orderloom.plans.flat import flat_orders, orders_with, table_totals
 from orderloom.plans.history import location_history, status_transitions
+from orderloom.plans.items import load_items
 from orderloom.plans.load import Load, extract_offers, load_extract
 from orderloom.plans.preview import dry_run
 from orderloom.plans.retry import retry_quarantine
@@ -36,9 +37,8 @@ from orderloom.schema import (
     DIM_TIME,
     DIMENSIONS,
     FACT_ORDER,
+    FACT_ORDER_ITEM,
     TABLES,
-    Star,
-    Table,
 )
 from orderloom.session import side_by_side
 from orderloom.sources.extract import Extract
@@ -127,6 +127,16 @@ def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return flat_orders(warehouse, warehouse.read_marking_new(FACT_ORDER))
 
 
+def load_fact_order_item(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The item fact after a load, with each item's category and its order's purchase time."""
+    extract, warehouse = Extract.from_parquet(spark, data_dir), Snapshot(spark, data_dir).working_copy()
+    load_items(extract.items, warehouse, load_extract(extract, warehouse).load_id)
+    times = Lookup(orders_with(warehouse, "order_datetime").select("order_id", "order_datetime"), "order_id")
+    items = warehouse.read(FACT_ORDER_ITEM).withColumn("item", F.xxhash64(*FACT_ORDER_ITEM.key_columns))
+    described = enrich(items, Lookup(warehouse.read(DIM_PRODUCT), "product_id"), times, spread_by="item")
+    return described.select(*FACT_ORDER_ITEM.columns, "product_category", "order_datetime")
+
+
 def load_warehouse_bucketed(spark: SparkSession, data_dir: str, buckets: int | None = None) -> DataFrame:
     """The fact after a load into bucketed catalog tables, which finds stored keys without shuffling them."""
     extract, snapshot = Extract.from_parquet(spark, data_dir), Snapshot(spark, data_dir)
@@ -193,7 +203,7 @@ def resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
     restarted = ParquetWarehouse(warehouse.folder)
     load_extract(extract, restarted)
-    at_end = _table_totals(restarted).select("table_name", F.col("row_count").alias("rows_at_end"), "distinct_keys")
+    at_end = table_totals(restarted).select("table_name", F.col("row_count").alias("rows_at_end"), "distinct_keys")
     return constant_frame(spark, at_stop, "table_name string, rows_at_stop long").join(at_end, "table_name")
 
 
@@ -230,7 +240,7 @@ def load_warehouse_to_database(
         warehouse = DatabaseWarehouse(new_folder(spark, "warehouse"), database, properties)
         load_extract(extract, warehouse)
         rerun = [(table.name, rows) for table, rows in load_extract(extract, warehouse).inserted.items()]
-        totals = materialize(_table_totals(warehouse))
+        totals = materialize(table_totals(warehouse))
     return totals.join(constant_frame(spark, rerun, "table_name string, inserted_by_rerun long"), "table_name").select(
         "table_name", "row_count", "distinct_keys", "inserted_by_rerun", "total_value"
     )
@@ -271,16 +281,3 @@ def _merge_dimension(spark: SparkSession, data_dir: str, offer: Offers) -> DataF
     with Load(warehouse) as load:
         load.merge_dimensions(offer)
     return warehouse.read_marking_new(table)
-
-
-def _table_totals(star: Star) -> DataFrame:
-    def totals(table: Table) -> DataFrame:
-        value = F.sum("payment_value") if table is FACT_ORDER else F.lit(None)
-        return star.read(table).agg(
-            F.lit(table.name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            F.count_distinct(table.primary_key).alias("distinct_keys"),
-            value.cast(REVENUE).alias("total_value"),
-        )
-
-    return reduce(DataFrame.union, map(totals, TABLES))

@@ -64,11 +64,13 @@ class Load:
         self.report = LoadReport(load_id or f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:8]}")
         self.stages = Stages(warehouse.folder)
         self._requarantine = requarantine
+        warehouse.running_load = self.report.load_id
 
     def __enter__(self) -> Load:
         return self
 
     def __exit__(self, *failure) -> None:
+        self.warehouse.running_load = ""
         self.stages.drop()
 
     def stage_orders(self, extract: Extract) -> DataFrame:

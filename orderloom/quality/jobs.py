@@ -10,6 +10,7 @@ from orderloom.plans.orders import PAYMENT_KEY, detailed_orders, first_orders
 from orderloom.plans.preview import dry_run
 from orderloom.quality import checks, profiles, reconcile
 from orderloom.quality.audit import audit_star
+from orderloom.quality.drift import extract_drift
 from orderloom.schema import FACT_ORDER
 from orderloom.sources.extract import Extract
 from orderloom.sources.snapshot import Snapshot
@@ -109,3 +110,8 @@ def ignored_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changes to stored orders that an insert-only load ignores, field by field."""
     orders = keyed_orders(detailed_orders(Extract.from_parquet(spark, data_dir)).drop("customer_id", "product_id"))
     return reconcile.ignored_changes(orders, Snapshot(spark, data_dir))
+
+
+def detect_extract_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the new orders' statuses, payments, states, scores and amounts drift from the stored ones."""
+    return extract_drift(Extract.from_parquet(spark, data_dir), Snapshot(spark, data_dir))

@@ -60,8 +60,8 @@ class SalesSummary:
     """Orders and revenue by month and state, refreshed from only the orders that loads have inserted since.
 
     Each version of the summary carries the number of the last fact batch that it covers, and is written
-    in one step, so no load is ever counted twice. Start a new summary after updating stored orders or
-    moving the warehouse to another folder.
+    in one step, so no load is ever counted twice. Start a new summary after updating stored orders,
+    undoing a load that it covers, or moving the warehouse to another folder.
 
     Totals whose month or state is unknown are kept apart by the reference that leads nowhere, and move to their
     group once a load brings that member.

@@ -29,7 +29,7 @@ class Field:
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A warehouse table, whose first field is its primary key.
+    """A warehouse table, whose first field, or first `key_fields`, are its primary key.
 
     Where that key is a surrogate, `natural_key` names the unique column that identifies a member.
     """
@@ -37,6 +37,7 @@ class Table:
     name: str
     fields: tuple[Field, ...]
     natural_key: str | None = None
+    key_fields: int = 1
 
     def __getitem__(self, name: str) -> Field:
         return {field.name: field for field in self.fields}[name]
@@ -48,6 +49,10 @@ class Table:
     def primary_key(self) -> str:
         return self.fields[0].name
 
+    @property
+    def key_columns(self) -> list[str]:
+        return self.columns[: self.key_fields]
+
     @property
     def merge_key(self) -> str:
         """The column that decides whether an offered row is already stored."""
@@ -70,7 +75,7 @@ class Table:
 
     def _constraints(self, field: Field) -> dict[str, object]:
         constraints = {
-            "primary_key": field.name == self.primary_key,
+            "primary_key": field.name in self.key_columns,
             "unique": field.name == self.natural_key,
             "max_length": field.width,
             "references": field.references and field.references.name,
@@ -130,6 +135,19 @@ FACT_ORDER = Table(
     ),
 )
 
+# An optional seventh table, for Parquet warehouses.
+FACT_ORDER_ITEM = Table(
+    "fact_order_item",
+    (
+        Field("order_id", references=FACT_ORDER),
+        Field("order_item_id", T.IntegerType()),
+        Field("product_id", references=DIM_PRODUCT),
+        Field("product_price", MONEY),
+        Field("freight_value", MONEY),
+    ),
+    key_fields=2,
+)
+
 MEASURES = ("score", "payment_value", "product_price", "freight_value", "installments", "number_of_items")
 
 DIMENSIONS = (DIM_ORDER_STATUS, DIM_TIME, DIM_CUSTOMER, DIM_PRODUCT, DIM_PAYMENT_METHOD)

@@ -3,12 +3,14 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from orderloom.operators.constraints import REASONS, accepted, rejected
 from orderloom.operators.frames import markers_to_null
 from orderloom.sources.files import number_records, read_csv
 from orderloom.sources.layout import ITEMS, Source
 from orderloom.storage.folder import Folder
-from orderloom.storage.scratch import new_folder
+from orderloom.storage.scratch import materialize, new_folder
 
 log = logging.getLogger(__name__)
 
@@ -29,3 +31,17 @@ def read_records(spark: SparkSession, path: str, source: Source, quarantine: Fol
 def ingest_items(path: str, table: Folder, quarantine: Folder | None = None) -> DataFrame:
     """Write the item files at `path` as a typed table under the warehouse's column names, and return it."""
     return table.save(read_records(table.spark, path, ITEMS, quarantine).withColumnRenamed("price", "product_price"))
+
+
+def ingest_source(path: str, source: Source, output: Folder) -> DataFrame:
+    """Write a source's files as a typed table, `records`, and their damaged records to `quarantine`.
+
+    Returns every record by its `record_no` among all: a sound one with its values, a damaged one with its `problem`.
+    """
+    rows, unreadable = read_csv(output.spark, path, source)
+    problem = F.when(F.col(REASONS).startswith("surplus_fields"), "surplus_fields").otherwise("bad_number")
+    damaged = unreadable.withColumn("problem", problem)
+    numbered = materialize(number_records(markers_to_null(rows).unionByName(damaged, allowMissingColumns=True)))
+    sound = (output / "records").save(accepted(numbered).select("record_no", *source.columns))
+    kept = (output / "quarantine").save(rejected(numbered).drop(*source.columns))
+    return sound.unionByName(kept.select("record_no", "problem"), allowMissingColumns=True)

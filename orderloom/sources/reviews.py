@@ -9,21 +9,25 @@ from orderloom.functions.times import parse_timestamp
 from orderloom.operators.dedup import POSITION
 from orderloom.operators.frames import overall, with_costly_columns
 from orderloom.operators.windows import over_ranges, row_number
+from orderloom.schema import NO_NUMBER
 from orderloom.storage.folder import Folder
-from orderloom.storage.scratch import checkpoint
+from orderloom.storage.scratch import checkpoint, materialize
 
 
 def documents_from_rows(rows: DataFrame, order_by: str = POSITION) -> DataFrame:
     """Documents from a frame with a column per field, as a database connector gives.
 
     `order_by` names the column that tells which review of an order is the first, such as `_id`. It may have any
-    type that sorts. Nulls come last, and ties are ordered by the documents' text.
+    type that sorts. Nulls come last, and ties go to the higher score, an unusable one counting -1.
     """
     fields = [rows[f"`{name}`"] for name in rows.columns if name != POSITION]
     documents = rows.select(F.col(order_by).alias("place"), F.to_json(F.struct(*fields)).alias("doc"))
     if order_by == POSITION:
         return documents.toDF(POSITION, "doc")
-    return over_ranges(documents, [F.asc_nulls_last("place"), "doc"], file_pos=row_number()).select(POSITION, "doc")
+    score = F.coalesce(integer_field(F.col("parsed"), "review_score"), F.lit(NO_NUMBER))
+    scored = materialize(_with_parsed(documents).select("place", "doc", score.alias("score")))
+    ordered = over_ranges(scored, [F.asc_nulls_last("place"), F.desc("score"), "doc"], file_pos=row_number())
+    return ordered.select(POSITION, "doc")
 
 
 def parse_reviews(documents: DataFrame) -> DataFrame:

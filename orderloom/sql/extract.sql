@@ -57,6 +57,7 @@ ids AS (
     SELECT spelled, lower(concat_ws('-', digits[1:8], digits[9:12], digits[13:16], digits[17:20], digits[21:])) AS id
     FROM (SELECT spelled, replace(trim(replace(replace(spelled, 'urn:', ''), 'uuid:', ''), '{}'), '-', '') AS digits
           FROM (SELECT order_id AS spelled FROM order_rows UNION SELECT customer_id FROM order_rows
+                UNION SELECT order_id FROM item_rows
                 UNION SELECT product_id FROM item_rows UNION SELECT product_id FROM product_rows
                 UNION SELECT customer_id FROM customer_rows UNION SELECT order_id FROM review_rows))
     WHERE regexp_full_match(digits, '[0-9a-fA-F]{32}')

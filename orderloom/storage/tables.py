@@ -5,7 +5,9 @@ therefore loses no stored row, and writing a batch a second time adds nothing. A
 """
 
 import math
+import time
 from collections.abc import Iterable
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +22,14 @@ BATCH = "batch"
 NO_BATCH = -1
 # A batch with this marker, followed by a commit's name, is complete once a file of that name exists.
 AWAITS_MARKER = "_AWAITS_"
+WRITTEN_MARKER = "_WRITTEN_"
+WITHDRAWN_MARKER = "_WITHDRAWN"
+
+
+class Write(NamedTuple):
+    nanoseconds: int
+    author: str
+    batch: int
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -35,8 +45,19 @@ class BatchTable:
         self._commits = commits
 
     def batches(self) -> list[int]:
-        markers = self.folder.markers(BATCH, f"{{{SUCCESS_MARKER},{AWAITS_MARKER}*}}")
-        return sorted(int(batch) for batch, marker in markers if marker == SUCCESS_MARKER or self._is_committed(marker))
+        markers = self.folder.markers(BATCH, f"{{{SUCCESS_MARKER},{AWAITS_MARKER}*,{WITHDRAWN_MARKER}}}")
+        complete = {int(batch) for batch, marker in markers if marker == SUCCESS_MARKER or self._is_committed(marker)}
+        return sorted(complete - {int(batch) for batch, marker in markers if marker == WITHDRAWN_MARKER})
+
+    def writes(self) -> list[Write]:
+        """When and by whom each of the batches that were appended was written."""
+        markers, batches = self.folder.markers(BATCH, f"{WRITTEN_MARKER}*"), set(self.batches())
+        parts = ((*marker.removeprefix(WRITTEN_MARKER).split("_", 1), int(batch)) for batch, marker in markers)
+        return [Write(int(moment), author, batch) for moment, author, batch in parts if batch in batches]
+
+    def withdraw(self, batch: int) -> None:
+        """Hide a batch for good. Its number isn't used again."""
+        self._batch_folder(batch).mark(WITHDRAWN_MARKER)
 
     def last_batch(self, before: float = math.inf) -> int:
         return max((batch for batch in self.batches() if batch < before), default=NO_BATCH)
@@ -48,15 +69,16 @@ class BatchTable:
             target.save(rows.to(self.schema), replace=True)
         return target.read(self.schema)
 
-    def append(self, rows: DataFrame, commit: str | None = None) -> int:
+    def append(self, rows: DataFrame, commit: str | None = None, author: str = "") -> int:
         """Add the next batch and return its number. With a `commit`, it stays hidden until that is made.
 
         The rows are written aside and then moved into place. If another writer got there first, they stay
         aside and ConcurrentWriteError is raised.
         """
-        batch = self.last_batch() + 1
+        batch = max([self.last_batch(), *map(int, self.folder.partitions(BATCH, WITHDRAWN_MARKER))]) + 1
         attempt, target = self.folder / f"_attempt-{uuid4().hex}", self._batch_folder(batch)
         attempt.write(rows.to(self.schema))
+        attempt.mark(f"{WRITTEN_MARKER}{time.time_ns()}_{author}")
         if commit:
             (attempt / SUCCESS_MARKER).move_to(attempt / f"{AWAITS_MARKER}{commit}")
         if self.last_batch() >= batch:

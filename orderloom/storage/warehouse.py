@@ -25,6 +25,7 @@ class Warehouse(ABC):
         self.spark = folder.spark
         self.folder = folder
         self.quarantine = Quarantine(folder / "quarantine")
+        self.running_load = ""
 
     @abstractmethod
     def exists(self, table: Table) -> bool: ...
@@ -105,7 +106,7 @@ class ParquetWarehouse(Warehouse):
         return self.inserts(table).read().select(*table.columns, (F.col(BATCH) > 0).alias("is_new"))
 
     def insert(self, table: Table, rows: DataFrame) -> None:
-        self.inserts(table).append(rows, self._open_commit)
+        self.inserts(table).append(rows, self._open_commit, self.running_load)
 
     @contextmanager
     def all_or_nothing(self, name: str) -> Iterator[None]:
@@ -118,7 +119,7 @@ class ParquetWarehouse(Warehouse):
 
     def update(self, table: Table, rows: DataFrame) -> int:
         """Replace the stored rows that have the primary keys of these, and return the number of that batch."""
-        return self.updates(table).append(rows)
+        return self.updates(table).append(rows, author=self.running_load)
 
     def describe(self) -> DataFrame:
         """One row per column, with the type, width and key that the table's files record."""

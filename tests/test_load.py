@@ -9,9 +9,11 @@ import pytest
 from orderloom.operators.frames import constant_frame
 from orderloom.plans.backfill import backfill_by_year
 from orderloom.plans.flat import flat_orders
+from orderloom.plans.items import load_items
 from orderloom.plans.load import load_extract
 from orderloom.plans.orders import first_orders
 from orderloom.plans.retry import retry_quarantine
+from orderloom.plans.rollback import roll_back
 from orderloom.plans.strict import load_strictly
 from orderloom.plans.upsert import upsert_catalogue, upsert_extract
 from orderloom.schema import (
@@ -154,6 +156,24 @@ def test_retry_with_the_late_catalogue_equals_one_load(spark, loaded, folder, so
     assert reasons(warehouse, FACT_ORDER) == {stored_id("o3"): "repeated_order"}
 
 
+def test_undoing_the_latest_load_restores_rows_updates_and_quarantine(spark, loaded, folder, sources):
+    sources[ORDERS] += [order("o6", "c4", "lost", None), order("o7", "nobody", None, None)]
+    sources[ITEMS][0] = item("o1", 1, "p1", "1", "1")
+    extract, warehouse = as_extract(spark, sources), ParquetWarehouse.copy_of(loaded, folder)
+    wrong = upsert_extract(extract, warehouse)
+    first, second = (load_items(extract.items, warehouse) for _ in range(2))
+    assert (first.inserted.total(), first.rejected.total(), second.inserted.total()) == (6, 1, 0)
+    with pytest.raises(ValueError, match="latest"):
+        roll_back(warehouse, wrong.load_id)
+
+    assert roll_back(ParquetWarehouse(folder), first.load_id) == first.inserted
+    assert roll_back(ParquetWarehouse(folder), wrong.load_id) == wrong.inserted
+    assert not roll_back(warehouse, wrong.load_id) and not reasons(warehouse, FACT_ORDER)
+    assert contents(warehouse) == contents(loaded)
+    assert load_extract(extract, warehouse).inserted == wrong.inserted
+    assert warehouse.read(FACT_ORDER).count() == 6
+
+
 def test_strict_load_commits_a_clean_extract(spark, loaded, folder, sources):
     assert load_strictly(as_extract(spark, sources), ParquetWarehouse(folder)).committed
     assert contents(ParquetWarehouse(folder)) == contents(loaded)
