@@ -74,7 +74,7 @@ class _Run:
 
 
 class PriorityQueue:
-    """A queue of 64-bit values under distinct 64-bit keys, pushed and popped in sorted blocks.
+    """A queue of 64-bit values under 64-bit keys, pushed and popped in sorted blocks that keep equal keys together.
 
     It is a set of sorted runs. Short runs are merged into longer ones, which the workspace puts on disk, and
     every run is written and read only from front to back.
@@ -119,3 +119,17 @@ class PriorityQueue:
         self._runs = [run for run in self._runs if len(run.keys)]
         order = keys.argsort(kind="stable")
         return keys[order], values[order]
+
+
+def sorted_distinct(keys: np.ndarray, workspace: Workspace) -> np.ndarray:
+    """The distinct ones of some non-negative 64-bit keys, in order."""
+    queue, distinct, last = PriorityQueue(workspace), Tape(workspace, np.int64), -1
+    for block in workspace.blocks(len(keys)):
+        run = np.sort(keys[block])
+        run = run[np.diff(run, prepend=-1) > 0]
+        queue.push(run, run)
+    while queue:
+        run = queue.pop()[0]
+        distinct.append(run[np.diff(run, prepend=last) > 0])
+        last = run[-1]
+    return distinct.values()

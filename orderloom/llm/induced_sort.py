@@ -16,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 
 from orderloom.llm.arrays import run_starts
-from orderloom.llm.external import PriorityQueue, Tape, Workspace
+from orderloom.llm.external import PriorityQueue, Tape, Workspace, sorted_distinct
 
 NO_BUCKET = np.iinfo(np.int64).max
 # A block may grow to this multiple of its size by the suffixes that it induces into its own range.
@@ -26,24 +26,29 @@ MAX_BLOCK_GROWTH = 16
 @dataclass(frozen=True)
 class SortedSuffixes:
     positions: np.ndarray
-    common: np.ndarray | None
-    """One longer than `positions`: entry i is the common prefix of suffixes i - 1 and i. None if not tracked."""
+    common: np.ndarray
+    """One longer than `positions`: entry i is the common prefix of suffixes i - 1 and i."""
 
     def reversed(self) -> "SortedSuffixes":
-        return SortedSuffixes(self.positions[::-1], None if self.common is None else self.common[::-1])
+        return SortedSuffixes(self.positions[::-1], self.common[::-1])
 
 
 def sort_suffixes(symbols: np.ndarray, alphabet: int, max_common: int, workspace: Workspace) -> SortedSuffixes:
     """All suffixes of a string of symbols below `alphabet` in order, with common prefixes counted to `max_common`."""
     text = _Text(symbols, alphabet, max_common, workspace)
-    valleys = _sorted_valleys(text)
-    result = text.new_order(len(symbols))
-    descending, done = result.reversed(), 0
-    for positions, common in _induce(text, valleys):
-        stop = done + len(positions)
-        descending.positions[done:stop], descending.common[done:stop] = positions, common
+    falling, common = Tape(workspace, text.index_type), Tape(workspace, np.min_scalar_type(max_common))
+    for block in _Sweep(text, _sorted_valleys(text), descending=False):
+        induced = np.flatnonzero(block.buckets & 1 == 0)
+        falling.append(block.positions[induced])
+        common.append(block.common[induced])
+    common.append(np.zeros(1, np.uint8))
+
+    result, done = text.new_order(len(symbols)).reversed(), 0
+    for block in _Sweep(text, SortedSuffixes(falling.values(), common.values()).reversed(), descending=True):
+        stop = done + len(block.positions)
+        result.positions[done:stop], result.common[done:stop] = block.positions, block.common
         done = stop
-    return result
+    return result.reversed()
 
 
 class _Text:
@@ -96,11 +101,13 @@ def _sorted_valleys(text: _Text) -> SortedSuffixes:
     count = len(valleys) - 1
     names, alphabet = _name_stretches(text, valleys)
     if alphabet < count:
-        result = sort_suffixes(names, alphabet, text.max_common, text.workspace)
+        # A name stands for at least two symbols.
+        result = sort_suffixes(names, alphabet, (text.max_common + 1) // 2, text.workspace)
     else:
         result = text.new_order(count)
         for block in text.workspace.blocks(count):
             result.positions[names[block]] = np.arange(block.start, block.stop)
+    common = text.workspace.zeros(count + 1, np.min_scalar_type(text.max_common))
 
     # Common names are whole stretches. Only the first stretch that differs has to be compared.
     for block in text.workspace.blocks(count):
@@ -108,54 +115,46 @@ def _sorted_valleys(text: _Text) -> SortedSuffixes:
         positions = valleys[numbers].astype(np.int64)
         known = np.minimum(valleys[numbers + result.common[block]] - positions, text.max_common)
         previous = np.append(result.positions[block.start - 1] if block.start else text.length, positions[:-1])
-        result.common[block] = known + text.common_prefix(previous + known, positions + known, text.max_common - known)
+        common[block] = known + text.common_prefix(previous + known, positions + known, text.max_common - known)
         result.positions[block] = positions
-    return result
+    return SortedSuffixes(result.positions, common)
 
 
 def _name_stretches(text: _Text, valleys: np.ndarray) -> tuple[np.ndarray, int]:
-    """For each stretch from one valley through the next, its rank among the distinct stretches; and their number."""
+    """For each stretch from one valley through the next, its rank among the distinct stretches; and their number.
+
+    Stretches are cut into pieces that fit one key beside a name, and are ranked from the last piece to the first.
+    No stretch begins with the codes of a whole other one, so padding can't make two of them equal.
+    """
     count, workspace = len(valleys) - 1, text.workspace
-    # Valleys are at least two apart, so half a position identifies one.
-    number_at, names = workspace.zeros(text.length // 2 + 1, text.index_type), workspace.zeros(count, text.index_type)
+    name_bits = count.bit_length()
+    width = (63 - name_bits) // text.code_bits
+
+    # The stretches that have a first piece, then those that have a second, and so on.
+    members, bounds = Tape(workspace, text.index_type), [0, count]
     for block in workspace.blocks(count):
-        number_at[valleys[block] >> 1] = np.arange(block.start, block.stop)
-
-    distinct, last_position, last_length = 0, text.length, 0
-    for positions, _ in _induce(text, _by_first_symbol(text, valleys[:-1])):
-        numbers = number_at[positions >> 1]
-        is_valley = np.flatnonzero(valleys[numbers] == positions)
-        if len(is_valley):
-            positions, numbers = positions[is_valley], numbers[is_valley]
-            lengths = valleys[numbers + 1] - positions + 1
-            comparable = np.where(lengths == np.append(last_length, lengths[:-1]), lengths, 0)
-            is_new = text.common_prefix(np.append(last_position, positions[:-1]), positions, comparable) < lengths
-            names[numbers] = from_the_top = distinct + np.cumsum(is_new)
-            distinct, last_position, last_length = int(from_the_top[-1]), positions[-1], lengths[-1]
-    return np.subtract(distinct, names, out=names), distinct
-
-
-def _by_first_symbol(text: _Text, positions: np.ndarray) -> SortedSuffixes:
-    queue, ordered = PriorityQueue(text.workspace), Tape(text.workspace, text.index_type)
-    for block in text.workspace.blocks(len(positions)):
-        keys = np.sort(text.codes[positions[block]].astype(np.int64) << text.rank_bits | positions[block])
-        queue.push(keys, keys & (1 << text.rank_bits) - 1)
-    while queue:
-        ordered.append(queue.pop()[1])
-    return SortedSuffixes(ordered.values(), None)
-
-
-def _induce(text: _Text, valleys: SortedSuffixes) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Blocks of all suffixes in descending order, each suffix with its common prefix with the one before."""
-    falling, common = Tape(text.workspace, text.index_type), Tape(text.workspace, np.min_scalar_type(text.max_common))
-    for block in _Sweep(text, valleys, descending=False):
-        is_falling = block.buckets & 1 == 0
-        falling.append(block.positions[is_falling])
-        common.append(block.common[is_falling])
-    common.append(np.zeros(1, np.uint8))
-    seeds = SortedSuffixes(falling.values(), None if valleys.common is None else common.values())
-    for block in _Sweep(text, seeds.reversed(), descending=True):
-        yield block.positions, block.common
+        members.append(np.arange(block.start, block.stop))
+    while len(shorter := members.values()[bounds[-2] : bounds[-1]]):
+        for numbers in map(shorter.__getitem__, workspace.blocks(len(shorter))):
+            members.append(numbers[valleys[numbers + 1] - valleys[numbers] >= (len(bounds) - 1) * width])
+        bounds.append(len(members))
+
+    names, distinct = workspace.zeros(count, text.index_type), ()
+    for piece in reversed(range(len(bounds) - 2)):
+        numbers = members.values()[bounds[piece] : bounds[piece + 1]]
+        keys = workspace.zeros(len(numbers), np.int64)
+        for block in workspace.blocks(len(numbers)):
+            own = numbers[block].astype(np.int64)
+            starts, packed = valleys[own].astype(np.int64) + piece * width, np.zeros(len(own), np.int64)
+            for step in range(width):
+                packed = packed << text.code_bits | text.codes.take(starts + step, mode="clip")
+            padding = np.maximum(starts + width - 1 - valleys[own + 1], 0) * text.code_bits
+            keys[block] = packed >> padding << (padding + name_bits) | names[own]
+        distinct = sorted_distinct(keys, workspace)
+        for block in workspace.blocks(len(numbers)):
+            order = keys[block].argsort()
+            names[numbers[block][order]] = distinct.searchsorted(keys[block][order])
+    return names, len(distinct)
 
 
 @dataclass
@@ -179,13 +178,13 @@ class _Sweep:
         self._text, self._queue = text, PriorityQueue(text.workspace)
         self._flip = (1 << text.code_bits) - 1 if descending else 0
         self._common_bits = text.max_common.bit_length()
-        self._minima = None if seeds.common is None else _MinimaSinceLastUse(text)
+        self._minima = _MinimaSinceLastUse(text)
 
         keys, values = (text.workspace.zeros(len(seeds.positions), np.int64) for _ in range(2))
         for block in text.workspace.blocks(len(keys)):
             positions = seeds.positions[block].astype(np.int64)
             keys[block] = self._buckets(positions) << text.rank_bits | np.arange(block.start, block.stop)
-            values[block] = positions << self._common_bits | (0 if seeds.common is None else seeds.common[block])
+            values[block] = positions << self._common_bits | seeds.common[block]
         self._queue.push(keys, values)
         if text.length and not descending:
             # The empty suffix has rank 0 and induces the last one.
@@ -199,17 +198,15 @@ class _Sweep:
             inducers = np.flatnonzero((block.targets >= fence) & (block.targets != NO_BUCKET))
             keys = np.sort(block.targets[inducers] << rank_bits | inducers)
             inducers = keys & (1 << rank_bits) - 1
-            values = block.positions[inducers] - 1 << self._common_bits
-            if self._minima:
-                self._complete_common(block, last_position)
-                minima = self._minima.advance(block.common, rank, keys >> rank_bits, inducers)
-                values |= np.minimum(minima + 1, self._text.max_common)
-            self._queue.push(keys + rank, values)
+            self._complete_common(block, last_position)
+            minima = self._minima.advance(block.common, rank, keys >> rank_bits, inducers)
+            common = np.minimum(minima + 1, self._text.max_common)
+            self._queue.push(keys + rank, (block.positions[inducers] - 1) << self._common_bits | common)
             rank, last_position = rank + len(block.positions), block.positions[-1]
             yield block
 
     def _buckets(self, positions: np.ndarray) -> np.ndarray:
-        return (self._text.codes[positions] ^ self._flip).astype(np.int64)
+        return (self._text.codes.take(positions) ^ self._flip).astype(np.int64)
 
     def _targets(self, positions: np.ndarray) -> np.ndarray:
         buckets = self._buckets(positions - 1)
