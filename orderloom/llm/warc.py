@@ -1,4 +1,4 @@
-"""Writing and reading uncompressed WARC archives, each of which many tasks read at once.
+"""Writing and reading plain and compressed WARC archives, each of which many tasks read at once.
 
 A task that starts in the middle of a file can't tell a record from one that a payload quotes, so boundaries are
 verified as a chain. Every task lists the candidates in its split, each with the offset of its successor. Pointer
@@ -6,22 +6,26 @@ jumping then follows these from the start of the file, first within each split a
 on that chain are read.
 """
 
+import zlib
 from collections.abc import Iterator
 from datetime import UTC, datetime
 from urllib.parse import unquote
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from orderloom.llm.arrays import each_text
 from orderloom.llm.columns import utf8_bytes
 from orderloom.llm.shared_files import resolve
-from orderloom.llm.warc_format import Split
+from orderloom.llm.warc_format import BLANK_LINE, GZIP_WINDOW_BITS, Split, open_split
 from orderloom.operators.joins import Lookup, enrich
-from orderloom.storage.folder import Folder
+from orderloom.storage.folder import SUCCESS_MARKER, Folder
 from orderloom.storage.scratch import materialize
 
 MIN_REVISIT_BYTES = 100
@@ -45,6 +49,7 @@ def write_archives(
     page_id: str = "page_id",
     url: str = "url",
     html: str = "html",
+    compress: bool = False,
 ) -> None:
     """Write one record per row into a new folder, one archive per task, with the text or bytes of `html` as payload.
 
@@ -52,6 +57,8 @@ def write_archives(
     revisits that refer to it. All rows with that id are responses, and a null id is the smallest only if there
     is no other. A null payload is empty, a null id or URL leaves its field out, and line breaks in a URL are
     percent-encoded. Other columns are ignored, and no rows give no records.
+
+    With `compress`, the archives are `.warc.gz` files, in which every record is compressed on its own.
     """
     pages = pages.select(F.col(page_id).alias("page_id"), F.col(url).alias("url"), utf8_bytes(html).alias("payload"))
     pages = pages.withColumn("digest", F.sha2("payload", 256))
@@ -61,16 +68,21 @@ def write_archives(
         .agg(F.min("page_id").alias("first_id"), F.count("*").alias("copies"))
         .where("copies > 1")
     )
-    records = enrich(pages, Lookup(repeated, "digest"), spread_by="page_id").select(_record(captured_at).cast("string"))
-    # The text writer adds the two line ends that close a record, and commits only the files of finished tasks.
-    records.write.text(folder.path, compression="none", lineSep="\r\n\r\n")
+    records = enrich(pages, Lookup(repeated, "digest"), spread_by="page_id").select(_record(captured_at))
+    if compress:
+        _write_compressed(records, folder)
+    else:
+        # The text writer adds the two line ends that close a record, and commits only the files of finished tasks.
+        lines = records.select(F.col("record").cast("string"))
+        lines.write.text(folder.path, compression="none", lineSep=BLANK_LINE.decode())
 
 
 def read_records(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES, strict: bool = True) -> DataFrame:
     """The `file`, `offset`, `headers` by lower-case name and `payload` of every record in a file, folder or pattern.
 
-    If a file is cut short, compressed or otherwise not a chain of records, DamagedArchiveError is raised. Unless
-    `strict`, its records up to the break are returned. Records may have any size, and empty files have none.
+    Files may be plain or gzipped record by record, whatever their names. If one is cut short, gzipped as a whole or
+    otherwise not a chain of records, DamagedArchiveError is raised. Unless `strict`, its records up to the break are
+    returned. Records may have any size, and empty files have none.
     """
     files = spark.read.format("binaryFile").load(path).where("length > 0")
     files = materialize(files.select(F.col("_metadata.file_path").alias("file"), "length"))
@@ -89,8 +101,8 @@ def read_records(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES,
 
     def read_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for file, entry, split in _opened(batches, split_bytes):
-            records = [(file, frame.offset, frame.fields, split.payload(frame)) for frame in split.chain(entry)]
-            yield pa.record_batch(list(zip(*records)), schema)
+            for records in _record_groups(file, split, entry):
+                yield pa.record_batch(list(zip(*records)), schema)
 
     starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes))
     splits = files.select("file", F.explode(starts).alias("offset")).repartition(tasks)
@@ -155,7 +167,41 @@ def _record(captured_at: datetime) -> Column:
         "Content-Type": "application/http; msgtype=response",
         "Content-Length": F.length(http) + F.length(body),
     }
-    return F.concat(header("WARC/1.1", fields), http, body)
+    return F.concat(header("WARC/1.1", fields), http, body).alias("record")
+
+
+def _write_compressed(records: DataFrame, folder: Folder) -> None:
+    """An archive is hidden until it is whole. It is then named after its partition, so a retry can't double it."""
+    if folder.exists():
+        raise FileExistsError(folder.path)
+    uri = folder.create().uri
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, path = resolve(uri)
+        attempt = f"{path}/_attempt-{uuid4().hex}"
+        with file_system.open_output_stream(attempt, compression=None, buffer_size=SPLIT_BYTES) as archive:
+            for batch in batches:
+                for record in each_text(batch["record"]):
+                    archive.write(zlib.compress(record + BLANK_LINE, wbits=GZIP_WINDOW_BITS))
+        name = f"part-{TaskContext.get().partitionId():05d}.warc.gz"
+        file_system.move(attempt, f"{path}/{name}")
+        yield pa.record_batch({"archive": [name]})
+
+    records.mapInArrow(write, "archive string").write.format("noop").mode("overwrite").save()
+    folder.mark(SUCCESS_MARKER)
+
+
+def _record_groups(file: str, split: Split, entry: int) -> Iterator[list[tuple]]:
+    """A split's records in groups of about `SPLIT_BYTES`, however far the split inflates."""
+    records, size = [], 0
+    for frame in split.chain(entry):
+        payload = frame.payload()
+        records.append((file, frame.offset, frame.fields, payload))
+        if (size := size + len(payload)) >= SPLIT_BYTES:
+            yield records
+            records, size = [], 0
+    if records:
+        yield records
 
 
 def _opened(batches: Iterator[pa.RecordBatch], split_bytes: int) -> Iterator[tuple[str, int, Split]]:
@@ -164,7 +210,7 @@ def _opened(batches: Iterator[pa.RecordBatch], split_bytes: int) -> Iterator[tup
         for file, offset in zip(batch["file"].to_pylist(), batch["offset"].to_pylist()):
             file_system, path = resolve(unquote(file))
             with file_system.open_input_file(path) as opened:
-                yield file, offset, Split(opened, offset, split_bytes - offset % split_bytes)
+                yield file, offset, open_split(opened, offset, split_bytes - offset % split_bytes)
 
 
 def _chain_ends(offsets: np.ndarray, successors: np.ndarray) -> np.ndarray:

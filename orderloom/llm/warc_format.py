@@ -1,18 +1,26 @@
-"""The bytes of one WARC record (ISO 28500): a header, a blank line, a block of the stated length, two line ends."""
+"""The bytes of one WARC record (ISO 28500): a header, a blank line, a block of the stated length, two line ends.
+
+In a compressed archive every record is a gzip member of its own.
+"""
 
 import re
-from collections.abc import Iterator
-from dataclasses import dataclass
+import zlib
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 
-from pyarrow import NativeFile
+from pyarrow import BufferReader, NativeFile
 
 MAGIC = re.compile(rb"WARC/1\.[01]\r\n")
 MAGIC_BYTES = 10
+GZIP_MAGIC = b"\x1f\x8b\x08"
+# Tells zlib to expect, or write, gzip's header and checksum.
+GZIP_WINDOW_BITS = 16 + zlib.MAX_WBITS
 BLANK_LINE = b"\r\n\r\n"
 # The magic, and the `Name: value` lines after it with their continuation lines. No magic can be a line of these.
 HEADER_LINES = re.compile(MAGIC.pattern + rb"(?:(?:[\w-]++:|[ \t])[^\r\n]*+\r\n)*+")
 FIELD = re.compile(r"^([\w-]+):[ \t]*(.*(?:\n[ \t].*)*)\r$", re.MULTILINE)
 FIRST_READ_BYTES = 1024
+FIRST_INFLATE_BYTES = 16 << 10
 
 
 @dataclass(frozen=True)
@@ -20,14 +28,21 @@ class Frame:
     """Where something that looks like a whole record lies, and its header fields by lower-case name."""
 
     offset: int
-    block_start: int
     successor: int
     fields: dict[str, str]
+    read_block: Callable[[], bytes]
+
+    def payload(self) -> bytes:
+        """The record's block, without the HTTP header if it is an HTTP message."""
+        is_http = self.fields.get("content-type", "").startswith("application/http")
+        return self.read_block().partition(BLANK_LINE)[2] if is_http else self.read_block()
 
 
 class Split:
     """A byte range of an archive, read once. What a record needs from beyond it is fetched on demand."""
 
+    magic = MAGIC
+
     def __init__(self, file: NativeFile, start: int, size: int):
         self._file, self._file_size = file, file.size()
         self._start, self._stop = start, min(start + size, self._file_size)
@@ -35,8 +50,8 @@ class Split:
 
     def candidates(self) -> Iterator[Frame]:
         """All that starts here and is shaped like a record. That includes records quoted in another's payload."""
-        frames = (self.frame_at(self._start + found.start()) for found in MAGIC.finditer(self._data))
-        return filter(None, frames)
+        offsets = (self._start + found.start() for found in self.magic.finditer(self._data))
+        return filter(None, (self.frame_at(offset) for offset in offsets if offset < self._stop))
 
     def chain(self, offset: int) -> Iterator[Frame]:
         """The record at a true boundary, and its successors that start in this split."""
@@ -55,13 +70,7 @@ class Split:
         block_stop = block_start + int(length)
         if self._read(block_stop, len(BLANK_LINE)) != BLANK_LINE:
             return None
-        return Frame(offset, block_start, block_stop + len(BLANK_LINE), fields)
-
-    def payload(self, frame: Frame) -> bytes:
-        """The record's block, without the HTTP header if it is an HTTP message."""
-        block = self._read(frame.block_start, frame.successor - len(BLANK_LINE) - frame.block_start)
-        is_http = frame.fields.get("content-type", "").startswith("application/http")
-        return block.partition(BLANK_LINE)[2] if is_http else block
+        return Frame(offset, block_stop + len(BLANK_LINE), fields, lambda: self._read(block_start, int(length)))
 
     def _header_at(self, offset: int) -> bytes:
         """The header with its blank line, or nothing if there is none."""
@@ -79,3 +88,35 @@ class Split:
         if size <= 0:
             return b""
         return self._data[skip : skip + size] if skip + size <= len(self._data) else self._file.read_at(size, offset)
+
+
+class CompressedSplit(Split):
+    """A byte range of a compressed archive. Offsets are those of its gzip members.
+
+    gzip copies what it can't shrink, so an archived archive shows whole members that are no records of this file.
+    """
+
+    magic = re.compile(GZIP_MAGIC)
+
+    def frame_at(self, offset: int) -> Frame | None:
+        """The member at this offset, if it holds exactly one record. Inflating stops as soon as it can't."""
+        inflater, record, done = zlib.decompressobj(GZIP_WINDOW_BITS), b"", 0
+        while data := self._read(offset + done, max(done, FIRST_INFLATE_BYTES)):
+            try:
+                record += inflater.decompress(data)
+            except zlib.error:
+                return None
+            done += len(data) - len(inflater.unused_data)
+            frame = Split(BufferReader(record), 0, FIRST_READ_BYTES).frame_at(0)
+            if inflater.eof and frame and frame.successor == len(record):
+                return replace(frame, offset=offset, successor=offset + done)
+            is_foreign = len(record) >= MAGIC_BYTES and not MAGIC.match(record)
+            if inflater.eof or is_foreign or (frame and frame.successor < len(record)):
+                return None
+        return None
+
+
+def open_split(file: NativeFile, start: int, size: int) -> Split:
+    """A byte range of an archive, which its first bytes show to be compressed or not."""
+    is_compressed = file.read_at(len(GZIP_MAGIC), 0) == GZIP_MAGIC
+    return (CompressedSplit if is_compressed else Split)(file, start, size)

@@ -1,11 +1,15 @@
 """The archives here, damaged ones included, are made up for the tests."""
 
+import gzip
 from datetime import UTC, datetime
 from pathlib import Path
+from random import Random
 
+import pyarrow as pa
 import pytest
 
 from orderloom.llm.warc import DamagedArchiveError, index_pages, read_records, write_archives
+from orderloom.llm.warc_format import open_split
 from orderloom.operators.frames import constant_frame
 from tests.support import in_order
 
@@ -61,3 +65,59 @@ def test_round_trip_stores_a_repeated_payload_once(spark, folder, as_if_huge):
         (2, len(large), "revisit", 1, "http://a/%0D%0AContent-Length: 0"),
         (3, 0, "response", None, ""),
     ]
+
+
+@pytest.mark.parametrize("split_bytes", [20_000, 1 << 20])
+def test_only_gzip_members_on_the_chain_are_read(spark, tmp_path, split_bytes):
+    quoted = gzip.compress(record(b"quoted")) * 400 + gzip.compress(b"no record at all") + b"\x1f\x8b\x08" * 9
+    blocks = [b"", quoted, Random(0).randbytes(40_000), b"x" * (9 << 20), b"last"]
+    members = [gzip.compress(record(block), compresslevel=0 if block is quoted else 6) for block in blocks]
+    assert quoted in members[1]
+    (tmp_path / "crawl.warc.gz").write_bytes(b"".join(members))
+    (tmp_path / "plain.warc").write_bytes(record(members[0]))
+
+    found = read_records(spark, str(tmp_path), split_bytes).select("offset", "payload")
+    offsets = [sum(map(len, members[:number])) for number in range(len(members))]
+    assert in_order(found) == in_order([(0, members[0]), *zip(offsets, blocks)])
+
+
+@pytest.mark.parametrize(
+    "member",
+    [
+        gzip.compress(record(b"cut short"))[:-1],
+        gzip.compress(record(b"altered"), compresslevel=0).replace(b"altered", b"ALTERED"),
+        gzip.compress(record(b"one") + record(b"two")),
+        gzip.compress(record(b"too little", length=99)),
+        gzip.compress(b""),
+    ],
+    ids=["cut_short", "bad_checksum", "two_records", "part_of_a_record", "empty"],
+)
+def test_gzip_member_must_hold_one_whole_record(member):
+    whole = gzip.compress(record(b"whole"))
+    split = open_split(pa.BufferReader(whole + member), 0, 1000)
+    assert [(frame.successor, frame.payload()) for frame in split.candidates()] == [(len(whole), b"whole")]
+
+
+def test_gzip_member_belongs_to_one_split_wherever_the_file_is_cut():
+    member = gzip.compress(record(b"whole"))
+    file = pa.BufferReader(member * 3)
+    for size in range(1, file.size()):
+        splits = (open_split(file, start, size) for start in range(0, file.size(), size))
+        assert [frame.offset for split in splits for frame in split.candidates()] == [0, len(member), 2 * len(member)]
+
+
+def test_compressed_archives_hold_the_bytes_of_plain_ones(spark, folder):
+    rows = [(1, "http://a/", "é" * 5000), (2, None, "é" * 5000), (3, "", None)]
+    pages = constant_frame(spark, rows, "page_id long, url string, html string")
+    write_archives(pages, folder / "plain", NOON)
+    write_archives(pages, folder / "small", NOON, compress=True)
+
+    plain, small = (
+        b"".join(file.read_bytes() for file in sorted(Path(folder.path).glob(pattern)))
+        for pattern in ("plain/part-*", "small/part-*.warc.gz")
+    )
+    assert gzip.decompress(small) == plain and len(small) < len(plain) / 5
+    listed = index_pages(read_records(spark, (folder / "small").path)).select("page_id", "payload_bytes", "refers_to")
+    assert in_order(listed) == [(1, 10_000, None), (2, 10_000, 1), (3, 0, None)]
+    with pytest.raises(FileExistsError):
+        write_archives(pages, folder / "small", NOON, compress=True)
