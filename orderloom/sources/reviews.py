@@ -1,6 +1,9 @@
 """Review documents: one JSON object per row, exported from a schemaless collection."""
 
-from pyspark.sql import DataFrame
+from functools import lru_cache
+
+from pyspark import SparkContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.documents import SET_ASIDE, integer_field, json_type, parse_object, text_field
@@ -79,4 +82,10 @@ def field_inventory(documents: DataFrame) -> DataFrame:
 
 
 def _with_parsed(documents: DataFrame) -> DataFrame:
-    return with_costly_columns(documents, parsed=parse_object(F.col("doc")))
+    return with_costly_columns(documents, parsed=_parsed_doc(documents.sparkSession.sparkContext))
+
+
+@lru_cache(maxsize=1)
+def _parsed_doc(application: SparkContext) -> Column:
+    """Putting this expression together takes very many calls to the JVM, so an application does it once."""
+    return parse_object(F.col("doc"))
