@@ -21,6 +21,7 @@ from orderloom.sources.extract import Extract
 from orderloom.sources.layout import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, PRODUCTS, REVIEWS
 from orderloom.sources.snapshot import Snapshot
 from orderloom.storage.catalog import CatalogWarehouse
+from orderloom.storage.compaction import TARGET_FILE_BYTES, compact_tables, replaced_files
 from orderloom.storage.database import DatabaseWarehouse
 from orderloom.storage.folder import Folder
 from orderloom.storage.warehouse import ParquetWarehouse, Warehouse
@@ -81,6 +82,13 @@ def undo(spark: SparkSession, args: argparse.Namespace) -> None:
         print(f"  {table.name}: {rows} removed")
 
 
+def compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the small files of a warehouse of Parquet folders, and list the files that are no longer read."""
+    location = Folder(spark, args.warehouse)
+    compact_tables(location, args.target_mb << 20).show()
+    _deliver(replaced_files(location), args)
+
+
 def sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a Spark SQL query over a warehouse's six tables."""
     _warehouse(spark, args).create_views()
@@ -139,6 +147,9 @@ def _parser() -> argparse.ArgumentParser:
     undo_command = command(undo)
     undo_command.add_argument("warehouse")
     undo_command.add_argument("load_id")
+    compact_command = command(compact, result)
+    compact_command.add_argument("warehouse")
+    compact_command.add_argument("--target-mb", type=int, default=TARGET_FILE_BYTES >> 20, help="per file (128)")
     command(sql, warehouse, result).add_argument("query")
     command(land, files).add_argument("data_dir")
     command(snapshot, warehouse).add_argument("data_dir")

@@ -28,6 +28,10 @@ class Folder:
     def path(self) -> str:
         return fspath(self.location).rstrip("/")
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
     @property
     def uri(self) -> str:
         """The absolute location, with its file system."""

@@ -2,11 +2,14 @@
 
 Each batch is a `batch=<n>` folder, and counts only once it is marked as complete. A job that stops halfway
 therefore loses no stored row, and writing a batch a second time adds nothing. A table takes one writer at a time.
+
+Consecutive batches can be merged into one `_merged/version=<n>` folder, which is then read in place of their files.
 """
 
 import math
 import time
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from functools import reduce
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -24,6 +27,9 @@ NO_BATCH = -1
 AWAITS_MARKER = "_AWAITS_"
 WRITTEN_MARKER = "_WRITTEN_"
 WITHDRAWN_MARKER = "_WITHDRAWN"
+MERGED, VERSION = "_merged", "version"
+# Followed by the numbers of the first and the last batch in a merged folder.
+HOLDS_MARKER = "_HOLDS_"
 
 
 class Write(NamedTuple):
@@ -32,6 +38,17 @@ class Write(NamedTuple):
     batch: int
 
 
+class Segment(NamedTuple):
+    """A folder with the rows of one batch, or of several that were merged."""
+
+    folder: Folder
+    batches: range
+
+
+class RewriteError(RuntimeError):
+    """Rewritten files don't hold the rows that they were to replace."""
+
+
 class ConcurrentWriteError(RuntimeError):
     """Another writer added a batch while this one was preparing its own."""
 
@@ -95,10 +112,66 @@ class BatchTable:
     def read_batches(self, batches: Iterable[int]) -> DataFrame:
         """The rows of some complete batches, with their `batch` number."""
         schema = StructType([*self.schema, StructField(BATCH, LongType())])
-        paths = [self._batch_folder(batch).path for batch in batches]
-        if not paths:
-            return constant_frame(self.folder.spark, [], schema)
-        return self.folder.spark.read.schema(schema).option("basePath", self.folder.path).parquet(*paths)
+        spark, batches, parts = self.folder.spark, list(batches), []
+        merged, single = self._locate(batches)
+        if merged:
+            rows = spark.read.schema(schema).parquet(*(segment.folder.path for segment in merged))
+            parts.append(rows.where(f"{BATCH} IN ({', '.join(map(str, batches))})"))
+        if single:
+            reader = spark.read.schema(schema).option("basePath", self.folder.path)
+            parts.append(reader.parquet(*(segment.folder.path for segment in single)))
+        return reduce(DataFrame.union, parts) if parts else constant_frame(spark, [], schema)
+
+    def recorded_schema(self) -> StructType:
+        """The columns, with their constraints, as the files have them."""
+        merged, _ = self._locate(self.batches())
+        return (merged[0].folder if merged else self.folder).read().drop(BATCH).schema
+
+    def segments(self) -> list[Segment]:
+        """The folders that reads use, oldest batches first."""
+        merged, single = self._locate(self.batches())
+        return sorted(merged + single, key=lambda segment: segment.batches.start)
+
+    def merge(self, segments: Sequence[Segment], files: int, key: Sequence[str]) -> None:
+        """Rewrite consecutive `segments` into so many files, sorted by batch and by a key that is unique in each.
+
+        The files are written aside and take effect in one move, and only if they hold the same rows.
+        """
+        first, last = segments[0].batches[0], segments[-1].batches[-1]
+        rows = self.read(first - 1, last + 1)
+        target = self.folder / MERGED / f"{VERSION}={len(self._merges())}"
+        attempt = self.folder / MERGED / f"attempt-{uuid4().hex}"
+        rewritten = attempt.save(rows.repartitionByRange(files, BATCH, *key).sortWithinPartitions(BATCH, *key))
+        if _checksum(rewritten) != _checksum(rows):
+            raise RewriteError(f"{attempt.path} differs from the batches {first} to {last}, and isn't used")
+        if target.exists():
+            raise ConcurrentWriteError(f"Another writer merged batches of {self.folder.path}")
+        attempt.mark(f"{HOLDS_MARKER}{first}_{last}")
+        attempt.move_to(target)
+
+    def replaced_folders(self) -> list[Folder]:
+        """The folders whose data files no read has used since they were merged."""
+        folders = [*map(self._batch_folder, self.batches()), *(segment.folder for segment in self._merges())]
+        # Listed second, so that a folder written in between can't be taken for a replaced one.
+        live = {segment.folder.path for segment in self.segments()}
+        return [folder for folder in folders if folder.path not in live]
+
+    def _locate(self, batches: Sequence[int]) -> tuple[list[Segment], list[Segment]]:
+        """The newest merged folders that hold some of the batches, and the own folders of the others."""
+        merged, left = [], list(batches)
+        for segment in reversed(self._merges() if batches else []):
+            if any(batch in segment.batches for batch in left):
+                merged.append(segment)
+                left = [batch for batch in left if batch not in segment.batches]
+        return merged, [Segment(self._batch_folder(batch), range(batch, batch + 1)) for batch in left]
+
+    def _merges(self) -> list[Segment]:
+        """Every finished merge, oldest first."""
+        parent, merges = self.folder / MERGED, []
+        for version, marker in sorted(parent.markers(VERSION, f"{HOLDS_MARKER}*"), key=lambda found: int(found[0])):
+            first, last = map(int, marker.removeprefix(HOLDS_MARKER).split("_"))
+            merges.append(Segment(parent / f"{VERSION}={version}", range(first, last + 1)))
+        return merges
 
     def _batch_folder(self, batch: int) -> Folder:
         return self.folder / f"{BATCH}={batch}"
@@ -149,3 +222,9 @@ class TotalsTable(KeyedTable):
 
     def _merged(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
         return snapshot.union(changes).groupBy(*self._key).agg(*self._totals)
+
+
+def _checksum(rows: DataFrame) -> tuple:
+    """The number of rows and the sum of their hashes. Spark's hash skips nulls, so their places are hashed too."""
+    row_hash = F.xxhash64(*rows.columns, *(F.isnull(name) for name in rows.columns))
+    return tuple(rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(38, 0)"))).first())

@@ -68,7 +68,7 @@ class ParquetWarehouse(Warehouse):
 
     Batch 0 of a table holds the rows that it was created with, and every insert adds a batch. Updates
     are batches of a second table, `updates/<name>`, that reads lay over the first. So a write costs as
-    much as it changes, and either happens whole or not at all. `copy_of` folds the batches into one.
+    much as it changes, and either happens whole or not at all. `compaction` merges their small files.
     """
 
     def __init__(self, folder: Folder):
@@ -123,7 +123,7 @@ class ParquetWarehouse(Warehouse):
 
     def describe(self) -> DataFrame:
         """One row per column, with the type, width and key that the table's files record."""
-        schemas = side_by_side(self.spark, lambda table: self.inserts(table).folder.read().drop(BATCH).schema, TABLES)
+        schemas = side_by_side(self.spark, lambda table: self.inserts(table).recorded_schema(), TABLES)
         columns = [
             (
                 table.name,
