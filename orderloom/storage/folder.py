@@ -86,7 +86,8 @@ class Folder:
 
     def _hadoop(self):
         context = self.spark.sparkContext
-        path = context._jvm.org.apache.hadoop.fs.Path(self.path)
+        # Spelled with dots, every part of the name would be searched for on the whole class path.
+        path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(context._jsc.hadoopConfiguration()), path
 
 
