@@ -2,15 +2,17 @@
 
 Implicit-feedback factorisation (Hu, Koren and Volinsky, 2008) learns tastes from every purchase, whatever its place.
 A Markov term, as in Rendle, Freudenthaler and Schmidt-Thieme (2010), adds what a few tastes can't hold: that two
-particular products follow one another. A buyer's candidates are the favourites of those who share their strongest
-taste, and the likeliest successors of their own products. All of this grows with the purchases and not with their
-pairs, even for a reseller who buys the whole catalogue.
+particular products follow one another.
+
+The result is that of scoring every product for every buyer, without doing so. A shortlist gives each buyer a bar that
+their best products are sure to reach. Successors and products to their taste are then fetched as deep as that bar
+demands: a product is passed over only where an upper bound on its score is below it.
 """
 
 from typing import NamedTuple
 
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from orderloom.functions.ids import canonical_id
@@ -21,18 +23,24 @@ from orderloom.operators.frames import as_rows
 from orderloom.operators.joins import Lookup, enrich, matches
 from orderloom.operators.windows import over_ranges, rank, value_changes
 from orderloom.plans.orders import account_buyers, first_orders
-from orderloom.session import side_by_side
+from orderloom.session import shuffle_partitions, side_by_side
 from orderloom.sources.extract import Extract
 from orderloom.storage.scratch import materialize
 
 TASTES = 32
 MIN_BLOCKS = 4
-# A buyer gets this many favourites as candidates for each product that they own or are to be offered.
+# A buyer's shortlist has this many favourites for each product that they own or are to be offered.
 FAVOURITES_PER_PRODUCT = 2
 # A score is the fit of tastes plus these multiples of the product's share of buyers and of its chances as a successor.
 POPULARITY_WEIGHT, SUCCESSION_WEIGHT = 2.0, 6.0
 # A successor's chance is taken as if the first product had this many more buyers, which discounts coincidences.
 PRIOR_BUYERS = 20
+# The successors that aren't fetched may add this share of a buyer's bar to a score. Results don't depend on it.
+SLACK_SHARE = 0.25
+# Products are shelved by the length of their appeal, and a full shelf is dealt into boxes of about this size.
+SHELVES_PER_DOUBLING, BOX_PRODUCTS = 4, 1024
+# Bounds are widened by this much, so that rounding can't rule a product out.
+MARGIN = 1e-5
 
 
 class _Model(NamedTuple):
@@ -61,7 +69,7 @@ def purchases(extract: Extract) -> DataFrame:
 
 
 def recommend(bought: DataFrame, count: int = 10) -> DataFrame:
-    """The `count` best candidates that each buyer hasn't bought, with their `rank_no` and `score`."""
+    """The `count` best products that each buyer hasn't bought, with their `rank_no` and `score`."""
     bought = materialize(bought)
     return _best(bought, _train(bought), count)
 
@@ -77,16 +85,17 @@ def hit_rates(bought: DataFrame, count: int = 10) -> DataFrame:
     known = materialize(bought.join(hidden, hidden.columns, "left_anti"))
     model = _train(known)
     indifferent = model.buyers.withColumn("tastes", F.array_repeat(F.lit(0.0), TASTES))
+    models = {"personal": model, "popularity": model._replace(buyers=indifferent, successors=model.successors.limit(0))}
 
-    def tested(name: str, model: _Model) -> DataFrame:
-        return hidden.join(_best(known, model, count), hidden.columns, "left").agg(
+    def tested(name: str) -> DataFrame:
+        return hidden.join(_best(known, models[name], count), hidden.columns, "left").agg(
             F.lit(name).alias("model"),
             F.count("*").alias("tested_buyers"),
             ratio(F.count("rank_no"), F.count("*")).alias("hit_rate"),
         )
 
-    popularity = model._replace(buyers=indifferent, successors=model.successors.limit(0))
-    return tested("personal", model).union(tested("popularity", popularity))
+    personal, popularity = side_by_side(bought.sparkSession, tested, models).values()
+    return personal.union(popularity)
 
 
 def _train(bought: DataFrame) -> _Model:
@@ -129,23 +138,110 @@ def _successors(bought: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def _best(bought: DataFrame, model: _Model, count: int) -> DataFrame:
+    """A buyer's `slack` is the most that the successors which weren't fetched can add to any one score."""
+    bars = _bars(bought, model, count)
+    owned = _with_depths(bought, model.successors, bars)
+    slacks = owned.groupBy("buyer_id").agg((SUCCESSION_WEIGHT * F.sum("rest")).alias("slack"))
+    model = model._replace(buyers=materialize(bars.join(slacks, "buyer_id").join(model.buyers, "buyer_id")))
+
+    wanted = owned.withColumn("peak", F.explode("peaks")).select("buyer_id", POSITION, _tier("peak"))
+    tiered = model.successors.select(_tier("chance"), "successor", "chance")
+    scored = _scored(bought, model, matches(wanted, tiered, "tier", spread_by=POSITION), _liked_enough(model))
+
+    at_most = F.col("score") + F.col("slack")
+    all_rows = _best_first().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    contenders = materialize(
+        scored.where(at_most >= F.col("bar"))
+        .withColumn("bar", F.greatest("bar", F.nth_value("score", max(1, count)).over(all_rows) - MARGIN))
+        .where(at_most >= F.col("bar"))
+        .select("buyer_id", "product_id", "score")
+    )
+    best = _top(_completed(contenders, owned, model.successors), count)
+    return best.select("buyer_id", "rank_no", "product_id", "score")
+
+
+def _bars(bought: DataFrame, model: _Model, count: int) -> DataFrame:
+    """A `bar` that each buyer's `count` best scores reach, and the chance that is `faint` beside it.
+
+    It is the last of a shortlist's best scores. These may lack some chances, which can only lower the bar.
+    """
     likeliest = F.row_number().over(Window.partitionBy("product_id").orderBy(F.desc("chance"), "successor"))
     successors = materialize(model.successors.withColumn("place", likeliest).where(F.col("place") <= count))
     following = matches(bought, successors, "product_id", spread_by=POSITION)
+    shortlist = _top(_scored(bought, model, following, _favourites(model, count)), count)
+    bars = shortlist.groupBy("buyer_id", "purchases").agg((F.min("score") - MARGIN).alias("bar"))
+    faint = SLACK_SHARE * F.col("bar") / (SUCCESSION_WEIGHT * F.col("purchases"))
+    return materialize(bars.select("buyer_id", "bar", faint.alias("faint")))
+
+
+def _with_depths(bought: DataFrame, successors: DataFrame, bars: DataFrame) -> DataFrame:
+    """Each purchase with the best chances in the tiers of its successors: `peaks` to fetch, and one for the `rest`."""
+    tiers = successors.groupBy("product_id", _tier("chance")).agg(F.max("chance").alias("peak"))
+    peaks = materialize(tiers.groupBy("product_id").agg(F.collect_list("peak").alias("peaks")))
+    owned = enrich(bought, Lookup(bars, "buyer_id"), Lookup(peaks, "product_id"), spread_by=POSITION)
+    fetched = F.filter("peaks", lambda peak: peak > F.col("faint"))
+    rest = F.coalesce(F.array_max(F.array_except("peaks", fetched)), F.lit(0.0))
+    return materialize(owned.select("buyer_id", "product_id", POSITION, fetched.alias("peaks"), rest.alias("rest")))
+
+
+def _liked_enough(model: _Model) -> DataFrame:
+    """Each buyer with every product whose liking comes within their `slack` of their `bar`.
+
+    A fit is at most the product of the two vectors' lengths, which rules out whole shelves unopened (Teflioudi,
+    Gemulla and Mykytiuk, 2015).
+    """
+    shelf = F.floor(SHELVES_PER_DOUBLING * F.log2(F.col("length") + MARGIN))
+    products = model.products.withColumn("length", _length("appeal")).withColumn("shelf", shelf)
+    summaries = products.groupBy("shelf").agg(
+        (F.max("length") * (1 + MARGIN)).alias("longest"),
+        F.max("popularity").alias("most_popular"),
+        F.ceil(F.count("*") / BOX_PRODUCTS).alias("boxes"),
+    )
+    shelves = F.broadcast(materialize(summaries))
+    box = F.struct("shelf", "box_no").alias("box")
+    boxed = products.join(shelves, "shelf").withColumn("box_no", F.pmod(F.xxhash64("product_id"), F.col("boxes")))
+    stock = materialize(boxed.select(box, *model.products.columns))
+
+    # A buyer's row is small but much work, so Spark would otherwise give the rows too few tasks.
+    spread = model.buyers.repartition(shuffle_partitions(stock.sparkSession), "buyer_id")
+    buyers = spread.withColumns({"length": _length("tastes"), "needed": F.col("bar") - F.col("slack")})
+    at_most = F.col("length") * F.col("longest") + POPULARITY_WEIGHT * F.col("most_popular")
+    wanted = (
+        buyers.join(shelves, at_most >= F.col("needed"))
+        .withColumn("box_no", F.explode(F.sequence(F.lit(0), F.col("boxes") - 1)))
+        .select(box, "buyer_id", "tastes", "needed")
+    )
+    return matches(wanted, stock, "box", spread_by="buyer_id").where(_liking() >= F.col("needed"))
+
+
+def _scored(bought: DataFrame, model: _Model, following: DataFrame, liked: DataFrame) -> DataFrame:
+    """The successors and liked products that a buyer doesn't own, with a `score` that counts the chances given."""
     candidates = materialize(
         following.select("buyer_id", F.col("successor").alias("product_id"), "chance")
-        .union(_favourites(model, count).select("buyer_id", "product_id", F.lit(0.0)))
+        .union(liked.select("buyer_id", "product_id", F.lit(0.0)))
         .groupBy("buyer_id", "product_id")
         .agg(F.sum("chance").alias("chance"))
         .join(bought, ["buyer_id", "product_id"], "left_anti")
     ).withColumn("pair", F.xxhash64("buyer_id", "product_id"))
-    best_first = Window.partitionBy("buyer_id").orderBy(F.desc("score"), "product_id")
-    return (
-        enrich(candidates, Lookup(model.buyers, "buyer_id"), Lookup(model.products, "product_id"), spread_by="pair")
-        .withColumn("score", _liking() + SUCCESSION_WEIGHT * F.col("chance"))
-        .select("buyer_id", F.row_number().over(best_first).alias("rank_no"), "product_id", "score")
-        .where(F.col("rank_no") <= count)
+    known = enrich(candidates, Lookup(model.buyers, "buyer_id"), Lookup(model.products, "product_id"), spread_by="pair")
+    return known.withColumn("score", _liking() + SUCCESSION_WEIGHT * F.col("chance"))
+
+
+def _completed(contenders: DataFrame, owned: DataFrame, successors: DataFrame) -> DataFrame:
+    """Add to each `score` the chances that weren't fetched, by looking each one up."""
+    unfinished = owned.where("rest > 0").select("buyer_id", "product_id", POSITION, "rest")
+    offers = contenders.select("buyer_id", F.col("product_id").alias("successor"))
+    additions = (
+        matches(unfinished, offers, "buyer_id", spread_by=POSITION)
+        .join(successors, ["product_id", "successor"])
+        .where("chance <= rest")
+        .select("buyer_id", "successor", SUCCESSION_WEIGHT * F.col("chance"))
     )
+    return contenders.union(additions).groupBy("buyer_id", "product_id").agg(F.sum("score").alias("score"))
+
+
+def _top(scored: DataFrame, count: int) -> DataFrame:
+    return scored.withColumn("rank_no", F.row_number().over(_best_first())).where(F.col("rank_no") <= count)
 
 
 def _favourites(model: _Model, count: int) -> DataFrame:
@@ -172,6 +268,19 @@ def _liking() -> Column:
     return fit + POPULARITY_WEIGHT * F.col("popularity")
 
 
+def _length(vector: str) -> Column:
+    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, weight: total + F.pow(weight, 2)))
+
+
+def _tier(chance: str) -> Column:
+    """A product's successors share a tier if their chances lie between the same powers of two."""
+    return F.struct("product_id", F.floor(F.log2(chance)).alias("power")).alias("tier")
+
+
+def _best_first() -> WindowSpec:
+    return Window.partitionBy("buyer_id").orderBy(F.desc("score"), "product_id")
+
+
 def _usual_spellings(items: DataFrame) -> DataFrame:
     product = F.coalesce(canonical_id(F.col("product_id")), "product_id")
     usual_id = F.first("product_id").over(Window.partitionBy(product).orderBy(F.desc("count"), "product_id"))

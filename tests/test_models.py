@@ -158,6 +158,66 @@ def test_products_bought_far_apart_are_linked_and_a_reseller_gets_what_is_left(s
     assert (best["newcomer"], best["reseller"]) == ("b", catalogue[-1])
 
 
+def assert_best_of_all_products(spark, histories, tastes, products, chances):
+    model = recommendations._Model(
+        constant_frame(
+            spark,
+            [(buyer, len(owned), tastes[buyer].tolist()) for buyer, owned in histories.items()],
+            "buyer_id string, purchases long, tastes array<float>",
+        ),
+        constant_frame(
+            spark,
+            [(product, popularity, appeal.tolist()) for product, (popularity, appeal) in products.items()],
+            "product_id string, popularity double, appeal array<float>",
+        ),
+        constant_frame(
+            spark,
+            [(*pair, chance) for pair, chance in chances.items()],
+            "product_id string, successor string, chance double",
+        ),
+    )
+    expected = []
+    for buyer, owned in sorted(histories.items()):
+        scores = {
+            product: tastes[buyer] @ appeal
+            + recommendations.POPULARITY_WEIGHT * popularity
+            + recommendations.SUCCESSION_WEIGHT * sum(chances.get((own, product), 0) for own in owned)
+            for product, (popularity, appeal) in products.items()
+            if product not in owned
+        }
+        best = sorted(scores.items(), key=lambda scored: (-scored[1], scored[0]))[:10]
+        expected += [(buyer, rank_no, *scored) for rank_no, scored in enumerate(best, 1)]
+
+    found = sorted(tuples(recommendations._best(as_purchases(spark, histories), model, 10)))
+    assert [row[:3] for row in found] == [row[:3] for row in expected]
+    assert [row[3] for row in found] == pytest.approx([row[3] for row in expected], abs=1e-5)
+
+
+def test_successors_beyond_the_tenth_are_offered_and_count_in_full(spark):
+    neutral, firsts = np.zeros(recommendations.TASTES), [f"first{no}" for no in range(5)]
+    chances = {(first, f"{first}.{no}"): 0.1 - no / 1000 for first in firsts for no in range(10)}
+    chances |= {(first, "eleventh"): 0.05 for first in firsts} | {("first0", "popular00"): 0.0001}
+    products = {product: (0.001, neutral) for pair in chances for product in pair}
+    products |= {f"popular{no:02}": (0.1, neutral) for no in range(50)}
+    histories = {"owns ten": ["first0", *(f"first0.{no}" for no in range(10))], "owns firsts": firsts}
+    assert_best_of_all_products(spark, histories, dict.fromkeys(histories, neutral), products, chances)
+
+
+def test_recommendations_equal_those_from_scoring_every_product(spark, as_if_huge):
+    random, names = np.random.default_rng(0), [f"p{no}" for no in range(300)]
+
+    def vector() -> np.ndarray:
+        return random.normal(size=recommendations.TASTES) * 10 ** random.uniform(-2, -0.3)
+
+    def some(count: int) -> list[str]:
+        return random.choice(names, count, replace=False).tolist()
+
+    products = {name: (0.1 / (no + 1), vector()) for no, name in enumerate(names)}
+    chances = {(name, other): 10 ** random.uniform(-4, -1.5) for name in names for other in some(60) if other != name}
+    histories = {f"b{no}": some(count) for no, count in enumerate([*[1, 2, 5, 20] * 15, 285, 297, 300])}
+    assert_best_of_all_products(spark, histories, {buyer: vector() for buyer in histories}, products, chances)
+
+
 def test_product_that_ships_free_is_estimated_near_zero(spark):
     schema = "order_id string, order_product_id string, freight_value double, product_price double"
     rows = [(f"o{no}", *(("free", 0.0) if no % 2 else (f"p{no % 20}", 20.0 + no % 3)), 50.0) for no in range(1200)]
