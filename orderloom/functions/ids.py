@@ -3,6 +3,10 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+CANONICAL_FORM = "[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}"
+# Where each group of a canonical id starts among its bytes, and its length.
+BYTE_GROUPS = ((1, 4), (5, 2), (7, 2), (9, 2), (11, 6))
+
 
 def canonical_id(spelled: Column) -> Column:
     """The canonical form of an id, or null if it is malformed.
@@ -20,6 +24,30 @@ def surrogate_id(table_name: Column | str, natural_key: Column) -> Column:
     return _hyphenate(F.md5(F.concat_ws(":", F.lit(table_name), natural_key.cast("string"))))
 
 
+def packed_id(name: str) -> Column:
+    """A text column as bytes: 16 for a canonical id, 17 for its bare digits, and more for anything else.
+
+    No spelling is lost, so packed values are equal exactly where their texts are.
+    """
+    return F.expr(
+        rf"""CASE
+        WHEN `{name}` RLIKE r'\A[0-9a-f]{{32}}\z' THEN concat(unhex(`{name}`), X'00')
+        WHEN `{name}` RLIKE r'\A{CANONICAL_FORM}\z' THEN unhex(replace(`{name}`, '-'))
+        ELSE concat(unhex(repeat('00', 18)), CAST(`{name}` AS BINARY)) END"""
+    )
+
+
+def unpacked_id(name: str) -> Column:
+    """The text that a column of `packed_id` was made from."""
+    groups = ", ".join(f"hex(substring(`{name}`, {start}, {size}))" for start, size in BYTE_GROUPS)
+    return F.expr(
+        f"""CASE length(`{name}`)
+        WHEN 16 THEN lower(concat_ws('-', {groups}))
+        WHEN 17 THEN lower(hex(substring(`{name}`, 1, 16)))
+        ELSE CAST(substring(`{name}`, 19) AS STRING) END"""
+    )
+
+
 def _from_digits(text: Column) -> Column:
     return F.when(text.rlike(r"\A\p{XDigit}{32}\z"), _hyphenate(F.lower(text)))
 

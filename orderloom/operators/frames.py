@@ -8,14 +8,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from orderloom.functions.ids import packed_id, unpacked_id
 from orderloom.functions.text import marker_to_null
 
+# How the names of the columns that hold ids end.
+ID_SUFFIXES = ("_id", "source_key", "source_product")
+
 
 def markers_to_null(rows: DataFrame) -> DataFrame:
     """Turn `NA`, `nan` and the other missing markers into nulls, in every text column."""
     return rows.withColumns({name: marker_to_null(F.col(name)) for name, kind in rows.dtypes if kind == "string"})
 
 
+def packed(rows: DataFrame) -> DataFrame:
+    """The rows with their ids as bytes. Ids are most of what a shuffle moves, and its codec can't shrink their text."""
+    return rows.withColumns({name: packed_id(name) for name in _id_columns(rows)})
+
+
+def unpacked(rows: DataFrame, *sources: DataFrame) -> DataFrame:
+    """Rows that were made from the `packed` form of the sources, with their ids as text again."""
+    ids = {name for source in sources for name in _id_columns(source)}
+    return rows.withColumns({name: unpacked_id(name) for name in rows.columns if name in ids})
+
+
 def with_costly_columns(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add columns that must be computed only once per row.
 
@@ -42,3 +57,7 @@ def constant_frame(spark: SparkSession, rows: Sequence[tuple], schema: StructTyp
 def overall(rows: DataFrame, aggregate: Column) -> Column:
     """An aggregate over a whole frame, as a value that any other frame can use."""
     return rows.select(aggregate).scalar()
+
+
+def _id_columns(rows: DataFrame) -> list[str]:
+    return [name for name, kind in rows.dtypes if kind == "string" and name.endswith(ID_SUFFIXES)]

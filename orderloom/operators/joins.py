@@ -1,6 +1,6 @@
 """Many-to-one joins that choose between a broadcast and a salted shuffle by measured size."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import and_
 
@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.dedup import POSITION
+from orderloom.operators.frames import packed, unpacked
 from orderloom.operators.sizing import hot_key_parts, is_small, size_in_bytes
 
 SALT = "_salt"
@@ -26,6 +27,9 @@ class Lookup:
         self.match_nulls = match_nulls
 
 
+_ByKey = dict[tuple[str, ...], list[Lookup]]
+
+
 def membership(keys: DataFrame, key: str, flag: str) -> Lookup:
     """A lookup that sets `flag` where `key` occurs in a one-column frame of unique keys; elsewhere it is null."""
     return Lookup(keys.toDF(key).withColumn(flag, F.lit(True)), key)
@@ -41,24 +45,35 @@ def enrich(rows: DataFrame, *lookups: Lookup, spread_by: str, keys_like: DataFra
 
     Finding the hot keys runs the rows' plan. If that is costly, give as `keys_like` the table that they come from.
     """
-    large = [lookup for lookup in lookups if not is_small(lookup.table)]
-    keys = list(dict.fromkeys(lookup.key for lookup in large))
-    hot = hot_key_parts(rows if keys_like is None else keys_like, keys) if large and not is_small(rows) else {}
-    enriched = rows
-    for key in keys:
-        # Lookups on the same key share its salt, so the rows are shuffled once for all of them.
-        enriched = deal(enriched, hot[key], spread_by) if key in hot else enriched
-        for lookup in (lookup for lookup in large if lookup.key == key):
-            table = narrowed(lookup.table, rows, *key, match_nulls=lookup.match_nulls)
-            if key in hot:
-                _require_same_types(table, rows, key)
-                enriched = _join(enriched, copy_to_parts(table, hot[key]), [*key, SALT], "left", lookup.match_nulls)
-            else:
-                enriched = _join(enriched, table, key, "left", lookup.match_nulls)
-        enriched = enriched.drop(SALT)
-    for lookup in (lookup for lookup in lookups if lookup not in large):
-        enriched = _join(enriched, F.broadcast(lookup.table), lookup.key, "left", lookup.match_nulls)
-    return enriched
+    large, small = _by_size(rows, lookups)
+    hot = hot_key_parts(rows if keys_like is None else keys_like, list(large)) if large and not is_small(rows) else {}
+    return _with_small(_with_large(rows, large, hot, spread_by), small)
+
+
+def enrich_packed(rows: DataFrame, *lookups: Lookup, spread_by: str, keys_like: DataFrame | None = None) -> DataFrame:
+    """Like `enrich`, for rows that are mostly ids. These pass through the shuffles `packed`."""
+    large, small = _by_size(rows, lookups)
+    if not large:
+        return _with_small(rows, small)
+    hot = {} if is_small(rows) else hot_key_parts(packed(rows if keys_like is None else keys_like), list(large))
+    enriched = _with_large(packed(rows), _packed_lookups(large), hot, spread_by)
+    return _with_small(unpacked(enriched, rows, *(lookup.table for lookup in lookups)), small)
+
+
+def enrich_wide(rows: DataFrame, *lookups: Lookup) -> DataFrame:
+    """Like `enrich_packed`, for stored rows with many columns, which are shuffled once however many keys they have.
+
+    Each key goes to its tables with nothing but the row's unique `file_pos`, by which the answers find their way back.
+    """
+    large, small = _by_size(rows, lookups)
+    if len(large) < 2:
+        return enrich_packed(rows, *lookups, spread_by=POSITION)
+    enriched = compact = packed(rows)
+    hot = {} if is_small(rows) else hot_key_parts(compact, list(large))
+    for key, same_key in _packed_lookups(large).items():
+        answers = _with_large(compact.select(POSITION, *key), {key: same_key}, hot, POSITION)
+        enriched = enriched.join(answers.drop(*key), POSITION, "left")
+    return _with_small(unpacked(enriched, rows, *(lookup.table for lookup in lookups)), small)
 
 
 def matches(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
@@ -118,6 +133,45 @@ def copy_to_parts(table: DataFrame, parts: Column) -> DataFrame:
     return table.withColumn(SALT, F.explode(F.sequence(F.lit(0), parts - 1)))
 
 
+def _by_size(rows: DataFrame, lookups: Sequence[Lookup]) -> tuple[_ByKey, list[Lookup]]:
+    """The large lookups, `narrowed` to the rows, and the small ones."""
+    large, small = {}, []
+    for lookup in lookups:
+        if is_small(lookup.table):
+            small.append(lookup)
+        else:
+            table = narrowed(lookup.table, rows, *lookup.key, match_nulls=lookup.match_nulls)
+            large.setdefault(lookup.key, []).append(Lookup(table, *lookup.key, match_nulls=lookup.match_nulls))
+    return large, small
+
+
+def _packed_lookups(large: _ByKey) -> _ByKey:
+    return {
+        key: [Lookup(packed(lookup.table), *key, match_nulls=lookup.match_nulls) for lookup in lookups]
+        for key, lookups in large.items()
+    }
+
+
+def _with_large(rows: DataFrame, large: _ByKey, hot: Mapping[tuple[str, ...], Column], spread_by: str) -> DataFrame:
+    for key, lookups in large.items():
+        # Lookups on the same key share its salt, so the rows are shuffled once for all of them.
+        rows = deal(rows, hot[key], spread_by) if key in hot else rows
+        for lookup in lookups:
+            if key in hot:
+                _require_same_types(lookup.table, rows, key)
+                rows = _join(rows, copy_to_parts(lookup.table, hot[key]), [*key, SALT], "left", lookup.match_nulls)
+            else:
+                rows = _join(rows, lookup.table, key, "left", lookup.match_nulls)
+        rows = rows.drop(SALT)
+    return rows
+
+
+def _with_small(rows: DataFrame, small: Sequence[Lookup]) -> DataFrame:
+    for lookup in small:
+        rows = _join(rows, F.broadcast(lookup.table), lookup.key, "left", lookup.match_nulls)
+    return rows
+
+
 def _require_same_types(table: DataFrame, rows: DataFrame, key: Sequence[str]) -> None:
     """Hot keys are recognised by their hash, which differs between types."""
     if table.select(*key).dtypes != rows.select(*key).dtypes:

@@ -16,7 +16,7 @@ from orderloom.functions.ids import canonical_id, surrogate_id
 from orderloom.functions.times import calendar_attributes
 from orderloom.operators.constraints import as_stored, overflows, with_reasons
 from orderloom.operators.dedup import POSITION, keep_first
-from orderloom.operators.frames import with_costly_columns
+from orderloom.operators.frames import packed, unpacked, with_costly_columns
 from orderloom.operators.joins import absent_from, narrowed, unseen_values
 from orderloom.plans.orders import LOCATION, has_malformed_timestamp
 from orderloom.schema import (
@@ -80,7 +80,9 @@ def new_customers(orders: DataFrame, customers: DataFrame, stored: DataFrame) ->
     named = orders.select(
         POSITION, F.col("customer_id").alias(SOURCE_KEY), F.col("order_customer_id").alias("customer_id")
     )
-    new = absent_from(keep_first(named.dropna(subset="customer_id"), "customer_id"), stored, "customer_id")
+    earliest = keep_first(packed(named.dropna(subset="customer_id")), "customer_id")
+    known = packed(narrowed(stored.select("customer_id"), named, "customer_id"))
+    new = unpacked(earliest.join(known, "customer_id", "left_anti"), named)
     locations = customers.select(F.col("customer_id").alias(SOURCE_KEY), *LOCATION)
     located = new.join(narrowed(locations, named, SOURCE_KEY), SOURCE_KEY, "left")
     unidentified = _distinct_values(named.where(F.col("customer_id").isNull()), SOURCE_KEY)

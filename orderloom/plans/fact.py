@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from orderloom.functions.ids import canonical_id
 from orderloom.operators.constraints import REASONS, as_stored, overflows, with_reasons
 from orderloom.operators.dedup import POSITION
-from orderloom.operators.frames import with_costly_columns
-from orderloom.operators.joins import Lookup, enrich, membership
+from orderloom.operators.frames import packed, unpacked, with_costly_columns
+from orderloom.operators.joins import Lookup, enrich, enrich_wide, membership, narrowed
 from orderloom.plans.dimensions import SOURCE_KEY
 from orderloom.plans.orders import has_malformed_timestamp
 from orderloom.schema import (
@@ -62,25 +62,25 @@ def checked_orders(orders: DataFrame, star: Star, time_ids: bool = True) -> Data
     the result lacks `order_time_id`.
     """
     contested = (
-        orders.dropna(subset="order_id")
+        packed(orders.dropna(subset="order_id"))
         .groupBy("order_id")
         .agg(F.min(POSITION).alias("first_pos"), F.count("*").alias("spellings"))
         .where("spellings > 1")
     )
-    labels = {
+    keys = {
+        "time_key": F.array("order_datetime"),
         "status_key": as_stored(DIM_ORDER_STATUS["order_status"]),
         "method_key": as_stored(DIM_PAYMENT_METHOD["payment_method"]),
     }
-    resolved = enrich(
-        orders.withColumns(labels),
-        Lookup(contested, "order_id"),
+    resolved = enrich_wide(
+        orders.withColumns(keys),
+        Lookup(unpacked(contested, orders), "order_id"),
         membership(star.read(FACT_ORDER).select("order_id"), "order_id", "is_stored"),
         membership(star.read(DIM_CUSTOMER).select("customer_id"), "order_customer_id", "has_customer"),
         membership(star.read(DIM_PRODUCT).select("product_id"), "order_product_id", "has_product"),
-        *([surrogate_lookup(star, DIM_TIME, "order_datetime", "order_time_id")] if time_ids else []),
+        *([_time_lookup(orders, star)] if time_ids else []),
         surrogate_lookup(star, DIM_PAYMENT_METHOD, "method_key", "order_payment_method_id"),
         surrogate_lookup(star, DIM_ORDER_STATUS, "status_key", "order_status_id"),
-        spread_by=POSITION,
     ).withColumns(
         {
             # A known repeat stays a rejected row, also once the spelling before it has been stored.
@@ -115,3 +115,10 @@ def with_unidentified(checked: DataFrame, source_orders: DataFrame) -> DataFrame
 
 def has_reason(reason: str) -> Column:
     return F.find_in_set(F.lit(reason), REASONS) > 0
+
+
+def _time_lookup(orders: DataFrame, star: Star) -> Lookup:
+    """Arrays match where their elements are null, so one shuffle serves both the grouping and the join."""
+    members = narrowed(star.read(DIM_TIME), orders, "order_datetime", match_nulls=True)
+    by_time = members.groupBy(F.array("order_datetime").alias("time_key"))
+    return Lookup(by_time.agg(F.min("order_time_id").alias("order_time_id")), "time_key")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.numbers import REVENUE
-from orderloom.operators.joins import Lookup, enrich
+from orderloom.operators.joins import Lookup, enrich_packed
 from orderloom.schema import FACT_ORDER, MEASURES, TABLES, Star, Table
 
 FLAT_COLUMNS = (
@@ -34,7 +34,7 @@ def orders_with(star: Star, *attributes: str, fact: DataFrame | None = None) ->
         if wanted := [name for name in dimension.columns[1:] if name in attributes]:
             members = star.read(dimension).select(F.col(dimension.primary_key).alias(foreign_key.name), *wanted)
             lookups.append(Lookup(members, foreign_key.name))
-    return enrich(star.read(FACT_ORDER) if fact is None else fact, *lookups, spread_by="order_id")
+    return enrich_packed(star.read(FACT_ORDER) if fact is None else fact, *lookups, spread_by="order_id")
 
 
 def flat_orders(star: Star, fact: DataFrame | None = None) -> DataFrame:

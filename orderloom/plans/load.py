@@ -86,8 +86,14 @@ class Load:
             self.report.unreadable_records = kept.read().count()
 
     def stage(self, table: Table, offered: DataFrame) -> Staged:
-        """Fix a table's offered rows, which are computed from the very table that they will change."""
+        """Fix a table's offered rows, which are computed from the very table that they will change.
+
+        A fact's source text would store every id a second time, so only rows bound for the quarantine keep it.
+        """
         passes = F.col(REASONS).isNull()
+        if table.foreign_keys:
+            source_text = [name for name, kind in offered.dtypes if kind == "string" and name not in table.columns]
+            offered = offered.withColumns({name: F.when(~passes, F.col(name)) for name in source_text})
         rows, counts = self.stages.write_counting(table.name, offered, accepted_count=passes, rejected_count=~passes)
         return Staged(table, rows, **counts)
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.numbers import order_value
 from orderloom.functions.times import parse_timestamp
 from orderloom.operators.dedup import POSITION, keep_first
+from orderloom.operators.frames import packed, unpacked
 from orderloom.operators.joins import Lookup, enrich
 from orderloom.schema import NO_NUMBER, NOT_DEFINED, NOT_INFORMED
 from orderloom.sources.extract import Extract
@@ -37,6 +38,11 @@ class OrderDetails(NamedTuple):
     def of(cls, extract: Extract) -> OrderDetails:
         return cls(item_summary(extract.items), payment_summary(extract.payments), first_scores(extract.reviews))
 
+    @classmethod
+    def with_packed_ids(cls, extract: Extract) -> OrderDetails:
+        items, payments, reviews = map(packed, (extract.items, extract.payments, extract.reviews))
+        return cls(item_summary(items), payment_summary(payments), first_scores(reviews))
+
 
 def first_orders(orders: DataFrame) -> DataFrame:
     """The first exported row of each order that has an id, with its `order_datetime`."""
@@ -140,7 +146,8 @@ def paid_orders(extract: Extract) -> DataFrame:
 
 def detailed_orders(extract: Extract) -> DataFrame:
     """One row per order, with everything that the fact needs."""
-    return with_details(first_orders(extract.orders), OrderDetails.of(extract))
+    detailed = with_details(first_orders(packed(extract.orders)), OrderDetails.with_packed_ids(extract))
+    return unpacked(detailed, extract.orders, extract.items)
 
 
 def wide_orders(extract: Extract) -> DataFrame:

@@ -5,13 +5,15 @@ from __future__ import annotations
 from dataclasses import dataclass
 from os import PathLike, fspath
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 SUCCESS_MARKER = "_SUCCESS"
 # Spark's defaults, which a cluster may have changed: mark finished writes, and replace a folder whole.
 WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", "partitionOverwriteMode": "STATIC"}
+# Most bytes are hex ids, which zstd nearly halves and Spark's default codec hardly shrinks.
+CODEC_SETTING, DEFAULT_CODEC = "spark.sql.parquet.compression.codec", "zstd"
 
 
 @dataclass(frozen=True)
@@ -43,8 +45,13 @@ class Folder:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(self.path)
 
+    def writer(self, rows: DataFrame) -> DataFrameWriter:
+        """A Parquet writer, which compresses with zstd unless the session names a codec."""
+        codec = self.spark.conf.get(CODEC_SETTING, DEFAULT_CODEC)
+        return rows.write.format("parquet").options(**WRITE_OPTIONS, compression=codec)
+
     def write(self, rows: DataFrame, *partition_by: str, replace: bool = False) -> None:
-        writer = rows.write.options(**WRITE_OPTIONS).partitionBy(*partition_by)
+        writer = self.writer(rows).partitionBy(*partition_by)
         writer.parquet(self.path, mode="overwrite" if replace else "errorifexists")
 
     def save(self, rows: DataFrame, *partition_by: str, replace: bool = False) -> DataFrame:
