@@ -4,24 +4,29 @@ Implicit-feedback factorisation (Hu, Koren and Volinsky, 2008) learns tastes fro
 A Markov term, as in Rendle, Freudenthaler and Schmidt-Thieme (2010), adds what a few tastes can't hold: that two
 particular products follow one another.
 
-The result is that of scoring every product for every buyer, without doing so. A shortlist gives each buyer a bar that
-their best products are sure to reach. Successors and products to their taste are then fetched as deep as that bar
-demands: a product is passed over only where an upper bound on its score is below it.
+The result is that of scoring every product for every buyer, without doing so. One box of the most promising
+products gives each buyer a bar that their best ones are sure to reach. Successors and further boxes are then fetched as
+deep as that bar demands: a product is passed over only where an upper bound on its score is below it. Successors travel
+as lists and boxes are scored as matrices, so only the few products that stay in contention become rows.
 """
 
+import math
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from orderloom.functions.ids import canonical_id
 from orderloom.functions.numbers import ratio
+from orderloom.models import screening
+from orderloom.models.screening import MARGIN, POPULARITY_WEIGHT, SUCCESSION_WEIGHT
 from orderloom.models.training import training_set
 from orderloom.operators.dedup import POSITION, keep_last
 from orderloom.operators.frames import as_rows
-from orderloom.operators.joins import Lookup, enrich, matches
-from orderloom.operators.windows import over_ranges, rank, value_changes
+from orderloom.operators.joins import SALT, Lookup, copy_to_parts, deal, enrich, enrich_packed, matches
+from orderloom.operators.windows import over_ranges, rank, row_number, value_changes
 from orderloom.plans.orders import account_buyers, first_orders
 from orderloom.session import shuffle_partitions, side_by_side
 from orderloom.sources.extract import Extract
@@ -29,18 +34,16 @@ from orderloom.storage.scratch import materialize
 
 TASTES = 32
 MIN_BLOCKS = 4
-# A buyer's shortlist has this many favourites for each product that they own or are to be offered.
-FAVOURITES_PER_PRODUCT = 2
-# A score is the fit of tastes plus these multiples of the product's share of buyers and of its chances as a successor.
-POPULARITY_WEIGHT, SUCCESSION_WEIGHT = 2.0, 6.0
 # A successor's chance is taken as if the first product had this many more buyers, which discounts coincidences.
 PRIOR_BUYERS = 20
 # The successors that aren't fetched may add this share of a buyer's bar to a score. Results don't depend on it.
 SLACK_SHARE = 0.25
-# Products are shelved by the length of their appeal, and a full shelf is dealt into boxes of about this size.
-SHELVES_PER_DOUBLING, BOX_PRODUCTS = 4, 1024
-# Bounds are widened by this much, so that rounding can't rule a product out.
-MARGIN = 1e-5
+# Products are packed into boxes of this size, the most promising first, and about so many buyers open a box together.
+BOX_PRODUCTS, GROUP_BUYERS = 4096, 16384
+# A buyer with more purchases and fetched successors than this is split over several rows.
+ROW_ENTRIES = 32768
+# The chance that is listed for a product which the buyer owns.
+OWNED = -math.inf
 
 
 class _Model(NamedTuple):
@@ -52,13 +55,22 @@ class _Model(NamedTuple):
     """The `chance` of a `successor` beside a `product_id`."""
 
 
+class _Stock(NamedTuple):
+    products: DataFrame
+    """Each product with its `item` number and its `box`."""
+    front: pa.Table
+    """The products of box 0, which every task gets."""
+    boxes: pa.Table
+    """The `longest` appeal and the `most_popular` share in each `box`."""
+
+
 def purchases(extract: Extract) -> DataFrame:
     """Each distinct `buyer_id` and `product_id`, with the `file_pos` of its first item row.
 
     A product goes by the commonest spelling of its id, so that nobody is offered what they own under another.
     """
     buyers = Lookup(account_buyers(extract.customers), "customer_id")
-    orders = enrich(first_orders(extract.orders), buyers, spread_by=POSITION)
+    orders = enrich(first_orders(extract.orders), buyers, spread_by=POSITION, keys_like=extract.orders)
     owners = Lookup(materialize(orders.select("order_id", "buyer_id")), "order_id")
     return (
         enrich(extract.items, owners, Lookup(_usual_spellings(extract.items), "product_id"), spread_by=POSITION)
@@ -71,7 +83,12 @@ def purchases(extract: Extract) -> DataFrame:
 def recommend(bought: DataFrame, count: int = 10) -> DataFrame:
     """The `count` best products that each buyer hasn't bought, with their `rank_no` and `score`."""
     bought = materialize(bought)
-    return _best(bought, _train(bought), count)
+    numbers = _numbers(bought)
+    known = _numbered(bought, numbers)
+    best = _best(known, _train(known, numbers), count)
+    names = (Lookup(table.select(key, F.col("name").alias(f"named_{key}")), key) for key, table in numbers.items())
+    named = enrich(best, *names, spread_by="buyer_id", keys_like=known)
+    return named.withColumns({key: F.col(f"named_{key}") for key in numbers}).select(*best.columns)
 
 
 def hit_rates(bought: DataFrame, count: int = 10) -> DataFrame:
@@ -81,9 +98,11 @@ def hit_rates(bought: DataFrame, count: int = 10) -> DataFrame:
     """
     bought = materialize(bought)
     last = keep_last(bought, "buyer_id", products=F.count("*"))
-    hidden = materialize(last.where("products > 1").select("buyer_id", "product_id"))
-    known = materialize(bought.join(hidden, hidden.columns, "left_anti"))
-    model = _train(known)
+    hidden = materialize(last.where("products > 1").select("buyer_id", "product_id", POSITION))
+    known = materialize(bought.join(hidden, ["buyer_id", "product_id"], "left_anti"))
+    numbers = _numbers(known)
+    known, hidden = _numbered(known, numbers), _numbered(hidden, numbers).drop(POSITION)
+    model = _train(known, numbers)
     indifferent = model.buyers.withColumn("tastes", F.array_repeat(F.lit(0.0), TASTES))
     models = {"personal": model, "popularity": model._replace(buyers=indifferent, successors=model.successors.limit(0))}
 
@@ -98,19 +117,30 @@ def hit_rates(bought: DataFrame, count: int = 10) -> DataFrame:
     return personal.union(popularity)
 
 
-def _train(bought: DataFrame) -> _Model:
+def _numbers(bought: DataFrame) -> dict[str, DataFrame]:
+    """For `buyer_id` and `product_id`: each `name`, its `purchases`, and a number that sorts as the names do."""
+
     def numbered(key: str) -> DataFrame:
-        counted = bought.groupBy(key).agg(F.count("*").alias("purchases"))
-        return materialize(over_ranges(counted, [key], id=rank()).withColumn("id", F.col("id").cast("int")))
+        counted = materialize(bought.groupBy(F.col(key).alias("name")).agg(F.count("*").alias("purchases")))
+        return materialize(over_ranges(counted, ["name"], **{key: rank()}).withColumn(key, F.col(key).cast("int")))
+
+    return side_by_side(bought.sparkSession, numbered, ["buyer_id", "product_id"])
+
+
+def _numbered(bought: DataFrame, numbers: dict[str, DataFrame]) -> DataFrame:
+    """The purchases with numbers for ids, which cost far less to shuffle. An id without one becomes null."""
+    lookups = (Lookup(table.select("name", key).toDF(key, f"numbered_{key}"), key) for key, table in numbers.items())
+    numbered = enrich_packed(bought, *lookups, spread_by=POSITION)
+    return materialize(numbered.select(*(F.col(f"numbered_{key}").alias(key) for key in numbers), POSITION))
+
 
-    buyers, products = side_by_side(bought.sparkSession, numbered, ["buyer_id", "product_id"]).values()
-    users = Lookup(buyers.select("buyer_id", F.col("id").alias("user")), "buyer_id")
-    items = Lookup(products.select("product_id", F.col("id").alias("item")), "product_id")
-    tastes, appeal = _factors(enrich(bought, users, items, spread_by=POSITION).select("user", "item"))
+def _train(bought: DataFrame, numbers: dict[str, DataFrame]) -> _Model:
+    buyers, products = (table.drop("name") for table in numbers.values())
+    tastes, appeal = _factors(bought.select("buyer_id", "product_id").toDF("user", "item"))
     popularity = (F.col("purchases") / max(1, buyers.count())).alias("popularity")
     return _Model(
-        materialize(buyers.join(tastes.toDF("id", "tastes"), "id").drop("id")),
-        materialize(products.join(appeal.toDF("id", "appeal"), "id").select("product_id", popularity, "appeal")),
+        materialize(buyers.join(tastes.toDF("buyer_id", "tastes"), "buyer_id")),
+        materialize(products.select("product_id", popularity).join(appeal.toDF("product_id", "appeal"), "product_id")),
         _successors(bought, products),
     )
 
@@ -134,97 +164,182 @@ def _successors(bought: DataFrame, products: DataFrame) -> DataFrame:
     counted = materialize(linked.groupBy("product_id", "successor").count())
     chance = (F.col("count") / (F.col("purchases") + PRIOR_BUYERS)).alias("chance")
     sized = enrich(counted, Lookup(products, "product_id"), spread_by="successor")
-    return sized.select("product_id", "successor", chance)
+    return materialize(sized.select("product_id", "successor", chance))
 
 
 def _best(bought: DataFrame, model: _Model, count: int) -> DataFrame:
     """A buyer's `slack` is the most that the successors which weren't fetched can add to any one score."""
-    bars = _bars(bought, model, count)
-    owned = _with_depths(bought, model.successors, bars)
-    slacks = owned.groupBy("buyer_id").agg((SUCCESSION_WEIGHT * F.sum("rest")).alias("slack"))
-    model = model._replace(buyers=materialize(bars.join(slacks, "buyer_id").join(model.buyers, "buyer_id")))
+    stock, places = _stock(model.products), max(1, count)
+    numbers = Lookup(stock.products.select("product_id", "item"), "product_id")
+    bought = materialize(enrich(bought, numbers, spread_by=POSITION))
+    tiers = _tiers(model.successors, stock)
+    owned = _with_depths(bought, tiers, _bars(bought, model.buyers, stock, places))
+    totals = owned.groupBy("buyer_id").agg(
+        F.max("bar").alias("bar"),
+        (SUCCESSION_WEIGHT * F.sum("rest")).alias("slack"),
+        (F.sum("entries") > ROW_ENTRIES).alias("is_split"),
+    )
+    totals = materialize(totals)
+    screened = materialize(_screened(_with_lists(model.buyers, totals, owned, tiers, stock), stock, places))
 
-    wanted = owned.withColumn("peak", F.explode("peaks")).select("buyer_id", POSITION, _tier("peak"))
-    tiered = model.successors.select(_tier("chance"), "successor", "chance")
-    scored = _scored(bought, model, matches(wanted, tiered, "tier", spread_by=POSITION), _liked_enough(model))
+    listed = F.inline(F.arrays_zip("items", "chances", "likings")).alias("item", "chance", "liking")
+    offers = screened.select("buyer_id", listed)
+    names = F.broadcast(stock.products.where("box = 0").select("item", "product_id"))
+    in_front = offers.dropna(subset="liking").join(names, "item").select("buyer_id", "product_id", "chance", "liking")
+    unlisted = _liked_enough(screened, stock).join(bought, ["buyer_id", "item"], "left_anti")
+    behind = _with_likings(offers.where("liking IS NULL"), unlisted, model.buyers, stock)
+    scored = in_front.unionByName(behind).withColumn("score", F.col("liking") + SUCCESSION_WEIGHT * F.col("chance"))
 
-    at_most = F.col("score") + F.col("slack")
     all_rows = _best_first().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     contenders = materialize(
-        scored.where(at_most >= F.col("bar"))
-        .withColumn("bar", F.greatest("bar", F.nth_value("score", max(1, count)).over(all_rows) - MARGIN))
-        .where(at_most >= F.col("bar"))
+        scored.join(totals, "buyer_id")
+        .withColumn("bar", F.greatest("bar", F.nth_value("score", places).over(all_rows) - MARGIN))
+        .where("score + slack >= bar")
         .select("buyer_id", "product_id", "score")
     )
     best = _top(_completed(contenders, owned, model.successors), count)
     return best.select("buyer_id", "rank_no", "product_id", "score")
 
 
-def _bars(bought: DataFrame, model: _Model, count: int) -> DataFrame:
+def _stock(products: DataFrame) -> _Stock:
+    promise = F.col("length") + POPULARITY_WEIGHT * F.col("popularity")
+    measured = products.withColumn("length", _length("appeal"))
+    placed = over_ranges(measured, [promise.desc(), "product_id"], item=row_number())
+    numbered = placed.withColumn("item", (F.col("item") - 1).cast("int"))
+    boxed = materialize(numbered.withColumn("box", F.floor(F.col("item") / BOX_PRODUCTS)))
+    boxes = boxed.groupBy("box").agg(
+        (F.max("length") * (1 + MARGIN)).alias("longest"), F.max("popularity").alias("most_popular")
+    )
+    front = boxed.where("box = 0").select("item", "popularity", "appeal")
+    return _Stock(boxed, front.toArrow().sort_by("item"), boxes.toArrow().sort_by("box"))
+
+
+def _tiers(successors: DataFrame, stock: _Stock) -> DataFrame:
+    """Each tier's `items` and `chances` as lists.
+
+    A product's chances add up to less than 2, which tells how many rows a tier needs for none to outgrow a box.
+    """
+    numbers = Lookup(stock.products.select(F.col("product_id").alias("successor"), "item"), "successor")
+    rows = F.ceil(F.pow(2, 1 - F.col("tier.power")) / BOX_PRODUCTS)
+    return materialize(
+        enrich(successors, numbers, spread_by="product_id")
+        .select(_tier("chance"), "item", "chance")
+        .groupBy("tier", F.pmod("item", rows))
+        .agg(F.sort_array(F.collect_list(F.struct("chance", "item"))).alias("links"))
+        .select("tier", F.col("links.item").alias("items"), F.col("links.chance").alias("chances"))
+    )
+
+
+def _bars(bought: DataFrame, buyers: DataFrame, stock: _Stock, count: int) -> DataFrame:
     """A `bar` that each buyer's `count` best scores reach, and the chance that is `faint` beside it.
 
-    It is the last of a shortlist's best scores. These may lack some chances, which can only lower the bar.
+    It is the last of their best likings in the front box. These lack the chances, which can only lower the bar.
     """
-    likeliest = F.row_number().over(Window.partitionBy("product_id").orderBy(F.desc("chance"), "successor"))
-    successors = materialize(model.successors.withColumn("place", likeliest).where(F.col("place") <= count))
-    following = matches(bought, successors, "product_id", spread_by=POSITION)
-    shortlist = _top(_scored(bought, model, following, _favourites(model, count)), count)
-    bars = shortlist.groupBy("buyer_id", "purchases").agg((F.min("score") - MARGIN).alias("bar"))
+    owned = bought.where(F.col("item") < BOX_PRODUCTS).groupBy("buyer_id").agg(F.collect_list("item").alias("items"))
+    items = F.coalesce("items", F.array())
+    rows = _spread(buyers, "buyer_id").join(owned, "buyer_id", "left").withColumns(
+        {
+            "part": F.lit(0).cast("long"),
+            "items": items,
+            "chances": F.array_repeat(F.lit(OWNED), F.size(items)),
+            "bar": F.lit(-math.inf),
+            "slack": F.lit(0.0),
+        }
+    )
+    bars = _screened(rows, stock, count).join(buyers.select("buyer_id", "purchases"), "buyer_id")
     faint = SLACK_SHARE * F.col("bar") / (SUCCESSION_WEIGHT * F.col("purchases"))
     return materialize(bars.select("buyer_id", "bar", faint.alias("faint")))
 
 
-def _with_depths(bought: DataFrame, successors: DataFrame, bars: DataFrame) -> DataFrame:
-    """Each purchase with the best chances in the tiers of its successors: `peaks` to fetch, and one for the `rest`."""
-    tiers = successors.groupBy("product_id", _tier("chance")).agg(F.max("chance").alias("peak"))
-    peaks = materialize(tiers.groupBy("product_id").agg(F.collect_list("peak").alias("peaks")))
-    owned = enrich(bought, Lookup(bars, "buyer_id"), Lookup(peaks, "product_id"), spread_by=POSITION)
-    fetched = F.filter("peaks", lambda peak: peak > F.col("faint"))
-    rest = F.coalesce(F.array_max(F.array_except("peaks", fetched)), F.lit(0.0))
-    return materialize(owned.select("buyer_id", "product_id", POSITION, fetched.alias("peaks"), rest.alias("rest")))
+def _with_depths(bought: DataFrame, tiers: DataFrame, bars: DataFrame) -> DataFrame:
+    """Each purchase with the best chances in the tiers of its successors: `peaks` to fetch, and one for the `rest`.
+
+    `entries` counts the purchase and the successors that it fetches.
+    """
+    sized = tiers.groupBy("tier").agg(F.max(F.array_max("chances")).alias("peak"), F.sum(F.size("items")).alias("size"))
+    peaks = sized.groupBy("tier.product_id").agg(F.collect_list(F.struct("peak", "size")).alias("tiers"))
+    owned = enrich(bought, Lookup(bars, "buyer_id"), Lookup(materialize(peaks), "product_id"), spread_by=POSITION)
+    fetched = F.filter("tiers", lambda tier: tier["peak"] > F.col("faint"))
+    depths = {
+        "peaks": fetched["peak"],
+        "rest": F.coalesce(F.array_max(F.array_except("tiers.peak", fetched["peak"])), F.lit(0.0)),
+        "entries": F.coalesce(F.aggregate(fetched["size"], F.lit(1).cast("long"), lambda a, b: a + b), F.lit(1)),
+    }
+    return materialize(owned.withColumns(depths).drop("tiers", "faint"))
+
+
+def _with_lists(buyers: DataFrame, totals: DataFrame, owned: DataFrame, tiers: DataFrame, stock: _Stock) -> DataFrame:
+    """Each buyer with the `items` and `chances` of what they own and of the successors that they fetch.
+
+    A buyer who `is_split` has too many for one row. Their chances are summed first, and each box is a `part`.
+    """
+    split = materialize(totals.where("is_split"))
+    owned = enrich(owned, Lookup(split.select("buyer_id", "is_split"), "buyer_id"), spread_by=POSITION)
+
+    def lists(purchases: DataFrame) -> DataFrame:
+        wanted = purchases.withColumn("peak", F.explode("peaks")).select("buyer_id", POSITION, _tier("peak"))
+        following = matches(wanted, tiers, "tier", spread_by=POSITION).select("buyer_id", "items", "chances")
+        # Item 0 gains nothing from being listed, but gives every buyer a part 0.
+        return following.union(purchases.select("buyer_id", F.array("item", F.lit(0)), F.lit([OWNED, 0.0])))
+
+    whole = (
+        _spread(lists(owned.where("is_split IS NULL")), "buyer_id")
+        .groupBy("buyer_id")
+        .agg(F.collect_list(F.struct("items", "chances")).alias("lists"))
+        .selectExpr("buyer_id", "0L AS part", "flatten(lists.items) AS items", "flatten(lists.chances) AS chances")
+    )
+    parts = (
+        lists(owned.where("is_split"))
+        .select("buyer_id", F.inline(F.arrays_zip("items", "chances")).alias("item", "chance"))
+        .groupBy("buyer_id", "item")
+        .agg(F.sum("chance").alias("chance"))
+        .groupBy("buyer_id", F.floor(F.col("item") / BOX_PRODUCTS).alias("part"))
+        .agg(F.collect_list(F.struct("item", "chance")).alias("links"))
+        .selectExpr("buyer_id", "part", "links.item AS items", "links.chance AS chances")
+    )
+    every_part = F.explode(F.sequence(F.lit(0), F.lit(len(stock.boxes) - 1).cast("long")))
+    in_parts = parts.join(split.join(buyers, "buyer_id").withColumn("part", every_part), ["buyer_id", "part"])
+    return whole.join(totals, "buyer_id").join(buyers, "buyer_id").unionByName(in_parts)
 
 
-def _liked_enough(model: _Model) -> DataFrame:
-    """Each buyer with every product whose liking comes within their `slack` of their `bar`.
+def _screened(rows: DataFrame, stock: _Stock, count: int) -> DataFrame:
+    front, boxes, box_size = stock.front, stock.boxes, BOX_PRODUCTS
 
-    A fit is at most the product of the two vectors' lengths, which rules out whole shelves unopened (Teflioudi,
-    Gemulla and Mykytiuk, 2015).
+    def screen(batches):
+        return screening.screened(batches, front, boxes, box_size, count) if len(front) else iter(())
+
+    needed = rows.select(*screening.PASSED_ON, "bar", "items", "chances")
+    return needed.mapInArrow(screen, f"{_fields(rows, *screening.PASSED_ON)}, {screening.SCREENED}")
+
+
+def _liked_enough(screened: DataFrame, stock: _Stock) -> DataFrame:
+    """Each buyer with every `item` behind the front box whose liking comes within their `slack` of their `bar`.
+
+    A fit is at most the product of the two vectors' lengths, which rules out whole boxes unopened (Teflioudi,
+    Gemulla and Mykytiuk, 2015). Those who do open a box are dealt into groups, and each group gets a copy of it.
     """
-    shelf = F.floor(SHELVES_PER_DOUBLING * F.log2(F.col("length") + MARGIN))
-    products = model.products.withColumn("length", _length("appeal")).withColumn("shelf", shelf)
-    summaries = products.groupBy("shelf").agg(
-        (F.max("length") * (1 + MARGIN)).alias("longest"),
-        F.max("popularity").alias("most_popular"),
-        F.ceil(F.count("*") / BOX_PRODUCTS).alias("boxes"),
-    )
-    shelves = F.broadcast(materialize(summaries))
-    box = F.struct("shelf", "box_no").alias("box")
-    boxed = products.join(shelves, "shelf").withColumn("box_no", F.pmod(F.xxhash64("product_id"), F.col("boxes")))
-    stock = materialize(boxed.select(box, *model.products.columns))
-
-    # A buyer's row is small but much work, so Spark would otherwise give the rows too few tasks.
-    spread = model.buyers.repartition(shuffle_partitions(stock.sparkSession), "buyer_id")
-    buyers = spread.withColumns({"length": _length("tastes"), "needed": F.col("bar") - F.col("slack")})
+    seeking = screened.where("part = 0").withColumns({"length": _length("tastes"), "needed": F.expr("bar - slack")})
+    boxes = F.broadcast(screened.sparkSession.createDataFrame(stock.boxes).where("box > 0"))
     at_most = F.col("length") * F.col("longest") + POPULARITY_WEIGHT * F.col("most_popular")
-    wanted = (
-        buyers.join(shelves, at_most >= F.col("needed"))
-        .withColumn("box_no", F.explode(F.sequence(F.lit(0), F.col("boxes") - 1)))
-        .select(box, "buyer_id", "tastes", "needed")
-    )
-    return matches(wanted, stock, "box", spread_by="buyer_id").where(_liking() >= F.col("needed"))
+    wanted = materialize(seeking.join(boxes, at_most >= F.col("needed")).select("box", "buyer_id", "tastes", "needed"))
+
+    groups = F.broadcast(wanted.groupBy("box").agg(F.ceil(F.count("*") / GROUP_BUYERS).alias("groups")))
+    dealt = deal(wanted.join(groups, "box"), F.col("groups"), "buyer_id")
+    copies = copy_to_parts(stock.products.drop("product_id").join(groups, "box"), F.col("groups").cast("int"))
+    wanting, boxed = (_spread(side.drop("groups"), "box", SALT).groupBy("box", SALT) for side in (dealt, copies))
+    return wanting.cogroup(boxed).applyInArrow(screening.liked_enough, f"{_fields(wanted, 'buyer_id')}, item int")
 
 
-def _scored(bought: DataFrame, model: _Model, following: DataFrame, liked: DataFrame) -> DataFrame:
-    """The successors and liked products that a buyer doesn't own, with a `score` that counts the chances given."""
-    candidates = materialize(
-        following.select("buyer_id", F.col("successor").alias("product_id"), "chance")
-        .union(liked.select("buyer_id", "product_id", F.lit(0.0)))
-        .groupBy("buyer_id", "product_id")
+def _with_likings(listed: DataFrame, unlisted: DataFrame, buyers: DataFrame, stock: _Stock) -> DataFrame:
+    """The offers from behind the front box, each once, with their `chance` and `liking`."""
+    offers = materialize(
+        listed.select("buyer_id", "item", "chance")
+        .union(unlisted.select("buyer_id", "item", F.lit(0.0)))
+        .groupBy("buyer_id", "item")
         .agg(F.sum("chance").alias("chance"))
-        .join(bought, ["buyer_id", "product_id"], "left_anti")
-    ).withColumn("pair", F.xxhash64("buyer_id", "product_id"))
-    known = enrich(candidates, Lookup(model.buyers, "buyer_id"), Lookup(model.products, "product_id"), spread_by="pair")
-    return known.withColumn("score", _liking() + SUCCESSION_WEIGHT * F.col("chance"))
+    ).withColumn("pair", F.xxhash64("buyer_id", "item"))
+    known = enrich(offers, Lookup(stock.products, "item"), Lookup(buyers, "buyer_id"), spread_by="pair")
+    return known.select("buyer_id", "product_id", "chance", _liking().alias("liking"))
 
 
 def _completed(contenders: DataFrame, owned: DataFrame, successors: DataFrame) -> DataFrame:
@@ -244,23 +359,13 @@ def _top(scored: DataFrame, count: int) -> DataFrame:
     return scored.withColumn("rank_no", F.row_number().over(_best_first())).where(F.col("rank_no") <= count)
 
 
-def _favourites(model: _Model, count: int) -> DataFrame:
-    """Each buyer with the products that are best liked in their `bucket`: their strongest taste, with its sign."""
-    strengths = F.transform("tastes", lambda weight: F.abs(weight))
-    strongest = F.array_position(strengths, F.array_max(strengths)).cast("int")
-    bucket = F.when(F.element_at("tastes", strongest) < 0, -strongest).otherwise(strongest)
-    depth = FAVOURITES_PER_PRODUCT * (F.col("purchases") + count)
-    buyers = materialize(model.buyers.withColumns({"bucket": bucket, "depth": depth}))
+def _spread(rows: DataFrame, *key: str) -> DataFrame:
+    """A buyer's row is small but much work, so Spark would otherwise give the rows too few tasks."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *key)
 
-    average = F.expr(f"array({', '.join(f'avg(tastes[{taste}])' for taste in range(TASTES))})")
-    buckets = F.broadcast(buyers.groupBy("bucket").agg(average.alias("tastes"), F.max("depth").alias("depth")))
-    offered = model.products.withColumn("bucket", F.explode(F.sequence(F.lit(-TASTES), F.lit(TASTES))))
-    liked = offered.join(buckets, "bucket").select("bucket", "depth", "product_id", _liking().alias("liking"))
-    placed = over_ranges(materialize(liked), [F.desc("liking"), "product_id"], ["bucket"], place=rank())
-    listed = materialize(placed.where("place <= depth").select("bucket", "place", "product_id"))
 
-    wanted = buyers.select("buyer_id", "bucket", F.explode(F.sequence(F.lit(1), "depth")).alias("place"))
-    return enrich(wanted, Lookup(listed, "bucket", "place"), spread_by="buyer_id").dropna(subset="product_id")
+def _fields(rows: DataFrame, *names: str) -> str:
+    return ", ".join(f"{name} {kind}" for name, kind in rows.select(*names).dtypes)
 
 
 def _liking() -> Column:

@@ -15,6 +15,7 @@ from orderloom.operators.frames import constant_frame
 from orderloom.schema import FACT_ORDER
 from orderloom.sources.extract import Extract
 from orderloom.sources.layout import ITEMS, PRODUCTS
+from orderloom.storage.scratch import materialize
 from tests.small_shop import as_extract
 from tests.support import assert_same_rows, in_order, read_data_folder, tuples, write_data_folder
 
@@ -218,6 +219,29 @@ def test_recommendations_equal_those_from_scoring_every_product(spark, as_if_hug
     assert_best_of_all_products(spark, histories, {buyer: vector() for buyer in histories}, products, chances)
 
 
+@pytest.mark.parametrize(("box_products", "row_entries"), [(8, 10**6), (32, 40)])
+def test_recommendations_do_not_depend_on_how_work_is_cut(spark, as_if_huge, monkeypatch, box_products, row_entries):
+    monkeypatch.setattr(recommendations, "BOX_PRODUCTS", box_products)
+    monkeypatch.setattr(recommendations, "ROW_ENTRIES", row_entries)
+    monkeypatch.setattr(recommendations, "GROUP_BUYERS", 3)
+    test_recommendations_equal_those_from_scoring_every_product(spark, as_if_huge)
+
+
+@pytest.mark.parametrize("job", [recommendations.recommend])
+def test_fetched_successors_do_not_each_become_a_stored_row(spark, monkeypatch, job):
+    random, names, stored_rows = Random(0), [f"p{no}" for no in range(300)], []
+    histories = {f"b{no}": random.sample(names, 8) for no in range(500)}
+
+    def counting(rows):
+        stored = materialize(rows)
+        stored_rows.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(recommendations, "materialize", counting)
+    assert job(as_purchases(spark, histories)).count() > 0
+    assert max(stored_rows) < 30 * len(histories)
+
+
 def test_product_that_ships_free_is_estimated_near_zero(spark):
     schema = "order_id string, order_product_id string, freight_value double, product_price double"
     rows = [(f"o{no}", *(("free", 0.0) if no % 2 else (f"p{no % 20}", 20.0 + no % 3)), 50.0) for no in range(1200)]
