@@ -227,7 +227,7 @@ def test_recommendations_do_not_depend_on_how_work_is_cut(spark, as_if_huge, mon
     test_recommendations_equal_those_from_scoring_every_product(spark, as_if_huge)
 
 
-@pytest.mark.parametrize("job", [recommendations.recommend])
+@pytest.mark.parametrize("job", [recommendations.recommend, recommendations.hit_rates])
 def test_fetched_successors_do_not_each_become_a_stored_row(spark, monkeypatch, job):
     random, names, stored_rows = Random(0), [f"p{no}" for no in range(300)], []
     histories = {f"b{no}": random.sample(names, 8) for no in range(500)}
