@@ -34,10 +34,6 @@ class OrderDetails(NamedTuple):
     payments: DataFrame
     scores: DataFrame
 
-    @classmethod
-    def of(cls, extract: Extract) -> OrderDetails:
-        return cls(item_summary(extract.items), payment_summary(extract.payments), first_scores(extract.reviews))
-
     @classmethod
     def with_packed_ids(cls, extract: Extract) -> OrderDetails:
         items, payments, reviews = map(packed, (extract.items, extract.payments, extract.reviews))

@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.dedup import POSITION
-from orderloom.operators.frames import markers_to_null
-from orderloom.operators.joins import enrich, membership, narrowed
-from orderloom.plans.dimensions import Offers, catalogue_offers, new_customers, order_offers
+from orderloom.operators.frames import markers_to_null, packed, unpacked
+from orderloom.operators.joins import enrich_packed, membership, narrowed
+from orderloom.plans.dimensions import SOURCE_KEY, Offers, catalogue_offers, new_customers, order_offers
 from orderloom.plans.fact import keyed_orders, new_orders, with_unidentified
 from orderloom.plans.load import Load
-from orderloom.plans.orders import OrderDetails, first_customers, with_details, with_order_datetime
+from orderloom.plans.orders import LOCATION, OrderDetails, first_customers, with_details, with_order_datetime
 from orderloom.schema import DIM_CUSTOMER, FACT_ORDER, Table
 from orderloom.session import side_by_side
 from orderloom.sources.extract import Extract
+from orderloom.storage.buckets import bucketed_once
 from orderloom.storage.warehouse import Warehouse
 from orderloom.streaming.job import StreamJob, first_arrivals
 
@@ -40,19 +41,25 @@ class WarehouseStream(StreamJob):
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         self._warehouse.create_tables()
         with Load(self._warehouse, self._load_id(batch), requarantine=True) as load:
-            orders = load.stages.write("orders", self._keyed_orders(rows, batch))
-            load.merge_dimensions(self._offers(orders, batch))
+            orders = load.stages.write("orders", self._keyed_orders(load, rows, batch))
+            load.merge_dimensions(self._offers(load, orders, batch))
             load.merge(FACT_ORDER, with_unidentified(new_orders(orders, self._warehouse), rows))
 
-    def _keyed_orders(self, rows: DataFrame, batch: int) -> DataFrame:
+    def _keyed_orders(self, load: Load, rows: DataFrame, batch: int) -> DataFrame:
         arrived = with_order_datetime(rows.dropna(subset="order_id"))
-        details = OrderDetails(*(narrowed(self._static[name], arrived, "order_id") for name in OrderDetails._fields))
-        orders = keyed_orders(with_details(arrived, details)).drop("is_repeat")
-        repeats = membership(self._rejected_before(batch, FACT_ORDER), "order_id", "is_repeat")
-        return enrich(orders, repeats, spread_by=POSITION).fillna({"is_repeat": False})
+        spellings = keyed_orders(arrived.select(POSITION, "order_id"))
+        refused = membership(self._rejected_before(load, batch, FACT_ORDER), "order_id", "was_refused")
+        repeats = enrich_packed(spellings, refused, spread_by=POSITION).where("was_refused")
+        repeats = packed(repeats.select(F.col(SOURCE_KEY).alias("order_id"), "was_refused"))
 
-    def _offers(self, orders: DataFrame, batch: int) -> Offers:
-        customers, refused = self._static["customers"], self._rejected_before(batch, DIM_CUSTOMER)
+        compact = packed(arrived)
+        details = OrderDetails(*(narrowed(self._static[name], compact, "order_id") for name in OrderDetails._fields))
+        detailed = with_details(compact, details).join(repeats, "order_id", "left")
+        orders = keyed_orders(unpacked(detailed, arrived, self._extract.items))
+        return orders.withColumn("is_repeat", F.col("was_refused").isNotNull()).drop("was_refused")
+
+    def _offers(self, load: Load, orders: DataFrame, batch: int) -> Offers:
+        customers, refused = self._static["customers"], self._rejected_before(load, batch, DIM_CUSTOMER)
 
         def never_offered(stored: DataFrame) -> DataFrame:
             return new_customers(orders, customers, stored.select("customer_id").union(refused))
@@ -62,16 +69,20 @@ class WarehouseStream(StreamJob):
 
     @cached_property
     def _static(self) -> dict[str, DataFrame]:
-        """The order details and the customers, reduced once for all batches and restarts."""
-        frames = {**OrderDetails.of(self._extract)._asdict(), "customers": first_customers(self._extract.customers)}
-        return side_by_side(self.folder.spark, lambda name: self.stored_once(name, frames[name]), frames)
+        """The order details and the customers, reduced and bucketed once, so that no batch or restart shuffles them."""
+        details = OrderDetails.with_packed_ids(self._extract)
+        sides = {name: (rows, "order_id") for name, rows in details._asdict().items()}
+        sides["customers"] = first_customers(self._extract.customers).select("customer_id", *LOCATION), "customer_id"
+        return side_by_side(self.folder.spark, lambda name: bucketed_once(*sides[name], self.folder / name), sides)
 
     def _load_id(self, batch: int) -> str:
         return f"stream-{self._name}-{batch:012d}"
 
-    def _rejected_before(self, batch: int, table: Table) -> DataFrame:
+    def _rejected_before(self, load: Load, batch: int, table: Table) -> DataFrame:
         """The keys that this stream's earlier batches offered to the table in vain."""
         quarantine = self._warehouse.quarantine
         first, current = self._load_id(0), self._load_id(batch)
         earlier = [load_id for load_id in quarantine.loads(table) if first <= load_id < current]
-        return quarantine.read(table, earlier, f"{table.primary_key} string").dropna().distinct()
+        keys = quarantine.read(table, earlier, f"{table.primary_key} string").dropna().distinct()
+        # Staged, the keys show joins their own size and not that of the whole rejected rows.
+        return load.stages.write(f"refused_{table.name}", keys) if earlier else keys

@@ -74,3 +74,8 @@ def test_tables_are_written_with_zstd_unless_the_session_names_a_codec(spark, fo
 
 def test_whole_orders_are_shuffled_once_to_be_checked(written_plans):
     assert shuffles_of(written_plans("load_warehouse")["stage_fact_order"], ["payment_value"]) == [1]
+
+
+def test_stream_batches_do_not_shuffle_the_static_sources(written_plans):
+    plan = written_plans("stream_load_warehouse")["stage_orders"]
+    assert [shuffles_of(plan, [column]) for column in ("product_price", "installments", "score")] == [[0]] * 3
