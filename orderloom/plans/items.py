@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from orderloom.functions.ids import canonical_id
 from orderloom.operators.constraints import overflows, with_reasons
 from orderloom.operators.dedup import POSITION, keep_first
-from orderloom.operators.joins import enrich, membership, narrowed
+from orderloom.operators.frames import packed, unpacked, with_costly_columns
+from orderloom.operators.joins import enrich_packed, membership, narrowed
 from orderloom.plans.dimensions import SOURCE_KEY
 from orderloom.plans.load import Load, LoadReport
 from orderloom.schema import DIM_PRODUCT, FACT_ORDER, FACT_ORDER_ITEM
@@ -26,25 +27,39 @@ def load_items(items: DataFrame, warehouse: ParquetWarehouse, load_id: str | Non
         {"order_id": SOURCE_KEY, "product_id": "source_product", "price": "product_price"}
     )
     ids = {"order_id": canonical_id(F.col(SOURCE_KEY)), "product_id": canonical_id(F.col("source_product"))}
+    keyed = with_costly_columns(renamed, **ids)
     has_key = F.col("order_id").isNotNull() & F.col("order_item_id").isNotNull()
 
     with Load(warehouse, load_id) as load:
-        keyed = load.stages.write("items", renamed.withColumns(ids))
         stored = narrowed(warehouse.read(FACT_ORDER_ITEM).select(*KEY), keyed, "order_id")
-        new = load.stages.write("new_items", keep_first(keyed.where(has_key), *KEY).join(stored, KEY, "left_anti"))
-        resolved = enrich(
-            new,
-            membership(warehouse.read(FACT_ORDER).select("order_id"), "order_id", "has_order"),
-            membership(warehouse.read(DIM_PRODUCT).select("product_id"), "product_id", "has_product"),
-            spread_by=POSITION,
-        )
+        unstored = keep_first(packed(keyed.where(has_key)), *KEY).join(packed(stored), KEY, "left_anti")
+        # Both sides are grouped by the key, so the whole rows are shuffled only once.
+        dangling = keep_first(packed(_dangling(keyed.where(has_key), warehouse)), *KEY, by="dangling_pos")
+        new = unpacked(unstored.join(dangling, KEY, "left"), keyed)
+        dangles = F.col("dangling_pos") == F.col(POSITION)
         checked = with_reasons(
-            resolved.unionByName(keyed.where(~has_key), allowMissingColumns=True),
+            new.unionByName(keyed.where(~has_key), allowMissingColumns=True),
             bad_order_id=F.col("order_id").isNull(),
             missing_item_number=F.col("order_item_id").isNull(),
-            no_order=has_key & F.col("has_order").isNull(),
-            no_product=has_key & F.col("source_product").isNotNull() & F.col("has_product").isNull(),
+            no_order=dangles & F.col("lacks_order"),
+            no_product=dangles & F.col("lacks_product"),
             out_of_range=overflows(FACT_ORDER_ITEM["product_price"]) | overflows(FACT_ORDER_ITEM["freight_value"]),
         )
-        load.merge(FACT_ORDER_ITEM, checked.drop("has_order", "has_product"))
+        load.merge(FACT_ORDER_ITEM, checked.drop("dangling_pos", "lacks_order", "lacks_product"))
     return load.report
+
+
+def _dangling(items: DataFrame, warehouse: ParquetWarehouse) -> DataFrame:
+    """The key and position of each item that `lacks_order` or `lacks_product`."""
+    resolved = enrich_packed(
+        items.select(POSITION, *KEY, "product_id", F.col("source_product").isNotNull().alias("names_product")),
+        membership(warehouse.read(DIM_PRODUCT).select("product_id"), "product_id", "has_product"),
+        membership(warehouse.read(FACT_ORDER).select("order_id"), "order_id", "has_order"),
+        spread_by=POSITION,
+    )
+    return resolved.select(
+        *KEY,
+        F.col(POSITION).alias("dangling_pos"),
+        F.col("has_order").isNull().alias("lacks_order"),
+        (F.col("names_product") & F.col("has_product").isNull()).alias("lacks_product"),
+    ).where("lacks_order OR lacks_product")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from orderloom.operators.constraints import REASONS, rejected
 from orderloom.operators.dedup import POSITION
 from orderloom.operators.frames import constant_frame
-from orderloom.operators.joins import Lookup, enrich
+from orderloom.operators.joins import Lookup, enrich_packed
 from orderloom.operators.sizing import partitions_for
 from orderloom.plans import dimensions, orders
 from orderloom.plans.backfill import backfill_by_year
@@ -133,7 +133,7 @@ def load_fact_order_item(spark: SparkSession, data_dir: str) -> DataFrame:
     load_items(extract.items, warehouse, load_extract(extract, warehouse).load_id)
     times = Lookup(orders_with(warehouse, "order_datetime").select("order_id", "order_datetime"), "order_id")
     items = warehouse.read(FACT_ORDER_ITEM).withColumn("item", F.xxhash64(*FACT_ORDER_ITEM.key_columns))
-    described = enrich(items, Lookup(warehouse.read(DIM_PRODUCT), "product_id"), times, spread_by="item")
+    described = enrich_packed(items, Lookup(warehouse.read(DIM_PRODUCT), "product_id"), times, spread_by="item")
     return described.select(*FACT_ORDER_ITEM.columns, "product_category", "order_datetime")
 
 

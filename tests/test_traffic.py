@@ -79,3 +79,9 @@ def test_whole_orders_are_shuffled_once_to_be_checked(written_plans):
 def test_stream_batches_do_not_shuffle_the_static_sources(written_plans):
     plan = written_plans("stream_load_warehouse")["stage_orders"]
     assert [shuffles_of(plan, [column]) for column in ("product_price", "installments", "score")] == [[0]] * 3
+
+
+def test_whole_items_are_shuffled_once_and_staged_once(written_plans):
+    plans = written_plans("load_fact_order_item")
+    assert [count for plan in plans.values() for count in shuffles_of(plan, ["seller_id"]) if count] == [1]
+    assert [name for name, plan in plans.items() if "seller_id" in plan] == ["stage_fact_order_item"]
