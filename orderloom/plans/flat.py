@@ -23,10 +23,13 @@ FLAT_COLUMNS = (
 )
 
 
-def orders_with(star: Star, *attributes: str, fact: DataFrame | None = None) -> DataFrame:
+def orders_with(
+    star: Star, *attributes: str, fact: DataFrame | None = None, keys_like: DataFrame | None = None
+) -> DataFrame:
     """The star's fact, or the given rows of it, with the named attributes of its dimensions.
 
     Only the dimensions that hold them are read. A null or dangling reference gives null attributes.
+    `keys_like` is as for `enrich`.
     """
     lookups = []
     for foreign_key in FACT_ORDER.foreign_keys:
@@ -34,12 +37,13 @@ def orders_with(star: Star, *attributes: str, fact: DataFrame | None = None) ->
         if wanted := [name for name in dimension.columns[1:] if name in attributes]:
             members = star.read(dimension).select(F.col(dimension.primary_key).alias(foreign_key.name), *wanted)
             lookups.append(Lookup(members, foreign_key.name))
-    return enrich_packed(star.read(FACT_ORDER) if fact is None else fact, *lookups, spread_by="order_id")
+    orders = star.read(FACT_ORDER) if fact is None else fact
+    return enrich_packed(orders, *lookups, spread_by="order_id", keys_like=keys_like)
 
 
-def flat_orders(star: Star, fact: DataFrame | None = None) -> DataFrame:
+def flat_orders(star: Star, fact: DataFrame | None = None, keys_like: DataFrame | None = None) -> DataFrame:
     """One readable row per order, without surrogate ids. Columns that were added to `fact` follow at the end."""
-    orders = orders_with(star, *FLAT_COLUMNS, fact=fact)
+    orders = orders_with(star, *FLAT_COLUMNS, fact=fact, keys_like=keys_like)
     added = [] if fact is None else [name for name in fact.columns if name not in FACT_ORDER.columns]
     renamed = orders.withColumnsRenamed({"order_customer_id": "customer_id", "order_product_id": "product_id"})
     return renamed.select(*FLAT_COLUMNS, *added)

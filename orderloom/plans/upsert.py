@@ -25,8 +25,11 @@ def upsert_extract(extract: Extract, warehouse: ParquetWarehouse, load_id: str |
         load.merge_dimensions(extract_offers(orders, extract))
         staged = load.stage(FACT_ORDER, with_unidentified(checked_orders(orders, warehouse), extract.orders))
         load.quarantine(staged)
-        offered = conform(accepted(staged.rows), FACT_ORDER)
-        _apply(load, FACT_ORDER, compared(offered, warehouse.read(FACT_ORDER), FACT_ORDER))
+        # Checking has told which orders are stored, and only those have anything to be compared with.
+        offered, stored = accepted(staged.rows), warehouse.read(FACT_ORDER)
+        resent = compared(conform(offered.where("is_stored"), FACT_ORDER), stored, FACT_ORDER)
+        new = conform(offered.where("NOT is_stored"), FACT_ORDER).withColumn("outcome", F.lit(INSERTED))
+        _apply(load, FACT_ORDER, resent.unionByName(new, allowMissingColumns=True))
     return load.report
 
 

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.dedup import keep_last
-from orderloom.operators.frames import constant_frame
+from orderloom.operators.frames import constant_frame, packed, unpacked
+from orderloom.operators.sizing import is_small
 from orderloom.schema import DIMENSIONS, FACT_ORDER, TABLES, Star, Table
 from orderloom.session import side_by_side
 from orderloom.storage.folder import Folder
@@ -147,5 +148,10 @@ class ParquetWarehouse(Warehouse):
 
 def overlaid(inserted: DataFrame, updates: DataFrame, table: Table) -> DataFrame:
     """Batches of inserted rows, with the last of the batches of updates in place of each row that has any."""
-    untouched = inserted.join(updates.select(table.primary_key), table.primary_key, "left_anti")
-    return untouched.unionByName(keep_last(updates, table.primary_key, by=BATCH))
+    key = table.primary_key
+    changed = updates.select(key)
+    if is_small(changed):
+        untouched = inserted.join(changed, key, "left_anti")
+    else:
+        untouched = unpacked(packed(inserted).join(packed(changed), key, "left_anti"), inserted).to(inserted.schema)
+    return untouched.unionByName(keep_last(updates, key, by=BATCH))

@@ -85,3 +85,8 @@ def test_whole_items_are_shuffled_once_and_staged_once(written_plans):
     plans = written_plans("load_fact_order_item")
     assert [count for plan in plans.values() for count in shuffles_of(plan, ["seller_id"]) if count] == [1]
     assert [name for name, plan in plans.items() if "seller_id" in plan] == ["stage_fact_order_item"]
+
+
+def test_upsert_does_not_shuffle_new_orders_to_compare_them(written_plans):
+    plan = written_plans("upsert_fact_order")["stage_fact_order_changes"]
+    assert sorted(shuffles_of(plan, ["payment_value", "reasons"])) == [0, 1]
