@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.numbers import REVENUE
+from orderloom.operators.frames import packed
 from orderloom.operators.joins import Lookup, enrich_packed
 from orderloom.schema import FACT_ORDER, MEASURES, TABLES, Star, Table
 
@@ -54,7 +55,7 @@ def table_totals(star: Star) -> DataFrame:
 
     def totals(table: Table) -> DataFrame:
         value = F.sum("payment_value") if table is FACT_ORDER else F.lit(None)
-        return star.read(table).agg(
+        return packed(star.read(table)).agg(
             F.lit(table.name).alias("table_name"),
             F.count("*").alias("row_count"),
             F.count_distinct(table.primary_key).alias("distinct_keys"),
