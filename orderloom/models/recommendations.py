@@ -25,7 +25,7 @@ from orderloom.models.screening import MARGIN, POPULARITY_WEIGHT, SUCCESSION_WEI
 from orderloom.models.training import training_set
 from orderloom.operators.dedup import POSITION, keep_last
 from orderloom.operators.frames import as_rows
-from orderloom.operators.joins import SALT, Lookup, copy_to_parts, deal, enrich, enrich_packed, matches
+from orderloom.operators.joins import SALT, Lookup, copy_to_parts, deal, enrich, enrich_packed, matches, membership
 from orderloom.operators.windows import over_ranges, rank, row_number, value_changes
 from orderloom.plans.orders import account_buyers, first_orders
 from orderloom.session import shuffle_partitions, side_by_side
@@ -103,20 +103,46 @@ def hit_rates(bought: DataFrame, count: int = 10) -> DataFrame:
     numbers = _numbers(known)
     known, hidden = _numbered(known, numbers), _numbered(hidden, numbers).drop(POSITION)
     model = _train(known, numbers)
-    indifferent = model.buyers.withColumn("tastes", F.array_repeat(F.lit(0.0), TASTES))
-    models = {"personal": model, "popularity": model._replace(buyers=indifferent, successors=model.successors.limit(0))}
+    searches = {"personal": _personal_ranks, "popularity": _best_seller_ranks}
 
     def tested(name: str) -> DataFrame:
-        return hidden.join(_best(known, models[name], count), hidden.columns, "left").agg(
+        return searches[name](hidden, known, model, count).agg(
             F.lit(name).alias("model"),
             F.count("*").alias("tested_buyers"),
             ratio(F.count("rank_no"), F.count("*")).alias("hit_rate"),
         )
 
-    personal, popularity = side_by_side(bought.sparkSession, tested, models).values()
+    personal, popularity = side_by_side(bought.sparkSession, tested, searches).values()
     return personal.union(popularity)
 
 
+def _personal_ranks(hidden: DataFrame, known: DataFrame, model: _Model, count: int) -> DataFrame:
+    """Each hidden purchase with its `rank_no` if it is recommended. The model has also learned from untested buyers."""
+    tested = hidden.select("buyer_id")
+    buyers = materialize(model.buyers.join(tested, "buyer_id", "left_semi"))
+    marked = enrich(known, membership(tested, "buyer_id", "is_tested"), spread_by=POSITION)
+    owned = materialize(marked.where("is_tested").drop("is_tested"))
+    return hidden.join(_best(owned, model._replace(buyers=buyers), count), hidden.columns, "left")
+
+
+def _best_seller_ranks(hidden: DataFrame, known: DataFrame, model: _Model, count: int) -> DataFrame:
+    """Each hidden purchase with its `rank_no` if it is among the `count` best-sellers that its buyer lacks.
+
+    All buyers share one ranking, in which a product moves up by one for each product before it that the buyer owns.
+    """
+    popular = model.products.select("product_id", "popularity")
+    ranking = over_ranges(popular, [F.desc("popularity"), "product_id"], place=row_number())
+    places = Lookup(materialize(ranking.drop("popularity")), "product_id")
+    both = known.unionByName(hidden.withColumn("is_hidden", F.lit(True)), allowMissingColumns=True)
+    placed = materialize(enrich(both, places, spread_by="buyer_id"))
+    sought = placed.where("is_hidden").select("buyer_id", F.col("place").alias("sought_place"))
+    owned = enrich(placed.where("is_hidden IS NULL"), Lookup(sought, "buyer_id"), spread_by=POSITION)
+    passed = owned.where("place < sought_place").groupBy("buyer_id").agg(F.count("*").alias("passed"))
+    rank_no = F.col("place") - F.coalesce("passed", F.lit(0))
+    ranked = placed.where("is_hidden").join(passed, "buyer_id", "left")
+    return ranked.select(*hidden.columns, F.when(rank_no <= count, rank_no).alias("rank_no"))
+
+
 def _numbers(bought: DataFrame) -> dict[str, DataFrame]:
     """For `buyer_id` and `product_id`: each `name`, its `purchases`, and a number that sorts as the names do."""
 

@@ -242,6 +242,31 @@ def test_fetched_successors_do_not_each_become_a_stored_row(spark, monkeypatch,
     assert max(stored_rows) < 30 * len(histories)
 
 
+def test_hit_rates_take_one_search_and_equal_those_of_whole_lists(spark, monkeypatch):
+    random, names, searched, best = Random(1), [f"p{no:02}" for no in range(25)], [], recommendations._best
+    histories = {f"b{no}": random.sample(names, (1, 2, 6, 20)[no % 4]) for no in range(80)} | {"rare": ["p00", "new"]}
+    hidden = {buyer: bought[-1] for buyer, bought in histories.items() if len(bought) > 1}
+    known = {buyer: bought[:-1] or bought for buyer, bought in histories.items()}
+    sales = Counter(product for bought in known.values() for product in bought)
+    ranking = sorted(sales, key=lambda product: (-sales[product], product))
+    popular = {(buyer, product) for buyer in known for product in [p for p in ranking if p not in known[buyer]][:5]}
+    personal = set(tuples(recommendations.recommend(as_purchases(spark, known), 5).select("buyer_id", "product_id")))
+
+    def counting(bought, model, count):
+        searched.append(model.buyers.count())
+        return best(bought, model, count)
+
+    monkeypatch.setattr(recommendations, "_best", counting)
+    assert_same_rows(
+        recommendations.hit_rates(as_purchases(spark, histories), 5),
+        [
+            (name, len(hidden), len(offers & hidden.items()) / len(hidden))
+            for name, offers in {"personal": personal, "popularity": popular}.items()
+        ],
+    )
+    assert searched == [len(hidden)]
+
+
 def test_product_that_ships_free_is_estimated_near_zero(spark):
     schema = "order_id string, order_product_id string, freight_value double, product_price double"
     rows = [(f"o{no}", *(("free", 0.0) if no % 2 else (f"p{no % 20}", 20.0 + no % 3)), 50.0) for no in range(1200)]
