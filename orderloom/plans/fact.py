@@ -27,6 +27,8 @@ from orderloom.schema import (
 
 # The columns that checking adds to a keyed order.
 CHECK_COLUMNS = ("order_time_id", "order_payment_method_id", "order_status_id", "is_stored", REASONS)
+# Each canonical id of a keyed order, and the column that holds it as it was spelled.
+SPELLINGS = {"order_id": SOURCE_KEY, "order_customer_id": "customer_id", "order_product_id": "product_id"}
 
 
 def keyed_orders(orders: DataFrame) -> DataFrame:
@@ -35,11 +37,20 @@ def keyed_orders(orders: DataFrame) -> DataFrame:
     `is_repeat` is for what is known from elsewhere: that another spelling of the order came earlier.
     """
     orders = orders.withColumnRenamed("order_id", SOURCE_KEY)
-    spellings = {"order_id": SOURCE_KEY, "order_customer_id": "customer_id", "order_product_id": "product_id"}
-    ids = {name: canonical_id(F.col(spelled)) for name, spelled in spellings.items() if spelled in orders.columns}
+    ids = {name: canonical_id(F.col(spelled)) for name, spelled in SPELLINGS.items() if spelled in orders.columns}
     return with_costly_columns(orders, **ids).withColumn("is_repeat", F.lit(False))
 
 
+def abridged(orders: DataFrame) -> DataFrame:
+    """Keyed orders without the source text that only repeats an id or the purchase time in its usual spelling."""
+    return orders.withColumns({name: F.when(~text.eqNullSafe(F.col(name)), F.col(name)) for name, text in _usual()})
+
+
+def unabridged(orders: DataFrame) -> DataFrame:
+    """Orders that were `abridged`, with all their source text again."""
+    return orders.withColumns({name: F.coalesce(name, text) for name, text in _usual()})
+
+
 def surrogate_lookup(star: Star, table: Table, key: str, id_column: str) -> Lookup:
     """From a natural key, held in `key`, to its member's id. Null matches null, and the smallest id wins."""
     members = star.read(table).groupBy(F.col(table.natural_key).alias(key))
@@ -117,6 +128,12 @@ def has_reason(reason: str) -> Column:
     return F.find_in_set(F.lit(reason), REASONS) > 0
 
 
+def _usual() -> list[tuple[str, Column]]:
+    """Each column of source text, with the usual spelling of the value that was read from it."""
+    ids = [(spelled, F.replace(name, F.lit("-"))) for name, spelled in SPELLINGS.items()]
+    return [*ids, ("order_purchase_timestamp", F.col("order_datetime").cast("string"))]
+
+
 def _time_lookup(orders: DataFrame, star: Star) -> Lookup:
     """Arrays match where their elements are null, so one shuffle serves both the grouping and the join."""
     members = narrowed(star.read(DIM_TIME), orders, "order_datetime", match_nulls=True)

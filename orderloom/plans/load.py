@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from orderloom.operators.constraints import REASONS, accepted, conform, rejected
 from orderloom.plans.dimensions import Offers, catalogue_offers, order_offers
-from orderloom.plans.fact import keyed_orders, new_orders, with_unidentified
+from orderloom.plans.fact import abridged, keyed_orders, new_orders, unabridged, with_unidentified
 from orderloom.plans.orders import detailed_orders, first_customers
 from orderloom.schema import FACT_ORDER, Table
 from orderloom.session import side_by_side
@@ -76,7 +76,7 @@ class Load:
     def stage_orders(self, extract: Extract) -> DataFrame:
         """Reduce the extract to keyed orders once, for the five tables that are fed from them."""
         self.quarantine_unreadable(extract)
-        return self.stages.write("orders", keyed_orders(detailed_orders(extract)))
+        return unabridged(self.stages.write("orders", abridged(keyed_orders(detailed_orders(extract)))))
 
     def quarantine_unreadable(self, extract: Extract) -> None:
         if extract.unreadable is not None:

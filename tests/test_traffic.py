@@ -10,10 +10,15 @@ import pytest
 
 from orderloom.operators.frames import constant_frame, packed, unpacked
 from orderloom.plain_sql import plain_sql
+from orderloom.plans.fact import keyed_orders
+from orderloom.plans.load import Load
+from orderloom.plans.orders import detailed_orders
 from orderloom.registry import all_jobs
 from orderloom.session import overriding
+from orderloom.sources.extract import Extract
 from orderloom.storage.folder import CODEC_SETTING, Folder
-from tests.support import assert_matches_sql, plan_of, raw_id, stored_id, tuples
+from orderloom.storage.warehouse import ParquetWarehouse
+from tests.support import assert_matches_sql, assert_same_rows, plan_of, raw_id, stored_id, tuples
 
 pytestmark = pytest.mark.usefixtures("as_if_huge")
 
@@ -90,3 +95,13 @@ def test_whole_items_are_shuffled_once_and_staged_once(written_plans):
 def test_upsert_does_not_shuffle_new_orders_to_compare_them(written_plans):
     plan = written_plans("upsert_fact_order")["stage_fact_order_changes"]
     assert sorted(shuffles_of(plan, ["payment_value", "reasons"])) == [0, 1]
+
+
+def test_staged_orders_store_only_unusual_spellings_and_read_back_whole(spark, messy_dir, folder):
+    extract = Extract.from_parquet(spark, messy_dir)
+    with Load(ParquetWarehouse(folder)) as load:
+        assert_same_rows(load.stage_orders(extract), keyed_orders(detailed_orders(extract)))
+        stored = (folder / "stage_orders").read()
+        assert stored.where("source_key = replace(order_id, '-')").isEmpty()
+        assert stored.where("order_purchase_timestamp = string(order_datetime)").isEmpty()
+        assert not stored.dropna(subset=["source_key", "order_id"]).isEmpty()
