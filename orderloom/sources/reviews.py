@@ -11,7 +11,6 @@ from orderloom.functions.numbers import ratio
 from orderloom.functions.times import parse_timestamp
 from orderloom.operators.dedup import POSITION
 from orderloom.operators.frames import overall, with_costly_columns
-from orderloom.operators.windows import over_ranges, row_number
 from orderloom.schema import NO_NUMBER
 from orderloom.storage.folder import Folder
 from orderloom.storage.scratch import checkpoint, materialize
@@ -28,9 +27,11 @@ def documents_from_rows(rows: DataFrame, order_by: str = POSITION) -> DataFrame:
     if order_by == POSITION:
         return documents.toDF(POSITION, "doc")
     score = F.coalesce(integer_field(F.col("parsed"), "review_score"), F.lit(NO_NUMBER))
-    scored = materialize(_with_parsed(documents).select("place", "doc", score.alias("score")))
-    ordered = over_ranges(scored, [F.asc_nulls_last("place"), F.desc("score"), "doc"], file_pos=row_number())
-    return ordered.select(POSITION, "doc")
+    scored = _with_parsed(documents).select("place", "doc", score.alias("score"))
+    order = F.asc_nulls_last("place"), F.desc("score"), "doc"
+    ordered = scored.repartitionByRange(*order).sortWithinPartitions(*order)
+    # Positions may have gaps, so one sort gives them. They are stored because range bounds differ between evaluations.
+    return materialize(ordered.select(F.monotonically_increasing_id().alias(POSITION), "doc"))
 
 
 def parse_reviews(documents: DataFrame) -> DataFrame:

@@ -1,12 +1,14 @@
 """How much the loads shuffle and write when no table is small enough to broadcast."""
 
 import re
+from collections import defaultdict
 from collections.abc import Iterable
 from pathlib import Path
 from threading import Lock
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrame
 
 from orderloom.operators.frames import constant_frame, packed, unpacked
 from orderloom.plain_sql import plain_sql
@@ -16,6 +18,7 @@ from orderloom.plans.orders import detailed_orders
 from orderloom.registry import all_jobs
 from orderloom.session import overriding
 from orderloom.sources.extract import Extract
+from orderloom.sources.reviews import documents_from_rows, parse_reviews
 from orderloom.storage.folder import CODEC_SETTING, Folder
 from orderloom.storage.warehouse import ParquetWarehouse
 from tests.support import assert_matches_sql, assert_same_rows, plan_of, raw_id, stored_id, tuples
@@ -43,6 +46,37 @@ def written_plans(spark, messy_dir, monkeypatch):
     return run
 
 
+@pytest.fixture
+def written_shuffles(monkeypatch):
+    """What is `shuffled` for the writes to each folder, by the folder's name."""
+    shuffles, write = defaultdict(list), Folder.write
+
+    def recording(folder, rows, *partition_by, **options):
+        shuffles[folder.name].extend(shuffled(rows))
+        write(folder, rows, *partition_by, **options)
+
+    monkeypatch.setattr(Folder, "write", recording)
+    return shuffles
+
+
+def shuffled(rows: DataFrame) -> list[list[str]]:
+    """For each shuffle in a frame's plan, the `name:type` of its columns."""
+
+    def below(node) -> list[list[str]]:
+        children = node.children()
+        found = [columns for no in range(children.size()) for columns in below(children.apply(no))]
+        if node.nodeName() == "Exchange":
+            found.append(re.findall(r"\w+:\w+", node.schema().catalogString()))
+        return found
+
+    plan = rows._jdf.queryExecution().executedPlan()
+    return below(plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan)
+
+
+def text_ids(shuffles: list[list[str]]) -> list[str]:
+    return [column for columns in shuffles for column in columns if column.endswith(("_id:string", "_key:string"))]
+
+
 def shuffles_of(plan: str, columns: Iterable[str]) -> list[int]:
     """For each scan that reads all the columns, how many shuffles its rows pass through."""
     above, counts = [], []
@@ -105,3 +139,12 @@ def test_staged_orders_store_only_unusual_spellings_and_read_back_whole(spark, m
         assert stored.where("source_key = replace(order_id, '-')").isEmpty()
         assert stored.where("order_purchase_timestamp = string(order_datetime)").isEmpty()
         assert not stored.dropna(subset=["source_key", "order_id"]).isEmpty()
+
+
+def test_collection_is_put_in_order_by_one_shuffle(spark, written_shuffles):
+    in_order = [*((f"r{no // 2:03}", f"o{no}", str(5 - no % 2)) for no in range(200)), (None, "last", "5")]
+    collection = constant_frame(spark, in_order[::-1], "_id string, order_id string, review_score string")
+    documents = documents_from_rows(collection, "_id")
+    assert sum(map(len, written_shuffles.values())) + len(shuffled(documents)) == 1
+    placed = sorted(tuples(parse_reviews(documents).select("file_pos", "order_id")))
+    assert list(dict(placed).values()) == [order_id for _, order_id, _ in in_order]
