@@ -64,15 +64,18 @@ def enrich_wide(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     """Like `enrich_packed`, for stored rows with many columns, which are shuffled once however many keys they have.
 
     Each key goes to its tables with nothing but the row's unique `file_pos`, by which the answers find their way back.
+    A null key that can't match isn't sent, and neither is an empty answer.
     """
     large, small = _by_size(rows, lookups)
     if len(large) < 2:
         return enrich_packed(rows, *lookups, spread_by=POSITION)
     enriched = compact = packed(rows)
-    hot = {} if is_small(rows) else hot_key_parts(compact, list(large))
+    without_nulls = [key for key, same_key in large.items() if not any(lookup.match_nulls for lookup in same_key)]
+    hot = {} if is_small(rows) else hot_key_parts(compact, list(large), without_nulls)
     for key, same_key in _packed_lookups(large).items():
-        answers = _with_large(compact.select(POSITION, *key), {key: same_key}, hot, POSITION)
-        enriched = enriched.join(answers.drop(*key), POSITION, "left")
+        asking = rows.dropna(subset=key) if key in without_nulls else rows
+        answers = _with_large(packed(asking.select(POSITION, *key)), {key: same_key}, hot, POSITION).drop(*key)
+        enriched = enriched.join(answers.dropna("all", subset=answers.drop(POSITION).columns), POSITION, "left")
     return _with_small(unpacked(enriched, rows, *(lookup.table for lookup in lookups)), small)
 
 

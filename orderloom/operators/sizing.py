@@ -5,7 +5,7 @@ Both only steer how work is spread. No result depends on them.
 
 import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -25,6 +25,8 @@ MIN_SIGHTINGS = 3
 # Parts are smaller than partitions, so that a few of them landing together does no harm.
 PARTS_PER_PARTITION = 4
 REMEMBERED_MEASURES = 256
+# Spark's hash skips nulls, so a null key hashes to the seed.
+NULL_HASH = 42
 
 
 def size_in_bytes(rows: DataFrame) -> int:
@@ -45,12 +47,14 @@ def partitions_for(*frames: DataFrame) -> int:
     return min(shuffle_partitions(frames[0].sparkSession), sum(map(size_in_bytes, frames)) // MIN_PARTITION_BYTES + 1)
 
 
-def hot_key_parts(rows: DataFrame, keys: Sequence[tuple[str, ...]]) -> dict[tuple[str, ...], Column]:
+def hot_key_parts(
+    rows: DataFrame, keys: Sequence[tuple[str, ...]], without_nulls: Collection[tuple[str, ...]] = ()
+) -> dict[tuple[str, ...], Column]:
     """For those of the keys that have hot values, an expression for how many parts to split a value's rows into.
 
     It is 1 for ordinary values, and for hot ones enough that a part fills only a fraction of a shuffle
-    partition. Null is a value like any other. All keys are measured in one pass, and a key of the same plan
-    over the same amount of data isn't measured again.
+    partition. Null is a value like any other, except for the keys that will be shuffled `without_nulls`. All keys are
+    measured in one pass, and a key of the same plan over the same amount of data isn't measured again.
     """
     all_parts = PARTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     columns = {key: rows.select(*key) for key in keys}
@@ -58,7 +62,9 @@ def hot_key_parts(rows: DataFrame, keys: Sequence[tuple[str, ...]]) -> dict[tupl
     if unmeasured := [key for key in keys if measures[key].hot_values is None]:
         for key, hot_values in zip(unmeasured, _hot_values(rows, unmeasured, all_parts)):
             measures[key].hot_values = hot_values
-    return {key: _parts_expression(key, found.hot_values) for key, found in measures.items() if found.hot_values}
+    hot = {key: found.hot_values for key, found in measures.items()}
+    hot |= {key: _without_null(hot[key]) for key in without_nulls}
+    return {key: _parts_expression(key, values) for key, values in hot.items() if values}
 
 
 @dataclass
@@ -91,6 +97,11 @@ def _hot_values(rows: DataFrame, keys: Sequence[tuple[str, ...]], all_parts: int
     return tiers
 
 
+def _without_null(values_by_parts: dict[int, list[int]]) -> dict[int, list[int]]:
+    kept = {parts: [value for value in values if value != NULL_HASH] for parts, values in values_by_parts.items()}
+    return {parts: values for parts, values in kept.items() if values}
+
+
 def _parts_expression(key: tuple[str, ...], values_by_parts: dict[int, list[int]]) -> Column:
     """Parts come in powers of two, so this is a few set lookups however many values are hot."""
     value = f"xxhash64({', '.join(f'`{name}`' for name in key)})"

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from orderloom.operators.frames import constant_frame, packed, unpacked
+from orderloom.operators.joins import SALT, Lookup, enrich_wide
 from orderloom.plain_sql import plain_sql
 from orderloom.plans.fact import keyed_orders
 from orderloom.plans.load import Load
@@ -148,3 +149,14 @@ def test_collection_is_put_in_order_by_one_shuffle(spark, written_shuffles):
     assert sum(map(len, written_shuffles.values())) + len(shuffled(documents)) == 1
     placed = sorted(tuples(parse_reviews(documents).select("file_pos", "order_id")))
     assert list(dict(placed).values()) == [order_id for _, order_id, _ in in_order]
+
+
+def test_null_keys_of_wide_rows_are_looked_up_only_where_they_can_match(spark):
+    keys = [(no, no if no % 4 == 0 else None, no or None) for no in range(400)]
+    rows = constant_frame(spark, keys, "file_pos long, shop int, shelf int")
+    shops = Lookup(constant_frame(spark, [(4, "north"), (None, "nowhere")], "shop int, region string"), "shop")
+    levels = {8: "top", None: "floor"}
+    shelves = constant_frame(spark, list(levels.items()), "shelf int, level string")
+    enriched = enrich_wide(rows, shops, Lookup(shelves, "shelf", match_nulls=True))
+    assert SALT not in plan_of(enriched)
+    assert_same_rows(enriched, [(*row, {4: "north"}.get(row[1]), levels.get(row[2])) for row in keys])
