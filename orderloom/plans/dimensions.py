@@ -75,16 +75,20 @@ def new_times(orders: DataFrame, stored: DataFrame) -> DataFrame:
 def new_customers(orders: DataFrame, customers: DataFrame, stored: DataFrame) -> DataFrame:
     """A member per customer with an order, located by the spelling of its id on its earliest order.
 
-    `Not informed` doesn't fit the state column, so a customer without a state is rejected.
+    `Not informed` doesn't fit the state column, so a customer without a state is rejected. `customers` may be
+    `packed`. They are joined in the form they come in, which keeps their partitioning.
     """
     named = orders.select(
         POSITION, F.col("customer_id").alias(SOURCE_KEY), F.col("order_customer_id").alias("customer_id")
     )
     earliest = keep_first(packed(named.dropna(subset="customer_id")), "customer_id")
     known = packed(narrowed(stored.select("customer_id"), named, "customer_id"))
-    new = unpacked(earliest.join(known, "customer_id", "left_anti"), named)
+    new = earliest.join(known, "customer_id", "left_anti")
     locations = customers.select(F.col("customer_id").alias(SOURCE_KEY), *LOCATION)
-    located = new.join(narrowed(locations, named, SOURCE_KEY), SOURCE_KEY, "left")
+    if (SOURCE_KEY, "binary") in locations.dtypes:
+        located = unpacked(new.join(narrowed(locations, packed(named), SOURCE_KEY), SOURCE_KEY, "left"), named)
+    else:
+        located = unpacked(new, named).join(narrowed(locations, named, SOURCE_KEY), SOURCE_KEY, "left")
     unidentified = _distinct_values(named.where(F.col("customer_id").isNull()), SOURCE_KEY)
     offered = located.fillna(NOT_INFORMED, subset=list(LOCATION)).unionByName(unidentified, allowMissingColumns=True)
     return with_member_reasons(offered, DIM_CUSTOMER)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.constraints import REASONS, accepted, conform, rejected
+from orderloom.operators.frames import packed
 from orderloom.plans.dimensions import Offers, catalogue_offers, order_offers
 from orderloom.plans.fact import abridged, keyed_orders, new_orders, unabridged, with_unidentified
 from orderloom.plans.orders import detailed_orders, first_customers
@@ -122,7 +123,7 @@ class Load:
 
 def extract_offers(orders: DataFrame, extract: Extract) -> Offers:
     """What an extract, with its staged orders, offers to all five dimensions."""
-    return order_offers(orders, first_customers(extract.customers)) | catalogue_offers(extract.products)
+    return order_offers(orders, first_customers(packed(extract.customers))) | catalogue_offers(extract.products)
 
 
 def load_extract(extract: Extract, warehouse: Warehouse, load_id: str | None = None) -> LoadReport:

@@ -160,3 +160,9 @@ def test_null_keys_of_wide_rows_are_looked_up_only_where_they_can_match(spark):
     enriched = enrich_wide(rows, shops, Lookup(shelves, "shelf", match_nulls=True))
     assert SALT not in plan_of(enriched)
     assert_same_rows(enriched, [(*row, {4: "north"}.get(row[1]), levels.get(row[2])) for row in keys])
+
+
+def test_customers_are_merged_without_shuffling_ids_as_text(written_shuffles, written_plans):
+    written_plans("rerun_warehouse_load")
+    # Each of the two loads groups the malformed ids, which have no shorter form.
+    assert text_ids(written_shuffles["stage_dim_customer"]) == ["source_key:string"] * 2
