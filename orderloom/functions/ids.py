@@ -48,6 +48,14 @@ def unpacked_id(name: str) -> Column:
     )
 
 
+def smallest_id(name: str) -> Column:
+    """The `min` of a text column. Canonical ids sort as their bytes do, and pass through the shuffle as those."""
+    text = F.col(name)
+    is_canonical = text.rlike(rf"\A{CANONICAL_FORM}\z")
+    as_bytes = F.min(F.when(is_canonical, F.unhex(F.replace(text, F.lit("-")))))
+    return F.least(_hyphenate(F.lower(F.hex(as_bytes))), F.min(F.when(~is_canonical, text)))
+
+
 def _from_digits(text: Column) -> Column:
     return F.when(text.rlike(r"\A\p{XDigit}{32}\z"), _hyphenate(F.lower(text)))
 

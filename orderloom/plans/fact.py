@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.ids import canonical_id
+from orderloom.functions.ids import canonical_id, smallest_id
 from orderloom.operators.constraints import REASONS, as_stored, overflows, with_reasons
 from orderloom.operators.dedup import POSITION
-from orderloom.operators.frames import packed, unpacked, with_costly_columns
+from orderloom.operators.frames import overall, packed, unpacked, with_costly_columns
 from orderloom.operators.joins import Lookup, enrich, enrich_wide, membership, narrowed
 from orderloom.plans.dimensions import SOURCE_KEY
 from orderloom.plans.orders import has_malformed_timestamp
@@ -79,7 +79,6 @@ def checked_orders(orders: DataFrame, star: Star, time_ids: bool = True) -> Data
         .where("spellings > 1")
     )
     keys = {
-        "time_key": F.array("order_datetime"),
         "status_key": as_stored(DIM_ORDER_STATUS["order_status"]),
         "method_key": as_stored(DIM_PAYMENT_METHOD["payment_method"]),
     }
@@ -99,6 +98,8 @@ def checked_orders(orders: DataFrame, star: Star, time_ids: bool = True) -> Data
             "is_repeat": F.col("is_repeat") | (F.coalesce("first_pos", POSITION) < F.col(POSITION)),
         }
     )
+    if time_ids:
+        resolved = resolved.withColumn("order_time_id", F.coalesce("order_time_id", _null_time_id(star)))
     checked = with_reasons(
         resolved,
         bad_order_id=F.col("order_id").isNull(),
@@ -135,7 +136,12 @@ def _usual() -> list[tuple[str, Column]]:
 
 
 def _time_lookup(orders: DataFrame, star: Star) -> Lookup:
-    """Arrays match where their elements are null, so one shuffle serves both the grouping and the join."""
-    members = narrowed(star.read(DIM_TIME), orders, "order_datetime", match_nulls=True)
-    by_time = members.groupBy(F.array("order_datetime").alias("time_key"))
-    return Lookup(by_time.agg(F.min("order_time_id").alias("order_time_id")), "time_key")
+    """One shuffle serves both the grouping and the join, unless a purchase time is hot."""
+    members = narrowed(star.read(DIM_TIME), orders, "order_datetime").groupBy("order_datetime")
+    return Lookup(members.agg(smallest_id("order_time_id").alias("order_time_id")), "order_datetime")
+
+
+def _null_time_id(star: Star) -> Column:
+    """The member that orders without a purchase time share. As a join key, null would often be hot."""
+    is_null = F.col("order_datetime").isNull()
+    return F.when(is_null, overall(star.read(DIM_TIME).where(is_null), F.min("order_time_id")))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from orderloom.operators.constraints import REASONS, rejected
 from orderloom.operators.dedup import POSITION
-from orderloom.operators.frames import constant_frame
+from orderloom.operators.frames import constant_frame, packed
 from orderloom.operators.joins import Lookup, enrich_packed
 from orderloom.operators.sizing import partitions_for
 from orderloom.plans import dimensions, orders
@@ -220,7 +220,7 @@ def retry_quarantined_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     extract, warehouse = Extract.from_parquet(spark, data_dir), Snapshot(spark, data_dir).working_copy()
     with Load(warehouse) as early:
         keyed = early.stage_orders(extract)
-        early.merge_dimensions(dimensions.order_offers(keyed, orders.first_customers(extract.customers)))
+        early.merge_dimensions(dimensions.order_offers(keyed, orders.first_customers(packed(extract.customers))))
         early.merge(FACT_ORDER, with_unidentified(new_orders(keyed, warehouse), extract.orders))
     rejected_at_first = warehouse.quarantine.read(FACT_ORDER).select(POSITION, SOURCE_KEY)
 

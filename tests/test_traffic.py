@@ -3,6 +3,7 @@
 import re
 from collections import defaultdict
 from collections.abc import Iterable
+from itertools import combinations
 from pathlib import Path
 from threading import Lock
 
@@ -10,18 +11,22 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
+from orderloom.functions.ids import smallest_id
 from orderloom.operators.frames import constant_frame, packed, unpacked
 from orderloom.operators.joins import SALT, Lookup, enrich_wide
 from orderloom.plain_sql import plain_sql
 from orderloom.plans.fact import keyed_orders
-from orderloom.plans.load import Load
+from orderloom.plans.load import Load, load_extract
 from orderloom.plans.orders import detailed_orders
 from orderloom.registry import all_jobs
+from orderloom.schema import DIM_TIME, FACT_ORDER
 from orderloom.session import overriding
 from orderloom.sources.extract import Extract
+from orderloom.sources.layout import CUSTOMERS, ORDERS
 from orderloom.sources.reviews import documents_from_rows, parse_reviews
 from orderloom.storage.folder import CODEC_SETTING, Folder
 from orderloom.storage.warehouse import ParquetWarehouse
+from tests.small_shop import as_extract
 from tests.support import assert_matches_sql, assert_same_rows, plan_of, raw_id, stored_id, tuples
 
 pytestmark = pytest.mark.usefixtures("as_if_huge")
@@ -166,3 +171,22 @@ def test_customers_are_merged_without_shuffling_ids_as_text(written_shuffles, wr
     written_plans("rerun_warehouse_load")
     # Each of the two loads groups the malformed ids, which have no shorter form.
     assert text_ids(written_shuffles["stage_dim_customer"]) == ["source_key:string"] * 2
+
+
+def test_orders_without_a_time_cost_no_second_shuffle_of_the_time_dimension(spark, folder, written_shuffles):
+    times = [*(f"2018-01-01 00:00:{second:02}" for second in range(20)), *[None] * 20]
+    orders = [(raw_id(f"o{no}"), raw_id("c"), "created", time) for no, time in enumerate(times)]
+    warehouse = ParquetWarehouse(folder)
+    sources = defaultdict(list, {ORDERS: orders, CUSTOMERS: [(raw_id("c"), "u", "natal", "RN")]})
+    load_extract(as_extract(spark, sources), warehouse)
+    assert sum("order_time_id:binary" in columns for columns in written_shuffles["stage_fact_order"]) == 1
+    dated = warehouse.read(FACT_ORDER).join(warehouse.read(DIM_TIME), "order_time_id")
+    assert_same_rows(dated.selectExpr("string(order_datetime)"), [(time,) for time in times])
+
+
+def test_smallest_id_is_the_smallest_text_in_any_spelling(spark):
+    ids = [form(name) for name in "abcdef" for form in (stored_id, raw_id, str, lambda name: stored_id(name).upper())]
+    pairs = list(combinations(ids, 2))
+    rows = [(no, text) for no, pair in enumerate(pairs) for text in (*pair, None)]
+    smallest = constant_frame(spark, rows, "pair int, id string").groupBy("pair").agg(smallest_id("id"))
+    assert_same_rows(smallest, list(enumerate(map(min, pairs))))
