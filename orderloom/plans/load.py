@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 
 from orderloom.operators.constraints import REASONS, accepted, conform, rejected
 from orderloom.operators.frames import packed
-from orderloom.plans.dimensions import Offers, catalogue_offers, order_offers
+from orderloom.plans.dimensions import SOURCE_KEY, Offers, catalogue_offers, order_offers
 from orderloom.plans.fact import abridged, keyed_orders, new_orders, unabridged, with_unidentified
 from orderloom.plans.orders import detailed_orders, first_customers
-from orderloom.schema import FACT_ORDER, Table
+from orderloom.schema import DIM_CUSTOMER, DIM_PRODUCT, FACT_ORDER, Table
 from orderloom.session import side_by_side
 from orderloom.sources.extract import Extract
 from orderloom.storage.folder import Stages
@@ -90,12 +90,18 @@ class Load:
         """Fix a table's offered rows, which are computed from the very table that they will change.
 
         A fact's source text would store every id a second time, so only rows bound for the quarantine keep it.
+        A member that brings its own id stores its `source_key` only if that isn't the id's bare digits.
         """
         passes = F.col(REASONS).isNull()
         if table.foreign_keys:
             source_text = [name for name, kind in offered.dtypes if kind == "string" and name not in table.columns]
             offered = offered.withColumns({name: F.when(~passes, F.col(name)) for name in source_text})
+        has_own_ids, bare = table in (DIM_CUSTOMER, DIM_PRODUCT), F.replace(table.columns[0], F.lit("-"))
+        if has_own_ids:
+            offered = offered.withColumn(SOURCE_KEY, F.when(~bare.eqNullSafe(F.col(SOURCE_KEY)), F.col(SOURCE_KEY)))
         rows, counts = self.stages.write_counting(table.name, offered, accepted_count=passes, rejected_count=~passes)
+        if has_own_ids:
+            rows = rows.withColumn(SOURCE_KEY, F.coalesce(SOURCE_KEY, bare))
         return Staged(table, rows, **counts)
 
     def quarantine(self, staged: Staged) -> None:

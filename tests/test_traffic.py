@@ -15,11 +15,12 @@ from orderloom.functions.ids import smallest_id
 from orderloom.operators.frames import constant_frame, packed, unpacked
 from orderloom.operators.joins import SALT, Lookup, enrich_wide
 from orderloom.plain_sql import plain_sql
+from orderloom.plans.dimensions import new_products
 from orderloom.plans.fact import keyed_orders
 from orderloom.plans.load import Load, load_extract
 from orderloom.plans.orders import detailed_orders
 from orderloom.registry import all_jobs
-from orderloom.schema import DIM_TIME, FACT_ORDER
+from orderloom.schema import DIM_PRODUCT, DIM_TIME, FACT_ORDER
 from orderloom.session import overriding
 from orderloom.sources.extract import Extract
 from orderloom.sources.layout import CUSTOMERS, ORDERS
@@ -190,3 +191,11 @@ def test_smallest_id_is_the_smallest_text_in_any_spelling(spark):
     rows = [(no, text) for no, pair in enumerate(pairs) for text in (*pair, None)]
     smallest = constant_frame(spark, rows, "pair int, id string").groupBy("pair").agg(smallest_id("id"))
     assert_same_rows(smallest, list(enumerate(map(min, pairs))))
+
+
+def test_staged_members_store_their_id_once_and_read_back_whole(spark, messy_dir, folder):
+    products = Extract.from_parquet(spark, messy_dir).products
+    offered = new_products(products, constant_frame(spark, [], DIM_PRODUCT.schema))
+    with Load(ParquetWarehouse(folder)) as load:
+        assert_same_rows(load.stage(DIM_PRODUCT, offered).rows, offered)
+        assert (folder / "stage_dim_product").read().where("source_key = replace(product_id, '-')").isEmpty()
