@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from orderloom.operators.constraints import overflows
 from orderloom.operators.dedup import POSITION, keep_first
-from orderloom.operators.frames import as_rows
+from orderloom.operators.frames import as_rows, packed, unpacked
 from orderloom.operators.joins import Lookup, absent_from, enrich
 from orderloom.plans.dimensions import SOURCE_KEY, listed_products
 from orderloom.plans.fact import has_reason
@@ -36,24 +36,31 @@ def repeated_keys(orders: DataFrame, extract: Extract, star: Star) -> DataFrame:
     An order repeats through several reviews, through an account listed under several buyers, or through
     several spellings of its id. The copies are counted by multiplying, and never built. `orders` are keyed.
     """
-    listings = keep_first(extract.customers.dropna(subset="customer_id"), "customer_id", "customer_unique_id")
+    orders = packed(orders)
+    listings = keep_first(packed(extract.customers.dropna(subset="customer_id")), "customer_id", "customer_unique_id")
     accounts = (
         listings.fillna(NOT_INFORMED, subset=list(LOCATION))
         .groupBy("customer_id")
         .agg(F.count("*").alias("listings"), F.count_distinct(*LOCATION).alias("places"))
         .where("listings > 1")
     )
-    reviews = extract.reviews.groupBy(F.col("order_id").alias(SOURCE_KEY)).agg(F.count("*").alias("reviews"))
+    reviews = (
+        packed(extract.reviews)
+        .groupBy(F.col("order_id").alias(SOURCE_KEY))
+        .agg(F.count("*").alias("reviews"))
+        .where("reviews > 1")
+    )
     fanned_out = enrich(orders, Lookup(accounts, "customer_id"), Lookup(reviews, SOURCE_KEY), spread_by=POSITION)
-    customers = orders.select("customer_id", "order_customer_id").distinct().join(accounts, "customer_id", "left")
-    products = listed_products(extract.products.select("product_id").distinct())
+    customers = _customer_spellings(orders).join(accounts, "customer_id", "left")
+    products = packed(listed_products(extract.products.select("product_id").distinct()))
 
     def at_least_one(name: str) -> Column:
         return F.coalesce(name, F.lit(1))
 
     def repeated(table: Table, rows: DataFrame, key: str, copies: Column) -> DataFrame:
         counts = rows.groupBy(F.col(key).alias(table.primary_key)).agg(F.sum(copies).alias("staged_rows"))
-        new = absent_from(counts.dropna().where("staged_rows > 1"), star.read(table), table.primary_key)
+        stored = star.read(table)
+        new = absent_from(unpacked(counts.dropna().where("staged_rows > 1"), stored), stored, table.primary_key)
         return new.select(F.lit(table.name).alias("table_name"), new[0].alias("key_value"), "staged_rows")
 
     return (
@@ -80,10 +87,9 @@ def dangling_references(new_orders: DataFrame) -> DataFrame:
 
 def domain_violations(orders: DataFrame, extract: Extract, star: Star) -> DataFrame:
     """One row per new order, customer or product and value that its column can't hold. `orders` are keyed."""
+    spellings = _customer_spellings(packed(orders))
     customers = (
-        orders.select("customer_id", "order_customer_id")
-        .distinct()
-        .join(first_customers(extract.customers), "customer_id", "left")
+        unpacked(spellings.join(first_customers(packed(extract.customers)), "customer_id", "left"), orders)
         .select(F.col("customer_id").alias(SOURCE_KEY), F.col("order_customer_id").alias("customer_id"), *LOCATION)
         .fillna(NOT_INFORMED, subset=list(LOCATION))
     )
@@ -103,6 +109,11 @@ def domain_violations(orders: DataFrame, extract: Extract, star: Star) -> DataFr
     return reduce(DataFrame.union, (_violations(star, *entity) for entity in entities))
 
 
+def _customer_spellings(orders: DataFrame) -> DataFrame:
+    """Each spelling with its one canonical id. Grouped by the spelling alone, they join on it without a new shuffle."""
+    return orders.groupBy("customer_id").agg(F.min("order_customer_id").alias("order_customer_id"))
+
+
 def _misfits(*fields: Field) -> dict[str, Column]:
     return {field.name: F.when(overflows(field), "too_long" if field.width else "out_of_range") for field in fields}
 

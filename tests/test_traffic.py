@@ -19,12 +19,14 @@ from orderloom.plans.dimensions import new_products
 from orderloom.plans.fact import keyed_orders
 from orderloom.plans.load import Load, load_extract
 from orderloom.plans.orders import detailed_orders
+from orderloom.quality.checks import domain_violations, repeated_keys
 from orderloom.registry import all_jobs
 from orderloom.schema import DIM_PRODUCT, DIM_TIME, FACT_ORDER
 from orderloom.session import overriding
 from orderloom.sources.extract import Extract
 from orderloom.sources.layout import CUSTOMERS, ORDERS
 from orderloom.sources.reviews import documents_from_rows, parse_reviews
+from orderloom.sources.snapshot import Snapshot
 from orderloom.storage.folder import CODEC_SETTING, Folder
 from orderloom.storage.warehouse import ParquetWarehouse
 from tests.small_shop import as_extract
@@ -199,3 +201,11 @@ def test_staged_members_store_their_id_once_and_read_back_whole(spark, messy_dir
     with Load(ParquetWarehouse(folder)) as load:
         assert_same_rows(load.stage(DIM_PRODUCT, offered).rows, offered)
         assert (folder / "stage_dim_product").read().where("source_key = replace(product_id, '-')").isEmpty()
+
+
+@pytest.mark.parametrize("check", [repeated_keys, domain_violations])
+def test_checks_shuffle_the_customers_of_orders_as_bytes(spark, messy_dir, folder, check):
+    extract = Extract.from_parquet(spark, messy_dir)
+    shuffles = shuffled(check(folder.save(keyed_orders(detailed_orders(extract))), extract, Snapshot(spark, messy_dir)))
+    assert "order_customer_id:string" not in text_ids(shuffles)
+    assert any("customer_id:binary" in columns for columns in shuffles)
