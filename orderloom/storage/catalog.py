@@ -1,7 +1,9 @@
 """The star schema as bucketed tables in Spark's catalog, for a warehouse much larger than its extracts."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from orderloom.operators.frames import packed, unpacked
 from orderloom.operators.joins import BUCKETED
 from orderloom.schema import Field, Table
 from orderloom.storage.folder import SUCCESS_MARKER, Folder
@@ -48,7 +50,9 @@ class CatalogWarehouse(Warehouse):
 
     def insert(self, table: Table, rows: DataFrame) -> None:
         # Partitioned like the buckets, the rows add one file to each, and not one per task.
-        rows.repartition(self._buckets, table.merge_key).write.insertInto(self._name(table))
+        numbered = rows.withColumn("_bucket", F.pmod(F.hash(table.merge_key), F.lit(self._buckets)))
+        dealt = packed(numbered).repartitionById(self._buckets, "_bucket")
+        unpacked(dealt.drop("_bucket"), rows).write.insertInto(self._name(table))
 
     def _name(self, table: Table) -> str:
         return f"`{self._database}`.{table.name}"

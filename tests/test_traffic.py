@@ -9,7 +9,7 @@ from threading import Lock
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from orderloom.functions.ids import smallest_id
 from orderloom.operators.frames import constant_frame, packed, unpacked
@@ -27,6 +27,7 @@ from orderloom.sources.extract import Extract
 from orderloom.sources.layout import CUSTOMERS, ORDERS
 from orderloom.sources.reviews import documents_from_rows, parse_reviews
 from orderloom.sources.snapshot import Snapshot
+from orderloom.storage.catalog import CatalogWarehouse
 from orderloom.storage.folder import CODEC_SETTING, Folder
 from orderloom.storage.warehouse import ParquetWarehouse
 from tests.small_shop import as_extract
@@ -209,3 +210,19 @@ def test_checks_shuffle_the_customers_of_orders_as_bytes(spark, messy_dir, folde
     shuffles = shuffled(check(folder.save(keyed_orders(detailed_orders(extract))), extract, Snapshot(spark, messy_dir)))
     assert "order_customer_id:string" not in text_ids(shuffles)
     assert any("customer_id:binary" in columns for columns in shuffles)
+
+
+def test_bucketed_insert_shuffles_ids_as_bytes_and_adds_one_file_to_each_bucket(spark, messy_dir, folder, monkeypatch):
+    shuffles, insert_into = [], DataFrameWriter.insertInto
+
+    def recording(writer, name):
+        shuffles.extend(shuffled(writer._df))
+        insert_into(writer, name)
+
+    monkeypatch.setattr(DataFrameWriter, "insertInto", recording)
+    warehouse, fact = CatalogWarehouse(folder, "packed_inserts", 4), Snapshot(spark, messy_dir).read(FACT_ORDER)
+    warehouse.create_tables()
+    warehouse.insert(FACT_ORDER, fact)
+    assert len(shuffles) == 1 and not text_ids(shuffles)
+    assert len(list(Path(folder.path).glob("fact_order/*.parquet"))) == 4
+    assert_same_rows(warehouse.read(FACT_ORDER), fact)
