@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.numbers import EXACT_AMOUNT, REVENUE, sum_or_zero
 from orderloom.functions.times import month_start
 from orderloom.operators.dedup import POSITION, keep_first
-from orderloom.operators.frames import as_rows
+from orderloom.operators.frames import as_rows, packed
 from orderloom.operators.joins import enrich, membership, narrowed
 from orderloom.plans.flat import orders_with
 from orderloom.plans.orders import (
@@ -29,6 +29,7 @@ def load_control_totals(orders: DataFrame, stored: DataFrame, inserted: DataFram
     `stored` is the fact before the load, and `inserted` the rows that it gained.
     """
     month = month_start(F.col("order_datetime")).alias("month_start")
+    orders, stored, inserted = map(packed, (orders, stored, inserted))
     source = materialize(orders.select(POSITION, "order_id", month, "payment_value"))
     offered = enrich(source, membership(stored.select("order_id"), "order_id", "was_stored"), spread_by=POSITION)
     # Of several spellings of an order, it is the first that a load inserts.

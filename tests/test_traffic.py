@@ -226,3 +226,10 @@ def test_bucketed_insert_shuffles_ids_as_bytes_and_adds_one_file_to_each_bucket(
     assert len(shuffles) == 1 and not text_ids(shuffles)
     assert len(list(Path(folder.path).glob("fact_order/*.parquet"))) == 4
     assert_same_rows(warehouse.read(FACT_ORDER), fact)
+
+
+def test_control_totals_do_not_shuffle_ids_as_text(spark, messy_dir):
+    job = all_jobs()["reconcile_load_by_month"]
+    totals = job(spark, messy_dir)
+    assert shuffled(totals) and not text_ids(shuffled(totals))
+    assert_matches_sql(totals, messy_dir, plain_sql(job))
