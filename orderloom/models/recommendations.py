@@ -11,6 +11,7 @@ as lists and boxes are scored as matrices, so only the few products that stay in
 """
 
 import math
+from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -25,7 +26,7 @@ from orderloom.models.screening import MARGIN, POPULARITY_WEIGHT, SUCCESSION_WEI
 from orderloom.models.training import training_set
 from orderloom.operators.dedup import POSITION, keep_last
 from orderloom.operators.frames import as_rows
-from orderloom.operators.joins import SALT, Lookup, copy_to_parts, deal, enrich, enrich_packed, matches, membership
+from orderloom.operators.joins import SALT, Lookup, copy_to_parts, deal, enrich, enrich_packed, matches
 from orderloom.operators.windows import over_ranges, rank, row_number, value_changes
 from orderloom.plans.orders import account_buyers, first_orders
 from orderloom.session import shuffle_partitions, side_by_side
@@ -53,6 +54,8 @@ class _Model(NamedTuple):
     """Each `product_id` with its `popularity` and its `appeal` to every taste."""
     successors: DataFrame
     """The `chance` of a `successor` beside a `product_id`."""
+    sought: DataFrame | None = None
+    """Each `buyer_id` with the `sought_score` of one product, if only that product's rank is wanted."""
 
 
 class _Stock(NamedTuple):
@@ -118,11 +121,21 @@ def hit_rates(bought: DataFrame, count: int = 10) -> DataFrame:
 
 def _personal_ranks(hidden: DataFrame, known: DataFrame, model: _Model, count: int) -> DataFrame:
     """Each hidden purchase with its `rank_no` if it is recommended. The model has also learned from untested buyers."""
-    tested = hidden.select("buyer_id")
-    buyers = materialize(model.buyers.join(tested, "buyer_id", "left_semi"))
-    marked = enrich(known, membership(tested, "buyer_id", "is_tested"), spread_by=POSITION)
-    owned = materialize(marked.where("is_tested").drop("is_tested"))
-    return hidden.join(_best(owned, model._replace(buyers=buyers), count), hidden.columns, "left")
+    tested = materialize(_with_sought_scores(hidden, known, model))
+    model = model._replace(buyers=tested.drop("sought_score"), sought=tested.select("buyer_id", "sought_score"))
+    return hidden.join(_best(known, model, count), hidden.columns, "left")
+
+
+def _with_sought_scores(hidden: DataFrame, known: DataFrame, model: _Model) -> DataFrame:
+    """The tested buyers with the `sought_score` of their hidden product, which is null if the model never saw it."""
+    sought = Lookup(hidden.withColumnRenamed("product_id", "successor"), "buyer_id")
+    steps = enrich(known, sought, spread_by=POSITION).dropna(subset="successor")
+    linked = enrich(materialize(steps), Lookup(model.successors, "product_id", "successor"), spread_by=POSITION)
+    chances = linked.dropna(subset="chance").groupBy("buyer_id").agg(F.sum("chance").alias("chance"))
+    described = enrich(hidden, Lookup(model.products, "product_id"), spread_by="buyer_id")
+    score = _liking() + SUCCESSION_WEIGHT * F.coalesce("chance", F.lit(0.0))
+    scored = described.join(model.buyers, "buyer_id").join(chances, "buyer_id", "left")
+    return scored.select(*model.buyers.columns, score.alias("sought_score"))
 
 
 def _best_seller_ranks(hidden: DataFrame, known: DataFrame, model: _Model, count: int) -> DataFrame:
@@ -162,12 +175,14 @@ def _numbered(bought: DataFrame, numbers: dict[str, DataFrame]) -> DataFrame:
 
 def _train(bought: DataFrame, numbers: dict[str, DataFrame]) -> _Model:
     buyers, products = (table.drop("name") for table in numbers.values())
-    tastes, appeal = _factors(bought.select("buyer_id", "product_id").toDF("user", "item"))
+    pairs = bought.select("buyer_id", "product_id").toDF("user", "item")
+    parts = partial(_factors, pairs), partial(_successors, bought, products)
+    (tastes, appeal), successors = side_by_side(bought.sparkSession, lambda learn: learn(), parts).values()
     popularity = (F.col("purchases") / max(1, buyers.count())).alias("popularity")
     return _Model(
         materialize(buyers.join(tastes.toDF("buyer_id", "tastes"), "buyer_id")),
         materialize(products.select("product_id", popularity).join(appeal.toDF("product_id", "appeal"), "product_id")),
-        _successors(bought, products),
+        successors,
     )
 
 
@@ -194,19 +209,28 @@ def _successors(bought: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def _best(bought: DataFrame, model: _Model, count: int) -> DataFrame:
-    """A buyer's `slack` is the most that the successors which weren't fetched can add to any one score."""
+    """A buyer's `slack` is the most that the successors which weren't fetched can add to any one score.
+
+    Where a product is `sought`, a buyer's list holds only down to it, and they get none once it is out of reach.
+    """
     stock, places = _stock(model.products), max(1, count)
     numbers = Lookup(stock.products.select("product_id", "item"), "product_id")
     bought = materialize(enrich(bought, numbers, spread_by=POSITION))
     tiers = _tiers(model.successors, stock)
-    owned = _with_depths(bought, tiers, _bars(bought, model.buyers, stock, places))
+    owned = _with_depths(bought, tiers, _bars(bought, model, stock, places))
     totals = owned.groupBy("buyer_id").agg(
         F.max("bar").alias("bar"),
         (SUCCESSION_WEIGHT * F.sum("rest")).alias("slack"),
         (F.sum("entries") > ROW_ENTRIES).alias("is_split"),
     )
     totals = materialize(totals)
-    screened = materialize(_screened(_with_lists(model.buyers, totals, owned, tiers, stock), stock, places))
+    screened = _screened(_with_lists(model.buyers, totals, owned, tiers, stock), stock, places)
+    if model.sought is not None:
+        # The parts of a split buyer have bars of their own, and must stay or leave together.
+        whole = model.sought.join(totals.where("NOT is_split"), "buyer_id", "left_semi")
+        is_beaten = F.coalesce(_is_beaten(), F.lit(False))
+        screened = screened.join(whole, "buyer_id", "left").where(~is_beaten).drop("sought_score")
+    screened = materialize(screened)
 
     listed = F.inline(F.arrays_zip("items", "chances", "likings")).alias("item", "chance", "liking")
     offers = screened.select("buyer_id", listed)
@@ -256,11 +280,13 @@ def _tiers(successors: DataFrame, stock: _Stock) -> DataFrame:
     )
 
 
-def _bars(bought: DataFrame, buyers: DataFrame, stock: _Stock, count: int) -> DataFrame:
+def _bars(bought: DataFrame, model: _Model, stock: _Stock, count: int) -> DataFrame:
     """A `bar` that each buyer's `count` best scores reach, and the chance that is `faint` beside it.
 
     It is the last of their best likings in the front box. These lack the chances, which can only lower the bar.
+    A sought score takes its place if it is higher. If it is lower, the buyer needs no search and gets no bar.
     """
+    buyers = model.buyers
     owned = bought.where(F.col("item") < BOX_PRODUCTS).groupBy("buyer_id").agg(F.collect_list("item").alias("items"))
     items = F.coalesce("items", F.array())
     rows = _spread(buyers, "buyer_id").join(owned, "buyer_id", "left").withColumns(
@@ -273,6 +299,9 @@ def _bars(bought: DataFrame, buyers: DataFrame, stock: _Stock, count: int) -> Da
         }
     )
     bars = _screened(rows, stock, count).join(buyers.select("buyer_id", "purchases"), "buyer_id")
+    if model.sought is not None:
+        hopeful = bars.join(model.sought, "buyer_id").where(~_is_beaten())
+        bars = hopeful.withColumn("bar", F.greatest("bar", F.col("sought_score") - MARGIN))
     faint = SLACK_SHARE * F.col("bar") / (SUCCESSION_WEIGHT * F.col("purchases"))
     return materialize(bars.select("buyer_id", "bar", faint.alias("faint")))
 
@@ -291,7 +320,7 @@ def _with_depths(bought: DataFrame, tiers: DataFrame, bars: DataFrame) -> DataFr
         "rest": F.coalesce(F.array_max(F.array_except("tiers.peak", fetched["peak"])), F.lit(0.0)),
         "entries": F.coalesce(F.aggregate(fetched["size"], F.lit(1).cast("long"), lambda a, b: a + b), F.lit(1)),
     }
-    return materialize(owned.withColumns(depths).drop("tiers", "faint"))
+    return materialize(owned.dropna(subset="bar").withColumns(depths).drop("tiers", "faint"))
 
 
 def _with_lists(buyers: DataFrame, totals: DataFrame, owned: DataFrame, tiers: DataFrame, stock: _Stock) -> DataFrame:
@@ -381,6 +410,10 @@ def _completed(contenders: DataFrame, owned: DataFrame, successors: DataFrame) -
     return contenders.union(additions).groupBy("buyer_id", "product_id").agg(F.sum("score").alias("score"))
 
 
+def _is_beaten() -> Column:
+    return F.col("sought_score") + MARGIN < F.col("bar")
+
+
 def _top(scored: DataFrame, count: int) -> DataFrame:
     return scored.withColumn("rank_no", F.row_number().over(_best_first())).where(F.col("rank_no") <= count)
 

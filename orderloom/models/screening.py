@@ -13,6 +13,8 @@ MARGIN = 1e-5
 # A score is the fit of tastes plus these multiples of the product's share of buyers and of its chances as a successor.
 POPULARITY_WEIGHT, SUCCESSION_WEIGHT = 2.0, 6.0
 BUYERS_AT_ONCE = 128
+# A first bar is taken from the winners of this many heats of products for each place.
+HEATS_PER_PLACE = 16
 
 PASSED_ON = ("buyer_id", "part", "tastes", "slack")
 SCREENED = "bar double, items array<int>, chances array<double>, likings array<double>"
@@ -36,8 +38,7 @@ def screened(
         scores = np.column_stack([tastes, np.ones(len(buyers))]) @ weights
         scores[buyers["part"].to_numpy() > 0] = -np.inf
         scores[row[near], item[near]] += SUCCESSION_WEIGHT * chance[near]
-        front_chances = np.zeros(scores.shape)
-        front_chances[row[near], item[near]] = chance[near]
+        front_cells, front_chances = row[near] * len(front) + item[near], chance[near]
 
         row, item, chance = row[~near], item[~near], chance[~near]
         reach = np.linalg.norm(tastes.astype(float), axis=1)[row] * longest[item // box_size]
@@ -47,10 +48,11 @@ def screened(
         # A finite bar keeps out what a buyer owns, which scores minus infinity.
         bar = np.maximum(buyers["bar"].to_numpy(), -1e30)
         if len(front) >= count:
-            bar = np.maximum(bar, np.partition(scores, -count)[:, -count] - MARGIN)
-        inner, outer = np.nonzero(scores >= (bar - slack)[:, None]), at_most >= (bar - slack)[row]
+            bar = np.maximum(bar, _reached_by(scores, count) - MARGIN)
+        cells = np.flatnonzero(scores >= (bar - slack)[:, None])
+        inner, outer = np.divmod(cells, len(front)), at_most >= (bar - slack)[row]
         row, item = np.r_[inner[0], row[outer]], np.r_[inner[1], item[outer]]
-        chance = np.r_[front_chances[inner], chance[outer]]
+        chance = np.r_[_values_at(cells, front_cells, front_chances), chance[outer]]
         bar = np.maximum(bar, _nth_best(row, np.r_[scores[inner], at_least[outer]], count, len(buyers)) - MARGIN)
         kept = np.flatnonzero(np.r_[scores[inner], at_most[outer]] >= (bar - slack)[row])
         kept = kept[np.argsort(row[kept], kind="stable")]
@@ -94,6 +96,19 @@ def _summed_chances(buyers: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.
     return pairs >> 32, pairs & 0xFFFFFFFF, np.bincount(place, buyers["chances"].flatten().to_numpy())
 
 
+def _values_at(wanted: np.ndarray, keys: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The value of each wanted key among sorted `keys`, or 0 where it is absent."""
+    place = np.searchsorted(keys, wanted)
+    return np.where(np.r_[keys, -1][place] == wanted, np.r_[values, 0.0][place], 0.0)
+
+
+def _reached_by(scores: np.ndarray, n: int) -> np.ndarray:
+    """A value that at least n scores of each row reach, found without putting whole rows in order."""
+    heats = min(HEATS_PER_PLACE * n, scores.shape[1])
+    winners = scores[:, : scores.shape[1] // heats * heats].reshape(len(scores), -1, heats).max(axis=1)
+    return np.partition(winners, -n)[:, -n]
+
+
 def _nth_best(row: np.ndarray, values: np.ndarray, n: int, rows: int) -> np.ndarray:
     """Each row's nth highest value, or minus infinity if it has fewer."""
     order, sizes = np.lexsort((-values, row)), np.bincount(row, minlength=rows)

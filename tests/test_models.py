@@ -267,6 +267,27 @@ def test_hit_rates_take_one_search_and_equal_those_of_whole_lists(spark, monkeyp
     assert searched == [len(hidden)]
 
 
+@pytest.mark.parametrize("row_entries", [10**6, 60])
+def test_only_buyers_with_a_chance_of_a_hit_are_searched_in_depth(spark, monkeypatch, row_entries):
+    random, names, searched = Random(2), [f"p{no:02}" for no in range(60)], []
+    histories = {f"b{no}": random.sample(names, (2, 3, 6, 12)[no % 4]) for no in range(200)}
+    known = as_purchases(spark, {buyer: bought[:-1] for buyer, bought in histories.items()})
+    offers = set(tuples(recommendations.recommend(known, 5).select("buyer_id", "product_id")))
+    hits = sum((buyer, bought[-1]) in offers for buyer, bought in histories.items())
+    liked_enough = recommendations._liked_enough
+
+    def counting(screened, stock):
+        searched.append(screened.where("part = 0").count())
+        return liked_enough(screened, stock)
+
+    monkeypatch.setattr(recommendations, "_liked_enough", counting)
+    monkeypatch.setattr(recommendations, "BOX_PRODUCTS", 32)
+    monkeypatch.setattr(recommendations, "ROW_ENTRIES", row_entries)
+    rates = recommendations.hit_rates(as_purchases(spark, histories), 5)
+    assert_same_rows(rates.where("model = 'personal'"), [("personal", 200, hits / 200)])
+    assert 0 < hits <= searched[0] < 200
+
+
 def test_product_that_ships_free_is_estimated_near_zero(spark):
     schema = "order_id string, order_product_id string, freight_value double, product_price double"
     rows = [(f"o{no}", *(("free", 0.0) if no % 2 else (f"p{no % 20}", 20.0 + no % 3)), 50.0) for no in range(1200)]
