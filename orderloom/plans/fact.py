@@ -119,6 +119,14 @@ def new_orders(orders: DataFrame, star: Star, time_ids: bool = True) -> DataFram
     return checked_orders(orders, star, time_ids).where("NOT is_stored")
 
 
+def unstored_orders(orders: DataFrame, star: Star) -> DataFrame:
+    """An extract's keyed orders without those that the fact has, under any spelling. They are `abridged`."""
+    stored = packed(narrowed(star.read(FACT_ORDER).select("order_id"), orders, "order_id"))
+    brief = abridged(orders)
+    absent = packed(brief.dropna(subset="order_id")).join(stored, "order_id", "left_anti")
+    return brief.where(F.col("order_id").isNull()).unionByName(unpacked(absent, brief))
+
+
 def with_unidentified(checked: DataFrame, source_orders: DataFrame) -> DataFrame:
     """Add the source rows that have no order id, each rejected on its own."""
     unidentified = source_orders.where(F.col("order_id").isNull()).withColumn(REASONS, F.lit("missing_order_id"))

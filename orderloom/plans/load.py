@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from orderloom.operators.constraints import REASONS, accepted, conform, rejected
 from orderloom.operators.frames import packed
 from orderloom.plans.dimensions import SOURCE_KEY, Offers, catalogue_offers, order_offers
-from orderloom.plans.fact import abridged, keyed_orders, new_orders, unabridged, with_unidentified
+from orderloom.plans.fact import abridged, keyed_orders, new_orders, unabridged, unstored_orders, with_unidentified
 from orderloom.plans.orders import detailed_orders, first_customers
 from orderloom.schema import DIM_CUSTOMER, DIM_PRODUCT, FACT_ORDER, Table
 from orderloom.session import side_by_side
@@ -138,5 +138,8 @@ def load_extract(extract: Extract, warehouse: Warehouse, load_id: str | None = N
     with Load(warehouse, load_id) as load:
         orders = load.stage_orders(extract)
         load.merge_dimensions(extract_offers(orders, extract))
+        if not load.report.inserted.total():
+            # An extract without a new member was most likely loaded before, so few of its orders need checking.
+            orders = unabridged(load.stages.write("unstored_orders", unstored_orders(orders, warehouse)))
         load.merge(FACT_ORDER, with_unidentified(new_orders(orders, warehouse), extract.orders))
     return load.report

@@ -245,3 +245,17 @@ def test_whole_orders_are_shuffled_without_their_usual_spellings(written_plans,
     monkeypatch.setattr("orderloom.plans.fact.enrich_wide", counting)
     written_plans("load_fact_order")
     assert repeats == [0]
+
+
+def test_a_repeated_load_checks_only_the_orders_that_are_not_stored(spark, messy_dir, folder, monkeypatch):
+    extract, warehouse, checked = Extract.from_parquet(spark, messy_dir), ParquetWarehouse(folder), []
+    first = load_extract(extract, warehouse)
+
+    def counting(rows, *lookups):
+        checked.append(rows.count())
+        return enrich_wide(rows, *lookups)
+
+    monkeypatch.setattr("orderloom.plans.fact.enrich_wide", counting)
+    second = load_extract(extract, warehouse)
+    assert first.inserted[FACT_ORDER] and not second.inserted.total()
+    assert checked == [second.rejected[FACT_ORDER] - extract.orders.where("order_id IS NULL").count()]
