@@ -9,7 +9,7 @@ already or can't be loaded.
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.ids import canonical_id, surrogate_id
@@ -61,9 +61,8 @@ def new_payment_methods(orders: DataFrame, stored: DataFrame) -> DataFrame:
 
 def new_times(orders: DataFrame, stored: DataFrame) -> DataFrame:
     """A member per purchase timestamp, which is not a dense calendar. Orders without one share a null member."""
-    moment = F.col("order_datetime")
     members = unseen_values(orders.where(~has_malformed_timestamp()), stored, "order_datetime").withColumns(
-        {"order_time_id": surrogate_id(DIM_TIME.name, moment), **calendar_attributes(moment)}
+        {"order_time_id": time_id(), **calendar_attributes(F.col("order_datetime"))}
     )
     malformed = _distinct_values(orders.where(has_malformed_timestamp()), "order_purchase_timestamp")
     offered = members.unionByName(
@@ -72,6 +71,11 @@ def new_times(orders: DataFrame, stored: DataFrame) -> DataFrame:
     return with_reasons(offered, bad_timestamp=F.col(SOURCE_KEY).isNotNull())
 
 
+def time_id() -> Column:
+    """The id that a new time member gets for its `order_datetime`."""
+    return surrogate_id(DIM_TIME.name, F.col("order_datetime"))
+
+
 def new_customers(orders: DataFrame, customers: DataFrame, stored: DataFrame) -> DataFrame:
     """A member per customer with an order, located by the spelling of its id on its earliest order.
 

@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 
 from orderloom.operators.constraints import REASONS, accepted, conform, rejected
 from orderloom.operators.frames import packed
-from orderloom.plans.dimensions import SOURCE_KEY, Offers, catalogue_offers, order_offers
+from orderloom.plans.dimensions import SOURCE_KEY, Offers, catalogue_offers, order_offers, time_id
 from orderloom.plans.fact import abridged, keyed_orders, new_orders, unabridged, unstored_orders, with_unidentified
 from orderloom.plans.orders import detailed_orders, first_customers
-from orderloom.schema import DIM_CUSTOMER, DIM_PRODUCT, FACT_ORDER, Table
+from orderloom.schema import DIM_CUSTOMER, DIM_PRODUCT, DIM_TIME, FACT_ORDER, Table
 from orderloom.session import side_by_side
 from orderloom.sources.extract import Extract
 from orderloom.storage.folder import Stages
@@ -91,6 +91,7 @@ class Load:
 
         A fact's source text would store every id a second time, so only rows bound for the quarantine keep it.
         A member that brings its own id stores its `source_key` only if that isn't the id's bare digits.
+        An accepted time member stores its id only if that isn't the one that follows from its timestamp.
         """
         passes = F.col(REASONS).isNull()
         if table.foreign_keys:
@@ -99,7 +100,12 @@ class Load:
         has_own_ids, bare = table in (DIM_CUSTOMER, DIM_PRODUCT), F.replace(table.columns[0], F.lit("-"))
         if has_own_ids:
             offered = offered.withColumn(SOURCE_KEY, F.when(~bare.eqNullSafe(F.col(SOURCE_KEY)), F.col(SOURCE_KEY)))
+        if table is DIM_TIME:
+            own, usual = F.col(table.primary_key), F.when(passes, time_id())
+            offered = offered.withColumn(table.primary_key, F.when(~usual.eqNullSafe(own), own))
         rows, counts = self.stages.write_counting(table.name, offered, accepted_count=passes, rejected_count=~passes)
+        if table is DIM_TIME:
+            rows = rows.withColumn(table.primary_key, F.coalesce(own, usual))
         if has_own_ids:
             rows = rows.withColumn(SOURCE_KEY, F.coalesce(SOURCE_KEY, bare))
         return Staged(table, rows, **counts)

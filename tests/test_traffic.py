@@ -15,7 +15,7 @@ from orderloom.functions.ids import smallest_id
 from orderloom.operators.frames import constant_frame, packed, unpacked
 from orderloom.operators.joins import SALT, Lookup, enrich_wide
 from orderloom.plain_sql import plain_sql
-from orderloom.plans.dimensions import new_products
+from orderloom.plans.dimensions import new_products, new_times
 from orderloom.plans.fact import keyed_orders
 from orderloom.plans.load import Load, load_extract
 from orderloom.plans.orders import detailed_orders
@@ -259,3 +259,12 @@ def test_a_repeated_load_checks_only_the_orders_that_are_not_stored(spark, messy
     second = load_extract(extract, warehouse)
     assert first.inserted[FACT_ORDER] and not second.inserted.total()
     assert checked == [second.rejected[FACT_ORDER] - extract.orders.where("order_id IS NULL").count()]
+
+
+def test_staged_times_store_only_unusual_ids_and_read_back_whole(spark, messy_dir, folder):
+    orders = (folder / "orders").save(detailed_orders(Extract.from_parquet(spark, messy_dir)))
+    usual = new_times(orders, constant_frame(spark, [], DIM_TIME.schema))
+    offered = usual.replace(usual.dropna(subset="order_time_id").first().order_time_id, stored_id("own"))
+    with Load(ParquetWarehouse(folder)) as load:
+        assert_same_rows(load.stage(DIM_TIME, offered).rows, offered)
+        assert tuples((folder / "stage_dim_time").read().select("order_time_id").dropna()) == [(stored_id("own"),)]
