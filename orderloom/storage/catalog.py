@@ -38,7 +38,7 @@ class CatalogWarehouse(Warehouse):
         keys |= {f"references.{field.name}": field.references.name for field in table.foreign_keys}
         self.spark.sql(
             f"""CREATE TABLE IF NOT EXISTS {self._name(table)} ({", ".join(map(_definition, table.fields))})
-            USING parquet
+            USING parquet OPTIONS (compression {self.folder.codec!r})
             CLUSTERED BY ({table.merge_key}) SORTED BY ({table.merge_key}) INTO {self._buckets} BUCKETS
             LOCATION {{path}}
             TBLPROPERTIES ({", ".join(f"{name!r} = {value!r}" for name, value in keys.items())})""",

@@ -40,15 +40,19 @@ class Folder:
         file_system, path = self._hadoop()
         return file_system.makeQualified(path).toString()
 
+    @property
+    def codec(self) -> str:
+        """How Parquet files are compressed: with zstd, unless the session names a codec."""
+        return self.spark.conf.get(CODEC_SETTING, DEFAULT_CODEC)
+
     def read(self, schema: StructType | str | None = None) -> DataFrame:
         """The folder's Parquet files. Giving the schema spares a job that reads it from them."""
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(self.path)
 
     def writer(self, rows: DataFrame) -> DataFrameWriter:
-        """A Parquet writer, which compresses with zstd unless the session names a codec."""
-        codec = self.spark.conf.get(CODEC_SETTING, DEFAULT_CODEC)
-        return rows.write.format("parquet").options(**WRITE_OPTIONS, compression=codec)
+        """A Parquet writer, which compresses with the `codec`."""
+        return rows.write.format("parquet").options(**WRITE_OPTIONS, compression=self.codec)
 
     def write(self, rows: DataFrame, *partition_by: str, replace: bool = False) -> None:
         writer = self.writer(rows).partitionBy(*partition_by)

@@ -261,6 +261,16 @@ def test_a_repeated_load_checks_only_the_orders_that_are_not_stored(spark, messy
     assert checked == [second.rejected[FACT_ORDER] - extract.orders.where("order_id IS NULL").count()]
 
 
+def test_bucketed_tables_are_written_with_zstd_if_the_session_names_no_codec(spark, messy_dir, folder):
+    warehouse = CatalogWarehouse(folder, "compressed_buckets", 2)
+    with overriding(spark, {CODEC_SETTING: "gzip"}):
+        spark.conf.unset(CODEC_SETTING)
+        warehouse.create_tables()
+        warehouse.insert(FACT_ORDER, Snapshot(spark, messy_dir).read(FACT_ORDER))
+    files = Path(folder.path).glob("fact_order/*.parquet")
+    assert {pq.read_metadata(file).row_group(0).column(0).compression for file in files} == {"ZSTD"}
+
+
 def test_staged_times_store_only_unusual_ids_and_read_back_whole(spark, messy_dir, folder):
     orders = (folder / "orders").save(detailed_orders(Extract.from_parquet(spark, messy_dir)))
     usual = new_times(orders, constant_frame(spark, [], DIM_TIME.schema))
