@@ -1,13 +1,13 @@
 """Where the warehouse and its sources disagree, by design or by accident."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.numbers import EXACT_AMOUNT, REVENUE, sum_or_zero
 from orderloom.functions.times import month_start
 from orderloom.operators.dedup import POSITION, keep_first
 from orderloom.operators.frames import as_rows, packed
-from orderloom.operators.joins import enrich, membership, narrowed
+from orderloom.operators.joins import Lookup, enrich, membership, narrowed
 from orderloom.plans.flat import orders_with
 from orderloom.plans.orders import (
     distinct_items,
@@ -31,21 +31,28 @@ def load_control_totals(orders: DataFrame, stored: DataFrame, inserted: DataFram
     month = month_start(F.col("order_datetime")).alias("month_start")
     orders, stored, inserted = map(packed, (orders, stored, inserted))
     source = materialize(orders.select(POSITION, "order_id", month, "payment_value"))
-    offered = enrich(source, membership(stored.select("order_id"), "order_id", "was_stored"), spread_by=POSITION)
-    # Of several spellings of an order, it is the first that a load inserts.
-    arrived = keep_first(source.drop("payment_value"), "order_id").join(
-        inserted.select("order_id", F.col("payment_value").alias("fact_value")), "order_id"
-    )
-    entries = offered.withColumn("in_source", F.lit(True)).unionByName(
-        arrived.withColumn("in_fact", F.lit(True)), allowMissingColumns=True
+    matched = enrich(
+        source.dropna(subset="order_id"),
+        membership(stored.select("order_id"), "order_id", "was_stored"),
+        Lookup(inserted.selectExpr("order_id", "payment_value AS fact_value", "true AS in_fact"), "order_id"),
+        spread_by=POSITION,
     )
+    counted = F.count("*").alias("spellings"), F.sum("payment_value").alias("payment_value")
+    monthly = matched.groupBy("order_id", "month_start", "was_stored", "in_fact", "fact_value")
+    # Of several spellings of an order, it is the first that a load inserts.
+    is_first = F.row_number().over(Window.partitionBy("order_id").orderBy(POSITION)) == 1
+    identified = monthly.agg(*counted, F.min(POSITION).alias(POSITION)).withColumn("is_first", is_first)
+    malformed = source.where("order_id IS NULL").groupBy("month_start").agg(*counted)
+    entries = identified.unionByName(malformed, allowMissingColumns=True)
+    arrived = F.col("in_fact") & F.col("is_first")
+    already_stored = F.sum(F.when(F.col("was_stored"), F.col("spellings")).otherwise(0))
     return entries.groupBy("month_start").agg(
-        F.count("in_source").alias("source_orders"),
-        F.count("was_stored").alias("already_stored"),
-        F.count("in_fact").alias("inserted"),
-        (F.count("in_source") - F.count("was_stored") - F.count("in_fact")).alias("rejected"),
+        F.sum("spellings").alias("source_orders"),
+        already_stored.alias("already_stored"),
+        F.count_if(arrived).alias("inserted"),
+        (F.sum("spellings") - already_stored - F.count_if(arrived)).alias("rejected"),
         sum_or_zero("payment_value", EXACT_AMOUNT).alias("source_value"),
-        sum_or_zero("fact_value", REVENUE).alias("inserted_value"),
+        sum_or_zero(F.when(arrived, F.col("fact_value")), REVENUE).alias("inserted_value"),
     )
 
 

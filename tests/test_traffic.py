@@ -271,6 +271,11 @@ def test_bucketed_tables_are_written_with_zstd_if_the_session_names_no_codec(spa
     assert {pq.read_metadata(file).row_group(0).column(0).compression for file in files} == {"ZSTD"}
 
 
+def test_control_totals_shuffle_the_source_orders_once(spark, messy_dir):
+    shuffles = shuffled(all_jobs()["reconcile_load_by_month"](spark, messy_dir))
+    assert sum("order_id:binary" in columns for columns in shuffles) == len(["source", "stored", "inserted"])
+
+
 def test_staged_times_store_only_unusual_ids_and_read_back_whole(spark, messy_dir, folder):
     orders = (folder / "orders").save(detailed_orders(Extract.from_parquet(spark, messy_dir)))
     usual = new_times(orders, constant_frame(spark, [], DIM_TIME.schema))
